@@ -1,0 +1,190 @@
+"""Reports on how the two systems disagree, over the comparisons of :mod:`.reconcile`."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from twinledger.functions.columns import first_label, percent
+from twinledger.functions.times import MICROS_PER_SECOND, local_date, month_label, parse_date
+from twinledger.model import LOCAL_OFFSET_HOURS, NO_VALUE
+from twinledger.operators.crosschecks import status_disagreements
+from twinledger.operators.lookup import Vocabulary
+from twinledger.operators.reconcile import (
+    CLASSIFICATIONS,
+    activation_speed,
+    is_late,
+    is_mismatched,
+    is_missing,
+    is_timed,
+)
+from twinledger.sources.scratch import materialize
+
+# From no slack at all to a whole day, in seconds.
+CANDIDATE_TOLERANCES = (0, 60, 900, 3600, 7200, 21600, 86400)
+
+
+def class_sizes(classified: DataFrame) -> DataFrame:
+    """``user_count`` of every classification, empty ones included, and the total ``base_users``."""
+    sizes = [
+        F.struct(
+            F.lit(name).alias("classification"),
+            F.count_if(F.col("classification") == name).alias("user_count"),
+            F.count("*").alias("base_users"),
+        )
+        for name in CLASSIFICATIONS
+    ]
+    return classified.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
+
+
+def class_shares(classified: DataFrame) -> DataFrame:
+    """:func:`class_sizes` with each class's percentage of all users."""
+    share = percent(F.col("user_count"), F.col("base_users"))
+    return class_sizes(classified).withColumn("share_pct", share)
+
+
+def status_pairs(rows: DataFrame) -> DataFrame:
+    """Users and rows per pair of differing internal and billing status."""
+    return (
+        status_disagreements(rows)
+        .groupBy("internal_status", "billing_status", "mismatched_status")
+        .agg(
+            F.count_distinct("internal_user_id").alias("user_count"),
+            F.count("*").alias("row_count"),
+        )
+    )
+
+
+def missing_by_plan_and_status(users: DataFrame) -> DataFrame:
+    """The users that one system lacks, by plan and status, as a percentage of all users."""
+    side = first_label({flag: F.col(flag) for flag in ("missing_in_billing", "missing_in_internal")})
+    status = F.coalesce("internal_status", "billing_status", F.lit(NO_VALUE))
+    # Everyone who is not missing falls into one group, which completes the total.
+    groups = materialize(
+        users.groupBy(
+            side.alias("missing_side"),
+            F.when(is_missing(), F.col("plan")).alias("plan"),
+            F.when(is_missing(), status).alias("status"),
+        ).agg(F.count("*").alias("user_count"))
+    )
+    all_users = groups.agg(F.sum("user_count")).scalar()
+    return groups.where(F.col("missing_side").isNotNull()).withColumn(
+        "share_pct", percent(F.col("user_count"), all_users)
+    )
+
+
+def activation_shares(users: DataFrame) -> DataFrame:
+    """Users per activation speed and timeliness, of which there are at most seven pairs."""
+    pairs = users.groupBy("activation_speed", "activation_timeliness").agg(
+        F.count("*").alias("user_count")
+    )
+    all_users = F.sum("user_count").over(Window.partitionBy())
+    return pairs.withColumn("share_pct", percent(F.col("user_count"), all_users))
+
+
+def day_zone_shift(rows: DataFrame) -> DataFrame:
+    """Rows and users per activation speed by the UTC day and by the local day."""
+    return rows.groupBy(
+        activation_speed(0).alias("utc_speed"),
+        activation_speed(LOCAL_OFFSET_HOURS).alias("local_speed"),
+    ).agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
+
+
+def sweep_tolerances(
+    users: DataFrame, tolerances: Sequence[int] = CANDIDATE_TOLERANCES
+) -> DataFrame:
+    """How many timed users are within, before and after each tolerance, from one pass."""
+    delay = F.col("start_date_diff_us")
+    outcomes = [
+        F.struct(
+            F.lit(tolerance).alias("tolerance_seconds"),
+            F.count_if(F.abs(delay) <= tolerance * MICROS_PER_SECOND).alias("within_users"),
+            F.count_if(-delay > tolerance * MICROS_PER_SECOND).alias("early_users"),
+            F.count_if(delay > tolerance * MICROS_PER_SECOND).alias("late_users"),
+        )
+        for tolerance in tolerances
+    ]
+    return (
+        users.where(is_timed())
+        .agg(F.array(*outcomes).alias("outcomes"), F.count("*").alias("timed_users"))
+        .select(F.inline("outcomes"), "timed_users")
+        .withColumn("within_pct", percent(F.col("within_users"), F.col("timed_users")))
+        .drop("timed_users")
+    )
+
+
+def differing_fields(users: DataFrame) -> DataFrame:
+    """One row per user and field (plan, status, cancel date) on which both sides differ."""
+    sides = {
+        "plan": (F.col("internal_plan"), F.col("billing_plan")),
+        "status": (F.col("internal_status"), F.col("billing_status")),
+        "cancel_date": (
+            parse_date("internal_end_date").cast("string"),
+            local_date(F.col("billing_canceled_at_timestamp")).cast("string"),
+        ),
+    }
+    fields = [
+        F.struct(
+            F.lit(field).alias("field"),
+            internal.alias("internal_value"),
+            billing.alias("billing_value"),
+        )
+        for field, (internal, billing) in sides.items()
+    ]
+    return (
+        users.where(F.col("in_internal") & F.col("in_billing"))
+        .select("user_id", F.inline(F.array(*fields)))
+        .where(F.col("internal_value") != F.col("billing_value"))
+    )
+
+
+def cohort_rates(users: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Disagreements by start month and plan group, with subtotals in which null means all."""
+    month = F.coalesce(month_label(parse_date("internal_start_date")), F.lit("unknown"))
+    counted = {
+        "user_count": F.lit(True),
+        "missing_users": is_missing(),
+        "mismatch_users": is_mismatched(),
+        "late_users": is_late(),
+        "affected_users": is_missing() | is_mismatched() | is_late(),
+    }
+    # The cube quadruples its input, so it runs on the cohorts rather than on the users.
+    cohorts = (
+        vocabulary.group_plan(users)
+        .groupBy(month.alias("start_month"), "plan_group")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    )
+    return (
+        cohorts.cube("start_month", "plan_group")
+        .agg(*(F.sum(name).alias(name) for name in counted))
+        .withColumn("affected_pct", percent(F.col("affected_users"), F.col("user_count")))
+        .drop("affected_users")
+    )
+
+
+def missing_days(users: DataFrame, deviations: float = 4.0) -> DataFrame:
+    """Per local activation date: users missing in billing, and whether they are far too many.
+
+    A date is anomalous when its count exceeds the binomial expectation, at the overall missing
+    share, by more than ``deviations`` standard deviations.
+    """
+    days = (
+        users.where(F.col("activation_timestamp").isNotNull())
+        .groupBy(local_date(F.col("activation_timestamp")).alias("activation_date"))
+        .agg(
+            F.count("*").alias("user_count"),
+            F.count_if("missing_in_billing").alias("missing_users"),
+        )
+    )
+    calendar = Window.partitionBy()
+    share = F.sum("missing_users").over(calendar) / F.sum("user_count").over(calendar)
+    expected = share * F.col("user_count")
+    spread = F.sqrt(expected * (1 - share))
+    return days.withColumns(
+        {
+            "expected_missing": expected,
+            "anomalous": F.col("missing_users") - expected > deviations * spread,
+        }
+    )
