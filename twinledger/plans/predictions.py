@@ -16,7 +16,7 @@ from twinledger.model import BILLING, EXPORT_DATE
 from twinledger.operators import features, learning
 from twinledger.plans.inputs import Inputs
 from twinledger.sources.database import Warehouse
-from twinledger.sources.models import save_model
+from twinledger.sources.models import load_model, save_model
 from twinledger.sources.schemas import MATCH_REVIEWS
 from twinledger.sources.scratch import materialize
 
@@ -66,6 +66,6 @@ def score_orphan_matches(
 
 def _learn(examples: DataFrame, label: str, warehouse: Warehouse, name: str) -> DataFrame:
     examples = materialize(examples)
-    model = learning.train(examples, label)
-    save_model(warehouse, name, model)
-    return learning.score(model, examples)
+    save_model(warehouse, name, learning.train(examples, label))
+    # Unlike a fresh model, whose training summary holds the session, a stored one fits in a task.
+    return learning.score(load_model(warehouse, name), examples)
