@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from twinledger.model import BILLING, INTERNAL
+from twinledger.sources.database import Transaction
+from twinledger.sources.folder import Folder
 from twinledger.sources.lookups import DEFAULT_ENTRIES
 from twinledger.sources.schemas import SCHEMAS
 
 JULY = datetime(2025, 7, 10, 12)
+APP_HEADER = ",".join(INTERNAL.columns)
+BILLING_HEADER = ",".join(BILLING.columns)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -85,6 +93,59 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """A folder with the given text files."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+@contextmanager
+def failing_write(table: str) -> Iterator[None]:
+    """The block must stop on a failure that strikes just after ``table`` is written."""
+    write = Transaction.replace
+
+    def replace(self, name, rows, **layout):
+        stored = write(self, name, rows, **layout)
+        if name == table:
+            raise OSError("planted failure")
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="planted failure"):
+        patch.setattr(Transaction, "replace", replace)
+        yield
+
+
+@contextmanager
+def failing_commit(after: int = 0, published: bool = False) -> Iterator[None]:
+    """The block must stop ``after`` so many commits, before the next one or once it is made."""
+    commit, commits = Folder.create_text, count()
+
+    def create_text(self, name, text):
+        fails = next(commits) == after
+        if published or not fails:
+            commit(self, name, text)
+        if fails:
+            raise OSError("planted failure")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planted failure"):
+        patch.setattr(Folder, "create_text", create_text)
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a statement over a data folder."""
     with duckdb.connect() as connection:

@@ -24,6 +24,13 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
     return F.array(*(F.when(condition, label) for label, condition in conditions.items()))
 
 
+def true_labels(conditions: Mapping[str, Column]) -> Column:
+    """A sorted array of the labels whose conditions hold."""
+    in_order = labels_where({label: conditions[label] for label in sorted(conditions)})
+    # Unlike array_compact, this stays inside generated code.
+    return F.array_except(in_order.cast("array<string>"), F.array(F.lit(None).cast("string")))
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The first label whose condition holds."""
     choices = (F.when(condition, label) for label, condition in conditions.items())

@@ -17,13 +17,13 @@ from twinledger.model import (
     TOLERANCE_SECONDS,
     System,
 )
-from twinledger.operators.changes import as_comparison, initial_reconciliation, updated_reconciliation
+from twinledger.operators.changes import known_users, unchanged_comparison, updated_comparison
 from twinledger.operators.findings import missing_days
 from twinledger.operators.frames import stack
 from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.orphans import link_mangled_ids
-from twinledger.operators.reconcile import is_late, is_mismatched
-from twinledger.operators.skew import broadcast_if_small, spread_join
+from twinledger.operators.reconcile import compare_export_users, is_late, is_mismatched
+from twinledger.operators.skew import broadcast_if_small, split_join
 from twinledger.operators.staging import latest_internal
 from twinledger.operators.sync import join_silences, silent_days
 from twinledger.sources.scratch import materialize
@@ -45,13 +45,12 @@ def attribute_causes(
     ``last_event_at`` is the user's last change in either feed, or else the time of their export
     record, in UTC+8. :func:`_explanations` lists the evidence in the order in which it is weighed.
     """
-    exported = materialize(
-        initial_reconciliation(exports[INTERNAL], exports[BILLING], vocabulary).drop("verdict")
-    )
-    current = updated_reconciliation(exported, feeds, vocabulary, with_untouched=True)
-    users = materialize(_disagreeing_users(as_comparison(current)))
+    exported = compare_export_users(exports[INTERNAL], exports[BILLING], vocabulary)
+    exported = unchanged_comparison(materialize(exported))
+    current = updated_comparison(exported, feeds, vocabulary, with_untouched=True)
+    users = materialize(_disagreeing_users(known_users(current)))
 
-    outage_days = missing_days(as_comparison(exported)).select("activation_date", "anomalous")
+    outage_days = missing_days(exported).select("activation_date", "anomalous")
     links = link_mangled_ids(users.where(F.col("in_internal") != F.col("in_billing")))
     misspelt = links.select(F.explode(F.array("user_id", "customer_id")).alias("user_id")).distinct()
     feeds_end = stack(feed.select("changed_at") for feed in feeds.values()).agg(F.max("changed_at"))
@@ -112,8 +111,7 @@ def _disagreeing_users(comparison: DataFrame) -> DataFrame:
     }
     activated, paid = F.col("activation_timestamp"), F.col("payment_timestamp")
     changed_at = F.greatest("internal_version.changed_at", "billing_version.changed_at")
-    is_known = F.col("in_internal") | F.col("in_billing")
-    return comparison.where(is_known & any_of(disagreements.values())).select(
+    return comparison.where(any_of(disagreements.values())).select(
         "user_id",
         "in_internal",
         "in_billing",
@@ -136,7 +134,7 @@ def _twin_writes(export: DataFrame) -> DataFrame:
     apart = F.abs(parse_time("last_updated") - parse_time("kept.last_updated"))
     same_text = F.col("last_updated").eqNullSafe(F.col("kept.last_updated"))
     return (
-        spread_join(export, kept, "user_id", "inner")
+        split_join(export, kept, "user_id", "inner")
         .where(same_text | (apart <= seconds(DOUBLE_WRITE_SECONDS)))
         .groupBy("user_id")
         .agg(

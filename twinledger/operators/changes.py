@@ -8,19 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions.columns import any_of, is_true
-from twinledger.model import BILLING, CHANGE_ORDER, INTERNAL, SYSTEMS, System
+from twinledger.model import CHANGE_ORDER, INTERNAL, SYSTEMS, System
 from twinledger.operators.frames import stack
 from twinledger.operators.lookup import Vocabulary
-from twinledger.operators.reconcile import (
-    billing_side,
-    internal_side,
-    judge_pairs,
-    reconciled_columns,
-)
-from twinledger.operators.skew import spread_join
+from twinledger.operators.reconcile import billing_side, internal_side, judge_pairs
+from twinledger.operators.skew import split_join
 from twinledger.operators.staging import (
     INTERNAL_FIELDS,
-    latest_billing,
     stage_internal,
     standardize_billing,
     standardize_internal,
@@ -43,7 +37,7 @@ def delete_insert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     Null keys match nothing. Columns that only the batch has are added after the target's.
     """
-    untouched = spread_join(target, batch.select(key).distinct(), key, "left_anti")
+    untouched = split_join(target, batch.select(key).distinct(), key, "left_anti")
     inserted = batch.where(~F.col("is_deleted")).drop("is_deleted")
     return stack([untouched.select(*target.columns), inserted])
 
@@ -79,54 +73,51 @@ def newer_internal(target: DataFrame, batch: DataFrame, vocabulary: Vocabulary)
     return standardize_internal(newer, vocabulary).select(*target.columns)
 
 
-def initial_reconciliation(
-    internal: DataFrame, billing: DataFrame, vocabulary: Vocabulary
-) -> DataFrame:
-    """The reconciliation of the exports per user, in a form that can be updated.
-
-    Beside the reconciled row in ``verdict``, it keeps each system's staged side and the change
-    that this side stems from (null for the export).
-    """
-    staged = stage_internal(internal.where(F.col("user_id").isNotNull()), vocabulary)
-    app = _packed(internal_side(staged), INTERNAL.name)
-    provider = billing_side(latest_billing(standardize_billing(billing, vocabulary)))
+def unchanged_comparison(users: DataFrame) -> DataFrame:
+    """A comparison of the exports per user, in the form of :func:`updated_comparison`."""
     no_change = F.lit(None).cast("struct<changed_at: timestamp_ntz, change_id: bigint>")
-    users = app.join(_packed(provider, BILLING.name), "user_id", "full")
-    return _with_verdict(users.withColumns({_version(system): no_change for system in SYSTEMS}))
+    return users.withColumns({_version(system): no_change for system in SYSTEMS})
 
 
-def updated_reconciliation(
+def updated_comparison(
     stored: DataFrame,
     batches: Mapping[System, DataFrame],
     vocabulary: Vocabulary,
     with_untouched: bool = False,
 ) -> DataFrame:
-    """New rows of :func:`initial_reconciliation`, by default for just the users who changed."""
-    app, provider = (_offered_side(batches[system], system, vocabulary) for system in SYSTEMS)
-    offers = app.join(provider, "user_id", "full")
-    users = offers.join(stored.drop("verdict"), "user_id", "full" if with_untouched else "left")
+    """The users whom ``batches`` change, compared anew, and on request all the others too.
+
+    ``internal_version`` and ``billing_version`` name the change that each side stems from, so an
+    older one never replaces it. For the same reason, a user deleted on both sides keeps a row.
+    """
+    offers = {system: _offered_side(batches[system], system, vocabulary) for system in SYSTEMS}
+    sides = {system: offer.drop("user_id").columns for system, offer in offers.items()}
+    offered = (
+        stack(
+            offer.select("user_id", F.struct(*sides[system]).alias(system.name))
+            for system, offer in offers.items()
+        )
+        .groupBy("user_id")
+        .agg(*(F.any_value(system.name, True).alias(system.name) for system in SYSTEMS))
+    )
+    users = offered.join(stored, "user_id", "full" if with_untouched else "left")
     is_newer = {
-        system: _supersedes(F.col(f"offered_{_version(system)}"), F.col(_version(system)))
+        system: _supersedes(F.col(system.name)[_version(system)], F.col(_version(system)))
         for system in SYSTEMS
     }
     if not with_untouched:
         users = users.where(any_of(is_newer.values()))
     winners = [
-        F.when(is_newer[system], F.col(f"offered_{column}")).otherwise(F.col(column)).alias(column)
+        F.when(is_newer[system], F.col(system.name)[column]).otherwise(F.col(column)).alias(column)
         for system in SYSTEMS
-        for column in (system.name, _version(system))
+        for column in sides[system]
     ]
-    return _with_verdict(users.select("user_id", *winners))
+    return judge_pairs(users.select("user_id", *winners)).select(*stored.columns)
 
 
-def as_comparison(stored: DataFrame) -> DataFrame:
-    """Rows of :func:`initial_reconciliation` with the columns of a comparison added."""
-    return judge_pairs(stored.select("*", f"{INTERNAL.name}.*", f"{BILLING.name}.*"))
-
-
-def current_verdicts(stored: DataFrame) -> DataFrame:
-    """The reconciled rows of the users whom at least one system still knows."""
-    return stored.where(F.col("verdict").isNotNull()).select("verdict.*")
+def known_users(comparison: DataFrame) -> DataFrame:
+    """The rows of :func:`updated_comparison` whose user at least one system still knows."""
+    return comparison.where(F.col("in_internal") | F.col("in_billing"))
 
 
 def _version(system: System) -> str:
@@ -137,26 +128,17 @@ def _supersedes(offered: Column, stored: Column) -> Column:
     return offered.isNotNull() & ~is_true(offered <= stored)
 
 
-def _packed(side: DataFrame, name: str) -> DataFrame:
-    return side.select("user_id", F.struct(*side.drop("user_id").columns).alias(name))
-
-
 def _offered_side(batch: DataFrame, system: System, vocabulary: Vocabulary) -> DataFrame:
+    """Each user's last change as one side of a comparison, all null if it is a delete."""
     last = last_changes(batch, system).withColumn("is_duplicated", F.lit(False))
     passed = (*CHANGE_ORDER, "is_deleted")
     if system == INTERNAL:
         side = internal_side(standardize_internal(last, vocabulary), *passed)
     else:
         side = billing_side(standardize_billing(last, vocabulary), *passed)
-    record = F.when(~F.col("is_deleted"), F.struct(*side.drop("user_id", *passed).columns))
+    fields = side.drop("user_id", *passed).columns
     return side.select(
         "user_id",
-        record.alias(f"offered_{system.name}"),
-        F.struct(*CHANGE_ORDER).alias(f"offered_{_version(system)}"),
+        *(F.when(~F.col("is_deleted"), F.col(field)).alias(field) for field in fields),
+        F.struct(*CHANGE_ORDER).alias(_version(system)),
     )
-
-
-def _with_verdict(users: DataFrame) -> DataFrame:
-    is_known = F.col("in_internal") | F.col("in_billing")
-    verdict = F.when(is_known, F.struct(*reconciled_columns()))
-    return as_comparison(users).select(*users.columns, verdict.alias("verdict"))

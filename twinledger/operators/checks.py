@@ -5,15 +5,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import labels_where
+from twinledger.functions.columns import any_of, is_true, true_labels
 from twinledger.functions.times import is_unreadable
 from twinledger.model import BILLING, INTERNAL, System
-from twinledger.operators.frames import literal_rows, stack
+from twinledger.operators.frames import stack
 
 ID_LENGTH = 5
 DATE_LENGTH = len("yyyy-MM-dd")
@@ -25,6 +25,8 @@ class Check(ABC):
     """A rule on one column. By default, every suspect row is one failure."""
 
     name: ClassVar[str]
+    # How many suspect rows must hold a value before it breaks the rule.
+    min_rows: ClassVar[int] = 1
     column: str
 
     @abstractmethod
@@ -34,9 +36,7 @@ class Check(ABC):
 
 @dataclass(frozen=True)
 class ValueCheck(Check):
-    """A rule whose failures are values: each that at least ``min_rows`` suspect rows hold."""
-
-    min_rows: ClassVar[int] = 1
+    """A rule whose failures are counted in different values rather than in rows."""
 
 
 @dataclass(frozen=True)
@@ -72,10 +72,10 @@ class Readable(Check):
 @dataclass(frozen=True)
 class AcceptedValues(ValueCheck):
     name: ClassVar[str] = "accepted_values"
-    values: tuple[str, ...]
+    values: Sequence[str]
 
     def suspects(self) -> Column:
-        return ~F.col(self.column).isin(*self.values)
+        return F.col(self.column).isNotNull() & ~F.col(self.column).isin(list(self.values))
 
 
 @dataclass(frozen=True)
@@ -87,8 +87,10 @@ class Unique(ValueCheck):
         return F.col(self.column).isNotNull()
 
 
+Checks = Mapping[str, Sequence[Check]]
+
 # What each system has agreed to deliver.
-RAW_CHECKS: dict[str, tuple[Check, ...]] = {
+RAW_CHECKS: Checks = {
     INTERNAL.export: (
         *map(NotNull, INTERNAL.columns),
         Unique("user_id"),
@@ -110,31 +112,48 @@ RAW_CHECKS: dict[str, tuple[Check, ...]] = {
 }
 # A running subscription has no end yet: worth counting, but no reason to set the row aside.
 _OPEN_ENDS = (NotNull("end_date"), NotNull("canceled_at"))
-
-
-def run_checks(
-    tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]] = RAW_CHECKS
-) -> DataFrame:
-    """One verdict per check of each table, from a single scan of that table."""
-    declared = [(table, check) for table in tables for check in checks[table]]
-    suspects = stack(
-        rows.select(F.inline(_suspicions(declared, table))) for table, rows in tables.items()
-    )
-    # Row checks share one null value, so their suspects collapse before the shuffle.
-    values = suspects.where("is_suspect").groupBy("number", "min_rows", "value").count()
-    value_fails = (F.col("count") >= F.col("min_rows")).cast("bigint")
-    failures = values.select("number", F.coalesce(value_fails, "count").alias("failures"))
-    labels = literal_rows(
-        failures.sparkSession,
-        [(number, table, check.column, check.name) for number, (table, check) in enumerate(declared)],
-        "number int, table_name string, column_name string, check_name string",
-    )
-    totals = failures.groupBy("number").agg(F.sum("failures").alias("failures"))
-    return (
-        labels.join(totals, "number", "left")
-        .fillna({"failures": 0})
-        .withColumn("passed", F.col("failures") == 0)
-        .drop("number")
+_KINDS = {kind.name: kind for kind in (NotNull, Unique, AcceptedValues, Length, Readable)}
+
+
+def declared_checks(declaration: Mapping[str, Mapping[str, Mapping[str, Any]]]) -> Checks:
+    """Checks from plain data, such as ``{"table": {"id": {"length": {"longest": 5}}}}``."""
+
+    def build(column: str, name: str, settings: Mapping[str, Any]) -> Check:
+        if name not in _KINDS:
+            raise ValueError(f"unknown check {name!r} on {column}; choose from {sorted(_KINDS)}")
+        return _KINDS[name](column, **settings)
+
+    return {
+        table: [build(column, *rule) for column, rules in columns.items() for rule in rules.items()]
+        for table, columns in declaration.items()
+    }
+
+
+def run_checks(tables: Mapping[str, DataFrame], checks: Checks = RAW_CHECKS) -> DataFrame:
+    """One verdict per check. A table is scanned once for rows and once for values."""
+    verdicts = []
+    for table, rows in tables.items():
+        by_row = [check for check in checks[table] if not isinstance(check, ValueCheck)]
+        by_value = [check for check in checks[table] if isinstance(check, ValueCheck)]
+        if by_row:
+            verdicts.append(_tally(rows, table, by_row, [check.suspects() for check in by_row]))
+        if by_value:
+            breaks = [F.col("number") == number for number in range(len(by_value))]
+            verdicts.append(_tally(_offences(rows, by_value), table, by_value, breaks))
+    return stack(verdicts).withColumn("passed", F.col("failures") == 0)
+
+
+def offending_values(tables: Mapping[str, DataFrame], checks: Checks = RAW_CHECKS) -> DataFrame:
+    """The values behind the failures of :func:`run_checks`, each with its number of rows."""
+    return stack(
+        _offences(rows, checks[table]).select(
+            F.lit(table).alias("table_name"),
+            F.get(F.lit([check.column for check in checks[table]]), "number").alias("column_name"),
+            F.get(F.lit([check.name for check in checks[table]]), "number").alias("check_name"),
+            "value",
+            "row_count",
+        )
+        for table, rows in tables.items()
     )
 
 
@@ -148,23 +167,39 @@ def row_checks(system: System) -> list[Check]:
     return [*agreed, *map(Readable, system.time_columns)]
 
 
-def with_reasons(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Add ``reasons``: the sorted ``column:check`` names of the checks that the row fails."""
+def screen_rows(rows: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass every check, and the others with their ``column:check`` ``reasons``."""
     reasons = {f"{check.column}:{check.name}": check.suspects() for check in checks}
-    in_order = {reason: reasons[reason] for reason in sorted(reasons)}
-    return rows.withColumn("reasons", F.array_compact(labels_where(in_order)))
-
-
-def _suspicions(declared: Sequence[tuple[str, Check]], table: str) -> Column:
-    def suspicion(number: int, check: Check) -> Column:
-        by_value = isinstance(check, ValueCheck)
-        return F.struct(
-            F.lit(number).alias("number"),
-            check.suspects().alias("is_suspect"),
-            F.lit(check.min_rows if by_value else None).cast("int").alias("min_rows"),
-            (F.col(check.column) if by_value else F.lit(None)).cast("string").alias("value"),
-        )
+    fails = is_true(any_of(reasons.values()))
+    return rows.where(~fails), rows.where(fails).withColumn("reasons", true_labels(reasons))
+
 
-    return F.array(
-        *(suspicion(number, check) for number, (name, check) in enumerate(declared) if name == table)
+def _offences(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each ``value`` that breaks a check, with its ``row_count`` and the check's ``number``."""
+    # Inside an array, a suspect null value differs from no suspect.
+    suspects = [
+        F.when(check.suspects(), F.array(F.col(check.column).cast("string"))) for check in checks
+    ]
+    return (
+        rows.select(F.posexplode(F.array(*suspects)).alias("number", "suspect"))
+        .where(F.col("suspect").isNotNull())
+        .groupBy("number", F.get("suspect", 0).alias("value"))
+        .agg(F.count("*").alias("row_count"))
+        .where(F.col("row_count") >= F.get(F.lit([check.min_rows for check in checks]), "number"))
     )
+
+
+def _tally(
+    rows: DataFrame, table: str, checks: Sequence[Check], failures: Sequence[Column]
+) -> DataFrame:
+    """One row per check, which counts the ``rows`` for which its entry of ``failures`` holds."""
+    verdicts = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("check_name"),
+            F.count_if(failure).alias("failures"),
+        )
+        for check, failure in zip(checks, failures, strict=True)
+    ]
+    return rows.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))

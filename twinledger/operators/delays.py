@@ -35,9 +35,8 @@ def exact_percentiles(histogram: DataFrame, percents: Sequence[int] = (50, 90, 9
     """Nearest-rank percentiles per plan group, without sorting any group in one task."""
     window = SplitWindow(histogram, ["plan_group"], ["delay_us"])
     sizes = histogram.groupBy("plan_group").agg(F.sum("users").alias("user_count"))
-    ranked = window.scan(histogram, quicker=total_before("users")).join(
-        broadcast_if_small(sizes), "plan_group"
-    )
+    counted = window.scan(histogram, quicker=total_before("users"))
+    ranked = counted.join(broadcast_if_small(sizes), "plan_group")
     reached = (F.col("quicker") + F.col("users")) * 100
     return ranked.groupBy("plan_group", "user_count").agg(
         F.min("delay_us").alias("min_us"),

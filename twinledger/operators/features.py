@@ -14,7 +14,8 @@ from twinledger.model import CANCELED
 from twinledger.operators.learning import with_features
 from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.reconcile import is_late, is_timed
-from twinledger.operators.skew import hot_keys, spread_join
+from twinledger.operators.skew import hot_keys, split_join
+from twinledger.sources.scratch import materialize
 
 # Ids that are further apart than this are all equally unrelated.
 _MAX_EDITS = 4
@@ -81,10 +82,13 @@ def cancellation_examples(
 
 def pair_features(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """Describe pairs of ``user_id`` and ``customer_id`` by how alike their ids and records are."""
-    records = users.select(
-        "user_id",
-        F.when(F.col("in_internal"), _internal_record()).alias("app"),
-        F.when(F.col("in_billing"), _billing_record()).alias("provider"),
+    named = pairs.select(F.explode(F.array("user_id", "customer_id")).alias("user_id")).distinct()
+    records = materialize(
+        users.join(named, "user_id", "left_semi").select(
+            "user_id",
+            F.when(F.col("in_internal"), _internal_record()).alias("app"),
+            F.when(F.col("in_billing"), _billing_record()).alias("provider"),
+        )
     )
     sides = {
         "user_id": records.select("user_id", "app"),
@@ -92,7 +96,7 @@ def pair_features(pairs: DataFrame, users: DataFrame) -> DataFrame:
     }
     joined = pairs
     for key, side in sides.items():
-        joined = spread_join(joined, side, key, "left", hot_keys(pairs, key))
+        joined = split_join(joined, side, key, "left", hot_keys(pairs, key))
 
     app, provider = F.col("app"), F.col("provider")
     edits = F.levenshtein(*(canonical_id(F.col(key)) for key in sides), _MAX_EDITS)

@@ -1,7 +1,7 @@
 """Connected components and greedy matching over tables of pairs.
 
-Both shrink the graph in distributed rounds, each written to shared storage. A single task is
-only ever given ``task_edges`` edges, which lets long chains finish without a round per link.
+Both shrink the graph in distributed passes, each written to shared storage. A single task is
+only ever given ``task_edges`` edges, which lets long chains finish without a pass per link.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.operators.frames import stack
-from twinledger.operators.skew import hot_keys, spread_join
+from twinledger.operators.skew import hot_keys, split_join
 from twinledger.sources.scratch import materialize
 
 TASK_EDGES = 100_000
@@ -23,14 +23,14 @@ TASK_EDGES = 100_000
 def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for a frame of two text columns.
 
-    Each round merges every node into the neighbour that a fresh hash ranks first. That removes a
-    constant share of the nodes on any graph, so the rounds are logarithmic in its size
+    Each pass merges every node into the neighbour that a fresh hash ranks first. That removes a
+    constant share of the nodes on any graph, so the passes are logarithmic in its size
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = materialize(links.toDF("left", "right"))
     merges = []
-    for round_number in count():
-        merges.append(materialize(_first_neighbours(edges, round_number)))
+    for seed in count():
+        merges.append(materialize(_first_neighbours(edges, seed)))
         edges = materialize(_contracted(edges, merges[-1]))
         remaining = edges.count()
         if remaining <= task_edges:
@@ -38,8 +38,10 @@ def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> Data
     components = _components_in_task(edges) if remaining else merges.pop()
     for merged in reversed(merges):
         onward = components.toDF("component", "final")
-        components = spread_join(merged, onward, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
+        components = materialize(
+            split_join(merged, onward, "component", "left").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
         )
     return components
 
@@ -76,7 +78,7 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges between different components, once each."""
     ends = edges.withColumn("node", F.explode(F.array("left", "right")))
     return (
-        spread_join(ends, merged, "node", "inner")
+        split_join(ends, merged, "node", "inner")
         .groupBy("left", "right")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where(F.col("low") != F.col("high"))
@@ -131,5 +133,5 @@ def _settle_first(pairs: DataFrame, limit: int) -> DataFrame:
 def _without_ids(pairs: DataFrame, accepted: DataFrame) -> DataFrame:
     free = pairs
     for side in ("left", "right"):
-        free = spread_join(free, accepted.select(side), side, "left_anti", hot_keys(pairs, side))
+        free = split_join(free, accepted.select(side), side, "left_anti", hot_keys(pairs, side))
     return free.select(*pairs.columns)

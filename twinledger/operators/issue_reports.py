@@ -1,19 +1,19 @@
-"""Reports over categorized issues: one row per ``user_id`` and ``dq_issue``, with its severity.
+"""Reports over the findings of :mod:`.issues`.
 
-A user has at most one row per kind of issue, so nothing that is grouped by user here can grow.
+Ten kinds of issue allow 1,024 combinations. The totals first count users per combination, so that
+whatever follows works on a table of fixed size, however many users there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import first_label, is_true, percent
+from twinledger.functions.columns import first_label, is_true, percent, true_labels
 from twinledger.model import POLICIES, IssuePolicy
-from twinledger.operators.issues import all_rules
-from twinledger.operators.lookup import Lookup
+from twinledger.operators.issues import ISSUES, Severities, all_rules, categorize, list_issues
 from twinledger.operators.skew import top_per_group
 
 # Severity categories, worst first.
@@ -21,54 +21,76 @@ CATEGORIES = ("p1", "p2", "p3")
 _CATEGORY_COUNTS = tuple(f"{category}_count" for category in CATEGORIES)
 
 
-def summarize(issues: DataFrame) -> DataFrame:
-    """Users per issue, numbered by category and then by falling count."""
-    counts = issues.groupBy("category", "dq_issue", "dq_issue_risk_level").agg(
-        F.count("*").alias("user_count")
+def count_issues(findings: DataFrame, severities: Severities) -> DataFrame:
+    """``user_count`` and severity of each listed issue that anyone has."""
+    counts = findings.agg(*(F.count_if(issue).alias(issue) for issue in ISSUES))
+    listed = counts.unpivot([], list(ISSUES), "dq_issue", "user_count")
+    return categorize(listed.where(F.col("user_count") > 0), severities)
+
+
+def in_report_order(counts: DataFrame) -> DataFrame:
+    """Number the rows of :func:`count_issues` by category and then by falling count."""
+    position = F.row_number().over(Window.orderBy("category", F.desc("user_count"), "dq_issue"))
+    return counts.select("category", "dq_issue", "dq_issue_risk_level", "user_count").withColumn(
+        "report_position", position
     )
-    report_order = Window.orderBy("category", F.desc("user_count"), "dq_issue")
-    return counts.withColumn("report_position", F.row_number().over(report_order))
 
 
-def per_user(issues: DataFrame) -> DataFrame:
-    """Each identified user's issues in one row, counted by category."""
-    return (
-        issues.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.sort_array(F.collect_list("dq_issue")).alias("issues"),
-            F.count("*").alias("issue_count"),
-            *(
-                F.count_if(F.col("category") == category).alias(name)
-                for category, name in zip(CATEGORIES, _CATEGORY_COUNTS, strict=True)
-            ),
-            F.min("category").alias("worst_category"),
+def summarize(issues: DataFrame) -> DataFrame:
+    """The report of :func:`in_report_order` from a stored table of categorized issues."""
+    kinds = issues.groupBy("category", "dq_issue", "dq_issue_risk_level")
+    return in_report_order(kinds.agg(F.count("*").alias("user_count")))
+
+
+def per_user(findings: DataFrame, severities: Severities) -> DataFrame:
+    """Each identified user's listed issues, counted by category. Other columns pass through."""
+    counts = {
+        f"{category}_count": _count(
+            issue for issue, severity in severities.items() if severity.category == category
         )
-        .withColumn("several_p1", F.col("p1_count") >= 2)
+        for category in CATEGORIES
+    }
+    held = [F.when(F.col(issue), severity.category) for issue, severity in severities.items()]
+    described = {
+        "issues": _listed(severities),
+        "issue_count": _count(severities),
+        **counts,
+        "worst_category": F.array_min(F.array(*held)).cast("string"),
+        "several_p1": counts["p1_count"] >= 2,
+    }
+    return (
+        findings.where(F.col("user_id").isNotNull() & (_count(severities) > 0))
+        .withColumns(described)
+        .drop(*ISSUES)
     )
 
 
-def category_totals(issues: DataFrame, user_ids: DataFrame) -> DataFrame:
-    """Occurrences and users per category; ``user_ids`` lists the whole subscriber base once each."""
-    identified = F.col("user_id").isNotNull()
-    totals = (
-        issues.groupBy("user_id", "category")
-        .count()
+def category_totals(findings: DataFrame, severities: Severities) -> DataFrame:
+    """Occurrences and users per category, and the users' share of all identified users."""
+    base_users = F.sum("identified").over(Window.partitionBy())
+    combinations = _combinations(findings).withColumns(
+        {"base_users": base_users, "combination": F.struct(*ISSUES)}
+    )
+    return (
+        categorize(list_issues(combinations), severities)
+        .groupBy("category", "combination", "users", "identified", "base_users")
+        .agg(F.count("*").alias("issues"))
         .groupBy("category")
         .agg(
-            F.sum("count").alias("occurrences"),
-            F.count_if(identified).alias("user_count"),
-            F.count_if(identified & (F.col("count") >= 2)).alias("multi_issue_users"),
+            F.sum(F.col("users") * F.col("issues")).alias("occurrences"),
+            F.sum("identified").alias("user_count"),
+            F.sum(F.when(F.col("issues") >= 2, F.col("identified")).otherwise(0)).alias(
+                "multi_issue_users"
+            ),
+            percent(F.sum("identified"), F.max("base_users")).alias("share_pct"),
         )
     )
-    base_users = user_ids.agg(F.count("user_id")).scalar()
-    return totals.withColumn("share_pct", percent(F.col("user_count"), base_users))
 
 
 def counts_by_policy(
-    evidence: DataFrame, categories: Lookup, policies: Sequence[IssuePolicy] = POLICIES
+    evidence: DataFrame, categories: DataFrame, policies: Sequence[IssuePolicy] = POLICIES
 ) -> DataFrame:
-    """Users per policy and listed issue, zeros included, from one pass over the evidence."""
+    """Users per policy and issue of the lookup, zeros included, from one pass over the evidence."""
     tallies = [
         F.struct(
             F.lit(policy.name).alias("policy"),
@@ -81,22 +103,21 @@ def counts_by_policy(
     counts = evidence.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
     names = F.lit([policy.name for policy in policies])
     return (
-        categories.table.withColumn("policy", F.explode(names))
+        categories.withColumn("policy", F.explode(names))
         .join(counts, ["policy", "dq_issue"], "left")
         .fillna({"user_count": 0})
         .select("policy", "category", "dq_issue", "user_count")
     )
 
 
-def cooccurrence(issues: DataFrame) -> DataFrame:
-    """Users who share each pair of issues, and the Jaccard similarity of the pair."""
-    # Users are first counted per combination of issues, so pairs form among a few hundred rows.
-    combinations = per_user(issues).groupBy("issues").count()
+def cooccurrence(findings: DataFrame, severities: Severities) -> DataFrame:
+    """Identified users who share each pair of issues, and the Jaccard similarity of the pair."""
     pairs = (
-        combinations.withColumn("issue_a", F.explode("issues"))
-        .withColumn("issue_b", F.explode("issues"))
+        _combinations(findings.where(F.col("user_id").isNotNull()))
+        .withColumn("issue_a", F.explode(_listed(severities)))
+        .withColumn("issue_b", F.explode(_listed(severities)))
         .groupBy("issue_a", "issue_b")
-        .agg(F.sum("count").alias("both_users"))
+        .agg(F.sum("users").alias("both_users"))
     )
     # No pair of an issue has more users than the issue paired with itself.
     totals = {
@@ -111,35 +132,37 @@ def cooccurrence(issues: DataFrame) -> DataFrame:
     )
 
 
-def riskiest_users(issues: DataFrame, plan_groups: DataFrame, limit: int = 100) -> DataFrame:
-    """Per plan group, the ``limit`` users with the gravest issues, at least one of them critical."""
-    critical = (
-        per_user(issues)
-        .where(F.col("p1_count") >= 1)
-        .join(plan_groups, "user_id")
-        .select("plan_group", "user_id", *_CATEGORY_COUNTS)
-    )
+def riskiest_users(findings: DataFrame, severities: Severities, limit: int = 100) -> DataFrame:
+    """Per ``plan_group``, the ``limit`` users with the gravest issues, one of them critical."""
+    critical = per_user(findings, severities).where(F.col("p1_count") >= 1)
     gravest_first = [*map(F.desc, _CATEGORY_COUNTS), F.asc("user_id")]
-    ranked = top_per_group(critical, "plan_group", gravest_first, limit, "risk_rank")
+    candidates = critical.select("plan_group", "user_id", *_CATEGORY_COUNTS)
+    ranked = top_per_group(candidates, "plan_group", gravest_first, limit, "risk_rank")
     return ranked.select("plan_group", "risk_rank", "user_id", *_CATEGORY_COUNTS)
 
 
-def issue_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Label each identified user's issues new, resolved or open, from the evidence of two runs."""
-    rules = all_rules()
-
-    def findings(evidence: DataFrame, name: str) -> DataFrame:
-        flags = F.struct(*(rule.alias(issue) for issue, rule in rules.items()))
-        return evidence.where(F.col("user_id").isNotNull()).select("user_id", flags.alias(name))
-
+def issue_changes(runs: DataFrame) -> DataFrame:
+    """Label issues new, resolved or open, from findings in the structs ``earlier`` and ``later``."""
     changes = []
-    for issue in rules:
+    for issue in ISSUES:
         had, has = is_true(F.col("earlier")[issue]), is_true(F.col("later")[issue])
-        change = first_label({"open": had & has, "resolved": had, "new": has})
-        changes.append(F.struct(F.lit(issue).alias("dq_issue"), change.alias("change")))
+        changes.append(first_label({"open": had & has, "resolved": had, "new": has}))
     return (
-        findings(earlier, "earlier")
-        .join(findings(later, "later"), "user_id", "full")
-        .select("user_id", F.inline(F.array(*changes)))
+        runs.select("user_id", F.posexplode(F.array(*changes)).alias("index", "change"))
         .where(F.col("change").isNotNull())
+        .select("user_id", F.get(F.lit(list(ISSUES)), "index").alias("dq_issue"), "change")
+    )
+
+
+def _combinations(findings: DataFrame) -> DataFrame:
+    return findings.groupBy(*ISSUES).agg(
+        F.count("*").alias("users"), F.count("user_id").alias("identified")
     )
+
+
+def _listed(severities: Severities) -> Column:
+    return true_labels({issue: F.col(issue) for issue in severities})
+
+
+def _count(issues: Iterable[str]) -> Column:
+    return sum((F.col(issue).cast("bigint") for issue in issues), F.lit(0).cast("bigint"))

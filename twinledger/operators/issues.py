@@ -1,74 +1,103 @@
 """Finding each user's data-quality issues and ranking them by severity.
 
-*Issues* have one row per user and ``dq_issue`` that was found; all null ids count as one user.
+*Findings* have one row per ``user_id`` and a boolean column per issue. *Issues* have one row per
+user and ``dq_issue`` that was found. In both, all null ids count as one user.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions.columns import is_true, labels_where
 from twinledger.functions.times import local_date, seconds
-from twinledger.model import STANDARD_POLICY, STANDARD_TIMING, IssuePolicy, TimingRule
+from twinledger.model import (
+    BILLING,
+    INTERNAL,
+    STANDARD_POLICY,
+    STANDARD_TIMING,
+    IssuePolicy,
+    System,
+    TimingRule,
+)
+from twinledger.operators import staging
 from twinledger.operators.frames import stack
-from twinledger.operators.lookup import Lookup, Vocabulary
+from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.reconcile import activation_time, is_late, is_mismatched, is_prompt
-from twinledger.operators.staging import (
-    PRECEDENCE_COLUMNS,
-    precedence,
-    standardize_billing,
-    standardize_internal,
+
+# Every issue that a rule below can raise.
+ISSUES = (
+    "missing_in_billing",
+    "missing_in_internal",
+    "duplicate_in_billing",
+    "duplicate_in_internal",
+    "status_mismatch",
+    "timestamp_difference",
+    "null_values_in_internal",
+    "null_values_in_billing",
+    "plan_values_misaligned",
+    "status_values_misaligned",
 )
 
-ISSUE_COLUMNS = ("user_id", "category", "dq_issue", "dq_issue_risk_level")
+
+class Severity(NamedTuple):
+    category: str
+    dq_issue_risk_level: str
+
+
+Severities = Mapping[str, Severity]
 
 
-def gather_evidence(internal: DataFrame, billing: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def read_severities(lookup: DataFrame) -> Severities:
+    """The severity of each of :data:`ISSUES` that the lookup lists. The others are not reported."""
+    listed = lookup.where(F.col("dq_issue").isin(*ISSUES)).select("dq_issue", *Severity._fields)
+    return {issue: Severity(*severity) for issue, *severity in sorted(listed.collect())}
+
+
+def gather_evidence(exports: Mapping[System, DataFrame], vocabulary: Vocabulary) -> DataFrame:
     """One row per user with all that the issue rules need to know, from one shuffle.
 
     Every rule asks whether *any* billing row deviates from the user's kept app row. That is so
     exactly when the least or the greatest value deviates, so a customer's rows are reduced to
     their extremes and never joined, however many there are.
     """
-    app_rows = internal.select(
-        "user_id", precedence().alias("kept"), F.col("end_date").isNull().alias("lacks_end")
-    )
-    provider_rows = standardize_billing(
-        billing.withColumn("spelt_status", F.col("status")), vocabulary
-    ).select(
-        "user_id",
-        "plan_name",
-        "spelt_status",
-        "status",
-        F.col("current_period_start_timestamp").alias("payment"),
-        F.col("canceled_at").isNull().alias("lacks_cancellation"),
-    )
-    extremes = [
-        aggregate(column).alias(f"{end}_{column}")
-        for column in ("plan_name", "spelt_status", "status", "payment")
-        for end, aggregate in (("least", F.min), ("greatest", F.max))
-    ]
-    users = (
-        stack([app_rows, provider_rows])
-        .groupBy("user_id")
-        .agg(
-            F.max("kept").alias("kept"),
-            F.count("lacks_end").alias("internal_rows"),
-            F.count("lacks_cancellation").alias("billing_rows"),
-            F.count("status").alias("known_statuses"),
-            F.count("payment").alias("known_payments"),
-            F.bool_or("lacks_end").alias("lacks_end"),
-            F.bool_or("lacks_cancellation").alias("lacks_cancellation"),
-            # Standard statuses only, so the set is no larger than the lookup.
-            F.collect_set("status").alias("billing_statuses"),
-            *extremes,
-        )
-        .withColumns({column: F.col("kept")[column] for column in PRECEDENCE_COLUMNS})
+
+    def merged(column: str) -> Column:
+        if column.endswith("_rows"):
+            return F.count(column).alias(column)
+        return (F.min if column.startswith("least_") else F.max)(column).alias(column)
+
+    rows = stack(_row_evidence(rows, system, vocabulary) for system, rows in exports.items())
+    users = rows.groupBy("user_id").agg(
+        *map(merged, rows.drop("user_id").columns),
+        # Standard statuses only, so the set is no larger than the lookup.
+        F.collect_set("least_status").alias("billing_statuses"),
     )
-    return standardize_internal(users, vocabulary).withColumn("activation", activation_time())
+    return _with_kept_row(users, vocabulary)
+
+
+def replace_evidence(
+    evidence: DataFrame, last_changes: Mapping[System, DataFrame], vocabulary: Vocabulary
+) -> DataFrame:
+    """The evidence after each user's last change has replaced their rows in its system.
+
+    Other columns pass through. The result serves every policy but the inverted status rule.
+    """
+    users = evidence.drop("billing_statuses")
+    for system, changes in last_changes.items():
+        rows = _row_evidence(changes, system, vocabulary, "is_deleted")
+        columns = rows.drop("user_id", "is_deleted").columns
+        change = F.col("change")
+        changed = rows.select("user_id", F.struct("is_deleted", *columns).alias("change"))
+        current = {
+            column: F.when(change.isNull(), F.col(column)).when(~change.is_deleted, change[column])
+            for column in columns
+        }
+        users = users.join(changed, "user_id", "full").withColumns(current).drop("change")
+    return _with_kept_row(users.fillna(0), vocabulary)
 
 
 def raw_rules() -> dict[str, Column]:
@@ -82,10 +111,10 @@ def raw_rules() -> dict[str, Column]:
     }
 
 
-def comparison_rules(
+def all_rules(
     policy: IssuePolicy = STANDARD_POLICY, timing: TimingRule = STANDARD_TIMING
 ) -> dict[str, Column]:
-    """The issues of :func:`reconciled_rules`, as conditions on :func:`gather_evidence`."""
+    """Every issue, as a condition on :func:`gather_evidence`."""
     has_id = F.col("user_id").isNotNull()
     return {
         "missing_in_billing": has_id & (F.col("billing_rows") == 0),
@@ -94,12 +123,18 @@ def comparison_rules(
         "duplicate_in_internal": has_id & (F.col("internal_rows") > 1),
         "status_mismatch": _status_rule(policy),
         "timestamp_difference": _timing_rule(policy, timing),
+        **raw_rules(),
     }
 
 
-def reconciled_rules(policy: IssuePolicy = STANDARD_POLICY) -> dict[str, Column]:
-    """The issues that one row of the reconciled table raises."""
-    return {
+def flags(rules: Mapping[str, Column]) -> list[Column]:
+    """The columns of findings: for each rule, whether it holds."""
+    return [is_true(rule).alias(issue) for issue, rule in rules.items()]
+
+
+def reconciled_findings(reconciled: DataFrame, policy: IssuePolicy = STANDARD_POLICY) -> DataFrame:
+    """The findings on a stored reconciled table, which shows every issue but :func:`raw_rules`."""
+    rules = {
         "missing_in_billing": F.col("missing_in_billing"),
         "missing_in_internal": F.col("missing_in_internal"),
         "duplicate_in_billing": F.col("duplicate_billing_record"),
@@ -107,36 +142,68 @@ def reconciled_rules(policy: IssuePolicy = STANDARD_POLICY) -> dict[str, Column]
         "status_mismatch": ~is_mismatched() if policy.invert_status else is_mismatched(),
         "timestamp_difference": is_late() if policy.tolerance_only else ~is_prompt(),
     }
+    return reconciled.groupBy("user_id").agg(
+        *(F.bool_or(rule).alias(issue) for issue, rule in rules.items())
+    )
 
 
-def all_rules(
-    policy: IssuePolicy = STANDARD_POLICY, timing: TimingRule = STANDARD_TIMING
-) -> dict[str, Column]:
-    """Every issue, as a condition on :func:`gather_evidence`."""
-    return {**comparison_rules(policy, timing), **raw_rules()}
-
-
-def raise_issues(users: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """One row per user and rule that holds, from one row per user."""
-    raised = users.select("user_id", F.explode(labels_where(rules)).alias("dq_issue"))
-    return raised.where(F.col("dq_issue").isNotNull())
-
-
-def reconciled_issues(reconciled: DataFrame, policy: IssuePolicy = STANDARD_POLICY) -> DataFrame:
-    """The issues that any of a user's reconciled rows raises."""
-    rules = reconciled_rules(policy)
-    findings = reconciled.groupBy("user_id").agg(
-        *(F.bool_or(rule).alias(issue) for issue, rule in rules.items())
+def list_issues(findings: DataFrame) -> DataFrame:
+    """One row per finding that holds, with ``dq_issue`` in the place of the boolean columns."""
+    found = {issue: F.col(issue) for issue in ISSUES if issue in findings.columns}
+    return (
+        findings.withColumn("dq_issue", F.explode(labels_where(found)))
+        .where(F.col("dq_issue").isNotNull())
+        .drop(*found)
     )
-    return raise_issues(findings, {issue: F.col(issue) for issue in rules})
 
 
-def categorize(issues: DataFrame, categories: Lookup) -> DataFrame:
+def categorize(issues: DataFrame, severities: Severities) -> DataFrame:
     """Add ``category`` and ``dq_issue_risk_level``; issues that are not listed are dropped."""
-    ranked = categories.translate(
-        issues, "dq_issue", category="category", dq_issue_risk_level="dq_issue_risk_level"
+
+    def looked_up(field: str) -> Column:
+        choices = [
+            F.when(F.col("dq_issue") == issue, getattr(severity, field))
+            for issue, severity in severities.items()
+        ]
+        return F.coalesce(*choices, F.lit(None).cast("string"))
+
+    listed = issues.where(F.col("dq_issue").isin(list(severities)))
+    return listed.withColumns({field: looked_up(field) for field in Severity._fields})
+
+
+def _row_evidence(
+    rows: DataFrame, system: System, vocabulary: Vocabulary, *passed: str
+) -> DataFrame:
+    """Each raw row as the evidence of a user who has no other."""
+    if system == INTERNAL:
+        facts = {
+            "internal_rows": F.lit(1),
+            "kept": staging.precedence(),
+            "lacks_end": F.col(INTERNAL.end).isNull(),
+        }
+    else:
+        spelt = rows.withColumn("spelt_status", F.col("status"))
+        rows = staging.standardize_billing(spelt, vocabulary).withColumn(
+            "payment", F.col("current_period_start_timestamp")
+        )
+        facts = {
+            "billing_rows": F.lit(1),
+            "mapped_rows": F.when(F.col("status").isNotNull(), 1),
+            "timed_rows": F.when(F.col("payment").isNotNull(), 1),
+            "latest_period": staging.recency(),
+            "lacks_cancellation": F.col(BILLING.event).isNull(),
+        }
+        for column in ("plan_name", "spelt_status", "status", "payment"):
+            facts[f"least_{column}"] = facts[f"greatest_{column}"] = F.col(column)
+    return rows.select("user_id", *(fact.alias(name) for name, fact in facts.items()), *passed)
+
+
+def _with_kept_row(users: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the staged ``status`` and ``activation`` of the kept app row, and the user's ``plan``."""
+    kept = users.withColumns({name: F.col("kept")[name] for name in staging.PRECEDENCE_COLUMNS})
+    return staging.standardize_internal(kept, vocabulary).withColumns(
+        {"activation": activation_time(), "plan": F.coalesce("plan", "latest_period.plan")}
     )
-    return ranked.where(F.col("category").isNotNull())
 
 
 def _is_paired() -> Column:
@@ -152,7 +219,7 @@ def _status_rule(policy: IssuePolicy) -> Column:
         return _is_paired() & _any_differs("status", F.col("status"))
     all_differ = (
         _is_paired()
-        & (F.col("known_statuses") == F.col("billing_rows"))
+        & (F.col("mapped_rows") == F.col("billing_rows"))
         & ~F.array_contains("billing_statuses", F.col("status"))
     )
     return ~is_true(all_differ)
@@ -166,7 +233,7 @@ def _timing_rule(policy: IssuePolicy, timing: TimingRule) -> Column:
     offset = timing.day_offset_hours
     all_prompt = (
         _is_paired()
-        & (F.col("known_payments") == F.col("billing_rows"))
+        & (F.col("timed_rows") == F.col("billing_rows"))
         & (last <= activation)
         & (activation - first <= tolerance)
         & (local_date(first, offset) == local_date(activation, offset))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from twinledger.functions.times import micros_between, seconds, time_cell
 from twinledger.model import BILLING, INTERNAL, TOLERANCE_SECONDS
 from twinledger.operators.graph import connected_components, greedy_matching
 from twinledger.operators.reconcile import is_missing
-from twinledger.operators.skew import spread_join
+from twinledger.operators.skew import split_join
 from twinledger.sources.scratch import materialize
 
-# An id is masked in at most this many places; a longer one is masked several characters at a time.
-_MAX_MASKS = 64
+# An id is cut into at most this many parts at a time, each of which is masked in turn.
+_PARTS = 64
+_TOLERANCES_PER_CELL = 6
 
 
 def link_mangled_ids(orphans: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def link_mangled_ids(orphans: DataFrame) -> DataFrame:
         .where(F.col("claims") == 1)
     )
     mangled = forms.where(~F.col("in_internal")).withColumnRenamed("user_id", "customer_id")
-    links = spread_join(mangled, owners, "canonical_id", "inner")
+    links = split_join(mangled, owners, "canonical_id", "inner")
     return links.select("customer_id", "user_id", "canonical_id")
 
 
@@ -54,11 +57,14 @@ def match_candidates(users: DataFrame, tolerance_seconds: int = TOLERANCE_SECOND
         )
     ).dropna()
     at, tolerance = F.col("at"), seconds(tolerance_seconds)
-    # The times within tolerance of an activation lie in two cells at most.
-    width = max(2 * tolerance_seconds, 1)
+    # The times within tolerance of an activation lie in two cells at most, and mostly in one.
+    width = max(_TOLERANCES_PER_CELL * tolerance_seconds, 1)
     reachable = F.sequence(time_cell(at - tolerance, width), time_cell(at + tolerance, width))
-    app = _masked(orphans.where("in_internal").withColumn("cell", F.explode(reachable)))
-    provider = _masked(orphans.where(~F.col("in_internal")).withColumn("cell", time_cell(at, width)))
+    app, provider = _masked_sides(
+        orphans.where(F.col("in_internal")).withColumn("cell", F.explode(reachable)),
+        orphans.where(~F.col("in_internal")).withColumn("cell", time_cell(at, width)),
+        longest_id=orphans.agg(F.max(F.length("user_id"))).first()[0] or 0,
+    )
     payments = provider.select("mask", *_renamed(user_id="customer_id", plan="billed", at="paid"))
     return (
         app.join(payments, "mask")
@@ -97,21 +103,49 @@ def review_clusters(candidates: DataFrame) -> DataFrame:
         F.count_if(is_internal).alias("internal_members"),
         F.count_if(~is_internal).alias("billing_members"),
     )
-    return spread_join(members, clusters, "component", "inner").drop("component")
+    return split_join(members, clusters, "component", "inner").drop("component")
+
 
+def _masked_sides(app: DataFrame, provider: DataFrame, longest_id: int) -> list[DataFrame]:
+    """Both sides with a ``mask`` for each character in which an id may differ from a partner.
 
-def _masked(orphans: DataFrame) -> DataFrame:
-    """One row per place in which an id may differ from a partner as long as itself or one longer."""
+    A long id is masked a stretch at a time. Only the stretches whose mask also occurs on the
+    other side are looked into, until they are single characters.
+    """
     length = F.length("user_id")
-    longer, start = F.col("longer"), F.col("start")
-    step = F.ceil(longer / _MAX_MASKS).cast("int")
-    before, after = F.left("user_id", start), F.right("user_id", longer - start - step)
-    return (
-        orphans.withColumn("longer", F.explode(F.sequence(F.greatest(length, F.lit(1)), length + 1)))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), longer - 1, step)))
-        .withColumn("mask", F.xxhash64("plan", "cell", longer, start, before, after))
-        .select("mask", "user_id", "plan", "at")
+    # A partner is as long as the id or one longer; if it is shorter, it does the looking.
+    widths = F.explode(F.sequence(F.greatest(length, F.lit(1)), length + 1))
+    whole = {"stretch": F.col("user_id"), "mask": F.xxhash64("plan", "cell", "width")}
+    sides = [
+        _mask_parts(side.withColumn("width", widths).withColumns(whole)) for side in (app, provider)
+    ]
+    widest = ceil((longest_id + 1) / _PARTS)
+    while widest > 1:
+        masks = [side.select("mask").distinct() for side in sides]
+        shared = materialize(masks[0].join(masks[1], "mask"))
+        sides = [_mask_parts(split_join(side, shared, "mask", "left_semi")) for side in sides]
+        widest = ceil(widest / _PARTS)
+    return sides
+
+
+def _mask_parts(stretches: DataFrame) -> DataFrame:
+    """Cut each masked ``stretch`` of an id into parts, and mask one part at a time.
+
+    ``width`` is the length of the stretch in the longer id of a pair.
+    """
+    width, start = F.col("width"), F.col("start")
+    step = F.ceil(width / _PARTS).cast("int")
+    rest = F.greatest(width - start - step, F.lit(0))
+    parts = stretches.withColumn("start", F.explode(F.sequence(F.lit(0), width - 1, step)))
+    masked = parts.withColumns(
+        {
+            "mask": F.xxhash64("mask", start, F.left("stretch", start), F.right("stretch", rest)),
+            "stretch": F.substr("stretch", start + 1, F.length("stretch") - start - rest),
+            "width": width - start - rest,
+        }
     )
+    # Spark sizes exploded rows like their source, and would broadcast far more than it expects.
+    return masked.hint("merge")
 
 
 def _renamed(**names: str) -> list[Column]:

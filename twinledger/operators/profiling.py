@@ -13,7 +13,7 @@ from twinledger.functions.times import parse_time
 from twinledger.model import BILLING, CANCELED, INTERNAL, OPEN_END_DATE, System
 from twinledger.operators.frames import literal_rows, stack
 from twinledger.operators.lookup import Vocabulary
-from twinledger.operators.skew import spread_join
+from twinledger.operators.skew import split_join
 from twinledger.sources.scratch import materialize
 
 _SPELLING = ("source", "field", "raw_value")
@@ -80,7 +80,7 @@ def suggest_mappings(
         for field in ("plan", "status")
     ]
     tallies = (
-        spread_join(holders, standard, "user_id", "left")
+        split_join(holders, standard, "user_id", "left")
         .withColumn("vote", F.coalesce(*votes))
         .groupBy(*_SPELLING, "vote")
         .agg(F.count("vote").alias("votes"))

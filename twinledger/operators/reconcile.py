@@ -31,7 +31,7 @@ from twinledger.model import (
     TimingRule,
 )
 from twinledger.operators.lookup import Vocabulary
-from twinledger.operators.skew import spread_join
+from twinledger.operators.skew import split_join
 from twinledger.operators.staging import (
     BILLING_FIELDS,
     INTERNAL_FIELDS,
@@ -61,7 +61,7 @@ def compare_rows(
     internal: DataFrame, billing: DataFrame, timing: TimingRule = STANDARD_TIMING
 ) -> DataFrame:
     """Compare every billing row with its user's staged row. Unpaired rows and null ids stay."""
-    pairs = spread_join(billing_side(billing), internal_side(internal), "user_id", "full")
+    pairs = split_join(billing_side(billing), internal_side(internal), "user_id", "full")
     return judge_pairs(pairs, timing)
 
 

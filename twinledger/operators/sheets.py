@@ -17,7 +17,7 @@ from twinledger.functions.records import (
     unquote,
 )
 from twinledger.functions.text import safe_name
-from twinledger.operators.skew import spread_join
+from twinledger.operators.skew import fits_broadcast, split_join
 
 # What became of a line.
 LOADED = "loaded"
@@ -25,15 +25,12 @@ BAD_LINE = "bad_line"
 BAD_HEADER = "bad_header"
 UNKNOWN_FILE = "unknown_file"
 
-MAX_BROADCAST_HEADER_BYTES = 16 * 1024 * 1024
-_BYTES_PER_FILE = 256
-
 
 class Sheets:
-    """Export ``files`` (file_id, sheet_name, header_text) and ``lines`` (line_id, file_id, line_text).
+    """The ``files`` of an export and their ``lines``, laid out like the tables of those names.
 
     A file is *loadable* if its header is a CSV record whose safe names are all different. A line
-    of such a file is loaded if it is a record with as many fields. ``lines`` may be a stream.
+    of such a file is loaded if it is a record with as many fields.
     """
 
     def __init__(
@@ -124,15 +121,14 @@ class Sheets:
     def _join(self, headers: DataFrame, how: str) -> DataFrame:
         # One file may hold most lines, so they are never simply shuffled by file.
         shared = [column for column in self.lines.columns if column in self.files.columns]
-        if self._header_bytes <= MAX_BROADCAST_HEADER_BYTES:
+        if self._has_few_files:
             return self.lines.join(F.broadcast(headers), shared, how)
         others = [column for column in shared if column != "file_id"]
-        return spread_join(self.lines.drop(*others), headers, "file_id", how)
+        return split_join(self.lines.drop(*others), headers, "file_id", how)
 
     @cached_property
-    def _header_bytes(self) -> int:
-        size = F.octet_length("header_text") + F.octet_length("sheet_name") + _BYTES_PER_FILE
-        return self.files.agg(F.sum(size)).first()[0] or 0
+    def _has_few_files(self) -> bool:
+        return fits_broadcast(self.files)
 
 
 def parse_headers(files: DataFrame) -> DataFrame:

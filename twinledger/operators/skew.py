@@ -1,7 +1,7 @@
 """Joins and top-k selections that stay balanced when one key holds much of a table.
 
 Shared ids such as a guest checkout put a large share of all rows under one key. Adaptive execution
-cannot split such a key in a full outer join or beside an aggregate, so it is salted here.
+cannot split such a key in a full outer join or beside an aggregate, so it is split off here.
 """
 
 from __future__ import annotations
@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A hot key gets several salts per shuffle partition, so that hash collisions even out.
-SALTS_PER_PARTITION = 4
-MAX_BROADCAST_ROWS = 100_000
-_SAMPLE_FRACTION = 0.01
-_SALT = "_salt"
-_HAS_ROW = "_has_row"
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+SAMPLE_FRACTION = 0.01
+# A key with fewer rows than this burdens no task, whatever its share of the table.
+MIN_HOT_ROWS = 1_000
+_BYTES_PER_FIELD = 32
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -27,53 +26,55 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The busiest non-null keys, at most one per shuffle partition, estimated from a sample.
+    """The busiest keys, null included, at most one per shuffle partition, judged from a sample.
 
     Any other key holds no more than about a partition's fair share. The estimate only steers
     where rows go, never what a result contains.
     """
-    width = shuffle_width(rows)
     busiest = (
         rows.select(key)
-        .sample(_SAMPLE_FRACTION, seed=0)
+        .sample(SAMPLE_FRACTION, seed=0)
         .groupBy(key)
         .count()
-        .where(F.col(key).isNotNull() & (F.col("count") >= width))
+        .where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
         .orderBy(F.desc("count"))
-        .limit(width)
     )
-    return [row[key] for row in busiest.collect()]
+    return [row[key] for row in busiest.take(shuffle_width(rows))]
 
 
-def spread_join(
+def split_join(
     rows: DataFrame, per_key: DataFrame, key: str, how: str, hot: Sequence | None = None
 ) -> DataFrame:
-    """``rows.join(per_key, key, how)``, with hot and null keys of ``rows`` spread over all tasks.
+    """``rows.join(per_key, key, how)`` without shuffling the hot and null keys of ``rows``.
 
-    ``per_key`` has few rows per key; those of a hot key are repeated for each of its salts.
+    ``per_key`` has one row per key. Its rows for the hot keys, so at most one per shuffle
+    partition, are broadcast to where ``rows`` are read; all other keys meet in a plain join.
     ``hot`` defaults to :func:`hot_keys`; for a full join, its keys must occur in ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti", "full"):
-        raise ValueError(f"cannot spread a {how} join")
-    is_hot = F.col(key).isNotNull() & F.col(key).isin(hot_keys(rows, key) if hot is None else hot)
-    salts = shuffle_width(rows) * SALTS_PER_PARTITION
-    # The partition number separates identical rows and, unlike rand(), repeats when a task does.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumns(
-        {_SALT: F.when(is_hot | F.col(key).isNull(), salt).otherwise(0), _HAS_ROW: F.lit(True)}
+        raise ValueError(f"cannot split a {how} join")
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return rows.join(per_key, key, how)
+    is_null = F.col(key).isNull()
+    is_hot = ~is_null & F.col(key).isin([value for value in hot if value is not None])
+    shuffled = rows.where(~is_hot & ~is_null).join(per_key.where(~is_hot), key, how)
+    in_place = rows.where(is_hot | is_null).join(
+        F.broadcast(per_key.where(is_hot)), key, "left" if how == "full" else how
     )
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    repeated = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    joined = salted.join(repeated, [key, _SALT], how)
-    if how == "full":
-        # A repeat whose salt drew no rows is not an unmatched key.
-        joined = joined.where(F.col(_HAS_ROW).isNotNull() | ~is_hot)
-    return joined.drop(_SALT, _HAS_ROW)
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow, cheaply counted rows for broadcast if they are few; otherwise they shuffle."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return shuffled.unionByName(in_place)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether cheaply read rows of plain columns are small enough for every executor."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    size = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if :func:`fits_broadcast` allows it; otherwise they shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def top_per_group(

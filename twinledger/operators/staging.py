@@ -12,7 +12,7 @@ from twinledger.functions.stamps import SOURCE_WRITE_TIME
 from twinledger.functions.times import is_unreadable, moment, parse_time, to_utc
 from twinledger.model import BILLING, INTERNAL, OPEN_END_DATE, OPEN_END_UTC, STATE_COLUMNS
 from twinledger.operators.lookup import Vocabulary
-from twinledger.operators.skew import spread_join
+from twinledger.operators.skew import split_join
 
 # Of a user's raw rows, the greatest in these columns is kept; null counts as the greatest text.
 PRECEDENCE_COLUMNS = ("last_updated", *STATE_COLUMNS)
@@ -37,6 +37,11 @@ def precedence(*carried: str) -> Column:
     return F.struct(*(field.alias(name) for name, field in precedence_fields().items()), *carried)
 
 
+def recency() -> Column:
+    """A standardized billing row as a struct, greatest for the latest period. Nulls lose."""
+    return F.struct(*BILLING_TIMES, "status", "plan")
+
+
 def latest_internal(raw: DataFrame) -> DataFrame:
     """Each user's latest raw row, and whether they had several. Null ids count as one user.
 
@@ -93,7 +98,7 @@ def stage_billing(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .where(F.col("count") > 1)
         .select("customer_id", F.lit(True).alias("is_duplicated"))
     )
-    flagged = spread_join(raw, repeated, "customer_id", "left")
+    flagged = split_join(raw, repeated, "customer_id", "left")
     return standardize_billing(flagged, vocabulary).select(
         "user_id",
         *BILLING_FIELDS,
@@ -106,11 +111,11 @@ def stage_billing(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def latest_billing(billing: DataFrame) -> DataFrame:
     """Each customer's latest period among standardized rows, and whether they had several.
 
-    Rows with a null id are left out. Ties go to the greater value, and nulls lose.
+    Rows with a null id are left out.
     """
     customers = (
         billing.where(F.col("user_id").isNotNull())
-        .select("user_id", F.struct(*BILLING_TIMES, "status", "plan").alias("period"))
+        .select("user_id", recency().alias("period"))
         .groupBy("user_id")
         .agg(F.max("period").alias("period"), (F.count("*") > 1).alias("is_duplicated"))
     )

@@ -1,6 +1,6 @@
 """Batch jobs. Each takes a session and a data folder and returns its result as a DataFrame.
 
 Jobs that publish tables also take ``warehouse_dir``; without it they publish to a new folder
-under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain DuckDB SQL,
-which the tests compare the jobs with.
+under ``spark.checkpoint.dir``. The ``sql`` folder states the same results in plain SQL; see
+:mod:`twinledger.definitions`.
 """

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from twinledger.plans import ingestion, layers
 from twinledger.plans.inputs import Inputs
 from twinledger.sources.database import Transaction, Warehouse
 from twinledger.sources.exports import PLAIN_CSV, ExportFormat
+from twinledger.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -42,34 +44,39 @@ STEPS = {
 class FullRun:
     """One run over a folder of exports. Failed checks are recorded and do not stop it.
 
-    Each step publishes its tables together with a note of ``run_id``. Starting again under the
-    same id therefore resumes after the last finished step, while a new id rebuilds everything.
-    Without ``lookup_dir`` the standard lookups are used; an absent sheet counts as empty.
+    Without ``lookup_dir`` the standard lookups are used, and an absent sheet counts as empty.
+    With ``strict``, time text that cannot be read stops the run at staging.
     """
 
     warehouse: Warehouse
     export_dir: str
     lookup_dir: str | None = None
-    run_id: str = field(default_factory=lambda: uuid4().hex)
     export_format: ExportFormat = PLAIN_CSV
     policy: IssuePolicy = STANDARD_POLICY
     timing: TimingRule = STANDARD_TIMING
-
-    def run(self) -> DataFrame:
-        """Run the steps that this run has not finished yet, and return :meth:`report`."""
-        for step, database in STEPS.items():
-            if self.warehouse.database(database).progress(step) == self.run_id:
-                log.info("run %s: %s is already done", self.run_id, step)
-            else:
-                self.run_step(step)
+    strict: bool = False
+
+    def run(self, restart: bool = False) -> DataFrame:
+        """Run all steps and return :meth:`report`.
+
+        Each step publishes its tables together with a mark of its run. If the last run had the
+        same settings and stopped midway, it is resumed after its last finished step, unless
+        ``restart`` is set.
+        """
+        marks = [self.warehouse.database(layer).progress(step) for step, layer in STEPS.items()]
+        mark = marks[0]
+        done = len(list(takewhile(lambda later: later == mark, marks)))
+        if restart or done == len(STEPS) or not mark or mark["settings"] != self._settings():
+            mark, done = self._new_mark(), 0
+        else:
+            log.info("resuming run %s after %d finished steps", mark["run"], done)
+        for step in list(STEPS)[done:]:
+            self._publish(step, mark)
         return self.report()
 
     def run_step(self, step: str) -> None:
         """Run one of :data:`STEPS` on what the earlier ones have stored."""
-        log.info("run %s: %s", self.run_id, step)
-        with self.warehouse.database(STEPS[step]).transaction() as transaction:
-            getattr(self, f"_{step}")(transaction)
-            transaction.record(step, self.run_id)
+        self._publish(step, self._new_mark())
 
     def report(self) -> DataFrame:
         """The row counts of every layer, the failures of the checks and the users per issue."""
@@ -94,6 +101,18 @@ class FullRun:
             ]
         )
 
+    def _publish(self, step: str, mark: dict[str, str]) -> None:
+        log.info("run %s: %s", mark["run"], step)
+        with scratch_scope(), self.warehouse.database(STEPS[step]).transaction() as transaction:
+            getattr(self, f"_{step}")(transaction)
+            transaction.record(step, mark)
+
+    def _new_mark(self) -> dict[str, str]:
+        return {"run": uuid4().hex, "settings": self._settings()}
+
+    def _settings(self) -> str:
+        return repr((self.export_dir, self.lookup_dir, self.export_format, self.policy, self.timing))
+
     def _inputs(self) -> Inputs:
         return Inputs(self.warehouse.spark, self.warehouse.path)
 
@@ -114,9 +133,7 @@ class FullRun:
         transaction.replace(RAW_CHECKS, run_checks(tables))
 
     def _staging(self, transaction: Transaction) -> None:
-        inputs = self._inputs()
-        for system in SYSTEMS:
-            layers.write_staging(transaction, inputs, system)
+        layers.write_both_staging(transaction, self._inputs(), self.strict)
 
     def _cross_checks(self, transaction: Transaction) -> None:
         comparison = layers.compare_staged(self.warehouse.staging, self.timing)

@@ -16,9 +16,10 @@ from twinledger.functions.times import moment, month_label
 from twinledger.model import BILLING, INTERNAL, System
 from twinledger.operators import changes
 from twinledger.operators.frames import stack
+from twinledger.operators.reconcile import reconciled
 from twinledger.operators.staging import INTERNAL_FIELDS
+from twinledger.plans.inputs import Inputs
 from twinledger.sources.database import Database, Transaction, Warehouse
-from twinledger.sources.dataset import Dataset
 from twinledger.sources.keyed import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ def upsert_delete_insert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Refresh a copy of the raw billing table: a delivery replaces all rows of its customers."""
-    data, database = Dataset(spark, data_dir), _database(spark, warehouse_dir, REFRESHED_BILLING)
+    data, database = Inputs(spark, data_dir), _database(spark, warehouse_dir, REFRESHED_BILLING)
     if not database.has(REFRESHED_BILLING):
         origin = {"change_id": F.lit(None).cast("bigint"), "batch_month": F.lit(None).cast("string")}
         database.replace(REFRESHED_BILLING, data.billing.select(*BILLING.columns).withColumns(origin))
@@ -60,7 +61,7 @@ def append_new_columns(
 
     The export's files are not rewritten, and changes that the table already holds are skipped.
     """
-    data, database = Dataset(spark, data_dir), _database(spark, warehouse_dir, INTERNAL_RECORDS)
+    data, database = Inputs(spark, data_dir), _database(spark, warehouse_dir, INTERNAL_RECORDS)
     if not database.has(INTERNAL_RECORDS):
         database.replace(INTERNAL_RECORDS, data.internal.select(*INTERNAL.columns))
     stored = database.read(INTERNAL_RECORDS)
@@ -81,16 +82,15 @@ def merge_internal_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the app's staged table current: each user's last change wins, however late it comes."""
-    data, database = Dataset(spark, data_dir), _database(spark, warehouse_dir, CURRENT_INTERNAL)
+    data, database = Inputs(spark, data_dir), _database(spark, warehouse_dir, CURRENT_INTERNAL)
     target = KeyedTable(database, CURRENT_INTERNAL, ["user_id"])
     if not target.exists():
         with database.transaction() as transaction:
             target.upsert(transaction, changes.unchanged_internal(data.internal, data.vocabulary))
 
     def apply(transaction: Transaction, month: str, batch: Batch) -> None:
-        changed_before = target.read(within=F.col("change_id").isNotNull())
-        newer = changes.newer_internal(changed_before, batch[INTERNAL], data.vocabulary)
-        target.upsert(transaction, newer)
+        stored = target.read_for(_touched_users(batch))
+        target.upsert(transaction, changes.newer_internal(stored, batch[INTERNAL], data.vocabulary))
 
     apply_monthly(database, {INTERNAL: data.table(INTERNAL.feed)}, apply)
     remaining = target.read().where(~F.col("is_deleted"))
@@ -101,21 +101,19 @@ def incremental_reconciliation(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the reconciliation per user current from both feeds, rewriting only who changed."""
-    data = Dataset(spark, data_dir)
+    data = Inputs(spark, data_dir)
     database = _database(spark, warehouse_dir, CURRENT_RECONCILIATION)
     target = KeyedTable(database, CURRENT_RECONCILIATION, ["user_id"])
     if not target.exists():
-        exported = changes.initial_reconciliation(data.internal, data.billing, data.vocabulary)
         with database.transaction() as transaction:
-            target.upsert(transaction, exported)
+            target.upsert(transaction, changes.unchanged_comparison(data.compared_users()))
 
     def apply(transaction: Transaction, month: str, batch: Batch) -> None:
-        target.upsert(
-            transaction, changes.updated_reconciliation(target.read(), batch, data.vocabulary)
-        )
+        stored = target.read_for(_touched_users(batch))
+        target.upsert(transaction, changes.updated_comparison(stored, batch, data.vocabulary))
 
     apply_monthly(database, data.feeds, apply)
-    return changes.current_verdicts(target.read())
+    return reconciled(changes.known_users(target.read()))
 
 
 def apply_monthly(
@@ -137,6 +135,10 @@ def apply_monthly(
         log.info("applied the %d rows that arrived in %s to %s", rows, month, database.folder.path)
 
 
+def _touched_users(batch: Batch) -> DataFrame:
+    return stack(feed.select(F.col(system.id).alias("user_id")) for system, feed in batch.items())
+
+
 def _database(spark: SparkSession, warehouse_dir: str | None, table: str) -> Database:
     """Each job has a database of its own, so that they can run side by side."""
     return Warehouse(spark, warehouse_dir).database(table)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.stamps import DEFAULT_MODIFIER, RAW_STAMPS, local_now, raw_stamps
@@ -14,6 +15,7 @@ from twinledger.functions.times import moment
 from twinledger.model import BILLING, INTERNAL, SYSTEMS
 from twinledger.operators.frames import counted, literal_rows, stack
 from twinledger.operators.sheets import Sheets, as_text_table
+from twinledger.session import side_by_side
 from twinledger.sources.database import Database, Transaction
 from twinledger.sources.exports import PLAIN_CSV, ExportFormat, read_export_folder
 from twinledger.sources.lookups import default_lookup, read_lookup_csv
@@ -52,24 +54,18 @@ def write_subscriptions(
     export_format: ExportFormat = PLAIN_CSV,
     absent_as_empty: bool = False,
 ) -> dict[str, int]:
-    """:func:`ingest_subscriptions` inside a transaction, optionally emptying absent sheets' tables."""
+    """:func:`ingest_subscriptions` inside a transaction; an absent sheet may count as empty."""
     extracted_at = local_now()
     sheets = read_export_folder(spark, export_dir, export_format)
-    present = sheets.tables()
-    loaded = {}
+    present, tables = sheets.tables(), {}
     for table in (system.export for system in SYSTEMS):
         if table not in present:
             log.warning("no loadable file of sheet %s in %s", table, export_dir)
-            if not absent_as_empty:
-                continue
-        rows = sheets.rows(table, BUSINESS_COLUMNS).select("line_id", "file_id", "record.*")
-        stamped, counts = counted(rows.withColumns(raw_stamps(modified_by, extracted_at)))
-        transaction.replace(table, stamped)
-        loaded[table] = counts.get["rows"]
-        log.info("loaded %d rows into %s", loaded[table], table)
-    for table, rows in _set_aside(sheets, extracted_at).items():
-        transaction.replace(table, rows)
-    return loaded
+        if table in present or absent_as_empty:
+            rows = sheets.rows(table, BUSINESS_COLUMNS)
+            tables[table] = rows.select("line_id", "file_id", "record.*")
+    stamps = raw_stamps(modified_by, extracted_at)
+    return _load(spark, transaction.replace, tables, stamps, _set_aside(sheets, extracted_at))
 
 
 def append_all_sheets(
@@ -89,10 +85,9 @@ def append_all_sheets(
         table: sheets.rows(table, columns).select("record.*")
         for table, columns in sheets.tables().items()
     }
+    stamps = raw_stamps(modified_by, extracted_at)
     with database.transaction() as transaction:
-        for table, rows in _set_aside(sheets, extracted_at).items():
-            transaction.append(table, rows)
-        return _append_stamped(transaction, tables, modified_by, extracted_at)
+        return _load(spark, transaction.append, tables, stamps, _set_aside(sheets, extracted_at))
 
 
 def append_extracts(
@@ -100,8 +95,9 @@ def append_extracts(
 ) -> dict[str, int]:
     """Like :func:`append_all_sheets` for typed frames of any source, whose values become text."""
     tables = {table: as_text_table(rows) for table, rows in extracts.items()}
+    stamps = raw_stamps(modified_by, local_now())
     with database.transaction() as transaction:
-        return _append_stamped(transaction, tables, modified_by, local_now())
+        return _load(database.spark, transaction.append, tables, stamps, set_aside={})
 
 
 def load_lookups(spark: SparkSession, lookup_dir: str | None, database: Database) -> None:
@@ -112,9 +108,14 @@ def load_lookups(spark: SparkSession, lookup_dir: str | None, database: Database
 
 def write_lookups(spark: SparkSession, lookup_dir: str | None, transaction: Transaction) -> None:
     """:func:`load_lookups` inside a transaction. A lookup that lists a key twice is refused."""
-    for name in LOOKUP_COLUMNS:
-        rows = read_lookup_csv(spark, lookup_dir, name) if lookup_dir else default_lookup(spark, name)
-        transaction.replace(name, rows)
+
+    def write(name: str) -> None:
+        if lookup_dir:
+            transaction.replace(name, read_lookup_csv(spark, lookup_dir, name))
+        else:
+            transaction.replace(name, default_lookup(spark, name))
+
+    side_by_side(spark, (partial(write, name) for name in LOOKUP_COLUMNS))
     entries = lookup_entries(transaction).groupBy("lookup", "lookup_key").count()
     if repeated := entries.where(F.col("count") > 1).first():
         raise ValueError(f"{repeated.lookup} lists {repeated.lookup_key!r} more than once")
@@ -169,21 +170,24 @@ def describe_tables(database: Database) -> DataFrame:
     return stack(descriptions)
 
 
-def _append_stamped(
-    transaction: Transaction,
+def _load(
+    spark: SparkSession,
+    write: Callable[[str, DataFrame], DataFrame],
     tables: Mapping[str, DataFrame],
-    modified_by: str,
-    extracted_at: datetime,
+    stamps: Mapping[str, Column],
+    set_aside: Mapping[str, DataFrame],
 ) -> dict[str, int]:
-    inserted = {}
+    """Write the stamped ``tables`` and what was ``set_aside``; return the rows per table."""
+    outputs, counts = dict(set_aside), {}
     for table, rows in tables.items():
         # A source column that is named like a stamp is kept under a leading underscore.
-        kept = rows.withColumnsRenamed({stamp: f"_{stamp}" for stamp in RAW_STAMPS})
-        stamped, counts = counted(kept.withColumns(raw_stamps(modified_by, extracted_at)))
-        transaction.append(table, stamped)
-        inserted[table] = counts.get["rows"]
-        log.info("inserted %d rows into %s", inserted[table], table)
-    return inserted
+        kept = rows.withColumnsRenamed({stamp: f"_{stamp}" for stamp in stamps})
+        outputs[table], counts[table] = counted(kept.withColumns(stamps))
+    side_by_side(spark, (partial(write, *output) for output in outputs.items()))
+    loaded = {table: count.get["rows"] for table, count in counts.items()}
+    for table, rows in loaded.items():
+        log.info("loaded %d rows into %s", rows, table)
+    return loaded
 
 
 def _set_aside(sheets: Sheets, extracted_at: datetime) -> dict[str, DataFrame]:

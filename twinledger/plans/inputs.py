@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from twinledger.model import STANDARD_POLICY, STANDARD_TIMING, IssuePolicy, TimingRule
 from twinledger.operators import issues, reconcile, staging
 from twinledger.sources.dataset import Dataset
+from twinledger.sources.schemas import ISSUE_CATEGORIES
 
 
 class Inputs(Dataset):
@@ -25,10 +28,18 @@ class Inputs(Dataset):
         return reconcile.compare_export_users(self.internal, self.billing, self.vocabulary, timing)
 
     def evidence(self) -> DataFrame:
-        return issues.gather_evidence(self.internal, self.billing, self.vocabulary)
+        return issues.gather_evidence(self.exports, self.vocabulary)
 
-    def categorized_issues(
+    def findings(
         self, policy: IssuePolicy = STANDARD_POLICY, timing: TimingRule = STANDARD_TIMING
     ) -> DataFrame:
-        raised = issues.raise_issues(self.evidence(), issues.all_rules(policy, timing))
-        return issues.categorize(raised, self.issue_categories)
+        """One row per user, with a boolean column for every issue."""
+        return self.evidence().select("user_id", *issues.flags(issues.all_rules(policy, timing)))
+
+    def raw_findings(self) -> DataFrame:
+        """:meth:`findings` for just the issues that the reconciled table cannot show."""
+        return self.evidence().select("user_id", *issues.flags(issues.raw_rules()))
+
+    @cached_property
+    def severities(self) -> issues.Severities:
+        return issues.read_severities(self.table(ISSUE_CATEGORIES))

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinledger.model import (
     INVERTED_STATUS_POLICY,
     STANDARD_POLICY,
     STANDARD_TIMING,
-    SYSTEMS,
     IssuePolicy,
     TimingRule,
 )
 from twinledger.operators import changes, issue_reports, issues
 from twinledger.plans.inputs import Inputs
+from twinledger.plans.layers import ISSUE_COLUMNS
+from twinledger.sources.schemas import ISSUE_CATEGORIES
 
 
 def dq_issue_summary(
@@ -23,58 +25,64 @@ def dq_issue_summary(
     timing: TimingRule = STANDARD_TIMING,
 ) -> DataFrame:
     """Count the users per issue, severity and risk level: the headline report."""
-    return issue_reports.summarize(Inputs(spark, data_dir).categorized_issues(policy, timing))
+    inputs = Inputs(spark, data_dir)
+    counts = issue_reports.count_issues(inputs.findings(policy, timing), inputs.severities)
+    return issue_reports.in_report_order(counts)
 
 
 def dq_issue_summary_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the issue counts under the standard, inverted-status and tolerance-only rules."""
     inputs = Inputs(spark, data_dir)
-    return issue_reports.counts_by_policy(inputs.evidence(), inputs.issue_categories)
+    return issue_reports.counts_by_policy(inputs.evidence(), inputs.table(ISSUE_CATEGORIES))
 
 
 def legacy_user_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every user's issues under the inverted status rule, to tie out with earlier reports."""
-    listed = Inputs(spark, data_dir).categorized_issues(INVERTED_STATUS_POLICY)
-    return listed.select(*issues.ISSUE_COLUMNS)
+    inputs = Inputs(spark, data_dir)
+    raised = issues.list_issues(inputs.findings(INVERTED_STATUS_POLICY))
+    return issues.categorize(raised, inputs.severities).select(*ISSUE_COLUMNS)
 
 
 def raw_value_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the issues that staging hides: missing end dates and differently spelt values."""
-    return issues.raise_issues(Inputs(spark, data_dir).evidence(), issues.raw_rules())
+    inputs = Inputs(spark, data_dir)
+    raised = issues.list_issues(inputs.raw_findings())
+    return issues.categorize(raised, inputs.severities).select(*ISSUE_COLUMNS)
 
 
 def issues_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each user's issues in one row and mark those with several critical ones."""
-    return issue_reports.per_user(Inputs(spark, data_dir).categorized_issues())
+    inputs = Inputs(spark, data_dir)
+    return issue_reports.per_user(inputs.findings(), inputs.severities)
 
 
 def issue_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the occurrences and affected users of each severity category."""
     inputs = Inputs(spark, data_dir)
-    user_ids = inputs.internal.select("user_id").union(inputs.billing.select("customer_id"))
-    return issue_reports.category_totals(inputs.categorized_issues(), user_ids.distinct())
+    return issue_reports.category_totals(inputs.findings(), inputs.severities)
 
 
 def issue_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which issues tend to strike the same users."""
-    return issue_reports.cooccurrence(Inputs(spark, data_dir).categorized_issues())
+    inputs = Inputs(spark, data_dir)
+    return issue_reports.cooccurrence(inputs.findings(), inputs.severities)
 
 
 def top_risk_users(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Give support staff the users with the gravest issues on each plan."""
     inputs = Inputs(spark, data_dir)
-    plans = inputs.vocabulary.group_plan(inputs.compared_users()).select("user_id", "plan_group")
-    return issue_reports.riskiest_users(inputs.categorized_issues(), plans, limit)
+    users = inputs.vocabulary.group_plan(inputs.evidence())
+    findings = users.select("user_id", "plan_group", *issues.flags(issues.all_rules()))
+    return issue_reports.riskiest_users(findings, inputs.severities, limit)
 
 
 def issue_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which issues the change feeds have raised, resolved or left open since the exports."""
     inputs = Inputs(spark, data_dir)
-    internal, billing = (
-        changes.current_source(inputs.exports[system], inputs.feeds[system], system)
-        for system in SYSTEMS
-    )
-    later = issues.gather_evidence(internal, billing, inputs.vocabulary)
-    changed = issue_reports.issue_changes(inputs.evidence(), later)
-    listed = issues.categorize(changed, inputs.issue_categories)
+    has_rows = F.col("internal_rows") + F.col("billing_rows") > 0
+    findings = F.when(has_rows, F.struct(*issues.flags(issues.all_rules())))
+    earlier = inputs.evidence().where(F.col("user_id").isNotNull()).withColumn("earlier", findings)
+    last = {system: changes.last_changes(feed, system) for system, feed in inputs.feeds.items()}
+    runs = issues.replace_evidence(earlier, last, inputs.vocabulary).withColumn("later", findings)
+    listed = issues.categorize(issue_reports.issue_changes(runs), inputs.severities)
     return listed.select("user_id", "dq_issue", "category", "change")

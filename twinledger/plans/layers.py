@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from twinledger.model import (
     TimingRule,
 )
 from twinledger.operators import issues, reconcile, staging
-from twinledger.operators.frames import counted
+from twinledger.operators.frames import counted, stack
 from twinledger.plans.inputs import Inputs
+from twinledger.session import side_by_side
 from twinledger.sources.database import Database, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,7 @@ log = logging.getLogger(__name__)
 RECONCILED = "reconciled_subscriptions"
 USER_ISSUES = "user_issues"
 USER_ISSUES_CSV = "user_issues_csv"
+ISSUE_COLUMNS = ("user_id", "category", "dq_issue", "dq_issue_risk_level")
 
 _BY_USER = ("user_id",)
 _STAGED_FLAGS = ("is_duplicated", "dw_source_id", "dw_is_deleted")
@@ -83,8 +86,13 @@ def categorize_user_issues(
 def build_staging(warehouse: Warehouse, inputs: Inputs) -> None:
     """Replace both staging tables together."""
     with warehouse.staging.transaction() as transaction:
-        for system in SYSTEMS:
-            write_staging(transaction, inputs, system)
+        write_both_staging(transaction, inputs)
+
+
+def write_both_staging(transaction: Transaction, inputs: Inputs, strict: bool = False) -> None:
+    """:func:`write_staging` for both systems."""
+    writes = [partial(write_staging, transaction, inputs, system, strict) for system in SYSTEMS]
+    side_by_side(inputs.spark, writes)
 
 
 def write_staging(
@@ -124,11 +132,10 @@ def write_reconciled(
 def write_issues(
     transaction: Transaction, inputs: Inputs, policy: IssuePolicy = STANDARD_POLICY
 ) -> DataFrame:
-    """Write the issues that the reconciled table and the raw tables show, as a table and as CSV."""
-    raised = issues.reconciled_issues(transaction.read(RECONCILED), policy).unionByName(
-        issues.raise_issues(inputs.evidence(), issues.raw_rules())
-    )
-    rows = issues.categorize(raised, inputs.issue_categories).select(*issues.ISSUE_COLUMNS)
+    """Write the issues that the reconciled and the raw tables show, as a table and as CSV."""
+    findings = issues.reconciled_findings(transaction.read(RECONCILED), policy)
+    raised = stack(map(issues.list_issues, (findings, inputs.raw_findings())))
+    rows = issues.categorize(raised, inputs.severities).select(*ISSUE_COLUMNS)
     stored = transaction.replace(USER_ISSUES, rows, order_by=_BY_USER)
     transaction.replace(USER_ISSUES_CSV, stored, file_format="csv")
     return stored

@@ -1 +1 @@
-SELECT user_id, dq_issue FROM {{categorize_user_issues}} WHERE contains(dq_issue, '_values_')
+SELECT * FROM {{categorize_user_issues}} WHERE contains(dq_issue, '_values_')

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,28 @@ from twinledger.operators import checks, crosschecks, profiling
 from twinledger.operators.frames import stack
 from twinledger.plans import layers
 from twinledger.plans.inputs import Inputs
+from twinledger.session import side_by_side
 from twinledger.sources.database import Warehouse
 
+SCREENED = "screened"
 QUARANTINE = "quarantined_rows"
 _QUARANTINE_COLUMNS = ("user_id", "plan", "status", "start_text", "end_text", "event_text")
 
 
-def validate_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_raw_sources(
+    spark: SparkSession, data_dir: str, declared: checks.Checks = checks.RAW_CHECKS
+) -> DataFrame:
     """Give a verdict for every declared check on the two raw tables."""
-    exports = Inputs(spark, data_dir).exports
-    return checks.run_checks({system.export: rows for system, rows in exports.items()})
+    inputs = Inputs(spark, data_dir)
+    return checks.run_checks({table: inputs.table(table) for table in declared}, declared)
+
+
+def raw_check_offenders(
+    spark: SparkSession, data_dir: str, declared: checks.Checks = checks.RAW_CHECKS
+) -> DataFrame:
+    """List the values that make the raw checks fail, so that their owners can correct them."""
+    inputs = Inputs(spark, data_dir)
+    return checks.offending_values({table: inputs.table(table) for table in declared}, declared)
 
 
 def validate_cross_system(
@@ -63,13 +77,13 @@ def check_record_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_rows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Split the raw tables into valid rows and quarantined ones, which are returned with reasons."""
-    is_valid = F.array_size("reasons") == 0
-    invalid = []
-    with Warehouse(spark, warehouse_dir).database("screened").transaction() as transaction:
-        for system, rows in Inputs(spark, data_dir).exports.items():
-            judged = checks.with_reasons(rows, checks.row_checks(system))
-            transaction.replace(system.export, judged.where(is_valid).drop("reasons"))
-            failed = judged.where(~is_valid).select(F.lit(system.name), *system.columns, "reasons")
-            invalid.append(failed.toDF("source", *_QUARANTINE_COLUMNS, "reasons"))
-        return transaction.replace(QUARANTINE, stack(invalid))
+    """Split the raw tables into valid rows and quarantined ones, and return those with reasons."""
+    tables, invalid = {}, []
+    for system, rows in Inputs(spark, data_dir).exports.items():
+        tables[system.export], failed = checks.screen_rows(rows, checks.row_checks(system))
+        labelled = failed.select(F.lit(system.name), *system.columns, "reasons")
+        invalid.append(labelled.toDF("source", *_QUARANTINE_COLUMNS, "reasons"))
+    tables[QUARANTINE] = stack(invalid)
+    with Warehouse(spark, warehouse_dir).database(SCREENED).transaction() as transaction:
+        side_by_side(spark, (partial(transaction.replace, *table) for table in tables.items()))
+        return transaction.read(QUARANTINE)

@@ -1,8 +1,8 @@
 """Parquet tables that are published all at once or not at all.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a failed job loses it and
-readers can see half of it. Here every write goes to a new folder instead, and a small JSON commit
-file then names the folders that make up each table. The same file records how far a job has come,
+readers can see half of it. Here every write goes to a new folder, a *load*, and a small JSON commit
+file then names the loads that make up each table. The same file records how far a job has come,
 so rows and progress can never disagree. Nothing is deleted. A database has one writer at a time.
 """
 
@@ -29,106 +29,51 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "csv": CSV_OPTIONS}
+LAYERS = ("raw", "lookups", "staging", "core", "audit")
+_ALL_LOADS = slice(None)
 
 
-class Database:
-    """A folder of tables. It comes into being with its first commit."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self._commits = Folder(spark, self.folder.child("_commits"))
-        self._version = 0
-        self._state: dict[str, dict] = {"tables": {}, "progress": {}}
-
-    def tables(self) -> list[str]:
-        return sorted(self._current()["tables"])
+class Snapshot:
+    """The tables of a database, and the progress of its jobs, as one commit left them."""
 
-    def has(self, name: str) -> bool:
-        return name in self._current()["tables"]
-
-    def progress(self, job: str, default: Any = None) -> Any:
-        """What ``job`` last recorded together with its rows."""
-        return self._current()["progress"].get(job, default)
+    def __init__(self, folder: Folder, tables: dict[str, dict], progress: dict[str, Any]):
+        self.folder = folder
+        self.spark = folder.spark
+        self.tables = dict(tables)
+        self.progress = dict(progress)
 
     def locations(self, name: str) -> list[str]:
-        """The folders that hold a table's current rows, for readers outside this library."""
-        return [self.folder.child(name, load) for load in self._table(name)["loads"]]
-
-    def superseded_locations(self, name: str) -> list[str]:
-        """The folders of a table's earlier versions and failed writes, which may be expired."""
-        unused = set(self.folder.names(name)) - set(self._table(name)["loads"])
-        return [self.folder.child(name, load) for load in sorted(unused)]
+        """The folders of a table's loads, oldest first."""
+        if name not in self.tables:
+            raise FileNotFoundError(f"no table {name} in {self.folder.path}")
+        return [self.folder.child(name, load) for load in self.tables[name]["loads"]]
 
-    def read(self, name: str) -> DataFrame:
-        """A table as of the latest commit. Later commits do not change the returned frame."""
-        return self._scan(name, self._table(name))
+    def read(self, name: str, loads: slice = _ALL_LOADS) -> DataFrame:
+        """A table, or some of its loads."""
+        return self._scan(name, self.locations(name)[loads])
 
     def read_partitions(self, name: str, column: str, values: Collection[Any]) -> DataFrame:
         """Some partitions of a table, without listing the loads that lie wholly before them."""
-        table = self._table(name)
         first = f"{column}={min(values, default='')}"
-        loads = {load: last for load, last in table["loads"].items() if last >= first}
-        return self._scan(name, {**table, "loads": loads}).where(F.col(column).isin(list(values)))
-
-    def create_views(self, prefix: str = "") -> None:
-        """Make every table available to Spark SQL as a temporary view, as of the latest commit."""
-        for name in self.tables():
-            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
-
-    def replace(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
-        """Replace one table and return it as stored; see :meth:`Transaction.replace`."""
-        with self.transaction() as transaction:
-            return transaction.replace(name, rows, **layout)
-
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Publish all writes of the block together, or none of them if it raises."""
-        state = self._current()
-        version = self._version + 1
-        transaction = Transaction(self, dict(state["tables"]), dict(state["progress"]))
-        yield transaction
-        state = {"tables": transaction.tables, "progress": transaction.progress}
-        self._commits.create_text(_commit_name(version), json.dumps(state))
-
-    def _table(self, name: str) -> dict:
-        tables = self._current()["tables"]
-        if name not in tables:
-            raise FileNotFoundError(f"no table {name} in {self.folder.path}")
-        return tables[name]
+        loads = zip(self.locations(name), self.tables[name]["loads"].values(), strict=True)
+        reaching = [location for location, last_partition in loads if last_partition >= first]
+        return self._scan(name, reaching).where(F.col(column).isin(list(values)))
 
-    def _scan(self, name: str, table: dict) -> DataFrame:
+    def _scan(self, name: str, locations: list[str]) -> DataFrame:
+        table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
         return (
             self.spark.read.format(table["format"])
             .schema(schema)
-            .options(basePath=self.folder.child(name), **_FORMAT_OPTIONS[table["format"]])
-            .load([self.folder.child(name, load) for load in table["loads"]])
+            .options(basePath=self.folder.child(name), **FORMAT_OPTIONS[table["format"]])
+            .load(locations)
             .select(*schema.names)
         )
 
-    def _current(self) -> dict[str, dict]:
-        # Commits are numbered without gaps, so a few probes find the last one without a listing.
-        version, stride = self._version, 1
-        while stride:
-            if self._commits.exists(_commit_name(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version != self._version:
-            self._state = json.loads(self._commits.read_text(_commit_name(version)))
-            self._version = version
-        return self._state
 
-
-class Transaction:
-    """Writes that no reader sees until :meth:`Database.transaction` commits them."""
-
-    def __init__(self, database: Database, tables: dict[str, dict], progress: dict[str, Any]):
-        self.database = database
-        self.tables = tables
-        self.progress = progress
+class Transaction(Snapshot):
+    """A snapshot with further writes, which no other reader sees until they are committed."""
 
     def replace(
         self,
@@ -139,13 +84,13 @@ class Transaction:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> DataFrame:
-        """Make ``rows`` the whole table, each file sorted by ``order_by``; return them as stored."""
+        """Make ``rows`` the table, each file sorted by ``order_by``; return them as stored."""
         load = f"_load=v{uuid4().hex}"
         if order_by:
             rows = rows.sortWithinPartitions(*partition_by, *order_by)
-        writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
-        writer.partitionBy(*partition_by).save(self.database.folder.child(name, load))
-        entries = self.database.folder.names(name, load) if partition_by else []
+        writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        writer.partitionBy(*partition_by).save(self.folder.child(name, load))
+        entries = self.folder.names(name, load) if partition_by else []
         last_partition = max((entry for entry in entries if "=" in entry), default="")
         self.tables[name] = {
             "format": file_format,
@@ -154,8 +99,10 @@ class Transaction:
         }
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
-        """Add ``rows`` to a table, creating it if needed; return the added rows as stored.
+    def append(
+        self, name: str, rows: DataFrame, keep: slice = _ALL_LOADS, **layout: Any
+    ) -> DataFrame:
+        """Add ``rows`` after the loads to ``keep``, or create the table; return them as stored.
 
         Columns are matched by name. New ones are placed after the table's own and read as null
         in older rows, which are not rewritten.
@@ -165,21 +112,79 @@ class Transaction:
             return self.replace(name, rows, **layout)
         schema = _widened(StructType.fromJson(before["schema"]), rows.schema)
         added = self.replace(name, rows, **layout)
-        loads = before["loads"] | self.tables[name]["loads"]
+        loads = dict(list(before["loads"].items())[keep]) | self.tables[name]["loads"]
         self.tables[name] = {**before, "schema": schema.jsonValue(), "loads": loads}
         return added
 
-    def read(self, name: str) -> DataFrame:
-        """A table including the writes of this transaction."""
-        return self.database._scan(name, self.tables[name])
-
     def record(self, job: str, progress: Any) -> None:
         """Note, as any JSON value, how far ``job`` has come with these writes."""
         self.progress[job] = progress
 
 
+class Database:
+    """A folder of tables. It comes into being with its first commit."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self._commits = Folder(spark, self.folder.child("_commits"))
+        self._version = 0
+        self._snapshot = Snapshot(self.folder, {}, {})
+
+    def snapshot(self) -> Snapshot:
+        """The latest commit. Later commits change neither it nor the frames read from it."""
+        # Commits are numbered without gaps, so a few probes find the last one without a listing.
+        version, stride = self._version, 1
+        while stride:
+            if self._commits.exists(_commit_name(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version != self._version:
+            commit = json.loads(self._commits.read_text(_commit_name(version)))
+            self._snapshot, self._version = Snapshot(self.folder, **commit), version
+        return self._snapshot
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Publish all writes of the block together, or none of them if it raises."""
+        latest = self.snapshot()
+        commit_name = _commit_name(self._version + 1)
+        transaction = Transaction(self.folder, latest.tables, latest.progress)
+        yield transaction
+        commit = {"tables": transaction.tables, "progress": transaction.progress}
+        self._commits.create_text(commit_name, json.dumps(commit))
+
+    def tables(self) -> list[str]:
+        return sorted(self.snapshot().tables)
+
+    def has(self, name: str) -> bool:
+        return name in self.snapshot().tables
+
+    def progress(self, job: str, default: Any = None) -> Any:
+        """What ``job`` last recorded together with its rows."""
+        return self.snapshot().progress.get(job, default)
+
+    def read(self, name: str) -> DataFrame:
+        return self.snapshot().read(name)
+
+    def replace(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
+        """Replace one table and return it as stored; see :meth:`Transaction.replace`."""
+        with self.transaction() as transaction:
+            return transaction.replace(name, rows, **layout)
+
+    def locations(self, name: str) -> list[str]:
+        """The folders that hold a table's current rows, for readers outside this library."""
+        return self.snapshot().locations(name)
+
+    def superseded_locations(self, name: str) -> list[str]:
+        """The folders of a table's earlier versions and failed writes, which may be expired."""
+        present = {self.folder.child(name, load) for load in self.folder.names(name)}
+        return sorted(present - set(self.locations(name)))
+
+
 class Warehouse:
-    """One database per layer under a common folder, by default a new one."""
+    """One database for each of :data:`LAYERS` under a common folder, by default a new one."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
@@ -191,6 +196,13 @@ class Warehouse:
             self._databases[name] = Database(self.spark, f"{self.path}/{name}")
         return self._databases[name]
 
+    def create_views(self) -> None:
+        """Offer the layers' tables to Spark SQL as temporary views named ``<layer>_<table>``."""
+        for layer in LAYERS:
+            snapshot = self.database(layer).snapshot()
+            for table in snapshot.tables:
+                snapshot.read(table).createOrReplaceTempView(f"{layer}_{table}".replace("-", "_"))
+
     @property
     def raw(self) -> Database:
         return self.database("raw")

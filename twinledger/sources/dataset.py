@@ -9,16 +9,10 @@ from pyspark.sql.types import StructType
 
 from twinledger.functions.stamps import SOURCE_WRITE_TIME
 from twinledger.model import BILLING, INTERNAL, SYSTEMS, System
-from twinledger.operators.lookup import Lookup, Vocabulary
+from twinledger.operators.lookup import Vocabulary
 from twinledger.sources.database import Warehouse
 from twinledger.sources.folder import Folder
-from twinledger.sources.schemas import (
-    ISSUE_CATEGORIES,
-    LOOKUP_COLUMNS,
-    PLAN_MAPPING,
-    SCHEMAS,
-    STATUS_MAPPING,
-)
+from twinledger.sources.schemas import LOOKUP_COLUMNS, PLAN_MAPPING, SCHEMAS, STATUS_MAPPING
 
 
 class Dataset:
@@ -73,7 +67,3 @@ class Dataset:
     @cached_property
     def vocabulary(self) -> Vocabulary:
         return Vocabulary(lambda: self.table(PLAN_MAPPING), lambda: self.table(STATUS_MAPPING))
-
-    @cached_property
-    def issue_categories(self) -> Lookup:
-        return Lookup(self.table(ISSUE_CATEGORIES), "dq_issue")

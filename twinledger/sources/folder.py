@@ -11,6 +11,7 @@ class Folder:
     """A local, HDFS or object-store folder, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,7 +20,7 @@ class Folder:
         return "/".join((self.path, *names))
 
     def qualified(self) -> str:
-        """The absolute path with its scheme, such as ``file:/exports`` or ``hdfs://host/exports``."""
+        """The absolute path with its scheme, such as ``file:/data`` or ``hdfs://host/data``."""
         return self._fs.makeQualified(self._at()).toString()
 
     def exists(self, *names: str) -> bool:
@@ -49,12 +50,18 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(self.child(name))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return self.child(name)
-
     def _at(self, *names: str):
         return self._hadoop_path(self.child(*names))
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: Folder):
+        super().__init__(spark, parent.child(f"twinledger-scratch-{uuid4().hex}"))
+        self._fs.mkdirs(self._at())
+        self._fs.deleteOnExit(self._at())
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._at())
+        self._fs.delete(self._at(), True)

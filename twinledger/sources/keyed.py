@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinledger.operators.skew import fits_broadcast
 from twinledger.sources.database import Database, Transaction
 
 _REVISION = "_revision"
 _REMOVED = "_removed"
+_BASE, _UPDATES = slice(1), slice(1, None)
+# Updates are folded into the base once they amount to this share of it.
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An upsert writes only the rows it changes, and reading takes each key's latest revision.
+    """A base load followed by loads of updates; reading takes each key's latest row.
 
-    After ``max_revisions`` upserts the table is rewritten once, so reads stay cheap. Keys must
-    not be null, and one upsert holds each key at most once.
+    An upsert writes only the rows it changes. Every ``max_updates`` upserts, the updates are
+    merged into one load, so reads stay cheap. Keys must not be null, and one upsert holds each
+    key at most once.
     """
 
     database: Database
     name: str
     keys: Sequence[str]
-    max_revisions: int = 32
+    max_updates: int = 32
 
     def exists(self) -> bool:
         return self.database.has(self.name)
@@ -33,13 +38,19 @@ class KeyedTable:
     def read(self, within: Column | None = None) -> DataFrame:
         """The current rows, or those that satisfy ``within``.
 
-        ``within`` goes straight to the scan of all revisions. It must be a condition that, once
-        true for a key, stays true in that key's later revisions.
+        ``within`` goes straight to the scan of every load. It must be a condition that, once
+        true for a key, stays true in that key's later rows.
         """
-        revisions = self.database.read(self.name)
-        if within is not None:
-            revisions = revisions.where(within)
-        return self._resolve(revisions, self._revision_count()).drop(_REVISION, _REMOVED)
+        return self._read(lambda rows: rows if within is None else rows.where(within))
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the ``wanted`` keys if these are few, and else all current rows.
+
+        Joining a small batch to the result therefore never shuffles the table.
+        """
+        if not fits_broadcast(wanted):
+            return self.read()
+        return self._read(lambda rows: rows.join(F.broadcast(wanted), [*self.keys], "left_semi"))
 
     def upsert(
         self, transaction: Transaction, rows: DataFrame, remove_where: Column | None = None
@@ -48,30 +59,38 @@ class KeyedTable:
 
         Returns ``rows`` as stored, so they can be used again without being computed again.
         """
-        revision = self._revision_count()
+        revision = self._load_count()
         removed = F.lit(False) if remove_where is None else remove_where
         marked = rows.withColumns({_REVISION: F.lit(revision), _REMOVED: removed})
         stored = transaction.append(self.name, marked)
-        if revision >= self.max_revisions:
-            current = self._resolve(transaction.read(self.name), revision + 1)
-            transaction.replace(self.name, current.withColumn(_REVISION, F.lit(0)))
+        if revision >= self.max_updates:
+            self._compact(transaction)
         return stored.select(*rows.columns)
 
-    def _revision_count(self) -> int:
+    def _load_count(self) -> int:
         return len(self.database.locations(self.name)) if self.exists() else 0
 
-    def _resolve(self, revisions: DataFrame, revision_count: int) -> DataFrame:
-        live = revisions.where(~F.col(_REMOVED))
-        if revision_count == 1:
-            return live
-        # Only revised keys are grouped; while they are few, the bulk of the table is not shuffled.
-        revised = (
-            revisions.where(F.col(_REVISION) > 0)
-            .groupBy(*self.keys)
-            .agg(F.max(_REVISION).alias("_latest"))
-        )
-        return (
-            live.join(revised, list(self.keys), "left")
-            .where(F.col(_REVISION) == F.coalesce("_latest", F.lit(0)))
-            .select(*revisions.columns)
-        )
+    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        # Both scans come from one snapshot, whatever is committed in between.
+        snapshot = self.database.snapshot()
+        base = snapshot.read(self.name, _BASE)
+        rows = narrow(base)
+        if len(snapshot.locations(self.name)) > 1:
+            rows = self._overlay(rows, narrow(snapshot.read(self.name, _UPDATES)))
+        return rows.where(~F.col(_REMOVED)).select(*base.drop(_REVISION, _REMOVED).columns)
+
+    def _overlay(self, base: DataFrame, updates: DataFrame) -> DataFrame:
+        return self._latest(updates).unionByName(base.join(updates, [*self.keys], "left_anti"))
+
+    def _latest(self, updates: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_REVISION)))
+        return updates.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _compact(self, transaction: Transaction) -> None:
+        base, updates = (transaction.read(self.name, loads) for loads in (_BASE, _UPDATES))
+        if updates.count() < _REWRITE_SHARE * base.count():
+            merged = self._latest(updates).withColumn(_REVISION, F.lit(1))
+            transaction.append(self.name, merged, keep=_BASE)
+        else:
+            current = self._overlay(base, updates).where(~F.col(_REMOVED))
+            transaction.replace(self.name, current.withColumn(_REVISION, F.lit(0)))

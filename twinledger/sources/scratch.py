@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.sources.folder import Folder
+from twinledger.sources.folder import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not path and context.master.partition("[")[0] != "local":
+    if not path and not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return Folder(spark, path or _local_folder())
 
@@ -28,8 +33,20 @@ def new_output_path(spark: SparkSession) -> str:
 
 
 def new_scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
-    return f"{shared_folder(spark).make_temporary('twinledger-scratch')}/data"
+    """An unused path in the shared folder. It lasts to the end of the :func:`scratch_scope`
+    around the call, or else as long as the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if cleanups := _cleanups.get():
+        cleanups.callback(folder.remove)
+    return folder.child("data")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables made in the block when it ends, so a long job does not pile them up."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

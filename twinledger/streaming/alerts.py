@@ -9,8 +9,8 @@ from twinledger.functions.times import seconds, time_cell
 from twinledger.model import DOUBLE_WRITE_SECONDS, INTERNAL, TOLERANCE_SECONDS
 from twinledger.operators import sync
 from twinledger.operators.frames import stack
-from twinledger.operators.skew import spread_join
-from twinledger.sources.database import Database, Transaction
+from twinledger.operators.skew import split_join
+from twinledger.sources.database import Snapshot, Transaction
 from twinledger.sources.keyed import KeyedTable
 from twinledger.sources.scratch import materialize
 from twinledger.streaming.runner import CATCH_UP, Pace, StreamJob, append_unseen, distinct_dates
@@ -43,7 +43,7 @@ def stream_activation_sla(
         keys = ["is_payment", "change_id"]
         fresh = append_unseen(transaction, ACTIVE_EVENTS, batch, keys, "change_date")
         if verdicts.exists():
-            judged = _judge_around(fresh, job.database, tolerance_seconds)
+            judged = _judge_around(fresh, job.database.snapshot(), tolerance_seconds)
         else:
             judged = sync.match_activations(fresh, tolerance_seconds)
         stored = verdicts.upsert(transaction, judged)
@@ -84,7 +84,7 @@ def stream_double_write_bursts(
     return bursts.read().select("first_change_id", "user_id", "first_at", "last_at", "writes")
 
 
-def _judge_around(fresh: DataFrame, database: Database, tolerance_seconds: int) -> DataFrame:
+def _judge_around(fresh: DataFrame, earlier: Snapshot, tolerance_seconds: int) -> DataFrame:
     """Verdicts on the fresh payments and on the stored ones that a fresh event lies near.
 
     With time cut into cells as wide as the tolerance, an event affects payments one cell away at
@@ -103,8 +103,8 @@ def _judge_around(fresh: DataFrame, database: Database, tolerance_seconds: int)
     )
     margin = seconds(3 * width)
     dates = F.explode(F.sequence((at - margin).cast("date"), (at + margin).cast("date")))
-    stored = database.read_partitions(ACTIVE_EVENTS, "change_date", distinct_dates(fresh, dates))
-    nearby = spread_join(stored.select("*", place(0)), reach, "place", "inner").drop("place")
+    stored = earlier.read_partitions(ACTIVE_EVENTS, "change_date", distinct_dates(fresh, dates))
+    nearby = split_join(stored.select("*", place(0)), reach, "place", "inner").drop("place")
     events = materialize(stack([fresh.withColumn("is_affected", F.lit(True)), nearby]))
     relevant = events.where(F.col("is_affected") | ~F.col("is_payment"))
     return sync.match_activations(relevant, tolerance_seconds)
@@ -119,7 +119,7 @@ def _revised_runs(fresh: DataFrame, runs: KeyedTable, gap_seconds: int) -> DataF
     earliest = (F.min("first_at") - seconds(gap_seconds)).cast("date")
     recent = runs.read(within=F.col("last_date") >= F.lit(fresh.agg(earliest).first()[0]))
     record = F.xxhash64(*sync.RECORD_COLUMNS).alias("record")
-    same_record = spread_join(
+    same_record = split_join(
         recent.select(*fresh.columns, record), fresh.select(record).distinct(), "record", "left_semi"
     )
     reopened = materialize(same_record.drop("record"))

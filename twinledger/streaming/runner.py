@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from twinledger.model import SYSTEMS, System
 from twinledger.sources.database import Transaction, Warehouse
 from twinledger.sources.dataset import Dataset
+from twinledger.sources.scratch import scratch_scope
 
 _LAST_BATCH = "last_batch"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -62,7 +63,7 @@ class StreamJob:
                 # Published just before a stop. It still has to run, so that its state is saved.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.database.transaction() as transaction:
+            with scratch_scope(), self.database.transaction() as transaction:
                 apply(transaction, batch)
                 transaction.record(_LAST_BATCH, batch_id)
 
@@ -85,6 +86,10 @@ class StreamJob:
             if not has_store:
                 conf.unset(_STATE_STORE_SETTING)
         query.awaitTermination()
+        if not self.database.tables():
+            # Nothing has arrived yet, so the tables start out empty.
+            with scratch_scope(), self.database.transaction() as transaction:
+                apply(transaction, stream.sparkSession.createDataFrame([], stream.schema))
 
 
 def append_unseen(
@@ -95,8 +100,8 @@ def append_unseen(
     Rows with equal ``keys`` must be equal throughout. The table is laid out by the date ``day``.
     """
     unseen = batch.distinct()
-    if transaction.database.has(table):
-        seen = transaction.database.read_partitions(table, day, distinct_dates(batch, F.col(day)))
+    if table in transaction.tables:
+        seen = transaction.read_partitions(table, day, distinct_dates(batch, F.col(day)))
         unseen = unseen.join(seen.select(*keys), list(keys), "left_anti").select(*batch.columns)
     # Rebalancing gives each date few files, and splits a date that is too large for one task.
     return transaction.append(table, unseen.hint("rebalance", day), partition_by=[day])
