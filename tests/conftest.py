@@ -24,6 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
             # The tables are tiny, so the optimizing compiler would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
+            # Generated code that fails to compile would otherwise just make a job slow.
+            "spark.sql.codegen.fallback": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving shows that no result depends on the session's zone.

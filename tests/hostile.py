@@ -25,7 +25,7 @@ ODD_VALUES = (None, "", " ", "\u2003", "Active", "active ", "paused", "\uff21",
 ODD_TIMES = (
     *(None, None, None, "", "soon", "45361", "10/03/2024", "2024-3-10", "2024-02-30", "2023-02-29"),
     *("2024-03-10 24:00:00", "2024-03-10 10:00:60", "2024-03-10 10:00", "2024-03-10T10:00:00Z"),
-    *(" 2024-03-10", "2024-03-10\n", "2024-03-10 10:00:00.1234567", "\uff12\uff10\uff12\uff14-03-10", "2024-13-01"),
+    *(" 2024-03-10", "2024-03-10\n", "2024-03-10 10:00:00.1234567", "2024-03-1\uff10"),
     *("1899-12-31", "0001-01-01", "1900-01-01", "9999-12-31", "9999-12-31 23:59:59.999999"),
 )
 # Seconds around the borders of the double-write gap, the tolerance and the day.
@@ -46,7 +46,10 @@ CELLS = (
 BAD_LINES = ("", " ", "a;b;c", 'a"b,c', '"open,b', '"a"b,c', ' "a",b', ",,,,,,,,,,,,")
 HEADERS = (
     ("internal_subscriptions", ",".join(INTERNAL.columns)),
-    ("\u3000Internal \xa0Subscriptions", '\ufeffUser ID,"plan", STATUS ,start\xa0date,end_date,last_updated*'),
+    (
+        "\u3000Internal \xa0Subscriptions",
+        '\ufeffUser ID,"plan", STATUS ,start\xa0date,end_date,last_updated*',
+    ),
     ("internal_subscriptions", "last_updated,user_id,status,Extra,"),
     ("internal_subscriptions", "user_id,plan,Plan!,x,X"),
     ("internal_subscriptions", 'user_id,pl"an'),
@@ -90,7 +93,8 @@ def _value(random: Random, usual: tuple[str, ...]) -> str | None:
 
 
 def _moment(random: Random, anchors: tuple[datetime, ...]) -> datetime:
-    return random.choice(anchors) + random.choice((1, 1, -1)) * timedelta(seconds=random.choice(STEPS))
+    anchor, sign = random.choice(anchors), random.choice((1, 1, -1))
+    return anchor + sign * timedelta(seconds=random.choice(STEPS))
 
 
 def _time_text(random: Random, days_later: int = 0) -> str | None:

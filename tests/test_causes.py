@@ -38,12 +38,13 @@ def test_planted_causes_are_found(spark, tmp_path):
         billing_changes=heartbeat,
     )
     found = root_cause_attribution(spark, data_dir).drop("last_event_at").collect()
+    duplicate = "duplicate_internal_record"
     assert_same_rows(
         found,
         [
-            ("twin", "duplicate_internal_record", "double_write", "written_twice_within_seconds"),
-            ("rival", "duplicate_internal_record", "double_write", "written_twice_within_seconds"),
-            ("grown", "duplicate_internal_record", "double_write", "appended_instead_of_overwritten"),
+            ("twin", duplicate, "double_write", "written_twice_within_seconds"),
+            ("rival", duplicate, "double_write", "written_twice_within_seconds"),
+            ("grown", duplicate, "double_write", "appended_instead_of_overwritten"),
             ("rival", "status_mismatch", "double_write", "one_of_two_rival_writes_kept"),
             ("slow", "late_activation", "sync_delay", "recorded_by_both_but_apart"),
             ("fresh", "status_mismatch", "sync_delay", "too_recent_to_have_synced"),

@@ -29,8 +29,8 @@ def with_delays(folder, **delays_by_plan):
 
 
 def delays_of(data_dir):
-    users = Definitions().sql("compared_users")
-    _, rows = run_sql(data_dir, f"SELECT plan_group, delay_us FROM ({users}) WHERE delay_us IS NOT NULL")
+    timed = f"({Definitions().sql('compared_users')}) WHERE delay_us IS NOT NULL"
+    _, rows = run_sql(data_dir, f"SELECT plan_group, delay_us FROM {timed}")
     groups = defaultdict(list)
     for group, delay in rows:
         groups[group].append(delay)

@@ -61,12 +61,10 @@ def test_lag_quantiles(spark, data_dir):
 
 
 def test_heavy_ids(spark, data_dir):
-    expected = [
-        (table, user, rows, counts.total())
-        for table, counts in id_counts(data_dir).items()
-        for user, rows in counts.items()
-        if rows * 200 >= counts.total()
-    ]
+    expected = []
+    for table, counts in id_counts(data_dir).items():
+        size = counts.total()
+        expected += [(table, *entry, size) for entry in counts.items() if entry[1] * 200 >= size]
     assert_same_rows(estimates.approx_heavy_ids(spark, data_dir).collect(), expected)
 
 
@@ -117,7 +115,7 @@ def test_sampled_shares(spark, data_dir):
 
 
 def test_samples_do_not_depend_on_row_order(spark, tmp_path, hostile_dir):
-    backwards = write_tables(tmp_path, **{name: rows[::-1] for name, rows in hostile_tables().items()})
-    for job, setting in ((estimates.audit_sample_by_class, 5), (estimates.sampled_class_shares, 0.5)):
-        first, second = (job(spark, folder, setting).collect() for folder in (hostile_dir, backwards))
-        assert_same_rows(first, second)
+    backwards = {name: rows[::-1] for name, rows in hostile_tables().items()}
+    folders = (hostile_dir, write_tables(tmp_path, **backwards))
+    for job, size in ((estimates.audit_sample_by_class, 5), (estimates.sampled_class_shares, 0.5)):
+        assert_same_rows(*(job(spark, folder, size).collect() for folder in folders))

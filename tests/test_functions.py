@@ -50,8 +50,8 @@ def test_names_become_identifiers_and_stay_so(spark):
         "": "t_",
         "_id": "t__id",
         "start\xa0 \tdate": "start_date",
-        "﻿User ID": "user_id",
-        "﻿ id": "t__id",
+        "\ufeffUser ID": "user_id",
+        "\ufeff id": "t__id",
         "Válid Until": "vlid_until",
     }
     expected |= {name: name for name in expected.values()}

@@ -22,7 +22,7 @@ from twinledger.sources.lookups import DEFAULT_ENTRIES
 
 SHEETS = {
     "Internal Subscriptions.csv": (
-        '﻿User ID,Plan,"status",start date,end_date,last_updated,Notes\r\n'
+        '\ufeffUser ID,Plan,"status",start date,end_date,last_updated,Notes\r\n'
         'A1,TRIAL,trial,2024-03-10,NA,2024-03-10 10:00:00,"said ""hi"", twice"\r\n'
         'A2, TRIAL,"null",2024-03-10,,,\r\n'
         "\r\n"
@@ -150,7 +150,7 @@ def test_lookups_keep_their_text_and_refuse_repeated_keys(spark, tmp_path, wareh
         assert_same_rows(warehouse.lookups.read(name).collect(), entries)
 
     files = {
-        "plan_mapping.csv": '﻿internal_plan,billing_plan\nNULL," Pro, ""Max"" "\nFREE,\n',
+        "plan_mapping.csv": '\ufeffinternal_plan,billing_plan\nNULL," Pro, ""Max"" "\nFREE,\n',
         "status_mapping.csv": "original_status,mapped_status\r\nactive,ACTIVE\r\n",
         "user_dq_issue_category.csv": "category,dq_issue,dq_issue_risk_level,associated_columns\n",
     }

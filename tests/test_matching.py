@@ -5,8 +5,7 @@ from random import Random
 
 import pytest
 
-from tests.support import app_row, assert_matches_sql, assert_same_rows, billing_row, write_tables
-from twinledger.definitions import Definitions
+from tests.support import app_row, assert_same_rows, billing_row, write_tables
 from twinledger.operators import graph
 from twinledger.plans import matching
 
@@ -76,9 +75,17 @@ def test_candidates_are_settled_as_if_one_by_one(spark, crowd):
 
 
 def test_clusters_follow_every_chain(spark, crowd):
-    data_dir, _ = crowd
-    found = matching.orphan_review_clusters(spark, data_dir)
-    assert_matches_sql(found, data_dir, Definitions().sql("orphan_review_clusters"))
+    data_dir, pairs = crowd
+    clusters = []
+    for _, user, customer in pairs:
+        link = {("internal", user), ("billing", customer)}
+        touched = [cluster for cluster in clusters if cluster & link]
+        clusters = [cluster for cluster in clusters if not cluster & link] + [link.union(*touched)]
+    expected = []
+    for cluster in clusters:
+        users = [member for source, member in cluster if source == "internal"]
+        expected += [(*node, min(users), len(users), len(cluster) - len(users)) for node in cluster]
+    assert_same_rows(matching.orphan_review_clusters(spark, data_dir).collect(), expected)
 
 
 def test_nothing_is_settled_without_orphans(spark, empty_dir):

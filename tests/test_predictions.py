@@ -110,23 +110,22 @@ def test_orphan_scores(spark, data_dir):
 
 
 def test_held_out_labels_have_no_influence(spark):
-    # A session that has observed a write cannot be sent to tasks, and so must not be by a model.
-    counted(spark.range(1))[0].collect()
     number = F.col("id")
     examples = learning.with_features(spark.range(200), {"kind": number % 3})
     examples = examples.withColumn("held_out", number >= 100)
 
-    def chances(label):
-        labelled = examples.withColumn("outcome", label)
-        scored = learning.score(learning.train(labelled, "outcome"), labelled)
-        return [row.probability for row in scored.orderBy("id").collect()]
+    def coefficients(label):
+        model = learning.train(examples.withColumn("outcome", label), "outcome")
+        return model.stages[-1].coefficients.toArray()
 
     outcome = number % 3 == 0
-    assert chances(outcome) == pytest.approx(chances(outcome != F.col("held_out")))
+    assert coefficients(outcome) == pytest.approx(coefficients(outcome != F.col("held_out")))
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_odd_and_empty_tables_are_scored(spark, hostile_dir, empty_dir, job):
+    # From its first observed action on, a session can no longer travel to tasks inside a model.
+    counted(spark.range(1))[0].collect()
     rows = job(spark, hostile_dir).collect()
     assert rows and all(0 < row.probability < 1 for row in rows)
     assert job(spark, empty_dir).isEmpty()

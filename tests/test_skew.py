@@ -89,7 +89,7 @@ def test_top_rows_are_cut_before_they_meet_in_one_task(skewed, limit):
 def test_a_broadcast_is_allowed_by_bytes_not_rows(spark):
     few = spark.range(10)
     assert skew.fits_broadcast(few)
-    assert not skew.fits_broadcast(few.select(F.repeat(F.col("id").cast("string"), 10**6)).toDF("a"))
+    assert not skew.fits_broadcast(few.withColumn("text", F.repeat(F.lit("x"), 10**6)))
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,6 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: Sequence | Mapping, kind: str) -> Column:
+    """An array or map literal of the type ``kind``, sent to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), kind, {"mode": "FAILFAST"})
+
+
 def is_true(condition: Column) -> Column:
     """The condition, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))

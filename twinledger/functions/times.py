@@ -63,7 +63,7 @@ def local_date(utc: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """``end - start`` in whole microseconds, exact over the entire calendar."""
-    return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def time_cell(time: Column, width_seconds: int) -> Column:

@@ -52,13 +52,13 @@ def attribute_causes(
 
     outage_days = missing_days(exported).select("activation_date", "anomalous")
     links = link_mangled_ids(users.where(F.col("in_internal") != F.col("in_billing")))
-    misspelt = links.select(F.explode(F.array("user_id", "customer_id")).alias("user_id")).distinct()
+    misspelt = links.select(F.explode(F.array("user_id", "customer_id")).alias("user_id"))
     feeds_end = stack(feed.select("changed_at") for feed in feeds.values()).agg(F.max("changed_at"))
     facts = (
         join_silences(users, "changed_at", silent_days(feeds[BILLING]), "left")
         .join(broadcast_if_small(materialize(outage_days)), "activation_date", "left")
         .join(_twin_writes(exports[INTERNAL]), "user_id", "left")
-        .join(misspelt.withColumn("is_misspelt", F.lit(True)), "user_id", "left")
+        .join(misspelt.distinct().withColumn("is_misspelt", F.lit(True)), "user_id", "left")
         .withColumn("age", feeds_end.scalar() - F.col("changed_at"))
         .withColumn("disagreement", F.explode("disagreements"))
         .where(F.col("disagreement").isNotNull())
@@ -84,6 +84,7 @@ def _explanations() -> list[tuple[str, str, Column]]:
         | (concerns("plan_mismatch") & F.col("rival_plan"))
     )
     is_missing = concerns("missing_in_billing", "missing_in_internal")
+    stranded = concerns("missing_in_billing") & F.col("anomalous")
     caught_up = concerns("late_activation") & (F.col("delay") <= seconds(LONGEST_SYNC_SECONDS))
     return [
         (DOUBLE_WRITE, "written_twice_within_seconds", is_duplicate & (F.col("twin_writes") > 1)),
@@ -91,7 +92,7 @@ def _explanations() -> list[tuple[str, str, Column]]:
         (DOUBLE_WRITE, "one_of_two_rival_writes_kept", rival_kept),
         (LOST_UPDATE, "filed_under_a_misspelt_id", is_missing & F.col("is_misspelt")),
         (PROVIDER_OUTAGE, "changed_while_provider_was_silent", F.col("silent_from").isNotNull()),
-        (PROVIDER_OUTAGE, "activated_on_an_outage_day", concerns("missing_in_billing") & F.col("anomalous")),
+        (PROVIDER_OUTAGE, "activated_on_an_outage_day", stranded),
         (SYNC_DELAY, "recorded_by_both_but_apart", caught_up),
         (SYNC_DELAY, "too_recent_to_have_synced", F.col("age") <= seconds(TOLERANCE_SECONDS)),
         (LOST_UPDATE, "other_system_never_followed", F.col("changed_at").isNotNull()),

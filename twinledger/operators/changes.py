@@ -42,11 +42,6 @@ def delete_insert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stack([untouched.select(*target.columns), inserted])
 
 
-def current_source(export: DataFrame, feed: DataFrame, system: System) -> DataFrame:
-    """The raw rows that an export taken after all changes of the feed would hold."""
-    return delete_insert(export, last_changes(feed, system), system.id).select(*system.columns)
-
-
 def unchanged_internal(export: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The staged export in the form of :func:`newer_internal`, older than any change."""
     return stage_internal(export.where(F.col("user_id").isNotNull()), vocabulary).select(

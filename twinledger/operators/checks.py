@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from twinledger.functions.columns import any_of, is_true, true_labels
 from twinledger.functions.times import is_unreadable
 from twinledger.model import BILLING, INTERNAL, System
-from twinledger.operators.frames import stack
+from twinledger.operators.frames import aggregate_rows, stack
 
 ID_LENGTH = 5
 DATE_LENGTH = len("yyyy-MM-dd")
@@ -194,12 +194,12 @@ def _tally(
 ) -> DataFrame:
     """One row per check, which counts the ``rows`` for which its entry of ``failures`` holds."""
     verdicts = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            F.count_if(failure).alias("failures"),
-        )
+        {
+            "table_name": table,
+            "column_name": check.column,
+            "check_name": check.name,
+            "failures": F.count_if(failure),
+        }
         for check, failure in zip(checks, failures, strict=True)
     ]
-    return rows.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+    return aggregate_rows(rows, verdicts)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions.columns import labels_where
+from twinledger.operators.frames import aggregate_rows
 from twinledger.operators.reconcile import is_mismatched, is_prompt
 
 MISSING_FROM_BILLING = "missing_from_billing"
@@ -27,7 +28,8 @@ def unmatched_ids(internal_ids: DataFrame, billing_ids: DataFrame) -> DataFrame:
     directions = labels_where(
         {MISSING_FROM_BILLING: F.col("in_internal"), MISSING_FROM_INTERNAL: F.col("in_billing")}
     )
-    return unmatched.select(F.explode(directions).alias("status"), "user_id").dropna(subset="status")
+    listed = unmatched.select(F.explode(directions).alias("status"), "user_id")
+    return listed.where(F.col("status").isNotNull())
 
 
 def status_disagreements(comparison: DataFrame) -> DataFrame:
@@ -63,15 +65,11 @@ def cross_check_verdicts(comparison: DataFrame) -> DataFrame:
         "check_activation_timing": F.col("untimely"),
     }
     verdicts = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.coalesce(F.sum(count), F.lit(0)).alias("failures"),
-            F.count(F.when(count > 0, F.col("user_id"))).alias("failing_users"),
-        )
+        {
+            "check_name": name,
+            "failures": F.coalesce(F.sum(count), F.lit(0)),
+            "failing_users": F.count(F.when(count > 0, F.col("user_id"))),
+        }
         for name, count in offences.items()
     ]
-    return (
-        users.agg(F.array(*verdicts).alias("verdicts"))
-        .select(F.inline("verdicts"))
-        .withColumn("passed", F.col("failures") == 0)
-    )
+    return aggregate_rows(users, verdicts).withColumn("passed", F.col("failures") == 0)

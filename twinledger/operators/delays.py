@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import isqrt, sqrt
@@ -10,6 +9,7 @@ from math import isqrt, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.functions.columns import constant
 from twinledger.functions.times import MICROS_PER_SECOND
 from twinledger.operators.frames import literal_rows
 from twinledger.operators.lookup import Vocabulary
@@ -23,7 +23,7 @@ _BASE = 10**9
 
 
 def delay_histogram(users: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The number of timed ``users`` per ``plan_group`` and signed ``delay_us``, stored for reuse."""
+    """The timed ``users`` per ``plan_group`` and signed ``delay_us``, stored for reuse."""
     return materialize(
         vocabulary.group_plan(users.where(is_timed()))
         .groupBy("plan_group", F.col("start_date_diff_us").alias("delay_us"))
@@ -76,7 +76,7 @@ class _Moments:
 def clip_outliers(histogram: DataFrame, deviations: int = 3, max_rounds: int = 25) -> DataFrame:
     """Each plan group's mean and deviation after repeatedly dropping the delays far from the mean.
 
-    What is kept is always a range of delays, so a round is one aggregate that returns a row per
+    What is kept is always a range of delays, so a pass is one aggregate that returns a row per
     group. Whole-number arithmetic decides delays that lie exactly on a border.
     """
     initial = _moments(histogram)
@@ -107,8 +107,8 @@ def clip_outliers(histogram: DataFrame, deviations: int = 3, max_rounds: int = 2
 
 
 def _within(ranges: dict[str, tuple[int, int]]) -> Column:
-    # As one literal map, new ranges leave the generated code of the previous round reusable.
-    bounds = F.from_json(F.lit(json.dumps(ranges)), "map<string, array<bigint>>")[F.col("plan_group")]
+    # As one literal map, new ranges leave the generated code of the previous pass reusable.
+    bounds = constant(ranges, "map<string, array<bigint>>")[F.col("plan_group")]
     return F.col("delay_us").between(bounds[0], bounds[1])
 
 

@@ -1,4 +1,4 @@
-"""Ids with several rows: flagging them, explaining them, and listing the rows that staging drops."""
+"""Ids with several rows: flagging and explaining them, and listing the rows that staging drops."""
 
 from __future__ import annotations
 

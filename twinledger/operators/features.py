@@ -63,7 +63,7 @@ def subscription_features(users: DataFrame, export_date: date) -> DataFrame:
 def cancellation_examples(
     users: DataFrame, billing_feed: DataFrame, vocabulary: Vocabulary, export_date: date
 ) -> DataFrame:
-    """The running, billed subscriptions, labelled ``will_cancel`` from the provider's later feed."""
+    """The running, billed subscriptions, labelled ``will_cancel`` from the provider's feed."""
     canceled = (
         vocabulary.map_status(billing_feed)
         .where(~F.col("is_deleted") & (F.col("status") == CANCELED))

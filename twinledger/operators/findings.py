@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.columns import first_label, percent
 from twinledger.functions.times import MICROS_PER_SECOND, local_date, month_label, parse_date
 from twinledger.model import LOCAL_OFFSET_HOURS, NO_VALUE
 from twinledger.operators.crosschecks import status_disagreements
+from twinledger.operators.frames import aggregate_rows
 from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.reconcile import (
     CLASSIFICATIONS,
@@ -29,14 +30,14 @@ CANDIDATE_TOLERANCES = (0, 60, 900, 3600, 7200, 21600, 86400)
 def class_sizes(classified: DataFrame) -> DataFrame:
     """``user_count`` of every classification, empty ones included, and the total ``base_users``."""
     sizes = [
-        F.struct(
-            F.lit(name).alias("classification"),
-            F.count_if(F.col("classification") == name).alias("user_count"),
-            F.count("*").alias("base_users"),
-        )
+        {
+            "classification": name,
+            "user_count": F.count_if(F.col("classification") == name),
+            "base_users": F.count("*"),
+        }
         for name in CLASSIFICATIONS
     ]
-    return classified.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
+    return aggregate_rows(classified, sizes)
 
 
 def class_shares(classified: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def status_pairs(rows: DataFrame) -> DataFrame:
 
 def missing_by_plan_and_status(users: DataFrame) -> DataFrame:
     """The users that one system lacks, by plan and status, as a percentage of all users."""
-    side = first_label({flag: F.col(flag) for flag in ("missing_in_billing", "missing_in_internal")})
+    flags = ("missing_in_billing", "missing_in_internal")
+    side = first_label({flag: F.col(flag) for flag in flags})
     status = F.coalesce("internal_status", "billing_status", F.lit(NO_VALUE))
     # Everyone who is not missing falls into one group, which completes the total.
     groups = materialize(
@@ -96,23 +98,19 @@ def sweep_tolerances(
     users: DataFrame, tolerances: Sequence[int] = CANDIDATE_TOLERANCES
 ) -> DataFrame:
     """How many timed users are within, before and after each tolerance, from one pass."""
-    delay = F.col("start_date_diff_us")
-    outcomes = [
-        F.struct(
-            F.lit(tolerance).alias("tolerance_seconds"),
-            F.count_if(F.abs(delay) <= tolerance * MICROS_PER_SECOND).alias("within_users"),
-            F.count_if(-delay > tolerance * MICROS_PER_SECOND).alias("early_users"),
-            F.count_if(delay > tolerance * MICROS_PER_SECOND).alias("late_users"),
-        )
-        for tolerance in tolerances
-    ]
-    return (
-        users.where(is_timed())
-        .agg(F.array(*outcomes).alias("outcomes"), F.count("*").alias("timed_users"))
-        .select(F.inline("outcomes"), "timed_users")
-        .withColumn("within_pct", percent(F.col("within_users"), F.col("timed_users")))
-        .drop("timed_users")
-    )
+
+    def outcome(tolerance: int) -> dict[str, int | Column]:
+        delay, limit = F.col("start_date_diff_us"), tolerance * MICROS_PER_SECOND
+        within = F.count_if(F.abs(delay) <= limit)
+        return {
+            "tolerance_seconds": tolerance,
+            "within_users": within,
+            "early_users": F.count_if(delay < -limit),
+            "late_users": F.count_if(delay > limit),
+            "within_pct": percent(within, F.count("*")),
+        }
+
+    return aggregate_rows(users.where(is_timed()), map(outcome, tolerances))
 
 
 def differing_fields(users: DataFrame) -> DataFrame:

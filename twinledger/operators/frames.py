@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -21,6 +21,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
 
 
+def aggregate_rows(rows: DataFrame, report: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """A fixed set of rows from one pass, each given as its aggregates and constants by column."""
+    structs = [
+        F.struct(*(F.lit(value).alias(column) for column, value in row.items())) for row in report
+    ]
+    return rows.agg(F.array(*structs).alias("report")).select(F.inline("report"))
+
+
 def counted(rows: DataFrame, **tallies: Column) -> tuple[DataFrame, Observation]:
     """Count ``rows``, and sum any further tallies, during the write that follows."""
     observation = Observation()

@@ -67,11 +67,8 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("left", "right")
     ]
-    return (
-        edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ranked).alias("top"))
-        .groupBy("node")
-        .agg(F.min("top")["node"].alias("component"))
-    )
+    ends = edges.withColumn("node", F.explode(F.array("left", "right")))
+    return ends.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("component"))
 
 
 def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:

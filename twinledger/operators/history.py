@@ -86,7 +86,9 @@ def versions(export: DataFrame, feed: DataFrame) -> DataFrame:
         .where(~F.col("state").eqNullSafe(F.col("prior")))
         .withColumn("live_versions", F.col("state.is_live").cast("int"))
     )
-    spans = window.scan(starts, valid_to=following("changed_at"), older=total_before("live_versions"))
+    spans = window.scan(
+        starts, valid_to=following("changed_at"), older=total_before("live_versions")
+    )
     return spans.where(F.col("state.is_live")).select(
         "user_id",
         (F.col("older") + 1).alias("version"),
@@ -191,7 +193,7 @@ def payments_stuck_on_trial(
     give the status at that time and the later promotion; payments and changes are never paired.
     """
     is_active = ~F.col("is_deleted") & (F.col("status") == ACTIVE)
-    exported = staged_internal.select("user_id", is_true(F.col("status") == TRIAL).alias("on_trial"))
+    exported = staged_internal.select("user_id", (F.col("status") == TRIAL).alias("on_trial"))
     app_changes = vocabulary.map_status(feeds[INTERNAL]).select(
         "user_id",
         "change_id",

@@ -11,8 +11,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import first_label, is_true, percent, true_labels
+from twinledger.functions.columns import constant, first_label, is_true, percent, true_labels
 from twinledger.model import POLICIES, IssuePolicy
+from twinledger.operators.frames import aggregate_rows
 from twinledger.operators.issues import ISSUES, Severities, all_rules, categorize, list_issues
 from twinledger.operators.skew import top_per_group
 
@@ -23,9 +24,10 @@ _CATEGORY_COUNTS = tuple(f"{category}_count" for category in CATEGORIES)
 
 def count_issues(findings: DataFrame, severities: Severities) -> DataFrame:
     """``user_count`` and severity of each listed issue that anyone has."""
-    counts = findings.agg(*(F.count_if(issue).alias(issue) for issue in ISSUES))
-    listed = counts.unpivot([], list(ISSUES), "dq_issue", "user_count")
-    return categorize(listed.where(F.col("user_count") > 0), severities)
+    counts = aggregate_rows(
+        findings, ({"dq_issue": issue, "user_count": F.count_if(issue)} for issue in ISSUES)
+    )
+    return categorize(counts.where(F.col("user_count") > 0), severities)
 
 
 def in_report_order(counts: DataFrame) -> DataFrame:
@@ -52,14 +54,16 @@ def per_user(findings: DataFrame, severities: Severities) -> DataFrame:
     }
     held = [F.when(F.col(issue), severity.category) for issue, severity in severities.items()]
     described = {
-        "issues": _listed(severities),
         "issue_count": _count(severities),
         **counts,
         "worst_category": F.array_min(F.array(*held)).cast("string"),
         "several_p1": counts["p1_count"] >= 2,
     }
     return (
-        findings.where(F.col("user_id").isNotNull() & (_count(severities) > 0))
+        findings.where(F.col("user_id").isNotNull())
+        # A generated column keeps the filter on it from evaluating every rule a second time.
+        .withColumn("issues", F.explode(F.array(_listed(severities))))
+        .where(F.array_size("issues") > 0)
         .withColumns(described)
         .drop(*ISSUES)
     )
@@ -92,15 +96,11 @@ def counts_by_policy(
 ) -> DataFrame:
     """Users per policy and issue of the lookup, zeros included, from one pass over the evidence."""
     tallies = [
-        F.struct(
-            F.lit(policy.name).alias("policy"),
-            F.lit(issue).alias("dq_issue"),
-            F.count_if(rule).alias("user_count"),
-        )
+        {"policy": policy.name, "dq_issue": issue, "user_count": F.count_if(rule)}
         for policy in policies
         for issue, rule in all_rules(policy).items()
     ]
-    counts = evidence.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    counts = aggregate_rows(evidence, tallies)
     names = F.lit([policy.name for policy in policies])
     return (
         categories.withColumn("policy", F.explode(names))
@@ -134,23 +134,23 @@ def cooccurrence(findings: DataFrame, severities: Severities) -> DataFrame:
 
 def riskiest_users(findings: DataFrame, severities: Severities, limit: int = 100) -> DataFrame:
     """Per ``plan_group``, the ``limit`` users with the gravest issues, one of them critical."""
-    critical = per_user(findings, severities).where(F.col("p1_count") >= 1)
     gravest_first = [*map(F.desc, _CATEGORY_COUNTS), F.asc("user_id")]
-    candidates = critical.select("plan_group", "user_id", *_CATEGORY_COUNTS)
-    ranked = top_per_group(candidates, "plan_group", gravest_first, limit, "risk_rank")
-    return ranked.select("plan_group", "risk_rank", "user_id", *_CATEGORY_COUNTS)
+    users = per_user(findings, severities).select("plan_group", "user_id", *_CATEGORY_COUNTS)
+    ranked = top_per_group(users, "plan_group", gravest_first, limit, "risk_rank")
+    critical = ranked.where(F.col("p1_count") >= 1)
+    return critical.select("plan_group", "risk_rank", "user_id", *_CATEGORY_COUNTS)
 
 
 def issue_changes(runs: DataFrame) -> DataFrame:
-    """Label issues new, resolved or open, from findings in the structs ``earlier`` and ``later``."""
-    changes = []
+    """Label issues new, resolved or open, from two runs' findings in ``earlier`` and ``later``."""
+    names, changes = constant(ISSUES, "array<string>"), []
     for issue in ISSUES:
         had, has = is_true(F.col("earlier")[issue]), is_true(F.col("later")[issue])
         changes.append(first_label({"open": had & has, "resolved": had, "new": has}))
     return (
         runs.select("user_id", F.posexplode(F.array(*changes)).alias("index", "change"))
         .where(F.col("change").isNotNull())
-        .select("user_id", F.get(F.lit(list(ISSUES)), "index").alias("dq_issue"), "change")
+        .select("user_id", F.get(names, "index").alias("dq_issue"), "change")
     )
 
 

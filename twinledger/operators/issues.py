@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import is_true, labels_where
+from twinledger.functions.columns import constant, is_true, labels_where
 from twinledger.functions.times import local_date, seconds
 from twinledger.model import (
     BILLING,
@@ -159,16 +159,9 @@ def list_issues(findings: DataFrame) -> DataFrame:
 
 def categorize(issues: DataFrame, severities: Severities) -> DataFrame:
     """Add ``category`` and ``dq_issue_risk_level``; issues that are not listed are dropped."""
-
-    def looked_up(field: str) -> Column:
-        choices = [
-            F.when(F.col("dq_issue") == issue, getattr(severity, field))
-            for issue, severity in severities.items()
-        ]
-        return F.coalesce(*choices, F.lit(None).cast("string"))
-
-    listed = issues.where(F.col("dq_issue").isin(list(severities)))
-    return listed.withColumns({field: looked_up(field) for field in Severity._fields})
+    severity = constant(severities, "map<string, array<string>>")[F.col("dq_issue")]
+    fields = {field: severity[index] for index, field in enumerate(Severity._fields)}
+    return issues.where(severity.isNotNull()).withColumns(fields)
 
 
 def _row_evidence(

@@ -43,7 +43,8 @@ def train(examples: DataFrame, label: str, shrinkage: float = 2.0) -> PipelineMo
         *features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight")
     )
     # Half an example of each outcome keeps the fit finite when one of them never occurs.
-    prior = literal_rows(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
+    halves = [(0.0, 0.5), (1.0, 0.5)]
+    prior = literal_rows(examples.sparkSession, halves, "label double, weight double")
     cells = materialize(
         stack([known, prior]).groupBy(*features, "label").agg(F.sum("weight").alias("weight"))
     )

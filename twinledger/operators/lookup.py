@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.functions.columns import constant
+
 OTHER_PLANS = "OTHER"
 MAX_INLINE_ENTRIES = 100
 
@@ -15,47 +17,33 @@ TableOrReader = DataFrame | Callable[[], DataFrame]
 
 
 class Lookup:
-    """A table with one row per ``key``. Keys match exactly; unknown ones translate to null.
+    """A table that gives one ``value`` per ``key``. Keys match exactly; unknown ones give null.
 
     A short lookup becomes a literal map in the plan, which needs no join and disappears when its
     result is not used. A longer one is joined, and Spark broadcasts it if its size allows.
     """
 
-    def __init__(self, table: DataFrame, key: str, max_inline: int = MAX_INLINE_ENTRIES):
-        self.table = table
-        self.key = key
-        self._max_inline = max_inline
-
-    def translate(self, rows: DataFrame, column: str, **targets: str) -> DataFrame:
-        """Look up ``column`` and set each target to the lookup column that is given for it."""
-        if self._entries is None:
-            entry = F.struct(*(F.col(value).alias(target) for target, value in targets.items()))
-            entries = self.table.select(F.col(self.key).alias("_key"), entry.alias("_entry"))
-            return (
-                rows.join(entries, F.col(column) == F.col("_key"), "left")
-                .withColumns({target: F.col("_entry")[target] for target in targets})
-                .drop("_key", "_entry")
-            )
-        listed = {
-            name: F.lit([entry[name] for entry in self._entries]).cast("array<string>")
-            for name in {self.key, *targets.values()}
-        }
-        return rows.withColumns(
-            {
-                target: F.map_from_arrays(listed[self.key], listed[value])[F.col(column)]
-                for target, value in targets.items()
-            }
-        )
+    def __init__(self, table: DataFrame, key: str, value: str):
+        self._table = table.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
+
+    def translate(self, rows: DataFrame, column: str, target: str) -> DataFrame:
+        """Look up ``column`` and put its value in ``target``, which may be the same column."""
+        if self._literal is not None:
+            return rows.withColumn(target, self._literal[F.col(column)])
+        joined = rows.join(self._table, F.col(column) == F.col("_key"), "left")
+        return joined.withColumn(target, F.col("_value")).drop("_key", "_value")
 
     def unknown(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` holds a value that the lookup does not list."""
-        known = self.translate(rows, column, _known=self.key)
+        known = self.translate(rows, column, "_known")
         return known.where(F.col(column).isNotNull() & F.col("_known").isNull()).drop("_known")
 
     @cached_property
-    def _entries(self) -> list[Row] | None:
-        entries = self.table.take(self._max_inline + 1)
-        return entries if len(entries) <= self._max_inline else None
+    def _literal(self) -> Column | None:
+        entries = self._table.take(MAX_INLINE_ENTRIES + 1)
+        if len(entries) > MAX_INLINE_ENTRIES:
+            return None
+        return constant(dict(entries), "map<string, string>")
 
 
 class Vocabulary:
@@ -70,27 +58,28 @@ class Vocabulary:
 
     @cached_property
     def statuses(self) -> Lookup:
-        return Lookup(_read(self._status_mapping), "original_status")
+        return Lookup(_read(self._status_mapping), "original_status", "mapped_status")
 
     @cached_property
     def billing_plans(self) -> Lookup:
-        return Lookup(_read(self._plan_mapping), "billing_plan")
+        return Lookup(_read(self._plan_mapping), "billing_plan", "internal_plan")
 
     @cached_property
     def internal_plans(self) -> Lookup:
-        return Lookup(self.billing_plans.table.select("internal_plan").distinct(), "internal_plan")
+        plans = _read(self._plan_mapping).select("internal_plan").distinct()
+        return Lookup(plans, "internal_plan", "internal_plan")
 
     def map_status(self, rows: DataFrame) -> DataFrame:
         """Replace ``status`` by its standard form."""
-        return self.statuses.translate(rows, "status", status="mapped_status")
+        return self.statuses.translate(rows, "status", "status")
 
     def map_plan(self, rows: DataFrame) -> DataFrame:
         """Add ``plan``, the app's code for the provider's ``plan_name``."""
-        return self.billing_plans.translate(rows, "plan_name", plan="internal_plan")
+        return self.billing_plans.translate(rows, "plan_name", "plan")
 
     def group_plan(self, rows: DataFrame) -> DataFrame:
         """Add ``plan_group``: ``plan`` if it is a standard plan, else ``OTHER``."""
-        known = self.internal_plans.translate(rows, "plan", plan_group="internal_plan")
+        known = self.internal_plans.translate(rows, "plan", "plan_group")
         return known.fillna({"plan_group": OTHER_PLANS})
 
 

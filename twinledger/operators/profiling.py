@@ -68,9 +68,9 @@ def suggest_mappings(
     Each user votes once, with the standard value that the other system holds for them.
     """
     holders = materialize(_unmapped_cells(exports, vocabulary).distinct())
-    standard = vocabulary.internal_plans.translate(
-        users, "internal_plan", internal_plan="internal_plan"
-    ).select("user_id", "internal_plan", "internal_status", "billing_plan", "billing_status")
+    standard = vocabulary.internal_plans.translate(users, "internal_plan", "internal_plan").select(
+        "user_id", "internal_plan", "internal_status", "billing_plan", "billing_status"
+    )
     votes = [
         F.when(
             (F.col("source") == system.name) & (F.col("field") == field),

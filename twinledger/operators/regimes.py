@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import bucket_number
+from twinledger.functions.columns import bucket_number, constant
 from twinledger.functions.times import MICROS_PER_SECOND
 from twinledger.operators.frames import literal_rows
 from twinledger.operators.reconcile import is_timed
@@ -41,8 +41,8 @@ def delay_regimes(users: DataFrame, bands: int = 4) -> DataFrame:
         if rounding.sum() <= _MAX_ROUNDING_SHARE * cost:
             break
         cuts = _finer_cuts(cells, rounding)
-        cut_list = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
-        cells = _count_cells(delays, bucket_number(F.col("delay_us"), cut_list, len(cuts)))
+        cell = bucket_number(F.col("delay_us"), constant(cuts, "array<bigint>"), len(cuts))
+        cells = _count_cells(delays, cell)
 
     parts = [cells.iloc[first:end] for first, end in pairwise(borders)]
     return literal_rows(
@@ -80,7 +80,8 @@ def _finer_cuts(cells: pd.DataFrame, rounding: np.ndarray) -> list[int]:
     cuts = set(cells["min_us"].tolist())
     coarsest = cells.iloc[np.argsort(-rounding, kind="stable")[:_REFINED_CELLS]]
     for low, high in coarsest[list(_ENDS)].to_numpy().tolist():
-        cuts.update(high - (high - low) * piece // _PIECES_PER_CELL for piece in range(_PIECES_PER_CELL))
+        pieces = range(_PIECES_PER_CELL)
+        cuts.update(high - (high - low) * piece // len(pieces) for piece in pieces)
     return sorted(cuts)
 
 

@@ -6,19 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.operators.skew import top_per_group
+from twinledger.sources.scratch import materialize
 
 _TICKETS = 2**53
 
 
-def sample_subscribers(rows: DataFrame, id_column: str, fraction: float, seed: int = 0) -> DataFrame:
+def sample_subscribers(
+    rows: DataFrame, id_column: str, fraction: float, seed: int = 0
+) -> DataFrame:
     """All rows of a share of the ids. One seed picks the same ids in every table."""
     return rows.where(_ticket(id_column, seed) < int(fraction * _TICKETS))
 
 
 def sample_per_class(classified: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """Up to ``size`` users of each classification, with the weight that scales them to the class."""
+    """Up to ``size`` users of each classification, weighted to stand for the whole class."""
     order = [_ticket("user_id", seed), F.col("user_id")]
-    users = classified.select("user_id", "classification")
+    users = materialize(classified.select("user_id", "classification"))
     drawn = top_per_group(users, "classification", order, size, "draw")
     sizes = users.groupBy("classification").agg(F.count("*").alias("class_size"))
     weight = F.col("class_size") / F.least("class_size", F.lit(size))

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import first_label, is_true
+from twinledger.functions.columns import constant, first_label, is_true
 from twinledger.functions.records import (
     NULL_MARKERS,
     field_count,
@@ -73,25 +73,27 @@ class Sheets:
 
     def cells(self) -> Column:
         """The values of a loaded row of :meth:`outcomes` in header order; null for other rows."""
-        values = F.transform(
-            split_record(F.col("line_text")), lambda field: field_value(field, self.null_markers)
-        )
-        return F.when(F.col("outcome") == LOADED, values)
+        return F.when(F.col("outcome") == LOADED, self._values)
 
     def rows(self, table: str, columns: Sequence[str]) -> DataFrame:
         """A table's loaded lines: ``line_id``, ``file_id`` and the struct ``record`` of text.
 
         Values are picked by header name; a column that the file lacks is null.
         """
-        places = F.array(*(F.array_position("columns", column).cast("int") - 1 for column in columns))
+        places = F.transform(
+            constant(columns, "array<string>"),
+            lambda column: F.array_position("columns", column).cast("int") - 1,
+        )
         feeding = self.headers.where(F.col("loadable") & (F.col("table_name") == table))
         split = (
             self._join(feeding.withColumn("places", places), "inner")
             .where(_fits_header())
-            .withColumn("fields", split_record(F.col("line_text")))
+            .withColumn("cells", self._values)
         )
+        # Cleaning each column by an expression of its own would generate a method that is too
+        # long for the JVM to compile, and five times slower.
         values = [
-            field_value(F.get("fields", F.col("places")[index]), self.null_markers).alias(column)
+            F.expr(f"get(cells, places[{index}])").alias(column)
             for index, column in enumerate(columns)
         ]
         return split.select("line_id", "file_id", F.struct(*values).alias("record"))
@@ -109,7 +111,9 @@ class Sheets:
         )
         reason = F.when(F.col("outcome") == BAD_LINE, fault).otherwise(F.col("outcome"))
         rejected = self.outcomes().where(~is_true(F.col("loadable") & _fits_header()))
-        return rejected.select("line_id", "file_id", "table_name", reason.alias("reason"), "line_text")
+        return rejected.select(
+            "line_id", "file_id", "table_name", reason.alias("reason"), "line_text"
+        )
 
     def file_verdicts(self) -> DataFrame:
         """The files with their ``table_name`` and, unless they are loadable, a ``reason``."""
@@ -126,6 +130,11 @@ class Sheets:
         others = [column for column in shared if column != "file_id"]
         return split_join(self.lines.drop(*others), headers, "file_id", how)
 
+    @cached_property
+    def _values(self) -> Column:
+        fields = split_record(F.col("line_text"))
+        return F.transform(fields, lambda field: field_value(field, self.null_markers))
+
     @cached_property
     def _has_few_files(self) -> bool:
         return fits_broadcast(self.files)
@@ -134,13 +143,12 @@ class Sheets:
 def parse_headers(files: DataFrame) -> DataFrame:
     """Add each file's safe ``table_name``, its header's ``raw_names`` and safe ``columns``
     (both null if the header is no CSV record), and whether it is ``loadable``."""
+    all_differ = F.array_size(F.array_distinct("columns")) == F.array_size("columns")
     return (
         files.withColumn("table_name", safe_name(F.col("sheet_name")))
         .withColumn("raw_names", F.transform(split_record(F.col("header_text")), unquote))
         .withColumn("columns", F.transform("raw_names", safe_name))
-        .withColumn(
-            "loadable", is_true(F.array_size(F.array_distinct("columns")) == F.array_size("columns"))
-        )
+        .withColumn("loadable", is_true(all_differ))
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from itertools import combinations
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.times import micros_between
@@ -136,11 +136,9 @@ def _filter_places(ids: DataFrame, words: int) -> DataFrame:
     for index in range(_BITS_PER_ID):
         bit = F.shiftright("digest", 6 * index).bitwiseAND(63).cast("int")
         wanted = wanted.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    return (
-        ids.dropna()
-        .withColumn("digest", F.xxhash64(F.lit("bits"), "user_id"))
-        .select("user_id", F.pmod(F.xxhash64("user_id"), words).alias("word"), wanted.alias("wanted"))
-    )
+    digested = ids.dropna().withColumn("digest", F.xxhash64(F.lit("bits"), "user_id"))
+    word = F.pmod(F.xxhash64("user_id"), words)
+    return digested.select("user_id", word.alias("word"), wanted.alias("wanted"))
 
 
 def _labelled(tables: Mapping[str, DataFrame]) -> DataFrame:

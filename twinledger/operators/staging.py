@@ -70,11 +70,12 @@ def standardize_internal(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def standardize_billing(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Standardize the provider's rows one by one; other columns pass through. Works on streams."""
+    canceled = to_utc(parse_time("canceled_at"))
     standard = {
         "user_id": F.col("customer_id"),
         "current_period_start_timestamp": to_utc(parse_time("current_period_start")),
         "current_period_end_timestamp": to_utc(parse_time("current_period_end")),
-        "canceled_at_timestamp": F.coalesce(to_utc(parse_time("canceled_at")), moment(OPEN_END_UTC)),
+        "canceled_at_timestamp": F.coalesce(canceled, moment(OPEN_END_UTC)),
     }
     return vocabulary.map_plan(vocabulary.map_status(rows)).withColumns(standard)
 

@@ -49,7 +49,8 @@ def approx_missing_screen(
         MISSING_FROM_INTERNAL: screen_ids(ids[BILLING], filters, INTERNAL),
     }
     return stack(
-        absent.select(F.lit(status).alias("status"), "user_id") for status, absent in screens.items()
+        absent.select(F.lit(status).alias("status"), "user_id")
+        for status, absent in screens.items()
     )
 
 

@@ -80,10 +80,13 @@ class FullRun:
 
     def report(self) -> DataFrame:
         """The row counts of every layer, the failures of the checks and the users per issue."""
-        raw, staging, audit, core = map(self.warehouse.database, ("raw", "staging", "audit", "core"))
+        raw, staging, audit, core = (
+            self.warehouse.database(layer).snapshot()
+            for layer in ("raw", "staging", "audit", "core")
+        )
 
-        def listed(layer: str, rows: DataFrame, name: Column, value: Column) -> DataFrame:
-            return rows.select(F.lit(layer).alias("layer"), name.alias("name"), value.alias("value"))
+        def listed(layer: str, rows: DataFrame, *name_and_value: str | Column) -> DataFrame:
+            return rows.select(F.lit(layer), *name_and_value).toDF("layer", "name", "value")
 
         def size(layer: str, name: str, rows: DataFrame) -> DataFrame:
             return listed(layer, rows, F.lit(name), F.count("*"))
@@ -94,10 +97,10 @@ class FullRun:
                 *(size("raw", table, raw.read(table)) for table in exports),
                 size(RAW_CHECKS, "failed_checks", audit.read(RAW_CHECKS).where(~F.col("passed"))),
                 *(size("staging", f"stage_{table}", staging.read(table)) for table in exports),
-                listed(CROSS_CHECKS, audit.read(CROSS_CHECKS), F.col("check_name"), F.col("failures")),
+                listed(CROSS_CHECKS, audit.read(CROSS_CHECKS), "check_name", "failures"),
                 size("core", "reconcile_subscriptions", core.read(layers.RECONCILED)),
                 size("core", "categorize_user_issues", core.read(layers.USER_ISSUES)),
-                listed("summary", core.read(ISSUE_SUMMARY), F.col("dq_issue"), F.col("user_count")),
+                listed("summary", core.read(ISSUE_SUMMARY), "dq_issue", "user_count"),
             ]
         )
 
@@ -111,7 +114,8 @@ class FullRun:
         return {"run": uuid4().hex, "settings": self._settings()}
 
     def _settings(self) -> str:
-        return repr((self.export_dir, self.lookup_dir, self.export_format, self.policy, self.timing))
+        sources = (self.export_dir, self.lookup_dir, self.export_format)
+        return repr((*sources, self.policy, self.timing))
 
     def _inputs(self) -> Inputs:
         return Inputs(self.warehouse.spark, self.warehouse.path)

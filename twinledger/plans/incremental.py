@@ -38,8 +38,12 @@ def upsert_delete_insert(
     """Refresh a copy of the raw billing table: a delivery replaces all rows of its customers."""
     data, database = Inputs(spark, data_dir), _database(spark, warehouse_dir, REFRESHED_BILLING)
     if not database.has(REFRESHED_BILLING):
-        origin = {"change_id": F.lit(None).cast("bigint"), "batch_month": F.lit(None).cast("string")}
-        database.replace(REFRESHED_BILLING, data.billing.select(*BILLING.columns).withColumns(origin))
+        exported = data.billing.select(
+            *BILLING.columns,
+            F.lit(None).cast("bigint").alias("change_id"),
+            F.lit(None).cast("string").alias("batch_month"),
+        )
+        database.replace(REFRESHED_BILLING, exported)
 
     def apply(transaction: Transaction, month: str, batch: Batch) -> None:
         delivered = batch[BILLING].select(*BILLING.columns, "change_id", "is_deleted").distinct()
@@ -129,8 +133,9 @@ def apply_monthly(
             continue
         start, received = moment(f"{month}-01"), F.col("received_at")
         in_month = (received >= start) & (received < start + F.expr("INTERVAL 1 MONTH"))
+        batch = {system: feed.where(in_month) for system, feed in feeds.items()}
         with database.transaction() as transaction:
-            apply(transaction, month, {system: feed.where(in_month) for system, feed in feeds.items()})
+            apply(transaction, month, batch)
             transaction.record("applied_months", months[:done])
         log.info("applied the %d rows that arrived in %s to %s", rows, month, database.folder.path)
 

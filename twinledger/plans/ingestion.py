@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from twinledger.functions.stamps import DEFAULT_MODIFIER, RAW_STAMPS, local_now, raw_stamps
 from twinledger.functions.times import moment
 from twinledger.model import BILLING, INTERNAL, SYSTEMS
-from twinledger.operators.frames import counted, literal_rows, stack
+from twinledger.operators.frames import aggregate_rows, counted, literal_rows, stack
 from twinledger.operators.sheets import Sheets, as_text_table
 from twinledger.session import side_by_side
 from twinledger.sources.database import Database, Transaction
@@ -122,7 +122,7 @@ def write_lookups(spark: SparkSession, lookup_dir: str | None, transaction: Tran
 
 
 def lookup_entries(lookups: Database | Transaction) -> DataFrame:
-    """The rows of all loaded lookups as ``lookup``, ``lookup_key``, ``lookup_value`` and the rest."""
+    """The rows of all lookups as ``lookup``, ``lookup_key``, ``lookup_value`` and the rest."""
     return stack(
         lookups.read(name).select(
             F.lit(name).alias("lookup"),
@@ -157,16 +157,16 @@ def describe_tables(database: Database) -> DataFrame:
     for table in sorted(set(database.tables()) - {REJECTED_LINES, FILE_VERDICTS}):
         rows = database.read(table).drop(*RAW_STAMPS)
         columns = [
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(column.removeprefix("_")).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count(column).alias("filled_count"),
-                F.coalesce(F.sum(F.length(column)), F.lit(0)).alias("total_chars"),
-            )
+            {
+                "table_name": table,
+                "column_name": column.removeprefix("_"),
+                "row_count": F.count("*"),
+                "filled_count": F.count(column),
+                "total_chars": F.coalesce(F.sum(F.length(column)), F.lit(0)),
+            }
             for column in rows.columns
         ]
-        descriptions.append(rows.agg(F.array(*columns).alias("all")).select(F.inline("all")))
+        descriptions.append(aggregate_rows(rows, columns))
     return stack(descriptions)
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from twinledger.model import STANDARD_POLICY, STANDARD_TIMING, IssuePolicy, TimingRule
-from twinledger.operators import issues, reconcile, staging
+from twinledger.operators import crosschecks, issues, reconcile, staging
 from twinledger.sources.dataset import Dataset
 from twinledger.sources.schemas import ISSUE_CATEGORIES
 
@@ -27,6 +27,10 @@ class Inputs(Dataset):
         """One row per non-null id, from one shuffle of each export."""
         return reconcile.compare_export_users(self.internal, self.billing, self.vocabulary, timing)
 
+    def unmatched_ids(self) -> DataFrame:
+        ids = (rows.select(system.id) for system, rows in self.exports.items())
+        return crosschecks.unmatched_ids(*ids)
+
     def evidence(self) -> DataFrame:
         return issues.gather_evidence(self.exports, self.vocabulary)
 

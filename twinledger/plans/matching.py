@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinledger.model import TOLERANCE_SECONDS
 from twinledger.operators import orphans
-from twinledger.operators.reconcile import is_missing
+from twinledger.operators.crosschecks import MISSING_FROM_BILLING
 from twinledger.plans.inputs import Inputs
 
 
 def repair_mangled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link unmatched ids that differ only in case, padding or the provider's prefix."""
-    return orphans.link_mangled_ids(Inputs(spark, data_dir).compared_users().where(is_missing()))
+    in_internal = F.col("status") == MISSING_FROM_BILLING
+    unmatched = Inputs(spark, data_dir).unmatched_ids().withColumn("in_internal", in_internal)
+    return orphans.link_mangled_ids(unmatched)
 
 
 def orphan_match_candidates(

@@ -16,7 +16,7 @@ from twinledger.model import BILLING, EXPORT_DATE
 from twinledger.operators import features, learning
 from twinledger.plans.inputs import Inputs
 from twinledger.sources.database import Warehouse
-from twinledger.sources.models import load_model, save_model
+from twinledger.sources.models import save_model
 from twinledger.sources.schemas import MATCH_REVIEWS
 from twinledger.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def predict_late_activation(
 ) -> DataFrame:
     """Learn from plan and payment time how likely an activation is to miss the tolerance."""
     examples = features.late_activation_examples(Inputs(spark, data_dir).compared_users())
-    scored = _learn(examples, "is_late", Warehouse(spark, warehouse_dir), LATE_ACTIVATION_MODEL)
+    scored = _learn(examples, "is_late", warehouse_dir, LATE_ACTIVATION_MODEL)
     return scored.select("user_id", "held_out", "is_late", "probability")
 
 
@@ -47,7 +47,7 @@ def predict_cancellation(
     examples = features.cancellation_examples(
         inputs.compared_users(), inputs.table(BILLING.feed), inputs.vocabulary, export_date
     )
-    scored = _learn(examples, "will_cancel", Warehouse(spark, warehouse_dir), CANCELLATION_MODEL)
+    scored = _learn(examples, "will_cancel", warehouse_dir, CANCELLATION_MODEL)
     return scored.select("user_id", "held_out", "will_cancel", "probability")
 
 
@@ -60,12 +60,11 @@ def score_orphan_matches(
         "held_out", F.col("review_id") % _HELD_OUT_EVERY == 0
     )
     examples = features.pair_features(reviews, inputs.compared_users())
-    scored = _learn(examples, "same_subscriber", Warehouse(spark, warehouse_dir), ORPHAN_MATCH_MODEL)
+    scored = _learn(examples, "same_subscriber", warehouse_dir, ORPHAN_MATCH_MODEL)
     return scored.select("review_id", "user_id", "customer_id", "held_out", "probability")
 
 
-def _learn(examples: DataFrame, label: str, warehouse: Warehouse, name: str) -> DataFrame:
+def _learn(examples: DataFrame, label: str, warehouse_dir: str | None, name: str) -> DataFrame:
     examples = materialize(examples)
-    save_model(warehouse, name, learning.train(examples, label))
-    # Unlike a fresh model, whose training summary holds the session, a stored one fits in a task.
-    return learning.score(load_model(warehouse, name), examples)
+    warehouse = Warehouse(examples.sparkSession, warehouse_dir)
+    return learning.score(save_model(warehouse, name, learning.train(examples, label)), examples)

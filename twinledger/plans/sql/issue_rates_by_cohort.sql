@@ -1,4 +1,5 @@
-SELECT start_month, plan_group, count(*) AS user_count, count(*) FILTER (is_missing) AS missing_users,
+SELECT start_month, plan_group, count(*) AS user_count,
+    count(*) FILTER (is_missing) AS missing_users,
     count(*) FILTER (differs) AS mismatch_users, count(*) FILTER (is_late) AS late_users,
     100.0 * count(*) FILTER (is_missing OR differs OR is_late) / count(*) AS affected_pct
 FROM (

@@ -6,7 +6,8 @@ WITH RECURSIVE links AS {{orphan_match_candidates}}, reach (user_id, reached) AS
 ), members AS (
     SELECT DISTINCT unnest(['internal', 'billing']) AS source,
         unnest([user_id, customer_id]) AS member_id, cluster_id
-    FROM links JOIN (SELECT user_id, min(reached) AS cluster_id FROM reach GROUP BY ALL) USING (user_id)
+    FROM links JOIN (SELECT user_id, min(reached) AS cluster_id FROM reach GROUP BY ALL)
+        USING (user_id)
 )
 SELECT *, count(*) FILTER (source = 'internal') OVER (PARTITION BY cluster_id) AS internal_members,
     count(*) FILTER (source = 'billing') OVER (PARTITION BY cluster_id) AS billing_members

@@ -1,6 +1,7 @@
 WITH orphans AS (
     SELECT status, user_id, regexp_replace(
-        translate({{stripped(user_id)}}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+        translate({{stripped(user_id)}}, 'abcdefghijklmnopqrstuvwxyz',
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
         '\ACUS_', ''
     ) AS canonical_id
     FROM {{check_subscriber_existence}}

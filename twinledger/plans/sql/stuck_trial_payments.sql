@@ -4,7 +4,8 @@ WITH app AS (
     SELECT change_id, user_id, internal_plan AS plan, changed_at AS paid_at,
         changed_at + INTERVAL 2 HOUR AS deadline
     FROM {{changes}} JOIN plan_mapping ON plan = billing_plan
-    WHERE source = 'billing' AND NOT is_deleted AND mapped_status = 'ACTIVE' AND internal_plan <> 'TRIAL'
+    WHERE source = 'billing' AND NOT is_deleted AND mapped_status = 'ACTIVE'
+        AND internal_plan <> 'TRIAL'
 )
 SELECT change_id, user_id, payments.plan, paid_at, (
     SELECT min(changed_at) FROM app

@@ -7,7 +7,8 @@ WITH tallies AS (
             WHEN 'billing status' THEN internal_status
             ELSE if(internal_plan IN (SELECT internal_plan FROM plan_mapping), internal_plan, NULL)
         END AS vote
-        FROM (SELECT DISTINCT * FROM {{unmapped_cells}}) LEFT JOIN {{compared_users}} USING (user_id)
+        FROM (SELECT DISTINCT * FROM {{unmapped_cells}}) LEFT JOIN {{compared_users}}
+            USING (user_id)
     )
     GROUP BY ALL
 )

@@ -4,7 +4,8 @@ FROM (
     SELECT *, NULL::BIGINT AS change_id, NULL::VARCHAR AS batch_month, false AS is_deleted
     FROM billing_subscriptions
     UNION ALL BY NAME
-    SELECT DISTINCT * EXCLUDE (changed_at, received_at), strftime(received_at, '%Y-%m') AS batch_month
+    SELECT DISTINCT * EXCLUDE (changed_at, received_at),
+        strftime(received_at, '%Y-%m') AS batch_month
     FROM billing_changes
 )
 QUALIFY NOT is_deleted AND (

@@ -50,10 +50,7 @@ def validate_cross_system(
 
 def check_subscriber_existence(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that only one system knows."""
-    inputs = Inputs(spark, data_dir)
-    return crosschecks.unmatched_ids(
-        inputs.internal.select("user_id"), inputs.billing.select("customer_id")
-    )
+    return Inputs(spark, data_dir).unmatched_ids()
 
 
 def check_status_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "csv": CSV_OPTIONS}
 LAYERS = ("raw", "lookups", "staging", "core", "audit")
+_LOAD = "_load"
 _ALL_LOADS = slice(None)
 
 
@@ -63,13 +64,15 @@ class Snapshot:
     def _scan(self, name: str, locations: list[str]) -> DataFrame:
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
-        return (
+        rows = (
             self.spark.read.format(table["format"])
             .schema(schema)
             .options(basePath=self.folder.child(name), **FORMAT_OPTIONS[table["format"]])
             .load(locations)
-            .select(*schema.names)
+            .drop(_LOAD)
         )
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 class Transaction(Snapshot):
@@ -85,7 +88,7 @@ class Transaction(Snapshot):
         file_format: str = "parquet",
     ) -> DataFrame:
         """Make ``rows`` the table, each file sorted by ``order_by``; return them as stored."""
-        load = f"_load=v{uuid4().hex}"
+        load = f"{_LOAD}=v{uuid4().hex}"
         if order_by:
             rows = rows.sortWithinPartitions(*partition_by, *order_by)
         writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])

@@ -57,10 +57,8 @@ def read_export_folder(
     if export_format.numbered:
         line_id = F.substring_index(text, ",", 1).try_cast("bigint")
         text = F.substr(text, F.instr(text, ",") + 1)
-    sheet_name = _sheet_name(_top_entry(F.col("file_path"), folder))
-    files = headers.select(
-        "file_id", "sheet_id", "file_path", sheet_name.alias("sheet_name"), text.alias("header_text")
-    )
+    sheet = _sheet_name(_top_entry(F.col("file_path"), folder)).alias("sheet_name")
+    files = headers.select("file_id", "sheet_id", "file_path", sheet, text.alias("header_text"))
     body = landed.join(broadcast_if_small(headers.select("position")), "position", "left_anti")
     lines = body.select(line_id.alias("line_id"), "file_id", "sheet_id", text.alias("line_text"))
     return Sheets(files, lines, export_format.null_markers)

@@ -11,11 +11,17 @@ from twinledger.sources.database import Warehouse
 MODELS = "models"
 
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
+def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> PipelineModel:
+    """Publish a model and return it as stored, which is the form to score with.
+
+    A freshly fitted model holds the session in its training summary, and cannot always be sent
+    to tasks.
+    """
     database, version = warehouse.database(MODELS), uuid4().hex
     model.save(database.folder.child(name, version))
     with database.transaction() as transaction:
         transaction.record(name, version)
+    return load_model(warehouse, name)
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:

@@ -35,7 +35,9 @@ SCHEMAS = {
     BILLING.export: text_schema(*BILLING.columns),
     INTERNAL.feed: _feed_schema(*INTERNAL.columns, "channel", "note"),
     BILLING.feed: _feed_schema(*BILLING.columns),
-    EXPORT_FILES: "file_id bigint, sheet_name string, exported_at timestamp_ntz, header_text string",
+    EXPORT_FILES: (
+        "file_id bigint, sheet_name string, exported_at timestamp_ntz, header_text string"
+    ),
     EXPORT_LINES: "line_id bigint, file_id bigint, line_text string",
     MATCH_REVIEWS: "review_id bigint, user_id string, customer_id string, same_subscriber boolean",
     **{name: text_schema(*columns) for name, columns in LOOKUP_COLUMNS.items()},

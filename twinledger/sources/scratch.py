@@ -43,7 +43,7 @@ def new_scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch tables made in the block when it ends, so a long job does not pile them up."""
+    """Free the scratch tables made in the block when it ends, so that they do not pile up."""
     with ExitStack() as cleanups:
         cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
         yield

@@ -49,7 +49,8 @@ def stream_activation_sla(
         stored = verdicts.upsert(transaction, judged)
         changed = [stored.where("breached")]
         if alerts.exists():
-            changed.append(stored.where(~F.col("breached")).join(alerts.read(), "change_id", "left_semi"))
+            answered = stored.where(~F.col("breached"))
+            changed.append(answered.join(alerts.read(), "change_id", "left_semi"))
         alerts.upsert(transaction, stack(changed), remove_where=~F.col("breached"))
 
     events = sync.active_events(job.read_feeds(), job.data.vocabulary)
@@ -76,7 +77,8 @@ def stream_double_write_bursts(
         fresh = append_unseen(transaction, WRITES, batch, ["change_id"], "load_date")
         revised = _revised_runs(sync.single_writes(fresh), runs, gap_seconds)
         stored = runs.upsert(transaction, revised, remove_where=F.col("absorbed"))
-        bursts.upsert(transaction, stored.where(F.col("writes") > 1), remove_where=F.col("absorbed"))
+        repeated = stored.where(F.col("writes") > 1)
+        bursts.upsert(transaction, repeated, remove_where=F.col("absorbed"))
 
     writes = job.read(INTERNAL.feed).where(~F.col("is_deleted") & F.col("user_id").isNotNull())
     load_date = F.col("received_at").cast("date").alias("load_date")
@@ -111,7 +113,7 @@ def _judge_around(fresh: DataFrame, earlier: Snapshot, tolerance_seconds: int) -
 
 
 def _revised_runs(fresh: DataFrame, runs: KeyedTable, gap_seconds: int) -> DataFrame:
-    """The runs that fresh writes form or extend, and the stored ones that these have ``absorbed``."""
+    """The runs that fresh writes form or extend, and the stored ones they have ``absorbed``."""
     bookkeeping = {"last_date": F.col("last_at").cast("date"), "absorbed": F.lit(False)}
     if not runs.exists():
         return sync.merge_runs(fresh, gap_seconds).withColumns(bookkeeping)
@@ -119,9 +121,8 @@ def _revised_runs(fresh: DataFrame, runs: KeyedTable, gap_seconds: int) -> DataF
     earliest = (F.min("first_at") - seconds(gap_seconds)).cast("date")
     recent = runs.read(within=F.col("last_date") >= F.lit(fresh.agg(earliest).first()[0]))
     record = F.xxhash64(*sync.RECORD_COLUMNS).alias("record")
-    same_record = split_join(
-        recent.select(*fresh.columns, record), fresh.select(record).distinct(), "record", "left_semi"
-    )
+    written = fresh.select(record).distinct()
+    same_record = split_join(recent.select(*fresh.columns, record), written, "record", "left_semi")
     reopened = materialize(same_record.drop("record"))
     merged = materialize(sync.merge_runs(stack([fresh, reopened]), gap_seconds))
     absorbed = reopened.join(merged, "first_change_id", "left_anti").withColumns(bookkeeping)

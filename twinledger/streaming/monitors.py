@@ -38,8 +38,8 @@ def stream_raw_checks(
         return [F.col("received_at"), *named]
 
     def count(changes: DataFrame) -> DataFrame:
-        hours = changes.groupBy("source", F.window("received_at", "1 hour").start.alias("hour_start"))
-        return hours.agg(
+        hour = F.window("received_at", "1 hour").start.alias("hour_start")
+        return changes.groupBy("source", hour).agg(
             F.count("*").alias("changes"),
             *(F.count_if(fault).alias(fault) for fault in _FAULTS),
             F.count_if(any_of(map(F.col, _FAULTS))).alias("failed_changes"),

@@ -7,7 +7,8 @@ WITH writes AS (
 SELECT min(change_id) AS first_change_id, user_id, min(changed_at) AS first_at,
     max(changed_at) AS last_at, count(*) AS writes
 FROM (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY record ORDER BY changed_at) AS burst
+    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY record ORDER BY changed_at)
+        AS burst
     FROM writes
 )
 GROUP BY user_id, record, burst

@@ -1,4 +1,5 @@
-SELECT source, window_start, count(*) AS changes, count(*) FILTER (lag_us > 7200000000) AS late_changes,
+SELECT source, window_start, count(*) AS changes,
+    count(*) FILTER (lag_us > 7200000000) AS late_changes,
     count(*) FILTER (lag_us < 0) AS skewed_changes, max(lag_us) AS max_lag_us
 FROM (
     SELECT source, epoch_us(received_at) - epoch_us(changed_at) AS lag_us,
