@@ -9,7 +9,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from twinledger.functions import records, text, times
-from twinledger.functions.columns import bucket_number
+from twinledger.operators.frames import with_bucket
 
 
 def applied(spark, expression, values, kind="string"):
@@ -81,8 +81,7 @@ def test_badly_quoted_lines_are_no_records_and_huge_ones_are(spark):
     assert applied(spark, records.field_count(F.col("value")), expected) == expected
 
 
-def test_bucket_numbers_agree_with_bisection(spark):
-    cuts = [-5, 0, 0, 3, 8, 13, 21]
-    number = bucket_number(F.col("value"), F.lit(cuts), len(cuts))
-    expected = {value: bisect_right(cuts, value) for value in range(-7, 25)}
-    assert applied(spark, number, expected, "int") == expected
+def test_buckets_agree_with_bisection(spark):
+    cuts = [-5, 0, 0, 3, 8, 13, 21, 22]
+    found = with_bucket(spark.range(-7, 25), "bucket", F.col("id"), F.lit(cuts), len(cuts))
+    assert dict(found.collect()) == {value: bisect_right(cuts, value) for value in range(-7, 25)}

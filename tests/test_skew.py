@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, session_settings
+from twinledger.functions.times import moment
 from twinledger.operators import ordered, skew
 from twinledger.plans import issues, reconciliation, validation
 
@@ -78,6 +79,13 @@ def test_a_split_window_equals_the_plain_window_and_spreads_it(skewed):
     assert largest_share(scanned.where(F.abs("total") >= 0)) < 0.2
 
 
+def test_rows_of_one_key_and_instant_are_still_spread(skewed):
+    at_once = skewed.withColumn("at", moment("2025-07-10 12:00:00.000123"))
+    window = ordered.SplitWindow(at_once, ["key"], ["at", "id"])
+    scanned = window.scan(at_once, total=ordered.total_before("id"))
+    assert largest_share(scanned.where("total >= 0")) < 0.2
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_rows_are_cut_before_they_meet_in_one_task(skewed, limit):
     top = skew.top_per_group(skewed, "key", [F.desc("id")], limit, "rank")

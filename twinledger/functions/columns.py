@@ -46,13 +46,3 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as an unrounded percentage of ``whole``; null if that is zero."""
     return F.try_divide(part * 100.0, whole)
-
-
-def bucket_number(value: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the ascending ``cuts`` are at most ``value``, found by binary search."""
-    strides = [1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

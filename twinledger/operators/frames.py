@@ -29,6 +29,19 @@ def aggregate_rows(rows: DataFrame, report: Iterable[Mapping[str, Any]]) -> Data
     return rows.agg(F.array(*structs).alias("report")).select(F.inline("report"))
 
 
+def with_bucket(rows: DataFrame, name: str, value: Column, cuts: Column, size: int) -> DataFrame:
+    """Add ``name``: how many of the ``size`` ascending ``cuts`` are at most ``value``.
+
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    found = rows.withColumns({name: F.lit(0), "_value": value, "_cuts": cuts})
+    for bit in reversed(range(size.bit_length())):
+        further = f"{name} + {1 << bit}"
+        step = F.expr(f"if(get(_cuts, {further} - 1) <= _value, {further}, {name})")
+        found = found.withColumn(name, step)
+    return found.drop("_value", "_cuts")
+
+
 def counted(rows: DataFrame, **tallies: Column) -> tuple[DataFrame, Observation]:
     """Count ``rows``, and sum any further tallies, during the write that follows."""
     observation = Observation()

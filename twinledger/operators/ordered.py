@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from twinledger.functions.columns import bucket_number
+from twinledger.operators.frames import with_bucket
 from twinledger.operators.skew import shuffle_width
 
 SLICE = "_slice"
@@ -23,6 +23,8 @@ SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 8
 _MAX_SLICES = 50_000
+# By default JSON keeps only milliseconds, and many rows of one instant could not be cut apart.
+_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -97,16 +99,14 @@ class SplitWindow:
         self.order = list(order)
         self._direction = F.desc if descending else F.asc
         fingerprint = F.xxhash64(*keys)
-        place = F.struct(fingerprint.alias("_key"), *order)
-        places = like.select(place.alias("place"))
+        self._place = F.struct(fingerprint.alias("_key"), *order)
+        places = like.select(self._place.alias("place"))
         cuts = _sample_cuts(places)
-        self._is_hot = fingerprint.isin(list({cut.key for cut in cuts})) if cuts else None
-        self._slice = F.lit(0)
-        if cuts:
-            # One JSON literal carries all cuts into the plan, where it is parsed once.
-            text = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-            parsed = F.sort_array(F.from_json(text, ArrayType(places.schema["place"].dataType)))
-            self._slice = F.when(self._is_hot, bucket_number(place, parsed, len(cuts))).otherwise(0)
+        self._is_hot = fingerprint.isin(list({cut.key for cut in cuts}))
+        # One JSON literal carries all cuts into the plan, where it is parsed once.
+        text = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
+        kind = ArrayType(places.schema["place"].dataType)
+        self._cuts, self._cut_count = F.sort_array(F.from_json(text, kind, _JSON_TIMES)), len(cuts)
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, and the column :data:`SLICE`.
@@ -114,12 +114,13 @@ class SplitWindow:
         Scanning the result again, filtered or not, needs no further shuffle.
         """
         if SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, self._slice)
+            hot_place = F.when(self._is_hot, self._place)
+            rows = with_bucket(rows, SLICE, hot_place, self._cuts, self._cut_count)
         window = Window.partitionBy(*self.keys, SLICE).orderBy(*map(self._direction, self.order))
         scanned = rows.withColumns(
             {name: fold.over(fold.column, window) for name, fold in folds.items()}
         )
-        if self._is_hot is None:
+        if not self._cut_count:
             return scanned
         # There is one summary per slice of a hot key, so at most two per cut.
         carried = F.broadcast(self._carried(rows.where(self._is_hot), folds))
@@ -162,6 +163,6 @@ def _sample_cuts(places: DataFrame) -> list:
         places.sample(fraction, seed=0)
         .withColumn("number", number)
         .where(F.col("number") % _SAMPLES_PER_SLICE == 0)
-        .select(F.col("place._key").alias("key"), F.to_json("place").alias("place"))
+        .select(F.col("place._key").alias("key"), F.to_json("place", _JSON_TIMES).alias("place"))
         .take(2 * slices)
     )

@@ -116,16 +116,18 @@ def _masked_sides(app: DataFrame, provider: DataFrame, longest_id: int) -> list[
     # A partner is as long as the id or one longer; if it is shorter, it does the looking.
     widths = F.explode(F.sequence(F.greatest(length, F.lit(1)), length + 1))
     whole = {"stretch": F.col("user_id"), "mask": F.xxhash64("plan", "cell", "width")}
-    sides = [
-        _mask_parts(side.withColumn("width", widths).withColumns(whole)) for side in (app, provider)
-    ]
-    widest = ceil((longest_id + 1) / _PARTS)
-    while widest > 1:
-        masks = [side.select("mask").distinct() for side in sides]
-        shared = materialize(masks[0].join(masks[1], "mask"))
-        sides = [_mask_parts(split_join(side, shared, "mask", "left_semi")) for side in sides]
-        widest = ceil(widest / _PARTS)
-    return sides
+    sides = [side.withColumn("width", widths).withColumns(whole) for side in (app, provider)]
+    masked = [_mask_parts(side.where(F.col("width") <= _PARTS)) for side in sides]
+    if longest_id >= _PARTS:
+        coarse = [_mask_parts(side.where(F.col("width") > _PARTS)) for side in sides]
+        widest = longest_id + 1
+        while (widest := ceil(widest / _PARTS)) > 1:
+            masks = [side.select("mask").distinct() for side in coarse]
+            shared = materialize(masks[0].join(masks[1].hint("merge"), "mask"))
+            coarse = [_mask_parts(split_join(side, shared, "mask", "left_semi")) for side in coarse]
+        masked = [stack(parts) for parts in zip(masked, coarse, strict=True)]
+    # Spark sizes exploded rows like their source, and would broadcast far more than it expects.
+    return [side.hint("merge") for side in masked]
 
 
 def _mask_parts(stretches: DataFrame) -> DataFrame:
@@ -137,15 +139,13 @@ def _mask_parts(stretches: DataFrame) -> DataFrame:
     step = F.ceil(width / _PARTS).cast("int")
     rest = F.greatest(width - start - step, F.lit(0))
     parts = stretches.withColumn("start", F.explode(F.sequence(F.lit(0), width - 1, step)))
-    masked = parts.withColumns(
+    return parts.withColumns(
         {
             "mask": F.xxhash64("mask", start, F.left("stretch", start), F.right("stretch", rest)),
             "stretch": F.substr("stretch", start + 1, F.length("stretch") - start - rest),
             "width": width - start - rest,
         }
     )
-    # Spark sizes exploded rows like their source, and would broadcast far more than it expects.
-    return masked.hint("merge")
 
 
 def _renamed(**names: str) -> list[Column]:

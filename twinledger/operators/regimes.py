@@ -14,9 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import bucket_number, constant
+from twinledger.functions.columns import constant
 from twinledger.functions.times import MICROS_PER_SECOND
-from twinledger.operators.frames import literal_rows
+from twinledger.operators.frames import literal_rows, with_bucket
 from twinledger.operators.reconcile import is_timed
 
 # The longest delay that the calendar allows has a logarithm below 27, hence under 3,500 cells.
@@ -31,8 +31,9 @@ _ENDS = ("min_us", "max_us")
 
 def delay_regimes(users: DataFrame, bands: int = 4) -> DataFrame:
     """Split the timed users into bands of absolute delay, numbered from the shortest."""
-    delays = users.where(is_timed()).select(F.abs("start_date_diff_us").alias("delay_us"))
-    cells = _count_cells(delays, F.floor(_log_delay() * _CELLS_PER_UNIT))
+    timed = users.where(is_timed())
+    delays = materialize(timed.select(F.abs("start_date_diff_us").alias("delay_us")))
+    cells = _count_cells(delays.withColumn("cell", F.floor(_log_delay() * _CELLS_PER_UNIT)))
     while True:
         low, high = (np.log1p(cells[end].to_numpy(float) / MICROS_PER_SECOND) for end in _ENDS)
         weights = cells["users"].to_numpy(float)
@@ -41,8 +42,8 @@ def delay_regimes(users: DataFrame, bands: int = 4) -> DataFrame:
         if rounding.sum() <= _MAX_ROUNDING_SHARE * cost:
             break
         cuts = _finer_cuts(cells, rounding)
-        cell = bucket_number(F.col("delay_us"), constant(cuts, "array<bigint>"), len(cuts))
-        cells = _count_cells(delays, cell)
+        cut_list = constant(cuts, "array<bigint>")
+        cells = _count_cells(with_bucket(delays, "cell", F.col("delay_us"), cut_list, len(cuts)))
 
     parts = [cells.iloc[first:end] for first, end in pairwise(borders)]
     return literal_rows(
@@ -65,8 +66,8 @@ def _log_delay() -> Column:
     return F.log1p(F.col("delay_us") / MICROS_PER_SECOND)
 
 
-def _count_cells(delays: DataFrame, cell: Column) -> pd.DataFrame:
-    cells = delays.groupBy(cell.alias("cell")).agg(
+def _count_cells(delays: DataFrame) -> pd.DataFrame:
+    cells = delays.groupBy("cell").agg(
         F.min("delay_us").alias("min_us"),
         F.max("delay_us").alias("max_us"),
         F.count("*").alias("users"),

@@ -75,12 +75,14 @@ class KeyedTable:
         snapshot = self.database.snapshot()
         base = snapshot.read(self.name, _BASE)
         rows = narrow(base)
-        if len(snapshot.locations(self.name)) > 1:
-            rows = self._overlay(rows, narrow(snapshot.read(self.name, _UPDATES)))
+        if update_count := len(snapshot.locations(self.name)[_UPDATES]):
+            updates = narrow(snapshot.read(self.name, _UPDATES))
+            rows = self._overlay(rows, updates, may_repeat=update_count > 1)
         return rows.where(~F.col(_REMOVED)).select(*base.drop(_REVISION, _REMOVED).columns)
 
-    def _overlay(self, base: DataFrame, updates: DataFrame) -> DataFrame:
-        return self._latest(updates).unionByName(base.join(updates, [*self.keys], "left_anti"))
+    def _overlay(self, base: DataFrame, updates: DataFrame, may_repeat: bool = True) -> DataFrame:
+        latest = self._latest(updates) if may_repeat else updates
+        return latest.unionByName(base.join(updates, [*self.keys], "left_anti"))
 
     def _latest(self, updates: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_REVISION)))
