@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.codegen.fallback": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving shows that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -6,53 +6,78 @@ from twinledger.plans.history import root_cause_attribution
 
 HOUR = 3600
 CAUSES = {"provider_outage", "sync_delay", "lost_update", "double_write"}
+DISAGREEMENTS = {
+    "missing_in_billing": "missing_in_billing",
+    "missing_in_internal": "missing_in_internal",
+    "duplicate_internal_record": "duplicate_internal_record",
+    "status_mismatch": "internal_status <> billing_status",
+    "plan_mismatch": "internal_plan <> billing_plan",
+    "late_activation": "activation_timeliness = 'late_activation' AND end_date = '9999-12-31'",
+}
+
+
+def disagreements_of(data_dir, users):
+    statement = f"WITH users AS ({users}) " + " UNION ALL ".join(
+        f"SELECT user_id, '{kind}' FROM users WHERE {rule}" for kind, rule in DISAGREEMENTS.items()
+    )
+    return set(run_sql(data_dir, statement)[1])
 
 
 def test_planted_causes_are_found(spark, tmp_path):
-    healthy = [f"H{number}" for number in range(200)]
     stranded = [f"S{number}" for number in range(10)]
-    paired = [*healthy, "twin", "grown", "rival", "slow", "silent", "dropped", "fresh", "drifted"]
+    plain = [f"H{number}" for number in range(200)]
+    plain += ["twin", "grown", "rival", "silent", "dropped", "fresh"]
+    recently = "2025-07-09 10:00:00"
     app = [
-        *map(app_row, set(paired) - {"slow", "drifted"}),
+        *map(app_row, plain),
         app_row("twin", last_updated="2024-03-10 10:00:03"),
         app_row("grown", last_updated="2024-01-01 10:00:00"),
         app_row("rival", status="trial"),
         app_row("slow", last_updated="2024-03-10 15:00:00"),
         app_row("drifted", plan="TRIAL"),
+        app_row("forgotten", status="trial"),
+        app_row("lagging", status="trial", last_updated=recently),
         app_row("TYPO"),
         *(app_row(user, last_updated="2024-05-05 10:00:00") for user in stranded),
     ]
-    # The provider reports every hour, except from the fourth to the eighth.
-    heartbeat = [
-        change(hour, billing_row("H0"), at=hour * HOUR) for hour in range(20) if not 3 < hour < 9
-    ]
-    downgrades = [
-        change(hour, app_row(user, status="trial"), at=hour * HOUR)
-        for user, hour in (("silent", 5), ("dropped", 12), ("fresh", 18))
+    billing = [
+        *map(billing_row, [*plain, "slow", "drifted", "forgotten", "cus_typo"]),
+        billing_row("lagging", current_period_start=recently),
     ]
+    # The provider reports every hour, except from the fourth to the eighth.
+    heartbeat = {hour: billing_row("H0") for hour in range(20) if not 3 < hour < 9}
+    app_changes = {
+        1: app_row("forgotten"),
+        2: app_row("lagging", last_updated=recently),
+        5: app_row("silent", status="trial"),
+        6: app_row("drifted", plan="TRIAL"),
+        12: app_row("dropped", status="trial"),
+        18: app_row("fresh", status="trial"),
+    }
     data_dir = write_tables(
         tmp_path,
         internal_subscriptions=app,
-        billing_subscriptions=map(billing_row, [*paired, "cus_typo"]),
-        internal_changes=downgrades,
-        billing_changes=heartbeat,
+        billing_subscriptions=billing,
+        internal_changes=[change(hour, row, at=hour * HOUR) for hour, row in app_changes.items()],
+        billing_changes=[change(hour, row, at=hour * HOUR) for hour, row in heartbeat.items()],
     )
-    found = root_cause_attribution(spark, data_dir).drop("last_event_at").collect()
-    duplicate = "duplicate_internal_record"
+    duplicate, status = "duplicate_internal_record", "status_mismatch"
     assert_same_rows(
-        found,
+        (row[:4] for row in root_cause_attribution(spark, data_dir).collect()),
         [
             ("twin", duplicate, "double_write", "written_twice_within_seconds"),
             ("rival", duplicate, "double_write", "written_twice_within_seconds"),
             ("grown", duplicate, "double_write", "appended_instead_of_overwritten"),
-            ("rival", "status_mismatch", "double_write", "one_of_two_rival_writes_kept"),
+            ("rival", status, "double_write", "one_of_two_rival_writes_kept"),
             ("slow", "late_activation", "sync_delay", "recorded_by_both_but_apart"),
-            ("fresh", "status_mismatch", "sync_delay", "too_recent_to_have_synced"),
-            ("silent", "status_mismatch", "provider_outage", "changed_while_provider_was_silent"),
-            ("dropped", "status_mismatch", "lost_update", "other_system_never_followed"),
+            ("lagging", status, "sync_delay", "healed_soon_after_the_export"),
+            ("fresh", status, "sync_delay", "arrived_too_recently_to_have_synced"),
+            ("dropped", status, "lost_update", "other_system_never_followed"),
+            ("forgotten", status, "lost_update", "healed_only_by_a_much_later_change"),
             ("drifted", "plan_mismatch", "lost_update", "unhealed_since_the_export"),
             ("TYPO", "missing_in_billing", "lost_update", "filed_under_a_misspelt_id"),
             ("cus_typo", "missing_in_internal", "lost_update", "filed_under_a_misspelt_id"),
+            ("silent", status, "provider_outage", "changed_while_provider_was_silent"),
             *(
                 (user, "missing_in_billing", "provider_outage", "activated_on_an_outage_day")
                 for user in stranded
@@ -61,20 +86,14 @@ def test_planted_causes_are_found(spark, tmp_path):
     )
 
 
-def test_every_open_disagreement_gets_exactly_one_cause(spark, hostile_dir, empty_dir):
-    current = Definitions().sql("after_changes", "compared_users")
-    conditions = {
-        "missing_in_billing": "missing_in_billing",
-        "missing_in_internal": "missing_in_internal",
-        "duplicate_internal_record": "duplicate_internal_record",
-        "status_mismatch": "internal_status <> billing_status",
-        "plan_mismatch": "internal_plan <> billing_plan",
-        "late_activation": "activation_timeliness = 'late_activation' AND end_date = '9999-12-31'",
-    }
-    statement = f"WITH users AS ({current}) " + " UNION ALL ".join(
-        f"SELECT user_id, '{name}' FROM users WHERE {holds}" for name, holds in conditions.items()
-    )
+def test_every_disagreement_gets_exactly_one_cause(spark, hostile_dir, empty_dir):
+    definitions = Definitions()
     for data_dir in (hostile_dir, empty_dir):
+        before = disagreements_of(data_dir, definitions.sql("compared_users"))
+        after = disagreements_of(data_dir, definitions.sql("after_changes", "compared_users"))
         found = root_cause_attribution(spark, data_dir).collect()
-        assert_same_rows((row[:2] for row in found), run_sql(data_dir, statement)[1])
+        assert_same_rows(
+            ((*row[:2], row.in_export, row.still_open) for row in found),
+            ((*case, case in before, case in after) for case in before | after),
+        )
         assert {row.root_cause for row in found} <= CAUSES

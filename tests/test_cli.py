@@ -142,6 +142,17 @@ def test_jobs_and_sql_run_on_a_warehouse(built, capsys):
     assert main(["job", "unheard_of", built.path]) == BAD_INPUT
 
 
+def test_catalog_views_follow_the_tables(spark, built, warehouse, capsys):
+    assert main(["register", built.path, "shop"]) == 0
+    assert "shop_raw.rejected_lines" in capsys.readouterr().out.split()
+    assert spark.table("shop_core.user_issues").count() == 10
+    for rows in (spark.range(1), spark.range(1, 2).selectExpr("id", "'web' AS channel")):
+        with warehouse.raw.transaction() as transaction:
+            transaction.append("visits", rows)
+        assert main(["register", warehouse.path, "shop"]) == 0
+    assert sorted(spark.table("shop_raw.visits").collect()) == [(0, None), (1, "web")]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -16,7 +16,7 @@ from tests.support import (
     session_settings,
     write_files,
 )
-from twinledger.operators import skew
+from twinledger.operators import sheets
 from twinledger.plans import exports, ingestion
 from twinledger.sources.lookups import DEFAULT_ENTRIES
 
@@ -86,7 +86,7 @@ def test_an_absent_folder_fails_and_an_absent_sheet_warns(spark, tmp_path, wareh
 
 @pytest.mark.usefixtures("small_hot_keys")
 def test_a_file_split_over_tasks_loses_only_its_header(spark, tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sheets, "MAX_HEADER_BYTES", 0)
     users = [f"U{number}" for number in range(5000)]
     folder = write_files(
         tmp_path / "large", {"internal_subscriptions.csv": "\n".join(["user_id", *users])}

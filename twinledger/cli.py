@@ -21,6 +21,7 @@ from twinledger.operators.crosschecks import cross_check_verdicts
 from twinledger.plans import ingestion, layers, validation
 from twinledger.plans.full_run import STEPS, FullRun
 from twinledger.session import build_session
+from twinledger.sources import catalog
 from twinledger.sources.database import FORMAT_OPTIONS, Warehouse
 from twinledger.streaming.runner import Pace
 
@@ -122,10 +123,15 @@ def _job(options: Namespace) -> None:
 def _sql(options: Namespace) -> None:
     """Query a warehouse with Spark SQL; its tables are named like core_user_issues."""
     warehouse = _warehouse(options)
-    warehouse.create_views()
+    catalog.create_temporary_views(warehouse)
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
+def _register(options: Namespace) -> None:
+    """Point views in the session's catalog at the current tables of a warehouse."""
+    print(*catalog.register_views(_warehouse(options), options.prefix), sep="\n")
+
+
 def _load(load: Callable[..., dict[str, int]], options: Namespace) -> None:
     database = _warehouse(options).database(options.database)
     print(json.dumps(load(database.spark, options.export_dir, database, options.modified_by)))
@@ -166,6 +172,7 @@ def _parser() -> ArgumentParser:
         "data_dir": {"help": "a warehouse, or a folder of <table>.parquet"},
         "name": {"help": "the job"},
         "statement": {"help": "the query"},
+        "prefix": {"help": "start of the catalog's database names, as in <prefix>_core"},
         "--warehouse": {"help": "where the job keeps its tables; needed to resume it"},
         "--database": {"help": "target database in the warehouse (default: %(default)s)"},
         "--modified-by": {"default": DEFAULT_MODIFIER, "help": "name to stamp on the rows"},
@@ -208,4 +215,5 @@ def _parser() -> ArgumentParser:
     add("jobs", _jobs)
     add("job", _job, "name", "data_dir", "--warehouse", *tuning, *delivery)
     add("sql", _sql, "warehouse", "statement", *delivery)
+    add("register", _register, "warehouse", "prefix")
     return parser

@@ -69,7 +69,7 @@ def micros_between(start: Column, end: Column) -> Column:
 def time_cell(time: Column, width_seconds: int) -> Column:
     """The number of the cell that holds ``time`` when the calendar is cut into equal cells."""
     elapsed = (time - moment("0001-01-01")).cast("bigint")
-    return F.floor(elapsed / width_seconds)
+    return F.floor(elapsed / max(width_seconds, 1))
 
 
 def month_label(day: Column) -> Column:

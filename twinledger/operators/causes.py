@@ -1,4 +1,4 @@
-"""Attributing the disagreements that are still open after the change feeds to their causes."""
+"""Attributing disagreements to their causes, from the traces that each cause leaves."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import any_of, labels_where
+from twinledger.functions.columns import labels_where
 from twinledger.functions.times import from_utc, local_date, parse_time, seconds
 from twinledger.model import (
     BILLING,
@@ -35,40 +35,45 @@ LOST_UPDATE = "lost_update"
 
 # No delivery is retried for longer; times that are further apart belong to different events.
 LONGEST_SYNC_SECONDS = 9 * 24 * 3600
+_MISSING = ("missing_in_billing", "missing_in_internal")
 
 
 def attribute_causes(
     exports: Mapping[System, DataFrame], feeds: Mapping[System, DataFrame], vocabulary: Vocabulary
 ) -> DataFrame:
-    """One row per user and open ``disagreement``, with its ``root_cause`` and the ``evidence``.
+    """One row per user and ``disagreement``, with its likely ``root_cause`` and the ``evidence``.
 
-    ``last_event_at`` is the user's last change in either feed, or else the time of their export
-    record, in UTC+8. :func:`_explanations` lists the evidence in the order in which it is weighed.
+    A disagreement is ``in_export``, ``still_open`` after all changes of the feeds, or both. It is
+    judged where it first shows, and ``event_at`` is the user's latest event there, in UTC+8.
+    :func:`_explanations` lists the evidence in the order in which it is weighed.
     """
     exported = compare_export_users(exports[INTERNAL], exports[BILLING], vocabulary)
     exported = unchanged_comparison(materialize(exported))
-    current = updated_comparison(exported, feeds, vocabulary, with_untouched=True)
-    users = materialize(_disagreeing_users(known_users(current)))
-
-    outage_days = missing_days(exported).select("activation_date", "anomalous")
-    links = link_mangled_ids(users.where(F.col("in_internal") != F.col("in_billing")))
-    misspelt = links.select(F.explode(F.array("user_id", "customer_id")).alias("user_id"))
-    feeds_end = stack(feed.select("changed_at") for feed in feeds.values()).agg(F.max("changed_at"))
-    facts = (
-        join_silences(users, "changed_at", silent_days(feeds[BILLING]), "left")
+    current = known_users(updated_comparison(exported, feeds, vocabulary, with_untouched=True))
+    cases = materialize(_cases(exported, current))
+
+    outage_days = missing_days(exported).where("anomalous").select("activation_date", "anomalous")
+    changes = stack(
+        feed.select(F.col(system.id).alias("user_id"), "changed_at", "received_at")
+        for system, feed in feeds.items()
+    )
+    activity = changes.groupBy("user_id").agg(
+        F.min("changed_at").alias("first_change"), F.max("received_at").alias("last_arrival")
+    )
+    traces = (
+        join_silences(cases, "event_at", silent_days(feeds[BILLING]), "left")
         .join(broadcast_if_small(materialize(outage_days)), "activation_date", "left")
+        .join(activity, "user_id", "left")
         .join(_twin_writes(exports[INTERNAL]), "user_id", "left")
-        .join(misspelt.distinct().withColumn("is_misspelt", F.lit(True)), "user_id", "left")
-        .withColumn("age", feeds_end.scalar() - F.col("changed_at"))
-        .withColumn("disagreement", F.explode("disagreements"))
-        .where(F.col("disagreement").isNotNull())
+        .join(_misspelt_ids(cases), "user_id", "left")
+        .withColumn("feeds_end", changes.agg(F.max("changed_at")).scalar())
     )
     verdicts = [
         F.when(holds, F.struct(F.lit(cause).alias("root_cause"), F.lit(evidence).alias("evidence")))
         for cause, evidence, holds in _explanations()
     ]
-    return facts.withColumn("verdict", F.coalesce(*verdicts)).select(
-        "user_id", "disagreement", "verdict.*", "last_event_at"
+    return traces.withColumn("verdict", F.coalesce(*verdicts)).select(
+        "user_id", "disagreement", "verdict.*", "event_at", "in_export", "still_open"
     )
 
 
@@ -78,33 +83,50 @@ def _explanations() -> list[tuple[str, str, Column]]:
     def concerns(*disagreements: str) -> Column:
         return F.col("disagreement").isin(*disagreements)
 
+    is_old, is_new, healed = F.col("in_export"), ~F.col("in_export"), ~F.col("still_open")
+    retry_limit = seconds(LONGEST_SYNC_SECONDS)
     is_duplicate = concerns("duplicate_internal_record")
-    rival_kept = F.col("duplicate_internal_record") & (
-        (concerns("status_mismatch") & F.col("rival_status"))
-        | (concerns("plan_mismatch") & F.col("rival_plan"))
+    has_rival = (concerns("status_mismatch") & F.col("rival_status")) | (
+        concerns("plan_mismatch") & F.col("rival_plan")
     )
-    is_missing = concerns("missing_in_billing", "missing_in_internal")
+    in_silence = F.col("silent_from").isNotNull()
     stranded = concerns("missing_in_billing") & F.col("anomalous")
-    caught_up = concerns("late_activation") & (F.col("delay") <= seconds(LONGEST_SYNC_SECONDS))
+    lagged = concerns("late_activation") & (F.col("delay") <= retry_limit)
+    followed_soon = F.col("first_change") - F.col("event_at") <= retry_limit
+    in_flight = F.col("feeds_end") - F.col("last_arrival") <= seconds(TOLERANCE_SECONDS)
     return [
         (DOUBLE_WRITE, "written_twice_within_seconds", is_duplicate & (F.col("twin_writes") > 1)),
         (DOUBLE_WRITE, "appended_instead_of_overwritten", is_duplicate),
-        (DOUBLE_WRITE, "one_of_two_rival_writes_kept", rival_kept),
-        (LOST_UPDATE, "filed_under_a_misspelt_id", is_missing & F.col("is_misspelt")),
-        (PROVIDER_OUTAGE, "changed_while_provider_was_silent", F.col("silent_from").isNotNull()),
-        (PROVIDER_OUTAGE, "activated_on_an_outage_day", stranded),
-        (SYNC_DELAY, "recorded_by_both_but_apart", caught_up),
-        (SYNC_DELAY, "too_recent_to_have_synced", F.col("age") <= seconds(TOLERANCE_SECONDS)),
-        (LOST_UPDATE, "other_system_never_followed", F.col("changed_at").isNotNull()),
+        (DOUBLE_WRITE, "one_of_two_rival_writes_kept", is_old & has_rival),
+        (LOST_UPDATE, "filed_under_a_misspelt_id", concerns(*_MISSING) & F.col("is_misspelt")),
+        (PROVIDER_OUTAGE, "changed_while_provider_was_silent", is_new & in_silence),
+        (PROVIDER_OUTAGE, "activated_on_an_outage_day", is_old & stranded),
+        (SYNC_DELAY, "recorded_by_both_but_apart", lagged),
+        (SYNC_DELAY, "healed_soon_after_the_export", healed & followed_soon),
+        (SYNC_DELAY, "arrived_too_recently_to_have_synced", is_new & in_flight),
+        (LOST_UPDATE, "other_system_never_followed", is_new),
+        (LOST_UPDATE, "healed_only_by_a_much_later_change", healed),
         (LOST_UPDATE, "unhealed_since_the_export", F.lit(True)),
     ]
 
 
-def _disagreeing_users(comparison: DataFrame) -> DataFrame:
-    disagreements = {
-        "missing_in_billing": F.col("missing_in_billing"),
-        "missing_in_internal": F.col("missing_in_internal"),
-        "duplicate_internal_record": F.col("duplicate_internal_record"),
+def _cases(exported: DataFrame, current: DataFrame) -> DataFrame:
+    """The disagreements of either comparison, with the details of the first that has them."""
+    both = _disagreements(exported, "before").join(
+        _disagreements(current, "after"), ["user_id", "disagreement"], "full"
+    )
+    return both.withColumn("details", F.coalesce("before", "after")).select(
+        "user_id",
+        "disagreement",
+        "details.*",
+        F.col("before").isNotNull().alias("in_export"),
+        F.col("after").isNotNull().alias("still_open"),
+    )
+
+
+def _disagreements(comparison: DataFrame, details_name: str) -> DataFrame:
+    kinds = {
+        **{flag: F.col(flag) for flag in (*_MISSING, "duplicate_internal_record")},
         "status_mismatch": is_mismatched(),
         "plan_mismatch": F.col("internal_plan") != F.col("billing_plan"),
         # An ended subscription is timed by its start date, which says nothing about syncing.
@@ -112,17 +134,24 @@ def _disagreeing_users(comparison: DataFrame) -> DataFrame:
     }
     activated, paid = F.col("activation_timestamp"), F.col("payment_timestamp")
     changed_at = F.greatest("internal_version.changed_at", "billing_version.changed_at")
-    return comparison.where(any_of(disagreements.values())).select(
-        "user_id",
+    details = F.struct(
         "in_internal",
-        "in_billing",
-        "duplicate_internal_record",
-        labels_where(disagreements).alias("disagreements"),
         local_date(activated).alias("activation_date"),
         F.abs(activated - paid).alias("delay"),
-        changed_at.alias("changed_at"),
-        F.coalesce(changed_at, from_utc(F.greatest(activated, paid))).alias("last_event_at"),
+        F.coalesce(changed_at, from_utc(F.greatest(activated, paid))).alias("event_at"),
     )
+    return (
+        comparison.withColumn("disagreement", F.explode(labels_where(kinds)))
+        .where(F.col("disagreement").isNotNull())
+        .select("user_id", "disagreement", details.alias(details_name))
+    )
+
+
+def _misspelt_ids(cases: DataFrame) -> DataFrame:
+    orphans = cases.where(F.col("disagreement").isin(*_MISSING))
+    links = link_mangled_ids(orphans).where(F.col("user_id") != F.col("customer_id"))
+    ids = links.select(F.explode(F.array("user_id", "customer_id")).alias("user_id"))
+    return ids.distinct().withColumn("is_misspelt", F.lit(True))
 
 
 def _twin_writes(export: DataFrame) -> DataFrame:

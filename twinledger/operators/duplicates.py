@@ -14,7 +14,7 @@ from twinledger.operators.ordered import SplitWindow, greatest_before, total_bef
 from twinledger.operators.skew import shuffle_width
 from twinledger.operators.staging import precedence, precedence_fields
 
-COPIES_PER_CHUNK = 1_000
+_MIN_CHUNK = 100
 
 
 def flag_duplicates(exports: Mapping[System, DataFrame]) -> DataFrame:
@@ -47,7 +47,7 @@ def explain_duplicates(exports: Mapping[System, DataFrame]) -> DataFrame:
     return repeated.where(F.col("row_count") > 1).withColumn("kind", kind)
 
 
-def superseded_rows(raw: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def superseded_rows(raw: DataFrame) -> DataFrame:
     """The app's raw rows that deduplication drops, ranked from 2 behind the row it keeps.
 
     Identical rows are ranked as one, with their number, and only multiplied again at the end.
@@ -70,8 +70,9 @@ def superseded_rows(raw: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) ->
     ).where(F.col("last_rank") >= 2)
 
     # One row may stand for billions of copies, so its ranks are dealt out to tasks in chunks.
-    chunk_starts = F.sequence("first_rank", "last_rank", F.lit(copies_per_chunk))
-    chunk_end = F.least(F.col("chunk") + copies_per_chunk - 1, "last_rank")
+    chunk_size = F.ceil(F.sqrt(F.col("last_rank") - F.col("first_rank"))) + _MIN_CHUNK
+    chunk_starts = F.sequence("first_rank", "last_rank", chunk_size)
+    chunk_end = F.least(F.col("chunk") + chunk_size - 1, "last_rank")
     chunks = dropped.withColumn("chunk", F.explode(chunk_starts))
     return chunks.repartition(shuffle_width(raw), "user_id", "chunk").select(
         "user_id",

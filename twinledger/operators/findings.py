@@ -176,6 +176,7 @@ def missing_days(users: DataFrame, deviations: float = 4.0) -> DataFrame:
             F.count_if("missing_in_billing").alias("missing_users"),
         )
     )
+    # This window sees one row per date, however many users there are.
     calendar = Window.partitionBy()
     share = F.sum("missing_users").over(calendar) / F.sum("user_count").over(calendar)
     expected = share * F.col("user_count")

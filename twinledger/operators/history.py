@@ -121,6 +121,7 @@ def daily_agreement(
             for name in AGREEMENT_STATES
         )
     )
+    # This window sees one row per date, however many users there are.
     calendar = Window.orderBy("snapshot_date")
     totals = net.withColumns({name: F.sum(name).over(calendar) for name in AGREEMENT_STATES})
     return totals.where(F.col("snapshot_date").isNotNull())

@@ -59,7 +59,7 @@ def match_candidates(users: DataFrame, tolerance_seconds: int = TOLERANCE_SECOND
     ).dropna()
     at, tolerance = F.col("at"), seconds(tolerance_seconds)
     # The times within tolerance of an activation lie in two cells at most, and mostly in one.
-    width = max(_TOLERANCES_PER_CELL * tolerance_seconds, 1)
+    width = _TOLERANCES_PER_CELL * tolerance_seconds
     reachable = F.sequence(time_cell(at - tolerance, width), time_cell(at + tolerance, width))
     app, provider = _masked_sides(
         orphans.where(F.col("in_internal")).withColumn("cell", F.explode(reachable)),

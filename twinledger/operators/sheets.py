@@ -25,6 +25,9 @@ BAD_LINE = "bad_line"
 BAD_HEADER = "bad_header"
 UNKNOWN_FILE = "unknown_file"
 
+# Enough for some 600,000 files. It is generous because the alternative is to shuffle every line.
+MAX_HEADER_BYTES = 128 * 1024 * 1024
+
 
 class Sheets:
     """The ``files`` of an export and their ``lines``, laid out like the tables of those names.
@@ -137,7 +140,8 @@ class Sheets:
 
     @cached_property
     def _has_few_files(self) -> bool:
-        return fits_broadcast(self.files)
+        described = self.files.select("file_id", "sheet_name", "header_text")
+        return fits_broadcast(described, MAX_HEADER_BYTES)
 
 
 def parse_headers(files: DataFrame) -> DataFrame:

@@ -65,16 +65,16 @@ def split_join(
     return shuffled.unionByName(in_place)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether cheaply read rows of plain columns are small enough for every executor."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     size = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= max_bytes
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark rows for broadcast if :func:`fits_broadcast` allows it; otherwise they shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def top_per_group(

@@ -59,6 +59,6 @@ def provider_outage_windows(
 
 
 def root_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute each open disagreement to an outage, a delay, a lost update or a double write."""
+    """Attribute each disagreement to an outage, a sync delay, a lost update or a double write."""
     inputs = Inputs(spark, data_dir)
     return causes.attribute_causes(inputs.exports, inputs.feeds, inputs.vocabulary)

@@ -191,7 +191,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = str(path or new_output_path(spark)).rstrip("/")
+        self.path = Folder(spark, path or new_output_path(spark)).qualified()
         self._databases: dict[str, Database] = {}
 
     def database(self, name: str) -> Database:
@@ -199,13 +199,6 @@ class Warehouse:
             self._databases[name] = Database(self.spark, f"{self.path}/{name}")
         return self._databases[name]
 
-    def create_views(self) -> None:
-        """Offer the layers' tables to Spark SQL as temporary views named ``<layer>_<table>``."""
-        for layer in LAYERS:
-            snapshot = self.database(layer).snapshot()
-            for table in snapshot.tables:
-                snapshot.read(table).createOrReplaceTempView(f"{layer}_{table}".replace("-", "_"))
-
     @property
     def raw(self) -> Database:
         return self.database("raw")

@@ -14,6 +14,9 @@ from twinledger.sources.database import Warehouse
 from twinledger.sources.folder import Folder
 from twinledger.sources.schemas import LOOKUP_COLUMNS, PLAN_MAPPING, SCHEMAS, STATUS_MAPPING
 
+# A long backlog is worked off in steps of this size, so that a stop loses little work.
+_BYTES_PER_BATCH = 512 * 1024**3
+
 
 class Dataset:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
@@ -45,6 +48,8 @@ class Dataset:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
         # A stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(self.folder.child(f"{{{name}.parquet}}"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.records import NULL_MARKERS
-from twinledger.operators.sheets import Sheets
+from twinledger.operators.sheets import MAX_HEADER_BYTES, Sheets
 from twinledger.operators.skew import broadcast_if_small
 from twinledger.sources.folder import Folder
 from twinledger.sources.scratch import materialize
@@ -59,7 +59,8 @@ def read_export_folder(
         text = F.substr(text, F.instr(text, ",") + 1)
     sheet = _sheet_name(_top_entry(F.col("file_path"), folder)).alias("sheet_name")
     files = headers.select("file_id", "sheet_id", "file_path", sheet, text.alias("header_text"))
-    body = landed.join(broadcast_if_small(headers.select("position")), "position", "left_anti")
+    header_positions = broadcast_if_small(headers.select("position"), MAX_HEADER_BYTES)
+    body = landed.join(header_positions, "position", "left_anti")
     lines = body.select(line_id.alias("line_id"), "file_id", "sheet_id", text.alias("line_text"))
     return Sheets(files, lines, export_format.null_markers)
 

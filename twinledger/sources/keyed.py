@@ -24,12 +24,13 @@ class KeyedTable:
 
     An upsert writes only the rows it changes. Every ``max_updates`` upserts, the updates are
     merged into one load, so reads stay cheap. Keys must not be null, and one upsert holds each
-    key at most once.
+    key at most once. Files are sorted by ``order_by``, so that filters on it skip most of them.
     """
 
     database: Database
     name: str
     keys: Sequence[str]
+    order_by: Sequence[str] = ()
     max_updates: int = 32
 
     def exists(self) -> bool:
@@ -62,7 +63,7 @@ class KeyedTable:
         revision = self._load_count()
         removed = F.lit(False) if remove_where is None else remove_where
         marked = rows.withColumns({_REVISION: F.lit(revision), _REMOVED: removed})
-        stored = transaction.append(self.name, marked)
+        stored = transaction.append(self.name, marked, order_by=self.order_by)
         if revision >= self.max_updates:
             self._compact(transaction)
         return stored.select(*rows.columns)
@@ -92,7 +93,8 @@ class KeyedTable:
         base, updates = (transaction.read(self.name, loads) for loads in (_BASE, _UPDATES))
         if updates.count() < _REWRITE_SHARE * base.count():
             merged = self._latest(updates).withColumn(_REVISION, F.lit(1))
-            transaction.append(self.name, merged, keep=_BASE)
+            transaction.append(self.name, merged, keep=_BASE, order_by=self.order_by)
         else:
             current = self._overlay(base, updates).where(~F.col(_REMOVED))
-            transaction.replace(self.name, current.withColumn(_REVISION, F.lit(0)))
+            merged = current.withColumn(_REVISION, F.lit(0))
+            transaction.replace(self.name, merged, order_by=self.order_by)

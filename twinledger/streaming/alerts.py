@@ -13,7 +13,7 @@ from twinledger.operators.skew import split_join
 from twinledger.sources.database import Snapshot, Transaction
 from twinledger.sources.keyed import KeyedTable
 from twinledger.sources.scratch import materialize
-from twinledger.streaming.runner import CATCH_UP, Pace, StreamJob, append_unseen, distinct_dates
+from twinledger.streaming.runner import CATCH_UP, Pace, StreamJob, append_unseen
 
 ACTIVATION_SLA = "activation_sla"
 ACTIVE_EVENTS = "active_events"
@@ -50,7 +50,8 @@ def stream_activation_sla(
         changed = [stored.where("breached")]
         if alerts.exists():
             answered = stored.where(~F.col("breached"))
-            changed.append(answered.join(alerts.read(), "change_id", "left_semi"))
+            raised = alerts.read_for(answered.select("change_id"))
+            changed.append(answered.join(raised, "change_id", "left_semi"))
         alerts.upsert(transaction, stack(changed), remove_where=~F.col("breached"))
 
     events = sync.active_events(job.read_feeds(), job.data.vocabulary)
@@ -70,7 +71,7 @@ def stream_double_write_bursts(
     Single writes are remembered too, since a late change may extend one or join two bursts.
     """
     job = StreamJob(spark, data_dir, warehouse_dir, BURSTS, pace)
-    runs = KeyedTable(job.database, WRITE_RUNS, ["first_change_id"])
+    runs = KeyedTable(job.database, WRITE_RUNS, ["first_change_id"], order_by=["last_date"])
     bursts = KeyedTable(job.database, BURSTS, ["first_change_id"])
 
     def extend(transaction: Transaction, batch: DataFrame) -> None:
@@ -104,8 +105,9 @@ def _judge_around(fresh: DataFrame, earlier: Snapshot, tolerance_seconds: int) -
         .agg((F.min(F.abs("step")) <= 1).alias("is_affected"))
     )
     margin = seconds(3 * width)
-    dates = F.explode(F.sequence((at - margin).cast("date"), (at + margin).cast("date")))
-    stored = earlier.read_partitions(ACTIVE_EVENTS, "change_date", distinct_dates(fresh, dates))
+    days = F.explode(F.sequence((at - margin).cast("date"), (at + margin).cast("date")))
+    dates = [date for (date,) in fresh.select(days).distinct().collect()]
+    stored = earlier.read_partitions(ACTIVE_EVENTS, "change_date", dates)
     nearby = split_join(stored.select("*", place(0)), reach, "place", "inner").drop("place")
     events = materialize(stack([fresh.withColumn("is_affected", F.lit(True)), nearby]))
     relevant = events.where(F.col("is_affected") | ~F.col("is_payment"))

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.model import SYSTEMS, System
+from twinledger.operators.skew import fits_broadcast
 from twinledger.sources.database import Transaction, Warehouse
 from twinledger.sources.dataset import Dataset
 from twinledger.sources.scratch import scratch_scope
@@ -95,17 +95,21 @@ class StreamJob:
 def append_unseen(
     transaction: Transaction, table: str, batch: DataFrame, keys: Sequence[str], day: str
 ) -> DataFrame:
-    """Append the rows that ``table`` does not hold yet, once each, and return them as stored.
+    """Append the changes that ``table`` does not hold yet, once each, and return them as stored.
 
-    Rows with equal ``keys`` must be equal throughout. The table is laid out by the date ``day``.
+    ``keys`` include ``change_id``, and rows that are equal in them must be equal throughout. The
+    table is laid out by the date ``day``. Replays are looked for only on the batch's dates and
+    within its range of change ids.
     """
     unseen = batch.distinct()
     if table in transaction.tables:
-        seen = transaction.read_partitions(table, day, distinct_dates(batch, F.col(day)))
-        unseen = unseen.join(seen.select(*keys), list(keys), "left_anti").select(*batch.columns)
+        dates, lowest, highest = batch.agg(
+            F.collect_set(day), F.min("change_id"), F.max("change_id")
+        ).first()
+        seen = transaction.read_partitions(table, day, dates).select(*keys)
+        seen = seen.where(F.col("change_id").between(lowest, highest))
+        if fits_broadcast(offered := batch.select(*keys)):
+            seen = seen.join(F.broadcast(offered), list(keys), "left_semi")
+        unseen = unseen.join(seen, list(keys), "left_anti").select(*batch.columns)
     # Rebalancing gives each date few files, and splits a date that is too large for one task.
     return transaction.append(table, unseen.hint("rebalance", day), partition_by=[day])
-
-
-def distinct_dates(rows: DataFrame, day: Column) -> list[date]:
-    return [row[0] for row in rows.select(day).distinct().collect()]
