@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import SparkSession
 from tests.hostile import hostile_tables
 from tests.support import write_tables
 from twinledger.operators import skew
-from twinledger.session import build_session
+from twinledger.session import build_session, side_by_side
 from twinledger.sources.database import Warehouse
 
 
@@ -53,6 +55,17 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def on_all_tables(spark, samples, hostile_dir, empty_dir) -> Callable:
+    """Call a check on the folders of the sample, the hostile and the empty tables."""
+
+    def run(check: Callable[[str], None], sample: str = "sf0.01") -> None:
+        folders = (str(samples / sample), hostile_dir, empty_dir)
+        side_by_side(spark, (partial(check, data_dir) for data_dir in folders))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

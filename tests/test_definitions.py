@@ -1,13 +1,11 @@
 """Every job that SQL can state returns exactly what its definition does."""
 
-from functools import partial
-
 import pytest
 
 from tests.support import assert_matches_sql
 from twinledger.definitions import Definitions
 from twinledger.jobs import all_jobs
-from twinledger.session import side_by_side
+from twinledger.operators import vocabulary
 
 JOBS = all_jobs()
 DEFINITIONS = Definitions()
@@ -15,9 +13,16 @@ DEFINITIONS = Definitions()
 
 @pytest.mark.usefixtures("small_hot_keys")
 @pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
-def test_job_matches_its_definition(spark, samples, hostile_dir, empty_dir, name):
+def test_job_matches_its_definition(spark, on_all_tables, name):
     def compare(data_dir):
         assert_matches_sql(JOBS[name](spark, data_dir), data_dir, DEFINITIONS.sql(name))
 
-    folders = (str(samples / "sf0.01"), hostile_dir, empty_dir)
-    side_by_side(spark, (partial(compare, data_dir) for data_dir in folders))
+    on_all_tables(compare)
+
+
+@pytest.mark.parametrize(
+    "name", ["top_risk_users", "suggest_vocabulary_mappings", "stream_stage_billing_changes"]
+)
+def test_lookups_too_long_to_inline_give_the_same_rows(spark, hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(vocabulary, "MAX_INLINE_ENTRIES", 2)
+    assert_matches_sql(JOBS[name](spark, hostile_dir), hostile_dir, DEFINITIONS.sql(name))

@@ -97,14 +97,12 @@ def test_clipping_on_the_border_and_at_the_limit_of_passes(spark, tmp_path):
     assert_clipped(spark, data_dir)
 
 
-def test_clipping_on_sample_hostile_and_empty_tables(spark, samples, hostile_dir, empty_dir):
-    for data_dir in (str(samples / "sf0.01"), hostile_dir, empty_dir):
-        assert_clipped(spark, data_dir)
+def test_clipping_on_sample_hostile_and_empty_tables(spark, on_all_tables):
+    on_all_tables(lambda data_dir: assert_clipped(spark, data_dir))
 
 
-def test_bands_on_sample_hostile_and_empty_tables(spark, samples, hostile_dir, empty_dir):
-    for data_dir in (str(samples / "sf0.001"), hostile_dir, empty_dir):
-        assert_banded(spark, data_dir)
+def test_bands_on_sample_hostile_and_empty_tables(spark, on_all_tables):
+    on_all_tables(lambda data_dir: assert_banded(spark, data_dir), sample="sf0.001")
 
 
 @pytest.mark.parametrize(

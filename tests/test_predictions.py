@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from functools import partial
 from statistics import fmean
 
 import pandas as pd
@@ -15,6 +16,7 @@ from twinledger.operators import features, learning
 from twinledger.operators.frames import counted
 from twinledger.plans import predictions
 from twinledger.plans.inputs import Inputs
+from twinledger.session import side_by_side
 from twinledger.sources.models import load_model
 
 USERS = Definitions().sql("compared_users")
@@ -126,6 +128,7 @@ def test_held_out_labels_have_no_influence(spark):
 def test_odd_and_empty_tables_are_scored(spark, hostile_dir, empty_dir, job):
     # From its first observed action on, a session can no longer travel to tasks inside a model.
     counted(spark.range(1))[0].collect()
-    rows = job(spark, hostile_dir).collect()
-    assert rows and all(0 < row.probability < 1 for row in rows)
-    assert job(spark, empty_dir).isEmpty()
+    runs = (partial(job, spark, folder) for folder in (hostile_dir, empty_dir))
+    odd, empty = (result.collect() for result in side_by_side(spark, runs))
+    assert odd and all(0 < row.probability < 1 for row in odd)
+    assert empty == []

@@ -24,8 +24,7 @@ _READABLE = (
 
 def parse_time(column: str) -> Column:
     """The time that a text column spells, or null. Spark's cast alone would accept far more."""
-    text = F.col(column)
-    return F.when(text.rlike(_READABLE), text.try_cast("timestamp_ntz"))
+    return F.expr(f"if({column} RLIKE r'{_READABLE}', try_cast({column} AS timestamp_ntz), NULL)")
 
 
 def parse_date(column: str) -> Column:

@@ -1 +1,14 @@
-"""Transformations from DataFrames to DataFrames; they know no table names or folders."""
+"""The logic of the jobs, as functions from DataFrames to DataFrames.
+
+The main path, in order: ``sheets``, ``checks``, ``vocabulary``, ``staging``, ``crosschecks``,
+``reconcile``, ``issues``.
+
+Reports on it: ``sheet_reports``, ``profiling``, ``duplicates``, ``periods``, ``breakdowns``,
+``issue_reports``, ``delays``, ``regimes``. Acting on it: ``remedies``, ``orphans``.
+
+Change feeds: ``changes``, ``history``, ``sync``, ``causes``.
+
+Estimates and models: ``sketches``, ``sampling``, ``features``, ``learning``.
+
+Building blocks that know nothing of subscriptions: ``frames``, ``skew``, ``ordered``, ``graph``.
+"""

@@ -12,7 +12,6 @@ from twinledger.functions.times import MICROS_PER_SECOND, local_date, month_labe
 from twinledger.model import LOCAL_OFFSET_HOURS, NO_VALUE
 from twinledger.operators.crosschecks import status_disagreements
 from twinledger.operators.frames import aggregate_rows
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.reconcile import (
     CLASSIFICATIONS,
     activation_speed,
@@ -21,6 +20,7 @@ from twinledger.operators.reconcile import (
     is_missing,
     is_timed,
 )
+from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
 
 # From no slack at all to a whole day, in seconds.

@@ -17,15 +17,15 @@ from twinledger.model import (
     TOLERANCE_SECONDS,
     System,
 )
+from twinledger.operators.breakdowns import missing_days
 from twinledger.operators.changes import known_users, unchanged_comparison, updated_comparison
-from twinledger.operators.findings import missing_days
 from twinledger.operators.frames import stack
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.orphans import link_mangled_ids
 from twinledger.operators.reconcile import compare_export_users, is_late, is_mismatched
 from twinledger.operators.skew import broadcast_if_small, split_join
 from twinledger.operators.staging import latest_internal
 from twinledger.operators.sync import join_silences, silent_days
+from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
 
 DOUBLE_WRITE = "double_write"

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from twinledger.functions.columns import any_of, is_true
 from twinledger.model import CHANGE_ORDER, INTERNAL, SYSTEMS, System
 from twinledger.operators.frames import stack
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.reconcile import billing_side, internal_side, judge_pairs
 from twinledger.operators.skew import split_join
 from twinledger.operators.staging import (
@@ -19,6 +18,7 @@ from twinledger.operators.staging import (
     standardize_billing,
     standardize_internal,
 )
+from twinledger.operators.vocabulary import Vocabulary
 
 
 def last_changes(feed: DataFrame, system: System) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from twinledger.functions.columns import constant
 from twinledger.functions.times import MICROS_PER_SECOND
 from twinledger.operators.frames import literal_rows
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.ordered import SplitWindow, total_before
 from twinledger.operators.reconcile import is_timed
 from twinledger.operators.skew import broadcast_if_small
+from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
 
 # Delays are split at this base before squaring, so that sums of squares fit a decimal exactly.

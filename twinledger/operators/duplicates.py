@@ -52,7 +52,7 @@ def superseded_rows(raw: DataFrame) -> DataFrame:
 
     Identical rows are ranked as one, with their number, and only multiplied again at the end.
     """
-    fields = precedence_fields()
+    fields = {name: F.expr(field) for name, field in precedence_fields().items()}
     versions = (
         raw.groupBy(*INTERNAL.columns)
         .agg(F.count("*").alias("copies"))

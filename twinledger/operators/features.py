@@ -12,9 +12,9 @@ from twinledger.functions.text import canonical_id
 from twinledger.functions.times import from_utc, local_date, parse_date
 from twinledger.model import CANCELED
 from twinledger.operators.learning import with_features
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.reconcile import is_late, is_timed
 from twinledger.operators.skew import hot_keys, split_join
+from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
 
 # Ids that are further apart than this are all equally unrelated.

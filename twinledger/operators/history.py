@@ -22,9 +22,9 @@ from twinledger.model import (
     System,
 )
 from twinledger.operators.frames import stack
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.ordered import SplitWindow, following, previous, total_before
 from twinledger.operators.staging import latest_internal
+from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
 
 AGREEMENT_STATES = ("matched", "status_mismatch", "missing_in_billing", "missing_in_internal")

@@ -25,8 +25,8 @@ from twinledger.model import (
 )
 from twinledger.operators import staging
 from twinledger.operators.frames import stack
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.reconcile import activation_time, is_late, is_mismatched, is_prompt
+from twinledger.operators.vocabulary import Vocabulary
 
 # Every issue that a rule below can raise.
 ISSUES = (
@@ -42,6 +42,27 @@ ISSUES = (
     "status_values_misaligned",
 )
 
+# What the rules need to know of a user: an aggregate over their raw rows, and its input, as SQL.
+_EVIDENCE = {
+    INTERNAL: {
+        "internal_rows": ("count", "1"),
+        "kept": ("max", "precedence"),
+        "lacks_end": ("bool_or", "end_date IS NULL"),
+    },
+    BILLING: {
+        "billing_rows": ("count", "1"),
+        "mapped_rows": ("count", "if(status IS NULL, NULL, 1)"),
+        "timed_rows": ("count", "if(payment IS NULL, NULL, 1)"),
+        "latest_period": ("max", "recency"),
+        "lacks_cancellation": ("bool_or", "canceled_at IS NULL"),
+        **{
+            f"{extreme}_{column}": (merge, column)
+            for column in ("plan_name", "spelt_status", "status", "payment")
+            for extreme, merge in (("least", "min"), ("greatest", "max"))
+        },
+    },
+}
+
 
 class Severity(NamedTuple):
     category: str
@@ -64,15 +85,10 @@ def gather_evidence(exports: Mapping[System, DataFrame], vocabulary: Vocabulary)
     exactly when the least or the greatest value deviates, so a customer's rows are reduced to
     their extremes and never joined, however many there are.
     """
-
-    def merged(column: str) -> Column:
-        if column.endswith("_rows"):
-            return F.count(column).alias(column)
-        return (F.min if column.startswith("least_") else F.max)(column).alias(column)
-
+    facts = _EVIDENCE[INTERNAL] | _EVIDENCE[BILLING]
     rows = stack(_row_evidence(rows, system, vocabulary) for system, rows in exports.items())
     users = rows.groupBy("user_id").agg(
-        *map(merged, rows.drop("user_id").columns),
+        *(F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in facts.items()),
         # Standard statuses only, so the set is no larger than the lookup.
         F.collect_set("least_status").alias("billing_statuses"),
     )
@@ -89,8 +105,7 @@ def replace_evidence(
     users = evidence.drop("billing_statuses")
     for system, changes in last_changes.items():
         rows = _row_evidence(changes, system, vocabulary, "is_deleted")
-        columns = rows.drop("user_id", "is_deleted").columns
-        change = F.col("change")
+        columns, change = _EVIDENCE[system], F.col("change")
         changed = rows.select("user_id", F.struct("is_deleted", *columns).alias("change"))
         current = {
             column: F.when(change.isNull(), F.col(column)).when(~change.is_deleted, change[column])
@@ -169,26 +184,14 @@ def _row_evidence(
 ) -> DataFrame:
     """Each raw row as the evidence of a user who has no other."""
     if system == INTERNAL:
-        facts = {
-            "internal_rows": F.lit(1),
-            "kept": staging.precedence(),
-            "lacks_end": F.col(INTERNAL.end).isNull(),
-        }
+        rows = rows.withColumn("precedence", staging.precedence())
     else:
         spelt = rows.withColumn("spelt_status", F.col("status"))
-        rows = staging.standardize_billing(spelt, vocabulary).withColumn(
-            "payment", F.col("current_period_start_timestamp")
+        rows = staging.standardize_billing(spelt, vocabulary).withColumns(
+            {"payment": F.col("current_period_start_timestamp"), "recency": staging.recency()}
         )
-        facts = {
-            "billing_rows": F.lit(1),
-            "mapped_rows": F.when(F.col("status").isNotNull(), 1),
-            "timed_rows": F.when(F.col("payment").isNotNull(), 1),
-            "latest_period": staging.recency(),
-            "lacks_cancellation": F.col(BILLING.event).isNull(),
-        }
-        for column in ("plan_name", "spelt_status", "status", "payment"):
-            facts[f"least_{column}"] = facts[f"greatest_{column}"] = F.col(column)
-    return rows.select("user_id", *(fact.alias(name) for name, fact in facts.items()), *passed)
+    facts = [f"{value} AS {name}" for name, (_, value) in _EVIDENCE[system].items()]
+    return rows.selectExpr("user_id", *facts, *passed)
 
 
 def _with_kept_row(users: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -42,6 +42,12 @@ def link_mangled_ids(orphans: DataFrame) -> DataFrame:
     return links.select("customer_id", "user_id", "canonical_id")
 
 
+def relink_billing(billing: DataFrame, links: DataFrame) -> DataFrame:
+    """Raw billing rows in which each linked ``customer_id`` has given way to its ``user_id``."""
+    linked = split_join(billing, links.select("customer_id", "user_id"), "customer_id", "left")
+    return linked.withColumn("customer_id", F.coalesce("user_id", "customer_id")).drop("user_id")
+
+
 def match_candidates(users: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
     """All pairs of opposite orphans with one plan, close times and ids exactly one edit apart.
 

@@ -12,8 +12,8 @@ from twinledger.functions.text import strip
 from twinledger.functions.times import parse_time
 from twinledger.model import BILLING, CANCELED, INTERNAL, OPEN_END_DATE, System
 from twinledger.operators.frames import literal_rows, stack
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.skew import split_join
+from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
 
 _SPELLING = ("source", "field", "raw_value")

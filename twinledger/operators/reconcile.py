@@ -11,14 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions.columns import first_label, is_true
-from twinledger.functions.times import (
-    local_date,
-    micros_between,
-    moment,
-    parse_time,
-    seconds,
-    to_utc,
-)
+from twinledger.functions.times import local_date, micros_between, parse_time, seconds, to_utc
 from twinledger.model import (
     BILLING,
     CANCELED,
@@ -30,7 +23,6 @@ from twinledger.model import (
     System,
     TimingRule,
 )
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.skew import split_join
 from twinledger.operators.staging import (
     BILLING_FIELDS,
@@ -39,6 +31,7 @@ from twinledger.operators.staging import (
     stage_internal,
     standardize_billing,
 )
+from twinledger.operators.vocabulary import Vocabulary
 
 # Values of activation_speed and activation_timeliness.
 LATE_PAYMENT = "late_payment"
@@ -128,13 +121,13 @@ def is_missing() -> Column:
 
 def internal_side(staged: DataFrame, *passed: str) -> DataFrame:
     """Staged app rows under the names they have in a comparison."""
-    activated = activation_time().alias("activation_timestamp")
-    return staged.select(*_side_columns(staged, INTERNAL, INTERNAL_FIELDS), activated, *passed)
+    timed = staged.withColumn("activation_timestamp", activation_time())
+    return _as_side(timed, INTERNAL, INTERNAL_FIELDS, "activation_timestamp", *passed)
 
 
 def billing_side(staged: DataFrame, *passed: str) -> DataFrame:
     """Staged provider rows under the names they have in a comparison."""
-    return staged.select(*_side_columns(staged, BILLING, BILLING_FIELDS), *passed)
+    return _as_side(staged, BILLING, BILLING_FIELDS, *passed)
 
 
 def judge_pairs(pairs: DataFrame, timing: TimingRule = STANDARD_TIMING) -> DataFrame:
@@ -169,29 +162,24 @@ def judge_pairs(pairs: DataFrame, timing: TimingRule = STANDARD_TIMING) -> DataF
 
 def reconciled(comparison: DataFrame) -> DataFrame:
     """The published form of a comparison whose sides both carry their duplicate flag."""
-    return comparison.select(*reconciled_columns())
-
-
-def reconciled_columns() -> list[str | Column]:
-    """The columns of :func:`reconciled`."""
 
-    def filled(column: str, filler: Column) -> Column:
-        return F.coalesce(column, filler).alias(column)
+    def filled(filler: str, *columns: str) -> list[str]:
+        return [f"coalesce({column}, {filler}) AS {column}" for column in columns]
 
-    no_value, no_date, no_time = F.lit(NO_VALUE), F.lit(NO_DATE), moment(NO_DATE)
-    return [
+    return comparison.selectExpr(
         "user_id",
         "plan",
-        filled("internal_status", no_value),
-        filled("billing_status", no_value),
+        *filled(f"'{NO_VALUE}'", "internal_status", "billing_status"),
         "mismatched_status",
         "is_canceled_subscription",
-        filled("internal_start_date", no_date),
-        filled("internal_end_date", no_date),
-        filled("billing_current_period_start_timestamp", no_time),
-        filled("billing_current_period_end_timestamp", no_time),
-        filled("internal_last_updated_timestamp", no_time),
-        filled("billing_canceled_at_timestamp", no_time),
+        *filled(f"'{NO_DATE}'", "internal_start_date", "internal_end_date"),
+        *filled(
+            f"TIMESTAMP_NTZ '{NO_DATE}'",
+            "billing_current_period_start_timestamp",
+            "billing_current_period_end_timestamp",
+            "internal_last_updated_timestamp",
+            "billing_canceled_at_timestamp",
+        ),
         "start_date_diff_us",
         "activation_speed",
         "activation_timeliness",
@@ -199,7 +187,7 @@ def reconciled_columns() -> list[str | Column]:
         "missing_in_billing",
         "duplicate_internal_record",
         "duplicate_billing_record",
-    ]
+    )
 
 
 def classify(users: DataFrame) -> DataFrame:
@@ -219,12 +207,8 @@ def classify(users: DataFrame) -> DataFrame:
     )
 
 
-def _side_columns(staged: DataFrame, system: System, fields: tuple[str, ...]) -> list[Column]:
-    columns = [
-        F.col("user_id"),
-        F.lit(True).alias(f"in_{system.name}"),
-        *(F.col(field).alias(f"{system.name}_{field}") for field in fields),
-    ]
+def _as_side(staged: DataFrame, system: System, fields: tuple[str, ...], *passed: str) -> DataFrame:
+    columns = [f"{field} AS {system.name}_{field}" for field in fields]
     if "is_duplicated" in staged.columns:
-        columns.append(F.col("is_duplicated").alias(f"duplicate_{system.name}_record"))
-    return columns
+        columns.append(f"is_duplicated AS duplicate_{system.name}_record")
+    return staged.selectExpr("user_id", f"true AS in_{system.name}", *columns, *passed)

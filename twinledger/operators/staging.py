@@ -11,8 +11,8 @@ from twinledger.functions.columns import is_true
 from twinledger.functions.stamps import SOURCE_WRITE_TIME
 from twinledger.functions.times import is_unreadable, moment, parse_time, to_utc
 from twinledger.model import BILLING, INTERNAL, OPEN_END_DATE, OPEN_END_UTC, STATE_COLUMNS
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.skew import split_join
+from twinledger.operators.vocabulary import Vocabulary
 
 # Of a user's raw rows, the greatest in these columns is kept; null counts as the greatest text.
 PRECEDENCE_COLUMNS = ("last_updated", *STATE_COLUMNS)
@@ -23,18 +23,18 @@ BILLING_FIELDS = ("plan", "status", *BILLING_TIMES)
 UNREADABLE_TIMES = "unreadable_times"
 
 
-def precedence_fields() -> dict[str, Column]:
-    """The fields by which a user's raw rows are ranked, most significant first."""
+def precedence_fields() -> dict[str, str]:
+    """The fields by which a user's raw rows are ranked, as SQL, most significant first."""
     fields = {}
     for column in PRECEDENCE_COLUMNS:
-        fields[f"{column}_is_null"] = F.col(column).isNull()
-        fields[column] = F.col(column)
+        fields |= {f"{column}_is_null": f"{column} IS NULL", column: column}
     return fields
 
 
 def precedence(*carried: str) -> Column:
     """A raw internal row as a struct, greatest for the row that deduplication keeps."""
-    return F.struct(*(field.alias(name) for name, field in precedence_fields().items()), *carried)
+    fields = [f"{field} AS {name}" for name, field in precedence_fields().items()]
+    return F.expr(f"struct({', '.join([*fields, *carried])})")
 
 
 def recency() -> Column:
@@ -52,10 +52,10 @@ def latest_internal(raw: DataFrame) -> DataFrame:
     users = raw.groupBy("user_id").agg(
         F.max(precedence(*carried)).alias("kept"), F.count("*").alias("row_count")
     )
-    return users.select(
+    return users.selectExpr(
         "user_id",
         *(f"kept.{column}" for column in (*STATE_COLUMNS, "last_updated", *carried)),
-        (F.col("user_id").isNotNull() & (F.col("row_count") > 1)).alias("is_duplicated"),
+        "user_id IS NOT NULL AND row_count > 1 AS is_duplicated",
     )
 
 
@@ -120,7 +120,7 @@ def latest_billing(billing: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max("period").alias("period"), (F.count("*") > 1).alias("is_duplicated"))
     )
-    return customers.select(
+    return customers.selectExpr(
         "user_id", *(f"period.{field}" for field in BILLING_FIELDS), "is_duplicated"
     )
 

@@ -18,9 +18,9 @@ from twinledger.model import (
     System,
 )
 from twinledger.operators.frames import stack
-from twinledger.operators.lookup import Vocabulary
 from twinledger.operators.ordered import SplitWindow, following, greatest_before, total_before
 from twinledger.operators.skew import broadcast_if_small
+from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
 
 # What a double write repeats.

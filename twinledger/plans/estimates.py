@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.model import BILLING, INTERNAL, SYSTEMS, System
-from twinledger.operators import findings, reconcile, sampling, sketches
+from twinledger.operators import breakdowns, reconcile, sampling, sketches
 from twinledger.operators.crosschecks import MISSING_FROM_BILLING, MISSING_FROM_INTERNAL
 from twinledger.operators.frames import stack
 from twinledger.plans.inputs import Inputs
@@ -78,7 +78,7 @@ def sampled_class_shares(
         for system in SYSTEMS
     )
     users = reconcile.compare_export_users(internal, billing, inputs.vocabulary)
-    return findings.class_sizes(reconcile.classify(users)).select(
+    return breakdowns.class_sizes(reconcile.classify(users)).select(
         "classification",
         F.col("user_count").alias("sampled_users"),
         F.col("base_users").alias("sample_size"),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from twinledger.model import TOLERANCE_SECONDS
 from twinledger.operators import orphans
 from twinledger.operators.crosschecks import MISSING_FROM_BILLING
+from twinledger.operators.reconcile import compare_export_users, reconciled
 from twinledger.plans.inputs import Inputs
+from twinledger.sources.scratch import materialize
 
 
 def repair_mangled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,14 @@ def repair_mangled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.link_mangled_ids(unmatched)
 
 
+def reconcile_repaired_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile each user once with mangled ids repaired, so that only the truly missing remain."""
+    inputs = Inputs(spark, data_dir)
+    links = materialize(repair_mangled_ids(spark, data_dir))
+    billing = orphans.relink_billing(inputs.billing, links)
+    return reconciled(compare_export_users(inputs.internal, billing, inputs.vocabulary))
+
+
 def orphan_match_candidates(
     spark: SparkSession, data_dir: str, tolerance_seconds: int = TOLERANCE_SECONDS
 ) -> DataFrame:

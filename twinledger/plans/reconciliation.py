@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.model import EXPORT_DATE, HISTORY_START, STANDARD_TIMING, TimingRule
-from twinledger.operators import findings, periods, reconcile
+from twinledger.operators import breakdowns, periods, reconcile
 from twinledger.plans.inputs import Inputs
 
 
@@ -27,33 +27,33 @@ def classify_users(
 
 def classification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the users with each verdict and their share of the subscriber base."""
-    return findings.class_shares(classify_users(spark, data_dir))
+    return breakdowns.class_shares(classify_users(spark, data_dir))
 
 
 def status_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count users and billing rows for each way in which the two statuses differ."""
-    return findings.status_pairs(Inputs(spark, data_dir).compared_rows())
+    return breakdowns.status_pairs(Inputs(spark, data_dir).compared_rows())
 
 
 def missing_subscriber_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the subscribers whom one system lacks down by plan and status."""
-    return findings.missing_by_plan_and_status(Inputs(spark, data_dir).compared_users())
+    return breakdowns.missing_by_plan_and_status(Inputs(spark, data_dir).compared_users())
 
 
 def field_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, field by field, where the systems still disagree after standardization."""
-    return findings.differing_fields(Inputs(spark, data_dir).compared_users())
+    return breakdowns.differing_fields(Inputs(spark, data_dir).compared_users())
 
 
 def issue_rates_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing, mismatched and late users by start month and plan, with subtotals."""
     inputs = Inputs(spark, data_dir)
-    return findings.cohort_rates(inputs.compared_users(), inputs.vocabulary)
+    return breakdowns.cohort_rates(inputs.compared_users(), inputs.vocabulary)
 
 
 def missing_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which so many activations never reached billing that an outage is likely."""
-    return findings.missing_days(Inputs(spark, data_dir).compared_users())
+    return breakdowns.missing_days(Inputs(spark, data_dir).compared_users())
 
 
 def daily_access_versus_billing(

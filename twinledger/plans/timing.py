@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.model import STANDARD_TIMING, TimingRule
-from twinledger.operators import delays, findings, regimes
+from twinledger.operators import breakdowns, delays, regimes
 from twinledger.plans.inputs import Inputs
 
 
@@ -28,17 +28,17 @@ def activation_breakdown(
     spark: SparkSession, data_dir: str, timing: TimingRule = STANDARD_TIMING
 ) -> DataFrame:
     """Count users by activation speed and timeliness, with their share of the subscriber base."""
-    return findings.activation_shares(Inputs(spark, data_dir).compared_users(timing))
+    return breakdowns.activation_shares(Inputs(spark, data_dir).compared_users(timing))
 
 
 def activation_day_zone_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the speed labels would change if days were judged in local time instead of UTC."""
-    return findings.day_zone_shift(Inputs(spark, data_dir).compared_rows())
+    return breakdowns.day_zone_shift(Inputs(spark, data_dir).compared_rows())
 
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the users who would match under tolerances from zero to a whole day."""
-    return findings.sweep_tolerances(Inputs(spark, data_dir).compared_users())
+    return breakdowns.sweep_tolerances(Inputs(spark, data_dir).compared_users())
 
 
 def activation_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

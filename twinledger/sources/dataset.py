@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from twinledger.functions.stamps import SOURCE_WRITE_TIME
 from twinledger.model import BILLING, INTERNAL, SYSTEMS, System
-from twinledger.operators.lookup import Vocabulary
+from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.database import Warehouse
 from twinledger.sources.folder import Folder
 from twinledger.sources.schemas import LOOKUP_COLUMNS, PLAN_MAPPING, SCHEMAS, STATUS_MAPPING
