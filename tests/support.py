@@ -83,7 +83,9 @@ def add_rows(folder: Path | str, table: str, rows: Iterable[Mapping | Sequence])
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"{uuid4().hex}.parquet")
+    # Spark skips names with a leading underscore, so a stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(records, schema), target / "_incoming")
+    (target / "_incoming").rename(target / f"{uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:

@@ -104,6 +104,14 @@ def test_one_step_can_be_run_alone(export_dir, built):
     assert staged.first()[written] == raw.first()[written]
 
 
+def test_a_run_keeps_the_lookups_that_were_loaded(spark, export_dir, warehouse):
+    own = spark.createDataFrame([("Team", "TEAM")], "billing_plan string, internal_plan string")
+    FullRun(warehouse, export_dir).run_step("lookups")
+    warehouse.lookups.replace("plan_mapping", own)
+    FullRun(warehouse, export_dir).run_step("lookups")
+    assert warehouse.lookups.read("plan_mapping").collect() == own.collect()
+
+
 def test_checks_set_the_exit_status(built, tmp_path, capsys):
     assert main(["check-raw", built.path]) == CHECKS_FAILED
     verdicts = capsys.readouterr().out.splitlines()

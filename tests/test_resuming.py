@@ -1,5 +1,7 @@
 """Incremental jobs and streams end up with the same rows however their input is cut and stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -11,15 +13,17 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     billing_row,
+    by_key,
     change,
     failing_commit,
     write_tables,
 )
 from twinledger.definitions import Definitions
 from twinledger.jobs import all_jobs
+from twinledger.operators import changes
 from twinledger.plans import incremental
-from twinledger.sources.keyed import KeyedTable
-from twinledger.streaming import alerts, loading
+from twinledger.sources import keyed
+from twinledger.streaming import alerts, loading, state
 from twinledger.streaming.runner import Pace
 
 DEFINITIONS = Definitions()
@@ -79,6 +83,14 @@ def test_only_changed_users_are_written_and_no_month_twice(spark, tmp_path, ware
     assert written == [sorted(users), ["U1"], ["U2"]]
 
 
+@pytest.mark.usefixtures("small_hot_keys")
+@pytest.mark.parametrize("name", ["upsert_delete_insert", "merge_internal_changes"])
+def test_batches_too_large_to_broadcast_give_the_same_rows(spark, hostile_dir, monkeypatch, name):
+    for module in (changes, keyed):
+        monkeypatch.setattr(module, "fits_broadcast", lambda rows: False)
+    assert_matches_sql(all_jobs()[name](spark, hostile_dir), hostile_dir, DEFINITIONS.sql(name))
+
+
 @pytest.mark.usefixtures("small_hot_keys")
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_a_stream_counts_every_row_once_across_stops(spark, tmp_path, warehouse, job):
@@ -109,6 +121,30 @@ def test_a_stream_may_start_before_any_file_and_lose_a_batch(spark, tmp_path, wa
     assert sorted(row.change_id for row in stage().collect()) == [1, 2]
 
 
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "data", billing_changes=[change(1, billing_row("A"))])
+    name, pace = state.BILLING_STATE, Pace(interval="1 second")
+    table = keyed.KeyedTable(warehouse.database(name), name, ["customer_id"])
+
+    def wait_for(customers):
+        deadline = time.monotonic() + 120
+        while not table.exists() or set(by_key(table.read(), "customer_id")) != customers:
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(state.stream_current_billing_state, spark, data_dir, warehouse.path, pace)
+        try:
+            wait_for({"A"})
+            erased, joined = change(2, billing_row("A"), deleted=True), change(3, billing_row("B"))
+            add_rows(data_dir, "billing_changes", [erased, joined])
+            wait_for({"B"})
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [row.change_id for row in job.result().collect()] == [3]
+
+
 def test_an_alert_is_withdrawn_when_its_activation_arrives_late(spark, tmp_path, warehouse):
     payments = [change(1, billing_row("A")), change(2, billing_row("B"))]
     data_dir = write_tables(tmp_path / "data", billing_changes=payments)
@@ -116,7 +152,7 @@ def test_an_alert_is_withdrawn_when_its_activation_arrives_late(spark, tmp_path,
 
     def alerted_users():
         alerts.stream_activation_sla(spark, data_dir, warehouse.path)
-        raised = KeyedTable(database, alerts.BREACH_ALERTS, ["change_id"]).read()
+        raised = keyed.KeyedTable(database, alerts.BREACH_ALERTS, ["change_id"]).read()
         return sorted(row.user_id for row in raised.collect())
 
     assert alerted_users() == ["A", "B"]

@@ -91,8 +91,8 @@ def _check_staged(options: Namespace) -> int:
 
 def _jobs(options: Namespace) -> None:
     """List the jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    print("".join(f"{name:32}{purpose}\n" for name, purpose in purposes.items()), end="")
 
 
 def _job(options: Namespace) -> None:
@@ -176,7 +176,7 @@ def _parser() -> ArgumentParser:
         "--warehouse": {"help": "where the job keeps its tables; needed to resume it"},
         "--database": {"help": "target database in the warehouse (default: %(default)s)"},
         "--modified-by": {"default": DEFAULT_MODIFIER, "help": "name to stamp on the rows"},
-        "--lookup-dir": {"help": "folder of <lookup>.csv files (default: the standard entries)"},
+        "--lookup-dir": {"help": "folder of <lookup>.csv files to use instead of standard entries"},
         "--checks": {"type": Path, "help": "JSON file of checks per table and column"},
         "--step": {"choices": STEPS, "help": "run only this step"},
         "--restart": {"action": "store_true", "help": "do not resume an unfinished run"},

@@ -11,7 +11,7 @@ from twinledger.functions.columns import any_of, is_true
 from twinledger.model import CHANGE_ORDER, INTERNAL, SYSTEMS, System
 from twinledger.operators.frames import stack
 from twinledger.operators.reconcile import billing_side, internal_side, judge_pairs
-from twinledger.operators.skew import split_join
+from twinledger.operators.skew import fits_broadcast, split_join
 from twinledger.operators.staging import (
     INTERNAL_FIELDS,
     stage_internal,
@@ -37,7 +37,11 @@ def delete_insert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     Null keys match nothing. Columns that only the batch has are added after the target's.
     """
-    untouched = split_join(target, batch.select(key).distinct(), key, "left_anti")
+    keys = batch.select(key).distinct()
+    if fits_broadcast(keys):
+        untouched = target.join(F.broadcast(keys), key, "left_anti")
+    else:
+        untouched = split_join(target, keys, key, "left_anti")
     inserted = batch.where(~F.col("is_deleted")).drop("is_deleted")
     return stack([untouched.select(*target.columns), inserted])
 

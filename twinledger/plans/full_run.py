@@ -44,8 +44,8 @@ STEPS = {
 class FullRun:
     """One run over a folder of exports. Failed checks are recorded and do not stop it.
 
-    Without ``lookup_dir`` the standard lookups are used, and an absent sheet counts as empty.
-    With ``strict``, time text that cannot be read stops the run at staging.
+    Without ``lookup_dir``, the warehouse keeps its lookups, or starts from the standard ones. An
+    absent sheet counts as empty. With ``strict``, unreadable time text stops the run at staging.
     """
 
     warehouse: Warehouse
@@ -130,7 +130,8 @@ class FullRun:
         )
 
     def _lookups(self, transaction: Transaction) -> None:
-        ingestion.write_lookups(self.warehouse.spark, self.lookup_dir, transaction)
+        if self.lookup_dir or not transaction.tables:
+            ingestion.write_lookups(self.warehouse.spark, self.lookup_dir, transaction)
 
     def _raw_checks(self, transaction: Transaction) -> None:
         tables = {system.export: rows for system, rows in self._inputs().exports.items()}
