@@ -111,8 +111,9 @@ def test_bands_on_sample_hostile_and_empty_tables(spark, on_all_tables):
         [5, -5, 5, 6],
         [3600 * SECOND + Random(number).randrange(1000) for number in range(60)],
         [0, 1, 2, 3, 50, 51, 10**17],
+        [10**17 + number for number in range(5)],
     ],
-    ids=["two values", "within a millisecond", "one far out"],
+    ids=["two values", "within a millisecond", "one far out", "equal logarithms"],
 )
 def test_bands_of_delays_that_lie_very_close(spark, tmp_path, delays):
     assert_banded(spark, with_delays(tmp_path, TRIAL=delays))

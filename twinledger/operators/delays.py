@@ -73,27 +73,27 @@ class _Moments:
         return None if (low, high) == (self.least, self.greatest) else (low, high)
 
 
-def clip_outliers(histogram: DataFrame, deviations: int = 3, max_rounds: int = 25) -> DataFrame:
+def clip_outliers(histogram: DataFrame, deviations: int = 3, max_passes: int = 25) -> DataFrame:
     """Each plan group's mean and deviation after repeatedly dropping the delays far from the mean.
 
     What is kept is always a range of delays, so a pass is one aggregate that returns a row per
     group. Whole-number arithmetic decides delays that lie exactly on a border.
     """
     initial = _moments(histogram)
-    kept, rounds = dict(initial), dict.fromkeys(initial, 0)
-    for number in range(1, max_rounds + 1):
+    kept, passes = dict(initial), dict.fromkeys(initial, 0)
+    for number in range(1, max_passes + 1):
         ranges = {group: moments.clipped_range(deviations) for group, moments in kept.items()}
         ranges = {group: bounds for group, bounds in ranges.items() if bounds}
         if not ranges:
             break
         kept |= _moments(histogram.where(_within(ranges)))
-        rounds |= dict.fromkeys(ranges, number)
+        passes |= dict.fromkeys(ranges, number)
     return literal_rows(
         histogram.sparkSession,
         [
             (
                 group,
-                rounds[group],
+                passes[group],
                 moments.users,
                 initial[group].users - moments.users,
                 moments.total / (moments.users * MICROS_PER_SECOND),

@@ -18,6 +18,8 @@ from twinledger.operators.skew import hot_keys, split_join
 from twinledger.sources.scratch import materialize
 
 TASK_EDGES = 100_000
+# A pass that leaves more than this share of the pairs has run into chains.
+_STALLED_SHARE = 0.75
 
 
 def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -50,16 +52,22 @@ def greedy_matching(pairs: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame
     """What accepting distinct pairs (cost, left, right) in that order gives, using each id once.
 
     A pair that comes first for both of its ids is certain to be accepted, so all of those are
-    taken at once. The first pairs of what remains depend on no later ones and are settled in turn.
+    taken at once, which usually removes most pairs. Along a chain it removes only two at a time.
+    The first ``task_edges`` pairs, which depend on no later ones, are then settled in order.
     """
-    remaining = materialize(pairs)
-    accepted = []
+    remaining, accepted = materialize(pairs), []
+    size, in_order = remaining.count(), False
     while True:
-        for select in (_first_for_both, lambda rest: _settle_first(rest, task_edges)):
-            accepted.append(materialize(select(remaining)))
-            remaining = materialize(_without_ids(remaining, accepted[-1]))
-            if remaining.isEmpty():
-                return stack(accepted)
+        chosen = _settle_first(remaining, task_edges) if in_order else _first_for_both(remaining)
+        accepted.append(materialize(chosen))
+        if in_order and size <= task_edges:
+            break
+        remaining = materialize(_without_ids(remaining, accepted[-1]))
+        earlier_size, size = size, remaining.count()
+        if size == 0:
+            break
+        in_order = size <= task_edges or (not in_order and size > _STALLED_SHARE * earlier_size)
+    return stack(accepted)
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:

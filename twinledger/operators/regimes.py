@@ -40,7 +40,8 @@ def delay_regimes(users: DataFrame, bands: int = 4) -> DataFrame:
         weights = cells["users"].to_numpy(float)
         borders, cost = _best_borders((low + high) / 2, weights, min(bands, len(cells)))
         rounding = weights * ((high - low) / 2) ** 2
-        if rounding.sum() <= _MAX_ROUNDING_SHARE * cost:
+        has_all_bands = len(cells) >= bands or (cells["min_us"] == cells["max_us"]).all()
+        if has_all_bands and rounding.sum() <= _MAX_ROUNDING_SHARE * cost:
             break
         cuts = _finer_cuts(cells, rounding)
         cut_list = constant(cuts, "array<bigint>")
@@ -78,7 +79,7 @@ def _count_cells(delays: DataFrame) -> pd.DataFrame:
 
 
 def _finer_cuts(cells: pd.DataFrame, rounding: np.ndarray) -> list[int]:
-    """The present cell borders, and more of them inside the cells that round the most."""
+    """The present cell borders, and more of them inside the coarsest cells."""
     cuts = set(cells["min_us"].tolist())
     coarsest = cells.iloc[np.argsort(-rounding, kind="stable")[:_REFINED_CELLS]]
     for low, high in coarsest[list(_ENDS)].to_numpy().tolist():

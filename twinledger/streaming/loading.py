@@ -14,6 +14,7 @@ from twinledger.sources.database import Transaction
 from twinledger.sources.schemas import EXPORT_FILES, EXPORT_LINES
 from twinledger.streaming.runner import CATCH_UP, Pace, StreamJob, append_unseen
 
+EXPORT_INGEST = "export_ingest"
 LOADED_ROWS = "loaded_rows"
 REJECTED_LINES = "rejected_lines"
 STAGED_CHANGES = "staged_billing_changes"
@@ -26,19 +27,19 @@ def stream_export_ingest(
 
     Returns every line seen so far with its outcome and, if it was loaded, its cells.
     """
-    job = StreamJob(spark, data_dir, warehouse_dir, "export_ingest", pace)
+    job = StreamJob(spark, data_dir, warehouse_dir, EXPORT_INGEST, pace)
     identity = ("line_id", "file_id", "table_name", "outcome")
 
     def route(transaction: Transaction, lines: DataFrame) -> None:
         # The files are read anew for each batch, so one that was listed meanwhile is known.
         sheets = Sheets(job.data.table(EXPORT_FILES), lines)
         judged, is_loaded = sheets.outcomes(), F.col("outcome") == LOADED
-        loaded = judged.where(is_loaded).select(*identity, sheets.cells().alias("cells"))
+        loaded = judged.where(is_loaded).select(*identity, "columns", sheets.cells().alias("cells"))
         transaction.append(LOADED_ROWS, loaded, partition_by=["table_name"])
         transaction.append(REJECTED_LINES, judged.where(~is_loaded).select(*identity, "line_text"))
 
     job.run(job.read(EXPORT_LINES), route)
-    return stack(map(job.database.read, (LOADED_ROWS, REJECTED_LINES))).drop("line_text")
+    return stack(map(job.database.read, (LOADED_ROWS, REJECTED_LINES))).select(*identity, "cells")
 
 
 def stream_stage_billing_changes(
