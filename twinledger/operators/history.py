@@ -138,7 +138,10 @@ def mismatch_episodes(
     ``users`` is the comparison of the exports; an episode that began there has no ``started_at``.
     """
     updates = status_updates(feeds, vocabulary).where(F.col("user_id").isNotNull())
-    instants = materialize(stack([last_updates(updates, "changed_at"), _exported_statuses(users)]))
+    settled = stack([last_updates(updates, "changed_at"), _exported_statuses(users)])
+    # Of an update, only its status matters from here on; a side without one stays null.
+    statuses = {side: F.col(side).dropFields(*CHANGE_ORDER, "is_live") for side in _SIDES}
+    instants = materialize(settled.withColumns(statuses))
     window = SplitWindow(instants, ["user_id"], ["changed_at"])
     held = window.scan(
         instants, prior_internal=previous(INTERNAL.name), prior_billing=previous(BILLING.name)

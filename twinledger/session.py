@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,19 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` for which the session has no own value."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that none leaves cores idle while its last tasks end.
 

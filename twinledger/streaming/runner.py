@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 
 from twinledger.model import SYSTEMS, System
 from twinledger.operators.skew import fits_broadcast
+from twinledger.session import default_settings
 from twinledger.sources.database import Transaction, Warehouse
 from twinledger.sources.dataset import Dataset
 from twinledger.sources.scratch import scratch_scope
 
 _LAST_BATCH = "last_batch"
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State per subscriber outgrows the heap, so it is kept in RocksDB and only its changes are saved.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -74,17 +80,9 @@ class StreamJob:
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(publish)
         )
-        # State per subscriber outgrows the heap, so it is kept in RocksDB unless the session has
-        # chosen a store. A query copies the settings when it starts.
-        conf = stream.sparkSession.conf
-        has_store = conf.get(_STATE_STORE_SETTING, None) is not None
-        try:
-            if not has_store:
-                conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        # A query copies the session's settings when it starts.
+        with default_settings(stream.sparkSession, _STATE_SETTINGS):
             query = writer.start()
-        finally:
-            if not has_store:
-                conf.unset(_STATE_STORE_SETTING)
         query.awaitTermination()
         if not self.database.tables():
             # Nothing has arrived yet, so the tables start out empty.
