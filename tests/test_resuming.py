@@ -121,6 +121,13 @@ def test_a_stream_may_start_before_any_file_and_lose_a_batch(spark, tmp_path, wa
     assert sorted(row.change_id for row in stage().collect()) == [1, 2]
 
 
+def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, empty_dir, warehouse):
+    with warehouse.database(state.BILLING_STATE).transaction() as transaction:
+        transaction.record("last_batch", 3)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        state.stream_current_billing_state(spark, empty_dir, warehouse.path)
+
+
 def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path, warehouse):
     data_dir = write_tables(tmp_path / "data", billing_changes=[change(1, billing_row("A"))])
     name, pace = state.BILLING_STATE, Pace(interval="1 second")

@@ -2,6 +2,7 @@
 
 Each batch is published together with a note of the months applied so far. A job that is run again
 therefore goes on where it stopped, and picks up a month again only if more of it has arrived.
+The exports are read only by the first run; to start from newer ones, use a new ``warehouse_dir``.
 """
 
 from __future__ import annotations

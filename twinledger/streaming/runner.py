@@ -3,6 +3,8 @@
 No job here sets a watermark, because a change that is days late must still count. Replays are
 instead recognized in a stored table laid out by date, of which a micro-batch reads only the dates
 that it touches; so the state store never has to remember every change.
+
+The lookups are read when a stream starts. Restart it after changing them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from twinledger.sources.database import Transaction, Warehouse
 from twinledger.sources.dataset import Dataset
 from twinledger.sources.scratch import scratch_scope
 
+_CHECKPOINT = "_checkpoint"
 _LAST_BATCH = "last_batch"
 # State per subscriber outgrows the heap, so it is kept in RocksDB and only its changes are saved.
 _STATE_SETTINGS = {
@@ -63,6 +66,10 @@ class StreamJob:
 
     def run(self, stream: DataFrame, apply: Callable[[Transaction, DataFrame], object]) -> None:
         """Pass each micro-batch to ``apply``, and publish its writes together with its number."""
+        has_published = self.database.progress(_LAST_BATCH) is not None
+        if has_published and not self.database.folder.exists(_CHECKPOINT):
+            # Batch numbers would start over, and new rows would pass for published ones.
+            raise FileNotFoundError(f"{self.database.folder.path} has lost its {_CHECKPOINT}")
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= self.database.progress(_LAST_BATCH, -1):
@@ -76,7 +83,7 @@ class StreamJob:
         interval = self._pace.interval
         writer = (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.database.folder.child("_checkpoint"))
+            .option("checkpointLocation", self.database.folder.child(_CHECKPOINT))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(publish)
         )
