@@ -41,7 +41,7 @@ FEED_ANCHORS = tuple(datetime(2025, 7, 30, 22) + timedelta(hours=13 * step) for
 
 CELLS = (
     *("", "NA", '"NA"', " NA", "null", "None", '""', '""""', '"a,b"', '"say ""hi"""', "\\", "#1"),
-    *("TRUE", "false", "-7", "+0012", "1234567890123456789", "1.5", "1.", "😀", "a\rb", "\t"),
+    *("TRUE", "false", "-7", "+0012", "1234567890123456789", "1.5", "1.", "😀", "a\r\nb", "\t"),
 )
 BAD_LINES = ("", " ", "a;b;c", 'a"b,c', '"open,b', '"a"b,c', ' "a",b', ",,,,,,,,,,,,")
 HEADERS = (
