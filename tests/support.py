@@ -122,9 +122,9 @@ def failing_write(table: str) -> Iterator[None]:
 @contextmanager
 def failing_commit(after: int = 0, published: bool = False) -> Iterator[None]:
     """The block must stop ``after`` so many commits, before the next one or once it is made."""
-    commit, commits = Folder.create_text, count()
+    commit, commits = Folder.create, count()
 
-    def create_text(self, name, text):
+    def create(self, name, text):
         fails = next(commits) == after
         if published or not fails:
             commit(self, name, text)
@@ -132,7 +132,7 @@ def failing_commit(after: int = 0, published: bool = False) -> Iterator[None]:
             raise OSError("planted failure")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planted failure"):
-        patch.setattr(Folder, "create_text", create_text)
+        patch.setattr(Folder, "create", create)
         yield
 
 

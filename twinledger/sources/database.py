@@ -156,7 +156,7 @@ class Database:
         transaction = Transaction(self.folder, latest.tables, latest.progress)
         yield transaction
         commit = {"tables": transaction.tables, "progress": transaction.progress}
-        self._commits.create_text(commit_name, json.dumps(commit))
+        self._commits.create(commit_name, json.dumps(commit).encode())
 
     def tables(self) -> list[str]:
         return sorted(self.snapshot().tables)

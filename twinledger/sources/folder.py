@@ -39,12 +39,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; an existing one is never replaced."""
         draft = self._at(f"draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._at(name)):
