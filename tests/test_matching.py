@@ -108,15 +108,35 @@ def test_matching_completes_a_chain_longer_than_a_task_may_hold(spark):
     chain = [(cost, f"L{cost // 2}", f"R{(cost + 1) // 2}") for cost in range(120)]
     star = [(cost % 5, "hub", f"R{cost}") for cost in range(60)]
     pairs = spark.createDataFrame(chain + star, "cost bigint, left string, right string")
-    found = graph.greedy_matching(pairs, task_edges=50)
+    found = graph.greedy_matching(pairs, pass_pairs=50)
     assert_same_rows(found.collect(), accepted_in_order(chain + star))
 
 
-def test_components_span_graphs_larger_than_a_task_may_hold(spark):
+def test_separate_chains_take_no_more_passes_than_one(spark, monkeypatch):
+    passes, remove = [], graph._without_ids
+
+    def counting(*frames):
+        passes[-1] += 1
+        return remove(*frames)
+
+    monkeypatch.setattr(graph, "_without_ids", counting)
+    for chains in (1, 12):
+        rows = [
+            (cost, f"L{chain}.{cost // 2}", f"R{chain}.{(cost + 1) // 2}")
+            for chain, cost in product(range(chains), range(12))
+        ]
+        passes.append(0)
+        pairs = spark.createDataFrame(rows, "cost bigint, left string, right string")
+        found = graph.greedy_matching(pairs, pass_pairs=12)
+        assert_same_rows(found.collect(), accepted_in_order(rows))
+    assert passes == [2, 2]
+
+
+def test_components_span_long_chains_and_large_stars(spark):
     chain = [(f"chain {number}", f"chain {number + 1}") for number in range(200)]
     star = [("star hub", f"star {number}") for number in range(100)]
     links = spark.createDataFrame([*chain, *star, ("pair a", "pair b")], "a string, b string")
-    found = graph.connected_components(links, task_edges=30).collect()
+    found = graph.connected_components(links).collect()
     assert len(found) == 201 + 101 + 2
     assert len({row.component for row in found}) == 3
     assert all(row.node.split()[0] == row.component.split()[0] for row in found)

@@ -1,43 +1,39 @@
 """Connected components and greedy matching over tables of pairs.
 
-Both shrink the graph in distributed passes, each written to shared storage. A single task is
-only ever given ``task_edges`` edges, which lets long chains finish without a pass per link.
+Both shrink the graph in distributed passes, each written to shared storage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.operators.frames import stack
-from twinledger.operators.skew import hot_keys, split_join
+from twinledger.operators.skew import hot_keys, split_join, top_per_group
 from twinledger.sources.scratch import materialize
 
-TASK_EDGES = 100_000
+# How many pairs of one component a task settles in one pass.
+PASS_PAIRS = 100_000
 # A pass that leaves more than this share of the pairs has run into chains.
 _STALLED_SHARE = 0.75
+_PAIR = ("cost", "left", "right")
 
 
-def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``node`` and ``component`` (one of its nodes) for a frame of two text columns.
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (one of its nodes) for a frame of two columns of one type.
 
     Each pass merges every node into the neighbour that a fresh hash ranks first. That removes a
     constant share of the nodes on any graph, so the passes are logarithmic in its size
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = materialize(links.toDF("left", "right"))
-    merges = []
-    for seed in count():
-        merges.append(materialize(_first_neighbours(edges, seed)))
+    edges, merges = materialize(links.toDF("left", "right")), []
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_first_neighbours(edges, seed=len(merges))))
         edges = materialize(_contracted(edges, merges[-1]))
-        remaining = edges.count()
-        if remaining <= task_edges:
-            break
-    components = _components_in_task(edges) if remaining else merges.pop()
+    components = merges.pop()
     for merged in reversed(merges):
         onward = components.toDF("component", "final")
         components = materialize(
@@ -48,25 +44,24 @@ def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> Data
     return components
 
 
-def greedy_matching(pairs: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def greedy_matching(pairs: DataFrame, pass_pairs: int = PASS_PAIRS) -> DataFrame:
     """What accepting distinct pairs (cost, left, right) in that order gives, using each id once.
 
     A pair that comes first for both of its ids is certain to be accepted, so all of those are
     taken at once, which usually removes most pairs. Along a chain it removes only two at a time.
-    The first ``task_edges`` pairs, which depend on no later ones, are then settled in order.
+    After such a pass, all components settle their first ``pass_pairs`` pairs in order, side by
+    side: these depend neither on later pairs nor on other components.
     """
     remaining, accepted = materialize(pairs), []
-    size, in_order = remaining.count(), False
-    while True:
-        chosen = _settle_first(remaining, task_edges) if in_order else _first_for_both(remaining)
+    size, stalled = remaining.count(), False
+    while size or not accepted:
+        if stalled and "component" not in remaining.columns:
+            remaining = materialize(_with_components(remaining))
+        chosen = _settle_in_order(remaining, pass_pairs) if stalled else _first_for_both(remaining)
         accepted.append(materialize(chosen))
-        if in_order and size <= task_edges:
-            break
         remaining = materialize(_without_ids(remaining, accepted[-1]))
         earlier_size, size = size, remaining.count()
-        if size == 0:
-            break
-        in_order = size <= task_edges or (not in_order and size > _STALLED_SHARE * earlier_size)
+        stalled = not stalled and size > _STALLED_SHARE * earlier_size
     return stack(accepted)
 
 
@@ -92,22 +87,10 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def _components_in_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for left, right in batch.itertuples(index=False):
-                parent[root(left)] = root(right)
-        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
-
-    return edges.coalesce(1).mapInPandas(union_find, "node string, component string")
+def _with_components(pairs: DataFrame) -> DataFrame:
+    left, right = (F.concat(F.lit(f"{side}:"), side) for side in ("left", "right"))
+    components = connected_components(pairs.select(left, right))
+    return split_join(pairs.withColumn("node", left), components, "node", "inner").drop("node")
 
 
 def _first_for_both(pairs: DataFrame) -> DataFrame:
@@ -119,20 +102,23 @@ def _first_for_both(pairs: DataFrame) -> DataFrame:
     return firsts.groupBy(*firsts.columns).count().where(F.col("count") == 2).drop("count")
 
 
-def _settle_first(pairs: DataFrame, limit: int) -> DataFrame:
-    def accept_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _settle_in_order(pairs: DataFrame, limit: int) -> DataFrame:
+    def accept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lefts, rights = set(), set()
         for batch in batches:
             kept = []
-            for index, _, left, right in batch.itertuples():
+            for index, place, left, right in batch[["place", "left", "right"]].itertuples():
+                if place == 1:
+                    lefts, rights = set(), set()
                 if left not in lefts and right not in rights:
                     lefts.add(left)
                     rights.add(right)
                     kept.append(index)
             yield batch.loc[kept]
 
-    first = pairs.orderBy("cost", "left", "right").limit(limit)
-    return first.mapInPandas(accept_in_order, pairs.schema)
+    first = top_per_group(pairs, "component", [F.col(name) for name in _PAIR], limit, "place")
+    ordered = first.sortWithinPartitions("component", "place")
+    return ordered.mapInPandas(accept, ordered.schema).select(*_PAIR)
 
 
 def _without_ids(pairs: DataFrame, accepted: DataFrame) -> DataFrame:
