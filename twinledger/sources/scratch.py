@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -11,9 +11,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinledger.session import default_settings
 from twinledger.sources.folder import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
 
@@ -57,6 +59,15 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the scratch tables and shuffles behind it."""
+    path = new_scratch_path(spark)
+    with scratch_scope(), default_settings(spark, {_SHUFFLE_CLEANUP: "true"}):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="twinledger-")
