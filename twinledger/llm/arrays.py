@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -68,3 +70,17 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def tally_rows(
+    values: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values of each row in ascending order, how often each occurs, and offsets."""
+    ordered = values.copy()
+    for start, stop in pairwise(offsets.tolist()):
+        ordered[start:stop].sort()
+    is_first = np.ones(len(ordered) + 1, bool)
+    is_first[1:-1] = ordered[1:] != ordered[:-1]
+    is_first[offsets] = True
+    firsts = np.flatnonzero(is_first)
+    return ordered.take(firsts[:-1]), np.diff(firsts), np.searchsorted(firsts, offsets)

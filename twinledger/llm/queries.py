@@ -5,14 +5,18 @@ Every function takes a session and a data folder that holds its tables as ``<nam
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.llm import bpe
 from twinledger.llm.batches import whole_text
+from twinledger.llm.decontamination import completion_items, with_leaks
+from twinledger.llm.jaccard import near_duplicate_groups
+from twinledger.llm.language import fit_languages, identify
 from twinledger.llm.tables import BYTE_TOKENIZER, PIECE_TOKENIZER, read_table, tokenizer_path
 from twinledger.llm.token_counts import token_count
 from twinledger.llm.token_shards import read_token_shards, write_token_shards
+from twinledger.llm.toxicity import fit_toxicity, toxicity
 from twinledger.sources.scratch import new_scratch_path
 
 
@@ -28,6 +32,11 @@ def token_counts(
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those linked by sharing 80% of 5-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def token_shards(
     spark: SparkSession,
     data_dir: str,
@@ -43,6 +52,32 @@ def token_shards(
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, with the evidence for the clearest."""
+    items = completion_items(read_table(spark, data_dir, "benchmark"))
+    searched = with_leaks(read_table(spark, data_dir, "documents"), items)
+    return searched.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.get("leaks", 0).alias("clearest"),
+    ).select("doc_id", "contaminated", "n_items", "clearest.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's chance of being toxic and its nearest examples; a quarter is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    judged = docs.select("doc_id", toxicity("text", model).alias("found"))
+    return judged.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= threshold).cast("int").alias("predicted"),
+        F.col("found.evidence.doc_id").alias("nearest_examples"),
+    )
+
+
 def bpe_codec(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document; give its number of tokens and digests of ids and text."""
     coded = bpe.encode_and_decode("text", tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
@@ -54,3 +89,21 @@ def bpe_codec(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
         F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its number of language spans; a quarter is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_languages(docs.where(~_held_out()))
+    return docs.select("doc_id", identify("text", model).alias("found")).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.size("found.spans").cast("long").alias("n_spans"),
+    )
+
+
+def _held_out() -> Column:
+    """The quarter of the documents from whose labels nothing is learnt."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
