@@ -11,17 +11,20 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def platt_scaling(outputs: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def platt_scaling(
+    outputs: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     """Slope and intercept of the sigmoid that best maps outputs on unseen rows to their labels.
 
+    ``counts`` says how many rows each entry stands for.
     As in Platt (1999), the targets stop short of 0 and 1 by one imagined row of the other class,
     so that the fit is finite where the classes do not overlap, or where one is missing.
     """
-    positives = labels.sum()
-    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+    positives, negatives = (labels != 0) @ counts, (labels == 0) @ counts
+    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs, line = np.column_stack([outputs, np.ones(len(outputs))]), np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         chance = sigmoid(inputs @ line)
-        curvature = inputs.T * (chance * (1 - chance)) @ inputs + 1e-3 * np.eye(2)
-        line += np.linalg.solve(curvature, inputs.T @ (targets - chance)) / 2
+        curvature = inputs.T * (counts * chance * (1 - chance)) @ inputs + 1e-3 * np.eye(2)
+        line += np.linalg.solve(curvature, inputs.T @ (counts * (targets - chance))) / 2
     return float(line[0]), float(line[1])

@@ -8,15 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.llm import bpe
+from twinledger.llm import bpe, pii
 from twinledger.llm.batches import whole_text
 from twinledger.llm.decontamination import completion_items, with_leaks
 from twinledger.llm.jaccard import near_duplicate_groups
 from twinledger.llm.language import fit_languages, identify
+from twinledger.llm.neighbours import nearest_neighbours
 from twinledger.llm.tables import BYTE_TOKENIZER, PIECE_TOKENIZER, read_table, tokenizer_path
 from twinledger.llm.token_counts import token_count
 from twinledger.llm.token_shards import read_token_shards, write_token_shards
 from twinledger.llm.toxicity import fit_toxicity, toxicity
+from twinledger.llm.warc_reader import read_warc
+from twinledger.llm.warc_writer import write_warc
 from twinledger.sources.scratch import new_scratch_path
 
 
@@ -78,6 +81,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is a multiple of 100."""
+    rows = read_table(spark, data_dir, "embeddings")
+    found = nearest_neighbours(rows, rows.where(F.col("vec_id") % 100 == 0))
+    return found.withColumnRenamed("distance", "score")
+
+
 def bpe_codec(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document; give its number of tokens and digests of ids and text."""
     coded = bpe.encode_and_decode("text", tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
@@ -91,6 +101,20 @@ def bpe_codec(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     )
 
 
+def warc_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages, and describe the record of each as it is read back."""
+    path = output_dir or new_scratch_path(spark)
+    write_warc(read_table(spark, data_dir, "pages"), path)
+    fields = F.col("fields")
+    return read_warc(spark, path).select(
+        fields["page-id"].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        fields["refers-to-page-id"].cast("long").alias("refers_to"),
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and its number of language spans; a quarter is held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -104,6 +128,27 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of each document's certain personal data, and all of its spans."""
+    found = pii.personal_spans("text", pii.standard_model(spark))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", found.alias("found"))
+    certain = F.filter("found", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return docs.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
+
+
 def _held_out() -> Column:
     """The quarter of the documents from whose labels nothing is learnt."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -199,7 +199,7 @@ def _indexed(examples: pa.Table, vectorizer: Vectorizer, neighbours: int) -> Tox
     own = np.arange(count)[:, None]
     others = own, np.argsort(nearest == own, axis=1, kind="stable")[:, :-1]
     votes = _votes(is_toxic, nearest[others], cosines[others])
-    line = platt_scaling(votes, is_toxic) if count else (0.0, -np.inf)
+    line = platt_scaling(votes, is_toxic, np.ones(count)) if count else (0.0, -np.inf)
     return ToxicityModel(vectorizer, index, examples["id"].to_numpy(), is_toxic, neighbours, *line)
 
 
