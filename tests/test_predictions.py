@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, run_sql
+from tests.support import by_key, run_sql, write_tables
 from twinledger.definitions import Definitions
 from twinledger.functions.text import canonical_id
 from twinledger.operators import features, learning
@@ -111,6 +111,15 @@ def test_orphan_scores(spark, data_dir):
     )
 
 
+def test_long_ids_are_ranked_by_distances_of_many_edits(spark, tmp_path):
+    # Made-up ids: true pairs are 5 to 7 edits apart and false ones 15 to 24.
+    edits = {number: (5 + number % 3, 15 + number // 2 % 10)[number % 2] for number in range(400)}
+    labels = {number: count < 10 for number, count in edits.items()}
+    reviews = [(n, "A" * 24, ("B" * edits[n]).ljust(24, "A"), labels[n]) for n in edits]
+    scored = predictions.score_orphan_matches(spark, write_tables(tmp_path, match_reviews=reviews))
+    assert_as_good_as({n: -count for n, count in edits.items()}, labels, by_key(scored, "review_id"))
+
+
 def test_held_out_labels_have_no_influence(spark):
     number = F.col("id")
     examples = learning.with_features(spark.range(200), {"kind": number % 3})

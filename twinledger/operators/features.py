@@ -11,15 +11,12 @@ from twinledger.functions.columns import is_true
 from twinledger.functions.text import canonical_id
 from twinledger.functions.times import from_utc, local_date, parse_date
 from twinledger.model import CANCELED
-from twinledger.operators.learning import with_features
+from twinledger.operators.learning import with_amounts, with_features
 from twinledger.operators.reconcile import is_late, is_timed
 from twinledger.operators.skew import hot_keys, split_join
 from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
 
-# Ids that are further apart than this are all equally unrelated.
-_MAX_EDITS = 4
-
 
 def payment_features(payments: DataFrame) -> DataFrame:
     """Describe rows by their ``plan`` and their ``payment_timestamp`` in UTC."""
@@ -99,7 +96,8 @@ def pair_features(pairs: DataFrame, users: DataFrame) -> DataFrame:
         joined = split_join(joined, side, key, "left", hot_keys(pairs, key))
 
     app, provider = F.col("app"), F.col("provider")
-    edits = F.levenshtein(*(canonical_id(F.col(key)) for key in sides), _MAX_EDITS)
+    joined = joined.withColumn("edits", F.levenshtein(*(canonical_id(F.col(key)) for key in sides)))
+    edits = F.col("edits")
     hours_apart = F.abs(app["at"] - provider["at"]).cast("bigint") / 3600
     close_in_time = hours_apart <= 48
     features = {
@@ -110,7 +108,9 @@ def pair_features(pairs: DataFrame, users: DataFrame) -> DataFrame:
         "edits_and_time": F.concat_ws("|", edits, close_in_time),
         **{f"same_{field}": app[field] == provider[field] for field in ("plan", "status", "end")},
     }
-    return with_features(joined, features).drop("app", "provider")
+    # As an amount, the distance also ranks pairs at distances that training never saw.
+    described = with_amounts(with_features(joined, features), {"log_edits": F.log1p(edits)})
+    return described.drop("app", "provider", "edits")
 
 
 def _internal_record() -> Column:

@@ -1,6 +1,6 @@
-"""Logistic regression over categorical features, trained on counts instead of on rows.
+"""Logistic regression over mostly categorical features, trained on counts instead of on rows.
 
-*Examples* are rows with text feature columns, a boolean label and the boolean ``held_out``.
+*Examples* are rows with feature columns, a boolean label and the boolean ``held_out``.
 """
 
 from __future__ import annotations
@@ -31,6 +31,13 @@ def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def with_amounts(rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add each amount as a numeric feature, which gets one coefficient for all its values."""
+    return rows.withColumns(
+        {f"{FEATURE_PREFIX}{name}": amount.cast("double") for name, amount in amounts.items()}
+    )
+
+
 def train(examples: DataFrame, label: str, shrinkage: float = 2.0) -> PipelineModel:
     """Fit a model to the labelled examples that are not held out.
 

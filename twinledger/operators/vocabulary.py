@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from functools import cached_property
 
@@ -20,11 +21,13 @@ class Lookup:
     """A table that gives one ``value`` per ``key``. Keys match exactly; unknown ones give null.
 
     A short lookup becomes a literal map in the plan, which needs no join and disappears when its
-    result is not used. A longer one is joined, and Spark broadcasts it if its size allows.
+    result is not used. A longer one is joined, and Spark broadcasts it if its size allows. At
+    either size, a lookup that lists a key twice is refused.
     """
 
     def __init__(self, table: DataFrame, key: str, value: str):
-        self._table = table.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
+        self._key = key
+        self._table = table.select(key, value).toDF("_key", "_value").dropna(subset="_key")
 
     def translate(self, rows: DataFrame, column: str, target: str) -> DataFrame:
         """Look up ``column`` and put its value in ``target``, which may be the same column."""
@@ -41,9 +44,15 @@ class Lookup:
     @cached_property
     def _literal(self) -> Column | None:
         entries = self._table.take(MAX_INLINE_ENTRIES + 1)
-        if len(entries) > MAX_INLINE_ENTRIES:
-            return None
-        return constant(dict(entries), "map<string, string>")
+        is_long = len(entries) > MAX_INLINE_ENTRIES
+        if is_long:
+            commonest = self._table.groupBy("_key").count().orderBy(F.desc("count")).take(1)
+        else:
+            commonest = Counter(key for key, _ in entries).most_common(1)
+        for key, count in commonest:
+            if count > 1:
+                raise ValueError(f"the lookup of {self._key} lists {key!r} more than once")
+        return None if is_long else constant(dict(entries), "map<string, string>")
 
 
 class Vocabulary:
