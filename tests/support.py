@@ -106,16 +106,19 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
 @contextmanager
 def failing_write(table: str) -> Iterator[None]:
     """The block must stop on a failure that strikes just after ``table`` is written."""
-    write = Transaction.replace
 
-    def replace(self, name, rows, **layout):
-        stored = write(self, name, rows, **layout)
-        if name == table:
-            raise OSError("planted failure")
-        return stored
+    def then_fail(write):
+        def failing(self, name, *rows, **layout):
+            stored = write(self, name, *rows, **layout)
+            if name == table:
+                raise OSError("planted failure")
+            return stored
+
+        return failing
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="planted failure"):
-        patch.setattr(Transaction, "replace", replace)
+        for method in ("replace", "extend", "adopt"):
+            patch.setattr(Transaction, method, then_fail(getattr(Transaction, method)))
         yield
 
 
@@ -125,7 +128,7 @@ def failing_commit(after: int = 0, published: bool = False) -> Iterator[None]:
     commit, commits = Folder.create, count()
 
     def create(self, name, text):
-        fails = next(commits) == after
+        fails = self.path.endswith("_commits") and next(commits) == after
         if published or not fails:
             commit(self, name, text)
         if fails:

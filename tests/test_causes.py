@@ -38,10 +38,12 @@ def test_planted_causes_are_found(spark, tmp_path):
         app_row("forgotten", status="trial"),
         app_row("lagging", status="trial", last_updated=recently),
         app_row("TYPO"),
+        app_row("K7Q2M", last_updated="2024-05-05 10:00:00"),
         *(app_row(user, last_updated="2024-05-05 10:00:00") for user in stranded),
     ]
     billing = [
         *map(billing_row, [*plain, "slow", "drifted", "forgotten", "cus_typo"]),
+        billing_row("K7Q2N", current_period_start="2024-05-05 09:00:00"),
         billing_row("lagging", current_period_start=recently),
     ]
     # The provider reports every hour, except from the fourth to the eighth.
@@ -62,8 +64,10 @@ def test_planted_causes_are_found(spark, tmp_path):
         billing_changes=[change(hour, row, at=hour * HOUR) for hour, row in heartbeat.items()],
     )
     duplicate, status = "duplicate_internal_record", "status_mismatch"
+    found = root_cause_attribution(spark, data_dir).collect()
+    assert {row.user_id for row in found if row.by_elimination} == {"dropped", "forgotten", "drifted"}
     assert_same_rows(
-        (row[:4] for row in root_cause_attribution(spark, data_dir).collect()),
+        (row[:4] for row in found),
         [
             ("twin", duplicate, "double_write", "written_twice_within_seconds"),
             ("rival", duplicate, "double_write", "written_twice_within_seconds"),
@@ -77,6 +81,8 @@ def test_planted_causes_are_found(spark, tmp_path):
             ("drifted", "plan_mismatch", "lost_update", "unhealed_since_the_export"),
             ("TYPO", "missing_in_billing", "lost_update", "filed_under_a_misspelt_id"),
             ("cus_typo", "missing_in_internal", "lost_update", "filed_under_a_misspelt_id"),
+            ("K7Q2M", "missing_in_billing", "lost_update", "filed_under_a_misspelt_id"),
+            ("K7Q2N", "missing_in_internal", "lost_update", "filed_under_a_misspelt_id"),
             ("silent", status, "provider_outage", "changed_while_provider_was_silent"),
             *(
                 (user, "missing_in_billing", "provider_outage", "activated_on_an_outage_day")

@@ -1,5 +1,6 @@
 """Incremental jobs and streams end up with the same rows however their input is cut and stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
@@ -20,7 +21,7 @@ from tests.support import (
 )
 from twinledger.definitions import Definitions
 from twinledger.jobs import all_jobs
-from twinledger.operators import changes
+from twinledger.operators import sketches
 from twinledger.plans import incremental
 from twinledger.sources import keyed
 from twinledger.streaming import alerts, loading, state
@@ -83,11 +84,57 @@ def test_only_changed_users_are_written_and_no_month_twice(spark, tmp_path, ware
     assert written == [sorted(users), ["U1"], ["U2"]]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (incremental.upsert_delete_insert, incremental.REFRESHED_BILLING),
+        (incremental.merge_internal_changes, incremental.CURRENT_INTERNAL),
+        (incremental.incremental_reconciliation, incremental.CURRENT_RECONCILIATION),
+    ],
+)
+def test_a_replay_applies_no_batch_again(spark, tmp_path, warehouse, job, table):
+    feeds = {
+        feed: [change(1, row("A")), change(2, row(None)), change(3, row("A"), at=30 * 86400)]
+        for feed, row in (("internal_changes", app_row), ("billing_changes", billing_row))
+    }
+    data_dir = write_tables(tmp_path / "data", **feeds)
+    job(spark, data_dir, warehouse.path)
+    loads = warehouse.database(table).locations(table)
+    for feed, rows in feeds.items():
+        add_rows(data_dir, feed, rows[:2])
+    job(spark, data_dir, warehouse.path)
+    assert len(loads) == 3 and warehouse.database(table).locations(table) == loads
+
+
+def test_late_rows_of_july_never_undo_august(spark, tmp_path, warehouse):
+    august, name = 30 * 86400, incremental.REFRESHED_BILLING
+    first = [change(1, billing_row("A")), change(2, billing_row("C"))]
+    first += [change(3, billing_row("A"), august), change(4, billing_row("B"), august, deleted=True)]
+    data_dir = write_tables(
+        tmp_path / "data", billing_subscriptions=map(billing_row, "ABCDE"), billing_changes=first
+    )
+    incremental.upsert_delete_insert(spark, data_dir, warehouse.path)
+    # The files that were applied are spoilt on purpose, which shows that none is read again.
+    for file in (tmp_path / "data" / "billing_changes.parquet").iterdir():
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    late = [change(number, billing_row(user)) for number, user in enumerate("ABCD", start=5)]
+    add_rows(data_dir, "billing_changes", late)
+    with failing_commit(published=True):
+        incremental.upsert_delete_insert(spark, data_dir, warehouse.path)
+
+    database, columns = warehouse.database(name), ("customer_id", "change_id")
+    current = keyed.current_rows(database, name).select(*columns)
+    assert_same_rows(current.collect(), [("A", 3), ("C", 2), ("C", 7), ("D", 8), ("E", None)])
+    written = spark.read.parquet(database.locations(name)[-1]).select(*columns)
+    assert_same_rows(written.collect(), [("C", 2), ("C", 7), ("D", 8)])
+
+
 @pytest.mark.usefixtures("small_hot_keys")
 @pytest.mark.parametrize("name", ["upsert_delete_insert", "merge_internal_changes"])
 def test_batches_too_large_to_broadcast_give_the_same_rows(spark, hostile_dir, monkeypatch, name):
-    for module in (changes, keyed):
-        monkeypatch.setattr(module, "fits_broadcast", lambda rows: False)
+    monkeypatch.setattr(sketches, "fits_broadcast", lambda rows: False)
     assert_matches_sql(all_jobs()[name](spark, hostile_dir), hostile_dir, DEFINITIONS.sql(name))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, session_settings
 from twinledger.functions.times import moment
 from twinledger.operators import ordered, skew
-from twinledger.plans import issues, reconciliation, validation
+from twinledger.plans import issues, layers, reconciliation, validation
+from twinledger.sources.database import Transaction
 
 ROWS = 30_000
 # Without these, Spark would broadcast or merge the small test tables and so hide any skew.
@@ -48,6 +49,15 @@ def test_a_split_join_equals_the_plain_join(spark, skewed, how):
     assert_same_rows(split.collect(), skewed.join(per_key, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["left", "full"])
+def test_a_salted_join_equals_the_plain_join_and_spreads_it(spark, skewed, how):
+    keys = [None, "hot", "absent", *map(str, range(1000))]
+    per_key = spark.createDataFrame([(key, f"of {key}") for key in keys], "key string, mark string")
+    salted = skew.salted_join(skewed.select("key"), per_key, "key", how)
+    assert_same_rows(salted.collect(), skewed.select("key").join(per_key, "key", how).collect())
+    assert largest_share(salted) < 0.2
+
+
 def test_a_split_join_spreads_even_identical_rows(skewed):
     copies = skewed.select("key")
     per_key = copies.groupBy("key").agg(F.count("*").alias("size"))
@@ -120,7 +130,28 @@ def test_reports_scan_each_export_once_and_shuffle_only_aggregates(spark, sample
 
 
 @pytest.mark.usefixtures("small_hot_keys")
-def test_unused_columns_are_not_read_through_a_split_join(spark, samples):
+def test_a_cross_check_scans_each_export_once_and_only_the_columns_it_needs(spark, samples):
     plan = physical_plan(validation.check_status_agreement(spark, str(samples / "sf0.001")))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert "_salt" in plan and plan.count("FileScan") == 2
     assert "current_period" not in plan and "plan_name" not in plan
+
+
+@pytest.mark.usefixtures("small_hot_keys")
+def test_each_layer_scans_its_inputs_once_and_samples_none(spark, samples, monkeypatch):
+    plans, write = {}, Transaction.replace
+
+    def replace(self, name, rows, **layout):
+        plans[name] = physical_plan(rows)
+        return write(self, name, rows, **layout)
+
+    monkeypatch.setattr(Transaction, "replace", replace)
+    monkeypatch.delattr(skew, "hot_keys")
+    layers.categorize_user_issues(spark, str(samples / "sf0.001"))
+    shapes = {name: (plan.count("FileScan"), plan.count("Exchange")) for name, plan in plans.items()}
+    assert shapes == {
+        "internal_subscriptions": (1, 1),
+        "billing_subscriptions": (2, 2),
+        layers.RECONCILED: (2, 2),
+        layers.USER_ISSUES: (3, 1),
+        layers.USER_ISSUES_CSV: (1, 0),
+    }

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, session_settings
+from tests.support import assert_same_rows, failing_write, physical_plan, session_settings
+from twinledger.operators import sketches
 from twinledger.operators.frames import literal_rows
-from twinledger.sources import scratch
+from twinledger.sources import catalog, scratch
 from twinledger.sources.database import Database
 from twinledger.sources.keyed import KeyedTable
 
@@ -59,6 +60,44 @@ def test_appends_may_add_columns_but_not_change_them(spark, warehouse):
     assert_same_rows(warehouse.raw.read("users").collect(), [("a", 1, None), ("b", None, "web")])
 
 
+def test_commits_of_a_growing_table_keep_their_size_and_hide_failed_parts(spark, tmp_path, warehouse):
+    def extend(number):
+        with warehouse.raw.transaction() as transaction:
+            rows = literal_rows(spark, [(number, number % 2)], "id int, day int")
+            transaction.extend("events", rows, partition_by=["day"])
+
+    for number in range(8):
+        extend(number)
+    commits = (tmp_path / "warehouse" / "raw" / "_commits").glob("*.json")
+    assert len({commit.stat().st_size for commit in commits}) == 1
+    assert len(warehouse.raw.locations("events")) == 1
+
+    earlier = warehouse.raw.snapshot()
+    with failing_write("events"):
+        extend(99)
+    extend(9)
+    odd = warehouse.raw.snapshot().read_partitions("events", "day", [1, 5])
+    assert sorted(row.id for row in odd.collect()) == [1, 3, 5, 7, 9]
+    assert earlier.read("events").count() == 8
+    (view,) = catalog.register_views(warehouse, "growing")
+    assert sorted(row.id for row in spark.table(view).collect()) == [*range(8), 9]
+
+
+def test_views_of_keyed_tables_show_only_current_rows(spark, warehouse):
+    database = warehouse.database("some job")
+    table = KeyedTable(database, "rows", ["id"], max_updates=3, unique=False, remembers_removals=True)
+    for step, ids in enumerate(["aabcd", "bb", "c", "e", "a"]):
+        rows = literal_rows(spark, [(key, step) for key in [*ids, None]], "id string, step int")
+        with database.transaction() as transaction:
+            table.upsert(transaction, rows, remove_where=F.col("step") == 2)
+    expected = [("a", 4), ("b", 1), ("b", 1), ("d", 0), ("e", 3), *((None, n) for n in (0, 1, 3, 4))]
+    views = [*catalog.create_temporary_views(warehouse).values(), *catalog.register_views(warehouse, "a")]
+    assert views == ["some_job_rows", "a_some_job.rows"]
+    for view in views:
+        assert_same_rows(spark.table(view).collect(), expected)
+    assert ("c", 2) in table.read(with_removed=True).collect()
+
+
 @pytest.mark.parametrize("base_size", [5, 500], ids=["base rewritten", "updates merged"])
 def test_a_keyed_table_behaves_like_a_dictionary(spark, warehouse, base_size):
     table = KeyedTable(warehouse.core, "users", ["id"], max_updates=2)
@@ -74,14 +113,17 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, warehouse, base_size):
         assert len(warehouse.core.locations("users")) <= 2
 
 
-def test_reading_a_few_keys_filters_before_any_shuffle(spark, warehouse):
+@pytest.mark.parametrize("fits", [True, False], ids=["keys broadcast", "too many keys"])
+def test_reading_some_keys_filters_before_any_shuffle(spark, warehouse, monkeypatch, fits):
+    monkeypatch.setattr(sketches, "fits_broadcast", lambda keys: fits)
     table = KeyedTable(warehouse.core, "users", ["id"])
     for step, size in enumerate((100, 10)):
         with warehouse.core.transaction() as transaction:
             table.upsert(transaction, spark.range(size).withColumn("step", F.lit(step)))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = table.read_for(spark.range(9, 11))
-        shuffled_inputs = physical_plan(found).split("Exchange hashpartitioning")[1:]
+        shuffled_inputs = physical_plan(found).split("Exchange hashpartitioning(id")[1:]
+        assert shuffled_inputs
         assert all("LeftSemi" in plan.split("FileScan")[0] for plan in shuffled_inputs)
         assert_same_rows(found.collect(), [(9, 1), (10, 0)])
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import labels_where
+from twinledger.functions.columns import first_label, labels_where
 from twinledger.functions.times import from_utc, local_date, parse_time, seconds
 from twinledger.model import (
     BILLING,
@@ -18,13 +18,13 @@ from twinledger.model import (
     System,
 )
 from twinledger.operators.breakdowns import missing_days
-from twinledger.operators.changes import known_users, unchanged_comparison, updated_comparison
+from twinledger.operators.changes import is_known, unchanged_comparison, updated_comparison
 from twinledger.operators.frames import stack
-from twinledger.operators.orphans import link_mangled_ids
+from twinledger.operators.orphans import link_mangled_ids, match_candidates, settle_candidates
 from twinledger.operators.reconcile import compare_export_users, is_late, is_mismatched
 from twinledger.operators.skew import broadcast_if_small, split_join
 from twinledger.operators.staging import latest_internal
-from twinledger.operators.sync import join_silences, silent_days
+from twinledger.operators.sync import join_silences, silences
 from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
 
@@ -45,12 +45,13 @@ def attribute_causes(
 
     A disagreement is ``in_export``, ``still_open`` after all changes of the feeds, or both. It is
     judged where it first shows, and ``event_at`` is the user's latest event there, in UTC+8.
-    :func:`_explanations` lists the evidence in the order in which it is weighed.
+    :func:`_explanations` lists the evidence in the order in which it is weighed. Where none is
+    found, the update is taken as lost, and the verdict is marked ``by_elimination``.
     """
     exported = compare_export_users(exports[INTERNAL], exports[BILLING], vocabulary)
     exported = unchanged_comparison(materialize(exported))
-    current = known_users(updated_comparison(exported, feeds, vocabulary, with_untouched=True))
-    cases = materialize(_cases(exported, current))
+    current = updated_comparison(exported, feeds, vocabulary, with_untouched=True)
+    cases = materialize(_cases(exported, current.where(is_known())))
 
     outage_days = missing_days(exported).where("anomalous").select("activation_date", "anomalous")
     changes = stack(
@@ -61,19 +62,33 @@ def attribute_causes(
         F.min("changed_at").alias("first_change"), F.max("received_at").alias("last_arrival")
     )
     traces = (
-        join_silences(cases, "event_at", silent_days(feeds[BILLING]), "left")
+        join_silences(cases, "event_at", silences(feeds[BILLING]), "left")
         .join(broadcast_if_small(materialize(outage_days)), "activation_date", "left")
         .join(activity, "user_id", "left")
         .join(_twin_writes(exports[INTERNAL]), "user_id", "left")
-        .join(_misspelt_ids(cases), "user_id", "left")
+        .join(_misspelt_ids(cases, exported), "user_id", "left")
         .withColumn("feeds_end", changes.agg(F.max("changed_at")).scalar())
     )
     verdicts = [
         F.when(holds, F.struct(F.lit(cause).alias("root_cause"), F.lit(evidence).alias("evidence")))
         for cause, evidence, holds in _explanations()
     ]
+    fate = first_label(
+        {
+            "other_system_never_followed": ~F.col("in_export"),
+            "healed_only_by_a_much_later_change": ~F.col("still_open"),
+        },
+        "unhealed_since_the_export",
+    )
     return traces.withColumn("verdict", F.coalesce(*verdicts)).select(
-        "user_id", "disagreement", "verdict.*", "event_at", "in_export", "still_open"
+        "user_id",
+        "disagreement",
+        F.coalesce("verdict.root_cause", F.lit(LOST_UPDATE)).alias("root_cause"),
+        F.coalesce("verdict.evidence", fate).alias("evidence"),
+        F.isnull("verdict").alias("by_elimination"),
+        "event_at",
+        "in_export",
+        "still_open",
     )
 
 
@@ -104,9 +119,6 @@ def _explanations() -> list[tuple[str, str, Column]]:
         (SYNC_DELAY, "recorded_by_both_but_apart", lagged),
         (SYNC_DELAY, "healed_soon_after_the_export", healed & followed_soon),
         (SYNC_DELAY, "arrived_too_recently_to_have_synced", is_new & in_flight),
-        (LOST_UPDATE, "other_system_never_followed", is_new),
-        (LOST_UPDATE, "healed_only_by_a_much_later_change", healed),
-        (LOST_UPDATE, "unhealed_since_the_export", F.lit(True)),
     ]
 
 
@@ -147,9 +159,11 @@ def _disagreements(comparison: DataFrame, details_name: str) -> DataFrame:
     )
 
 
-def _misspelt_ids(cases: DataFrame) -> DataFrame:
+def _misspelt_ids(cases: DataFrame, exported: DataFrame) -> DataFrame:
+    """Orphans whose partner is known under a mangled id, or under one that is an edit away."""
     orphans = cases.where(F.col("disagreement").isin(*_MISSING))
-    links = link_mangled_ids(orphans).where(F.col("user_id") != F.col("customer_id"))
+    mangled = link_mangled_ids(orphans).where(F.col("user_id") != F.col("customer_id"))
+    links = stack([mangled, settle_candidates(match_candidates(exported))])
     ids = links.select(F.explode(F.array("user_id", "customer_id")).alias("user_id"))
     return ids.distinct().withColumn("is_misspelt", F.lit(True))
 

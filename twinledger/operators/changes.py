@@ -11,7 +11,7 @@ from twinledger.functions.columns import any_of, is_true
 from twinledger.model import CHANGE_ORDER, INTERNAL, SYSTEMS, System
 from twinledger.operators.frames import stack
 from twinledger.operators.reconcile import billing_side, internal_side, judge_pairs
-from twinledger.operators.skew import fits_broadcast, split_join
+from twinledger.operators.skew import split_join
 from twinledger.operators.staging import (
     INTERNAL_FIELDS,
     stage_internal,
@@ -19,6 +19,7 @@ from twinledger.operators.staging import (
     standardize_internal,
 )
 from twinledger.operators.vocabulary import Vocabulary
+from twinledger.sources.scratch import materialize
 
 
 def last_changes(feed: DataFrame, system: System) -> DataFrame:
@@ -32,18 +33,19 @@ def last_changes(feed: DataFrame, system: System) -> DataFrame:
     )
 
 
-def delete_insert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Replace all rows of the keys in ``batch`` by its rows, except those marked ``is_deleted``.
+def replacement_rows(delivered: DataFrame, stored: DataFrame, key: str, month: str) -> DataFrame:
+    """What a late delivery for ``month`` puts in the place of its keys' rows.
 
-    Null keys match nothing. Columns that only the batch has are added after the target's.
+    ``stored`` has the rows of that month and of later ones, each with its ``batch_month``. Changes
+    that are stored already, or whose key a later month has replaced, have no effect. The others
+    join the stored rows of their key. Null keys match nothing.
     """
-    keys = batch.select(key).distinct()
-    if fits_broadcast(keys):
-        untouched = target.join(F.broadcast(keys), key, "left_anti")
-    else:
-        untouched = split_join(target, keys, key, "left_anti")
-    inserted = batch.where(~F.col("is_deleted")).drop("is_deleted")
-    return stack([untouched.select(*target.columns), inserted])
+    same_month = stored.where(F.col("batch_month") == month)
+    overtaken = stored.where(F.col("batch_month") > month).select(key).distinct()
+    unseen = delivered.join(same_month.select("change_id"), "change_id", "left_anti")
+    fresh = materialize(split_join(unseen, overtaken, key, "left_anti"))
+    kept = split_join(same_month, fresh.select(key).distinct(), key, "left_semi")
+    return stack([fresh, kept]).select(*delivered.columns)
 
 
 def unchanged_internal(export: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -114,9 +116,9 @@ def updated_comparison(
     return judge_pairs(users.select("user_id", *winners)).select(*stored.columns)
 
 
-def known_users(comparison: DataFrame) -> DataFrame:
-    """The rows of :func:`updated_comparison` whose user at least one system still knows."""
-    return comparison.where(F.col("in_internal") | F.col("in_billing"))
+def is_known() -> Column:
+    """Whether at least one system still knows the user of a row of :func:`updated_comparison`."""
+    return F.col("in_internal") | F.col("in_billing")
 
 
 def _version(system: System) -> str:

@@ -78,17 +78,22 @@ def read_severities(lookup: DataFrame) -> Severities:
     return {issue: Severity(*severity) for issue, *severity in sorted(listed.collect())}
 
 
-def gather_evidence(exports: Mapping[System, DataFrame], vocabulary: Vocabulary) -> DataFrame:
+def gather_evidence(
+    exports: Mapping[System, DataFrame], vocabulary: Vocabulary, *flagged: DataFrame
+) -> DataFrame:
     """One row per user with all that the issue rules need to know, from one shuffle.
 
     Every rule asks whether *any* billing row deviates from the user's kept app row. That is so
     exactly when the least or the greatest value deviates, so a customer's rows are reduced to
-    their extremes and never joined, however many there are.
+    their extremes and never joined, however many there are. Rows that are already ``flagged``
+    with issues go through the same shuffle, and give the user each issue that any of them has.
     """
     facts = _EVIDENCE[INTERNAL] | _EVIDENCE[BILLING]
-    rows = stack(_row_evidence(rows, system, vocabulary) for system, rows in exports.items())
+    raw = [_row_evidence(rows, system, vocabulary) for system, rows in exports.items()]
+    rows = stack([*raw, *flagged])
     users = rows.groupBy("user_id").agg(
         *(F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in facts.items()),
+        *(F.bool_or(issue).alias(issue) for issue in ISSUES if issue in rows.columns),
         # Standard statuses only, so the set is no larger than the lookup.
         F.collect_set("least_status").alias("billing_statuses"),
     )
@@ -147,8 +152,8 @@ def flags(rules: Mapping[str, Column]) -> list[Column]:
     return [is_true(rule).alias(issue) for issue, rule in rules.items()]
 
 
-def reconciled_findings(reconciled: DataFrame, policy: IssuePolicy = STANDARD_POLICY) -> DataFrame:
-    """The findings on a stored reconciled table, which shows every issue but :func:`raw_rules`."""
+def flagged_rows(reconciled: DataFrame, policy: IssuePolicy = STANDARD_POLICY) -> DataFrame:
+    """The issues of each row of a reconciled table, which shows all but :func:`raw_rules`."""
     rules = {
         "missing_in_billing": F.col("missing_in_billing"),
         "missing_in_internal": F.col("missing_in_internal"),
@@ -157,9 +162,7 @@ def reconciled_findings(reconciled: DataFrame, policy: IssuePolicy = STANDARD_PO
         "status_mismatch": ~is_mismatched() if policy.invert_status else is_mismatched(),
         "timestamp_difference": is_late() if policy.tolerance_only else ~is_prompt(),
     }
-    return reconciled.groupBy("user_id").agg(
-        *(F.bool_or(rule).alias(issue) for issue, rule in rules.items())
-    )
+    return reconciled.select("user_id", *flags(rules))
 
 
 def list_issues(findings: DataFrame) -> DataFrame:

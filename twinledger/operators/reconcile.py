@@ -7,6 +7,8 @@ fields as ``internal_*`` and ``billing_*`` (null if the side is absent), and the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from twinledger.model import (
     System,
     TimingRule,
 )
-from twinledger.operators.skew import split_join
+from twinledger.operators.skew import salted_join
 from twinledger.operators.staging import (
     BILLING_FIELDS,
     INTERNAL_FIELDS,
@@ -51,10 +53,16 @@ CLASSIFICATIONS = (
 
 
 def compare_rows(
-    internal: DataFrame, billing: DataFrame, timing: TimingRule = STANDARD_TIMING
+    internal: DataFrame,
+    billing: DataFrame,
+    timing: TimingRule = STANDARD_TIMING,
+    hot_ids: Sequence | None = None,
 ) -> DataFrame:
-    """Compare every billing row with its user's staged row. Unpaired rows and null ids stay."""
-    pairs = split_join(billing_side(billing), internal_side(internal), "user_id", "full")
+    """Compare every billing row with its user's staged row. Unpaired rows and null ids stay.
+
+    ``hot_ids`` are the busiest ids of ``billing``; unless given, they are found from a sample.
+    """
+    pairs = salted_join(billing_side(billing), internal_side(internal), "user_id", "full", hot_ids)
     return judge_pairs(pairs, timing)
 
 

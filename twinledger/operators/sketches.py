@@ -5,16 +5,17 @@ Unless stated otherwise, a table of ids here is a frame whose only column is ``u
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import combinations
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.times import micros_between
 from twinledger.model import System
 from twinledger.operators.frames import stack
+from twinledger.operators.skew import fits_broadcast
 
 # 2**16 registers give a standard error of 0.4%.
 _HLL_PRECISION = 16
@@ -131,14 +132,33 @@ def absent_ids(
     return probed.where(found != F.col("wanted")).select("user_id").distinct()
 
 
-def _filter_places(ids: DataFrame, words: int) -> DataFrame:
-    wanted = F.lit(0).cast("bigint")
+def key_screen(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows with these keys, and few others, without shuffling any rows.
+
+    Keys that fit are broadcast. For more, a Bloom filter of bounded size stands in.
+    """
+    if fits_broadcast(keys):
+        return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    digest = F.xxhash64(*keys.columns)
+    ids = keys.select(digest.alias("user_id"))
+    words = min(filter_size(ids), MAX_BROADCAST_WORDS)
+    bloom = F.broadcast(build_filter(ids, words).toDF("_word", "_bits"))
+    word, wanted = _filter_place(digest, words)
+    holds = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(wanted) == wanted)
+    return lambda rows: rows.join(bloom, holds, "left_semi")
+
+
+def _filter_place(key: Column, words: int) -> tuple[Column, Column]:
+    wanted, digest = F.lit(0).cast("bigint"), F.xxhash64(F.lit("bits"), key)
     for index in range(_BITS_PER_ID):
-        bit = F.shiftright("digest", 6 * index).bitwiseAND(63).cast("int")
+        bit = F.shiftright(digest, 6 * index).bitwiseAND(63).cast("int")
         wanted = wanted.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    digested = ids.dropna().withColumn("digest", F.xxhash64(F.lit("bits"), "user_id"))
-    word = F.pmod(F.xxhash64("user_id"), words)
-    return digested.select("user_id", word.alias("word"), wanted.alias("wanted"))
+    return F.pmod(F.xxhash64(key), words), wanted
+
+
+def _filter_places(ids: DataFrame, words: int) -> DataFrame:
+    word, wanted = _filter_place(F.col("user_id"), words)
+    return ids.dropna().select("user_id", word.alias("word"), wanted.alias("wanted"))
 
 
 def _labelled(tables: Mapping[str, DataFrame]) -> DataFrame:

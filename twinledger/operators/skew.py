@@ -31,15 +31,14 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     Any other key holds no more than about a partition's fair share. The estimate only steers
     where rows go, never what a result contains.
     """
-    busiest = (
-        rows.select(key)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-    )
-    return [row[key] for row in busiest.take(shuffle_width(rows))]
+    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    return busiest_keys(sampled.groupBy(key).count(), SAMPLE_FRACTION)
+
+
+def busiest_keys(counts: DataFrame, fraction: float = 1.0) -> list:
+    """:func:`hot_keys` from a table of keys and their ``count`` in a fraction of the rows."""
+    busiest = counts.where(F.col("count") >= MIN_HOT_ROWS * fraction).orderBy(F.desc("count"))
+    return [key for key, _ in busiest.take(shuffle_width(counts))]
 
 
 def split_join(
@@ -65,6 +64,29 @@ def split_join(
     return shuffled.unionByName(in_place)
 
 
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str, hot: Sequence | None = None
+) -> DataFrame:
+    """A left or full :func:`split_join` for sides that are costly to read: each is read once.
+
+    The rows of a hot key stay as spread out as they were read, and its row of ``per_key`` is sent
+    to each of those places. There are no more of them than shuffle partitions.
+    """
+    if how not in ("left", "full"):
+        raise ValueError(f"cannot salt a {how} join")
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return rows.join(per_key, key, how)
+    width, is_null = shuffle_width(rows), F.col(key).isNull()
+    is_hot = ~is_null & F.col(key).isin([value for value in hot if value is not None])
+    salt = F.when(is_hot | is_null, F.spark_partition_id() % width).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
+    joined = rows.withColumns({"_salt": salt, "_is_row": F.lit(True)}).join(
+        per_key.withColumn("_salt", salts), [key, "_salt"], how
+    )
+    return joined.where(F.col("_is_row") | ~is_hot).drop("_salt", "_is_row")
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether cheaply read rows of plain columns are small enough for every executor."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]

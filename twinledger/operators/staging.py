@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.columns import is_true
 from twinledger.functions.stamps import SOURCE_WRITE_TIME
-from twinledger.functions.times import is_unreadable, moment, parse_time, to_utc
+from twinledger.functions.times import moment, parse_time, to_utc
 from twinledger.model import BILLING, INTERNAL, OPEN_END_DATE, OPEN_END_UTC, STATE_COLUMNS
-from twinledger.operators.skew import split_join
+from twinledger.operators.skew import salted_join
 from twinledger.operators.vocabulary import Vocabulary
 
 # Of a user's raw rows, the greatest in these columns is kept; null counts as the greatest text.
@@ -19,7 +18,7 @@ PRECEDENCE_COLUMNS = ("last_updated", *STATE_COLUMNS)
 INTERNAL_FIELDS = (*STATE_COLUMNS, "last_updated_timestamp")
 BILLING_TIMES = tuple(f"{column}_timestamp" for column in BILLING.time_columns)
 BILLING_FIELDS = ("plan", "status", *BILLING_TIMES)
-# How many of the row's three time columns held text that is no time.
+# How many time values of the raw rows behind a staged row were text that is no time.
 UNREADABLE_TIMES = "unreadable_times"
 
 
@@ -42,20 +41,23 @@ def recency() -> Column:
     return F.struct(*BILLING_TIMES, "status", "plan")
 
 
-def latest_internal(raw: DataFrame) -> DataFrame:
+def latest_internal(raw: DataFrame, **totals: Column) -> DataFrame:
     """Each user's latest raw row, and whether they had several. Null ids count as one user.
 
     This is an aggregate rather than a ranking window, so a shared id shrinks to one row in every
-    task before the shuffle.
+    task before the shuffle. ``totals`` are further aggregates over all rows of the user.
     """
     carried = _source_write_time(raw)
     users = raw.groupBy("user_id").agg(
-        F.max(precedence(*carried)).alias("kept"), F.count("*").alias("row_count")
+        F.max(precedence(*carried)).alias("kept"),
+        F.count("*").alias("row_count"),
+        *(total.alias(name) for name, total in totals.items()),
     )
     return users.selectExpr(
         "user_id",
         *(f"kept.{column}" for column in (*STATE_COLUMNS, "last_updated", *carried)),
         "user_id IS NOT NULL AND row_count > 1 AS is_duplicated",
+        *totals,
     )
 
 
@@ -70,41 +72,35 @@ def standardize_internal(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def standardize_billing(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Standardize the provider's rows one by one; other columns pass through. Works on streams."""
-    canceled = to_utc(parse_time("canceled_at"))
-    standard = {
-        "user_id": F.col("customer_id"),
-        "current_period_start_timestamp": to_utc(parse_time("current_period_start")),
-        "current_period_end_timestamp": to_utc(parse_time("current_period_end")),
-        "canceled_at_timestamp": F.coalesce(canceled, moment(OPEN_END_UTC)),
-    }
-    return vocabulary.map_plan(vocabulary.map_status(rows)).withColumns(standard)
+    return _in_standard_terms(_with_utc_times(rows), vocabulary)
 
 
 def stage_internal(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The app's staging rows: one standardized row per user."""
-    return standardize_internal(latest_internal(raw), vocabulary).select(
-        "user_id",
-        *INTERNAL_FIELDS,
-        "is_duplicated",
-        _unreadable_count(INTERNAL.time_columns),
-        *_source_write_time(raw),
+    unreadable = _unreadable_count({column: parse_time(column) for column in INTERNAL.time_columns})
+    latest = latest_internal(raw, **{UNREADABLE_TIMES: F.sum(unreadable)})
+    return standardize_internal(latest, vocabulary).select(
+        "user_id", *INTERNAL_FIELDS, "is_duplicated", UNREADABLE_TIMES, *_source_write_time(raw)
     )
 
 
-def stage_billing(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def repeated_customers(raw: DataFrame) -> DataFrame:
+    """The ``count`` of each id that has several of the provider's raw rows."""
+    return raw.groupBy("customer_id").count().where(F.col("count") > 1)
+
+
+def stage_billing(
+    raw: DataFrame, vocabulary: Vocabulary, repeated: DataFrame, hot: Sequence | None = None
+) -> DataFrame:
     """The provider's staging rows: every raw row standardized, and flagged if its id repeats."""
-    repeated = (
-        raw.groupBy("customer_id")
-        .count()
-        .where(F.col("count") > 1)
-        .select("customer_id", F.lit(True).alias("is_duplicated"))
-    )
-    flagged = split_join(raw, repeated, "customer_id", "left")
-    return standardize_billing(flagged, vocabulary).select(
+    timed = _with_utc_times(salted_join(raw, repeated, "customer_id", "left", hot))
+    parsed = dict(zip(BILLING.time_columns, map(F.col, BILLING_TIMES), strict=True))
+    counted = timed.withColumn(UNREADABLE_TIMES, _unreadable_count(parsed))
+    return _in_standard_terms(counted, vocabulary).select(
         "user_id",
         *BILLING_FIELDS,
-        is_true(F.col("is_duplicated")).alias("is_duplicated"),
-        _unreadable_count(BILLING.time_columns),
+        F.col("count").isNotNull().alias("is_duplicated"),
+        UNREADABLE_TIMES,
         *_source_write_time(raw),
     )
 
@@ -129,5 +125,16 @@ def _source_write_time(raw: DataFrame) -> list[str]:
     return [SOURCE_WRITE_TIME] if SOURCE_WRITE_TIME in raw.columns else []
 
 
-def _unreadable_count(columns: Sequence[str]) -> Column:
-    return sum(is_unreadable(column).cast("int") for column in columns).alias(UNREADABLE_TIMES)
+def _with_utc_times(billing: DataFrame) -> DataFrame:
+    times = zip(BILLING_TIMES, BILLING.time_columns, strict=True)
+    return billing.withColumns({time: to_utc(parse_time(text)) for time, text in times})
+
+
+def _in_standard_terms(timed_billing: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    canceled = F.coalesce("canceled_at_timestamp", moment(OPEN_END_UTC))
+    mapped = vocabulary.map_plan(vocabulary.map_status(timed_billing))
+    return mapped.withColumns({"user_id": F.col("customer_id"), "canceled_at_timestamp": canceled})
+
+
+def _unreadable_count(parsed: Mapping[str, Column]) -> Column:
+    return sum((F.isnotnull(text) & time.isNull()).cast("bigint") for text, time in parsed.items())

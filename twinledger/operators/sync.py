@@ -42,15 +42,19 @@ def silences(feed: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> Dat
     return spans.where(F.col("silent_until") - F.col("silent_from") > seconds(tolerance_seconds))
 
 
-def silent_days(feed: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
-    """The :func:`silences` of a feed, once for each ``silent_day`` that they reach into."""
-    days = F.sequence(F.col("silent_from").cast("date"), F.col("silent_until").cast("date"))
-    listed = silences(feed, tolerance_seconds).withColumn("silent_day", F.explode(days))
-    return broadcast_if_small(materialize(listed))
+def join_silences(rows: DataFrame, time: str, spans: DataFrame, how: str) -> DataFrame:
+    """Join rows to the one of the :func:`silences` that strictly holds their time.
 
-
-def join_silences(rows: DataFrame, time: str, days: DataFrame, how: str) -> DataFrame:
-    """Join rows to the one of the :func:`silent_days` whose silence strictly holds their time."""
+    A silence is listed under each day that it reaches into and that the rows hold, so that one
+    stray arrival in the far future does not make millions of days.
+    """
+    first, last = (F.col(end).cast("date") for end in ("silent_from", "silent_until"))
+    listed = (
+        spans.withColumn("days", rows.agg(F.collect_set(F.col(time).cast("date"))).scalar())
+        .withColumn("silent_day", F.explode(F.filter("days", lambda day: day.between(first, last))))
+        .drop("days")
+    )
+    days = broadcast_if_small(materialize(listed))
     holds = (
         (F.col(time).cast("date") == F.col("silent_day"))
         & (F.col(time) > F.col("silent_from"))
@@ -72,10 +76,9 @@ def provider_outages(
         )
         for system, feed in feeds.items()
     )
-    days = silent_days(feeds[BILLING], tolerance_seconds)
     is_billing = F.col("is_billing")
     return (
-        join_silences(changes, "changed_at", days, "inner")
+        join_silences(changes, "changed_at", silences(feeds[BILLING], tolerance_seconds), "inner")
         .distinct()
         .groupBy("silent_from", "silent_until")
         .agg(

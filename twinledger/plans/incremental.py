@@ -1,20 +1,22 @@
 """Keeping stored tables current from the change feeds, one month of arrivals at a time.
 
-Each batch is published together with a note of the months applied so far. A job that is run again
-therefore goes on where it stopped, and picks up a month again only if more of it has arrived.
+Each batch is published together with the feed files taken so far and the months left of them. A
+job that is run again therefore goes on where it stopped, and reads only files that are new. Every
+batch is weighed against what is stored, so replays change nothing and a late row for an earlier
+month never reopens a later one.
 The exports are read only by the first run; to start from newer ones, use a new ``warehouse_dir``.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.times import moment, month_label
-from twinledger.model import BILLING, INTERNAL, System
+from twinledger.model import BILLING, INTERNAL, SYSTEMS, System
 from twinledger.operators import changes
 from twinledger.operators.frames import stack
 from twinledger.operators.reconcile import reconciled
@@ -22,6 +24,7 @@ from twinledger.operators.staging import INTERNAL_FIELDS
 from twinledger.plans.inputs import Inputs
 from twinledger.sources.database import Database, Transaction, Warehouse
 from twinledger.sources.keyed import KeyedTable
+from twinledger.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,10 @@ REFRESHED_BILLING = "refreshed_billing_subscriptions"
 INTERNAL_RECORDS = "internal_records"
 CURRENT_INTERNAL = "current_internal_subscriptions"
 CURRENT_RECONCILIATION = "current_reconciliation"
+FEED_FILES = "feed_files"
+_DELIVERY = "delivery"
+_MONTHS_LEFT = "months_left"
+_LATEST_MONTH = "latest_month"
 
 Batch = Mapping[System, DataFrame]
 
@@ -38,25 +45,32 @@ def upsert_delete_insert(
 ) -> DataFrame:
     """Refresh a copy of the raw billing table: a delivery replaces all rows of its customers."""
     data, database = Inputs(spark, data_dir), _database(spark, warehouse_dir, REFRESHED_BILLING)
-    if not database.has(REFRESHED_BILLING):
+    target = KeyedTable(
+        database, REFRESHED_BILLING, [BILLING.id], unique=False, remembers_removals=True
+    )
+    if not target.exists():
         exported = data.billing.select(
             *BILLING.columns,
             F.lit(None).cast("bigint").alias("change_id"),
             F.lit(None).cast("string").alias("batch_month"),
+            F.lit(False).alias("is_deleted"),
         )
-        database.replace(REFRESHED_BILLING, exported)
+        with database.transaction() as transaction:
+            target.upsert(transaction, exported)
 
     def apply(transaction: Transaction, month: str, batch: Batch) -> None:
-        delivered = batch[BILLING].select(*BILLING.columns, "change_id", "is_deleted").distinct()
-        # A month that has grown is applied anew, so what it inserted before gives way.
-        target = transaction.read(REFRESHED_BILLING).where(~F.col("batch_month").eqNullSafe(month))
-        refreshed = changes.delete_insert(
-            target, delivered.withColumn("batch_month", F.lit(month)), BILLING.id
-        )
-        transaction.replace(REFRESHED_BILLING, refreshed)
+        labelled = batch[BILLING].withColumn("batch_month", F.lit(month))
+        rows = labelled.select(*BILLING.columns, "change_id", "batch_month", "is_deleted").distinct()
+        if month <= transaction.progress.get(_LATEST_MONTH, ""):
+            named = target.read_for(_touched_users(batch).toDF(BILLING.id), with_removed=True)
+            nameless = target.read(within=F.col(BILLING.id).isNull(), with_removed=True)
+            stored = named.where(F.col(BILLING.id).isNotNull()).union(nameless)
+            recent = materialize(stored.where(F.col("batch_month") >= month))
+            rows = changes.replacement_rows(rows, recent, BILLING.id, month)
+        target.upsert(transaction, rows, remove_where=F.col("is_deleted"))
 
-    apply_monthly(database, {BILLING: data.table(BILLING.feed)}, apply)
-    return database.read(REFRESHED_BILLING)
+    apply_monthly(database, data, [BILLING], apply)
+    return target.read().drop("is_deleted")
 
 
 def append_new_columns(
@@ -88,18 +102,18 @@ def merge_internal_changes(
 ) -> DataFrame:
     """Keep the app's staged table current: each user's last change wins, however late it comes."""
     data, database = Inputs(spark, data_dir), _database(spark, warehouse_dir, CURRENT_INTERNAL)
-    target = KeyedTable(database, CURRENT_INTERNAL, ["user_id"])
+    target = KeyedTable(database, CURRENT_INTERNAL, ["user_id"], remembers_removals=True)
     if not target.exists():
         with database.transaction() as transaction:
             target.upsert(transaction, changes.unchanged_internal(data.internal, data.vocabulary))
 
     def apply(transaction: Transaction, month: str, batch: Batch) -> None:
-        stored = target.read_for(_touched_users(batch))
-        target.upsert(transaction, changes.newer_internal(stored, batch[INTERNAL], data.vocabulary))
+        stored = target.read_for(_touched_users(batch), with_removed=True)
+        newer = changes.newer_internal(stored, batch[INTERNAL], data.vocabulary)
+        target.upsert(transaction, newer, remove_where=F.col("is_deleted"))
 
-    apply_monthly(database, {INTERNAL: data.table(INTERNAL.feed)}, apply)
-    remaining = target.read().where(~F.col("is_deleted"))
-    return remaining.select("user_id", *INTERNAL_FIELDS, "change_id")
+    apply_monthly(database, data, [INTERNAL], apply)
+    return target.read().select("user_id", *INTERNAL_FIELDS, "change_id")
 
 
 def incremental_reconciliation(
@@ -108,41 +122,70 @@ def incremental_reconciliation(
     """Keep the reconciliation per user current from both feeds, rewriting only who changed."""
     data = Inputs(spark, data_dir)
     database = _database(spark, warehouse_dir, CURRENT_RECONCILIATION)
-    target = KeyedTable(database, CURRENT_RECONCILIATION, ["user_id"])
+    target = KeyedTable(database, CURRENT_RECONCILIATION, ["user_id"], remembers_removals=True)
     if not target.exists():
         with database.transaction() as transaction:
             target.upsert(transaction, changes.unchanged_comparison(data.compared_users()))
 
     def apply(transaction: Transaction, month: str, batch: Batch) -> None:
-        stored = target.read_for(_touched_users(batch))
-        target.upsert(transaction, changes.updated_comparison(stored, batch, data.vocabulary))
+        stored = target.read_for(_touched_users(batch), with_removed=True)
+        updated = changes.updated_comparison(stored, batch, data.vocabulary)
+        target.upsert(transaction, updated, remove_where=~changes.is_known())
 
-    apply_monthly(database, data.feeds, apply)
-    return reconciled(changes.known_users(target.read()))
+    apply_monthly(database, data, SYSTEMS, apply)
+    return reconciled(target.read())
 
 
 def apply_monthly(
-    database: Database, feeds: Batch, apply: Callable[[Transaction, str, Batch], None]
+    database: Database,
+    data: Inputs,
+    systems: Sequence[System],
+    apply: Callable[[Transaction, str, Batch], None],
 ) -> None:
-    """Call ``apply`` for each month of arrivals from the first that is new or has grown."""
-    arrivals = stack(feed.select("received_at") for feed in feeds.values())
-    first_day = F.trunc(F.col("received_at").cast("date"), "month").alias("first_day")
-    sizes = arrivals.groupBy(first_day).count().select(month_label(F.col("first_day")), "count")
-    months = sorted(map(list, sizes.collect()))
-    for done, (month, rows) in enumerate(months, start=1):
-        if database.progress("applied_months", [])[:done] == months[:done]:
-            continue
-        start, received = moment(f"{month}-01"), F.col("received_at")
-        in_month = (received >= start) & (received < start + F.expr("INTERVAL 1 MONTH"))
-        batch = {system: feed.where(in_month) for system, feed in feeds.items()}
-        with database.transaction() as transaction:
-            apply(transaction, month, batch)
-            transaction.record("applied_months", months[:done])
-        log.info("applied the %d rows that arrived in %s to %s", rows, month, database.folder.path)
+    """Call ``apply`` for each month of arrivals in the feed files that were not applied before.
+
+    The files that a run finds new are one *delivery*. An unfinished one is completed first.
+    """
+
+    def work_off(feeds: Batch, months: list[str], new_files: DataFrame | None = None) -> None:
+        for done, month in enumerate(months, start=1):
+            start, received = moment(f"{month}-01"), F.col("received_at")
+            in_month = (received >= start) & (received < start + F.expr("INTERVAL 1 MONTH"))
+            with scratch_scope(), database.transaction() as transaction:
+                apply(transaction, month, {one: feed.where(in_month) for one, feed in feeds.items()})
+                if new_files is not None and done == 1:
+                    transaction.extend(FEED_FILES, new_files)
+                    transaction.record(_DELIVERY, delivery + 1)
+                transaction.record(_MONTHS_LEFT, months[done:])
+                transaction.record(_LATEST_MONTH, max(month, database.progress(_LATEST_MONTH, "")))
+            log.info("applied the new arrivals of %s to %s", month, database.folder.path)
+
+    delivery = database.progress(_DELIVERY, 0)
+    if months_left := database.progress(_MONTHS_LEFT):
+        unfinished = database.read(FEED_FILES).where(F.col("delivery") == delivery)
+        work_off(_read_delivery(data, systems, unfinished), months_left)
+
+    files = stack(data.files(one.feed).withColumn("feed", F.lit(one.feed)) for one in systems)
+    if database.has(FEED_FILES):
+        files = files.join(database.read(FEED_FILES), files.columns, "left_anti")
+    feeds = _read_delivery(data, systems, files)
+    arrivals = stack(feed.select(F.col("received_at").cast("date")) for feed in feeds.values())
+    months = arrivals.distinct().select(month_label(F.col("received_at"))).collect()
+    new_files = files.withColumn("delivery", F.lit(delivery + 1))
+    work_off(feeds, sorted({month for (month,) in months}), new_files)
+
+
+def _read_delivery(data: Inputs, systems: Sequence[System], files: DataFrame) -> Batch:
+    listed = files.select("feed", "path").collect()
+    return {
+        system: data.read_files(system.feed, [path for feed, path in listed if feed == system.feed])
+        for system in systems
+    }
 
 
 def _touched_users(batch: Batch) -> DataFrame:
-    return stack(feed.select(F.col(system.id).alias("user_id")) for system, feed in batch.items())
+    ids = stack(feed.select(F.col(system.id).alias("user_id")) for system, feed in batch.items())
+    return materialize(ids.distinct())
 
 
 def _database(spark: SparkSession, warehouse_dir: str | None, table: str) -> Database:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.stamps import core_stamps, staging_stamps
+from twinledger.functions.stamps import SOURCE_WRITE_TIME, core_stamps, staging_stamps
 from twinledger.model import (
     BILLING,
     INTERNAL,
@@ -20,10 +20,12 @@ from twinledger.model import (
     TimingRule,
 )
 from twinledger.operators import issues, reconcile, staging
-from twinledger.operators.frames import counted, stack
+from twinledger.operators.frames import counted
+from twinledger.operators.skew import busiest_keys
 from twinledger.plans.inputs import Inputs
 from twinledger.session import side_by_side
 from twinledger.sources.database import Database, Transaction, Warehouse
+from twinledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,7 @@ USER_ISSUES = "user_issues"
 USER_ISSUES_CSV = "user_issues_csv"
 ISSUE_COLUMNS = ("user_id", "category", "dq_issue", "dq_issue_risk_level")
 
+_HOT_IDS = "hot_billing_ids"
 _BY_USER = ("user_id",)
 _STAGED_FLAGS = ("is_duplicated", "dw_source_id", "dw_is_deleted")
 
@@ -100,10 +103,18 @@ def write_staging(
 ) -> DataFrame:
     """Write one system's staging table and record its counts of rows and unreadable times.
 
-    Unreadable time text is staged as null. With ``strict``, it fails the transaction instead.
+    Unreadable time text is staged as null and counted over all raw rows, superseded ones too. With
+    ``strict``, it fails the transaction instead. The provider's ids are counted once, which gives
+    both the duplicate flags and the hot ids that later joins need.
     """
-    stage = staging.stage_internal if system == INTERNAL else staging.stage_billing
-    staged = stage(inputs.table(system.export), inputs.vocabulary).withColumns(staging_stamps())
+    raw = inputs.table(system.export, optional=[SOURCE_WRITE_TIME])
+    if system == INTERNAL:
+        staged = staging.stage_internal(raw, inputs.vocabulary)
+    else:
+        repeated = materialize(staging.repeated_customers(raw))
+        transaction.record(_HOT_IDS, hot_ids := busiest_keys(repeated))
+        staged = staging.stage_billing(raw, inputs.vocabulary, repeated, hot_ids)
+    staged = staged.withColumns(staging_stamps())
     rows, counts = counted(staged, unreadable_times=staged[staging.UNREADABLE_TIMES])
     stored = transaction.replace(system.export, rows, order_by=_BY_USER)
     report = counts.get
@@ -116,7 +127,9 @@ def write_staging(
 
 def compare_staged(staged: Database, timing: TimingRule = STANDARD_TIMING) -> DataFrame:
     """The comparison of the two stored staging tables, row by row."""
-    return reconcile.compare_rows(staged.read(INTERNAL.export), staged.read(BILLING.export), timing)
+    snapshot = staged.snapshot()
+    internal, billing = snapshot.read(INTERNAL.export), snapshot.read(BILLING.export)
+    return reconcile.compare_rows(internal, billing, timing, snapshot.progress.get(_HOT_IDS))
 
 
 def write_reconciled(
@@ -133,8 +146,9 @@ def write_issues(
     transaction: Transaction, inputs: Inputs, policy: IssuePolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Write the issues that the reconciled and the raw tables show, as a table and as CSV."""
-    findings = issues.reconciled_findings(transaction.read(RECONCILED), policy)
-    raised = stack(map(issues.list_issues, (findings, inputs.raw_findings())))
+    flagged = issues.flagged_rows(transaction.read(RECONCILED), policy)
+    evidence = issues.gather_evidence(inputs.exports, inputs.vocabulary, flagged)
+    raised = issues.list_issues(evidence.select(*flagged.columns, *issues.flags(issues.raw_rules())))
     rows = issues.categorize(raised, inputs.severities).select(*ISSUE_COLUMNS)
     stored = transaction.replace(USER_ISSUES, rows, order_by=_BY_USER)
     transaction.replace(USER_ISSUES_CSV, stored, file_format="csv")

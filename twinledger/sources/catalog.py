@@ -1,49 +1,99 @@
-"""Offering a warehouse's tables to Spark SQL. Views show the tables as they were when made."""
+"""Offering every table of a warehouse to Spark SQL. Views show the tables as they were when made.
+
+The names follow from the warehouse's folders, so any later session can list and read the tables.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twinledger.sources.database import LAYERS, Snapshot, Warehouse
+from twinledger.model import SYSTEMS
+from twinledger.operators.frames import literal_rows, stack
+from twinledger.sources.database import PART, Database, Snapshot, Warehouse
+from twinledger.sources.keyed import REMOVED, REVISION, current_rows
 
 
-def create_temporary_views(warehouse: Warehouse) -> None:
-    """Name each table ``<layer>_<table>`` for the rest of the session."""
-    for layer, snapshot, table in _tables(warehouse):
-        snapshot.read(table).createOrReplaceTempView(f"{layer}_{_identifier(table)}")
+def create_temporary_views(warehouse: Warehouse) -> dict[tuple[str, str], str]:
+    """Name each table ``<database>_<table>`` for the rest of the session, and return the names."""
+    names = {}
+    for layer, database, table in _tables(warehouse):
+        names[layer, table] = _unique(_identifier(f"{layer}_{table}"), names.values())
+        current_rows(database, table).createOrReplaceTempView(names[layer, table])
+    return names
 
 
 def register_views(warehouse: Warehouse, prefix: str) -> list[str]:
-    """Name each table ``<prefix>_<layer>.<table>`` in the catalog, for dashboards and other jobs.
+    """Name each Parquet table ``<prefix>_<database>.<table>`` in the catalog, for other tools.
 
     Databases are created as needed. Called again after a run, this moves each view on to the new
     version of its table. Returns the names of the views.
     """
     spark, views = warehouse.spark, []
-    for layer, snapshot, table in _tables(warehouse):
-        views.append(f"{prefix}_{layer}.{_identifier(table)}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}_{layer}")
-        spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS {_query(snapshot, table)}")
+    for layer, database, table in _tables(warehouse):
+        snapshot, schema = database.snapshot(), _identifier(f"{prefix}_{layer}")
+        if snapshot.tables[table]["format"] == "parquet":
+            views.append(_unique(f"{schema}.{_identifier(table)}", views))
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+            spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS {_query(snapshot, table)}")
     return views
 
 
-def _tables(warehouse: Warehouse) -> Iterator[tuple[str, Snapshot, str]]:
-    for layer in LAYERS:
-        snapshot = warehouse.database(layer).snapshot()
-        for table, description in sorted(snapshot.tables.items()):
-            if description["format"] == "parquet":
-                yield layer, snapshot, table
+def describe_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """The rows that SQL reads under each name, and their subscribers if they have an id column."""
+    nothing = literal_rows(spark, [], "sql_name string, row_count bigint, subscriber_count bigint")
+    descriptions = [nothing]
+    for name in names:
+        rows = spark.table(name)
+        ids = [system.id for system in SYSTEMS if system.id in rows.columns]
+        subscribers = F.count_distinct(ids[0]) if ids else F.lit(None)
+        descriptions.append(rows.agg(F.lit(name), F.count("*"), subscribers).toDF(*nothing.columns))
+    return stack(descriptions)
+
+
+def _tables(warehouse: Warehouse) -> Iterator[tuple[str, Database, str]]:
+    for layer, database in warehouse.databases().items():
+        # A sheet keeps its plain name if one of the library's hyphenated tables resembles it.
+        for table in sorted(database.tables(), key=lambda name: "-" in name):
+            yield layer, database, table
 
 
 def _query(snapshot: Snapshot, table: str) -> str:
-    columns = snapshot.read(table).columns
-    selects = []
-    for location in snapshot.locations(table):
-        stored = snapshot.spark.read.parquet(location).columns
-        values = (f"`{name}`" if name in stored else f"NULL AS `{name}`" for name in columns)
-        selects.append(f"SELECT {', '.join(values)} FROM parquet.`{location}`")
-    return " UNION ALL ".join(selects)
+    description, types = snapshot.tables[table], dict(snapshot.read(table).dtypes)
+
+    def select(stored: list[str], source: str) -> str:
+        values = (
+            f"`{name}`" if name in stored else f"CAST(NULL AS {kind}) AS `{name}`"
+            for name, kind in types.items()
+        )
+        return f"SELECT {', '.join(values)} {source}"
+
+    selects = [select([], "WHERE false")]
+    for number, parts in enumerate(description["loads"].values()):
+        if snapshot.read(table, slice(number, number + 1)).inputFiles():
+            location = snapshot.locations(table)[number]
+            source = f"FROM parquet.`{location}`" + (f" WHERE {PART} <= {parts}" if parts else "")
+            selects.append(select(snapshot.spark.read.parquet(location).columns, source))
+    rows = " UNION ALL ".join(selects)
+    if "keyed" not in description:
+        return rows
+    keys = ", ".join(description["keyed"]["keys"])
+    shown = ", ".join(f"`{name}`" for name in types if name not in (REVISION, REMOVED))
+    return f"""
+        SELECT {shown} FROM ({rows}) LEFT JOIN (
+            SELECT {keys}, max({REVISION}) AS _newest FROM ({rows}) WHERE {REVISION} > 0 GROUP BY ALL
+        ) USING ({keys})
+        WHERE {REVISION} >= coalesce(_newest, 0) AND NOT {REMOVED}"""
+
+
+def _identifier(name: str) -> str:
+    return re.sub(r"[^a-z0-9_]", "_", name.lower())
 
 
-def _identifier(table: str) -> str:
-    return table.replace("-", "_")
+def _unique(name: str, taken: Iterable[str]) -> str:
+    while name in taken:
+        name += "_"
+    return name

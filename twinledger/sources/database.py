@@ -4,6 +4,8 @@ Spark's overwrite mode deletes a table before it writes the new one, so a failed
 readers can see half of it. Here every write goes to a new folder, a *load*, and a small JSON commit
 file then names the loads that make up each table. The same file records how far a job has come,
 so rows and progress can never disagree. Nothing is deleted. A database has one writer at a time.
+
+A stream instead adds numbered *parts* to one load, and the commit says how many are published.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import product
 from typing import Any
 from uuid import uuid4
 
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twinledger.functions.columns import constant, is_true
 from twinledger.sources.folder import Folder
 from twinledger.sources.scratch import new_output_path
 
@@ -30,8 +34,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "csv": CSV_OPTIONS}
-LAYERS = ("raw", "lookups", "staging", "core", "audit")
+PART = "_part"
 _LOAD = "_load"
+_COMMITS = "_commits"
 _ALL_LOADS = slice(None)
 
 
@@ -55,22 +60,23 @@ class Snapshot:
         return self._scan(name, self.locations(name)[loads])
 
     def read_partitions(self, name: str, column: str, values: Collection[Any]) -> DataFrame:
-        """Some partitions of a table, without listing the loads that lie wholly before them."""
-        first = f"{column}={min(values, default='')}"
-        loads = zip(self.locations(name), self.tables[name]["loads"].values(), strict=True)
-        reaching = [location for location, last_partition in loads if last_partition >= first]
-        return self._scan(name, reaching).where(F.col(column).isin(list(values)))
+        """Some partitions of a table, without listing the others."""
+        wanted = product(self.tables[name]["loads"], (f"{column}={value}" for value in values))
+        present = [place for place in wanted if self.folder.exists(name, *place)]
+        return self._scan(name, [self.folder.child(name, *place) for place in present])
 
     def _scan(self, name: str, locations: list[str]) -> DataFrame:
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
-        rows = (
-            self.spark.read.format(table["format"])
-            .schema(schema)
-            .options(basePath=self.folder.child(name), **FORMAT_OPTIONS[table["format"]])
-            .load(locations)
-            .drop(_LOAD)
+        reader = self.spark.read.format(table["format"]).options(
+            basePath=self.folder.child(name), **FORMAT_OPTIONS[table["format"]]
         )
+        if parts := {load.partition("=")[2]: n for load, n in table["loads"].items() if n}:
+            numbered = StructType([*schema]).add(PART, "long").add(_LOAD, "string")
+            unpublished = F.col(PART) > constant(parts, "map<string, bigint>")[F.col(_LOAD)]
+            rows = reader.schema(numbered).load(locations).where(~is_true(unpublished))
+        else:
+            rows = reader.schema(schema).load(locations).drop(_LOAD)
         # Spark moves partition columns to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
@@ -88,18 +94,12 @@ class Transaction(Snapshot):
         file_format: str = "parquet",
     ) -> DataFrame:
         """Make ``rows`` the table, each file sorted by ``order_by``; return them as stored."""
-        load = f"{_LOAD}=v{uuid4().hex}"
+        load = _new_load()
         if order_by:
             rows = rows.sortWithinPartitions(*partition_by, *order_by)
         writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
         writer.partitionBy(*partition_by).save(self.folder.child(name, load))
-        entries = self.folder.names(name, load) if partition_by else []
-        last_partition = max((entry for entry in entries if "=" in entry), default="")
-        self.tables[name] = {
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-            "loads": {load: last_partition},
-        }
+        self.tables[name] = _description(rows.schema, load, file_format=file_format)
         return self.read(name)
 
     def append(
@@ -110,19 +110,57 @@ class Transaction(Snapshot):
         Columns are matched by name. New ones are placed after the table's own and read as null
         in older rows, which are not rewritten.
         """
-        before = self.tables.get(name)
-        if before is None:
-            return self.replace(name, rows, **layout)
-        schema = _widened(StructType.fromJson(before["schema"]), rows.schema)
+        kept = self._widened(name, rows.schema, keep)
         added = self.replace(name, rows, **layout)
-        loads = dict(list(before["loads"].items())[keep]) | self.tables[name]["loads"]
-        self.tables[name] = {**before, "schema": schema.jsonValue(), "loads": loads}
+        self._follow(name, kept)
         return added
 
+    def extend(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Like :meth:`append` for tables that grow all the time: the commit stays the same size.
+
+        Each part is claimed before it is written. One that was claimed but never published ends
+        its load, so its rows stay hidden for good.
+        """
+        kept = self._widened(name, rows.schema)
+        load, parts = list(kept["loads"].items())[-1] if kept else (None, None)
+        is_open = parts and kept["schema"] == self.tables[name]["schema"]
+        if not is_open or self.folder.exists(name, load, "_claims", str(parts + 1)):
+            load, parts = _new_load(), 0
+        Folder(self.spark, self.folder.child(name, load, "_claims")).create(str(parts + 1), b"")
+        numbered = rows.withColumn(PART, F.lit(parts + 1).cast("bigint"))
+        numbered.write.parquet(self.folder.child(name, load), "append", list(partition_by))
+        self.tables[name] = _description(rows.schema, load, parts + 1)
+        self._follow(name, kept)
+
+    def adopt(self, name: str, written: str, schema: StructType, replacing: bool) -> None:
+        """Replace or append to a table by moving in a folder of Parquet files, if there is one."""
+        kept, load = {} if replacing else self._widened(name, schema), _new_load()
+        self.folder.take_over(written, name, load)
+        self.tables[name] = _description(schema, load)
+        self._follow(name, kept)
+
     def record(self, job: str, progress: Any) -> None:
         """Note, as any JSON value, how far ``job`` has come with these writes."""
         self.progress[job] = progress
 
+    def _widened(self, name: str, incoming: StructType, keep: slice = _ALL_LOADS) -> dict:
+        """The description of the loads to keep, with the incoming columns; empty for a new table."""
+        if (table := self.tables.get(name)) is None:
+            return {}
+        schema = StructType.fromJson(table["schema"])
+        types = {field.name: field.dataType.simpleString() for field in schema}
+        for field in incoming:
+            if field.name not in types:
+                schema.add(field)
+            elif types[field.name] != (offered := field.dataType.simpleString()):
+                raise TypeError(f"column {field.name} is {types[field.name]}, not {offered}")
+        loads = dict(list(table["loads"].items())[keep])
+        return table | {"schema": schema.jsonValue(), "loads": loads}
+
+    def _follow(self, name: str, kept: dict) -> None:
+        if kept:
+            self.tables[name] = kept | {"loads": kept["loads"] | self.tables[name]["loads"]}
+
 
 class Database:
     """A folder of tables. It comes into being with its first commit."""
@@ -130,7 +168,7 @@ class Database:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._commits = Folder(spark, self.folder.child("_commits"))
+        self._commits = Folder(spark, self.folder.child(_COMMITS))
         self._version = 0
         self._snapshot = Snapshot(self.folder, {}, {})
 
@@ -187,7 +225,7 @@ class Database:
 
 
 class Warehouse:
-    """One database for each of :data:`LAYERS` under a common folder, by default a new one."""
+    """The databases of the layers and jobs under a common folder, by default a new one."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
@@ -199,6 +237,11 @@ class Warehouse:
             self._databases[name] = Database(self.spark, f"{self.path}/{name}")
         return self._databases[name]
 
+    def databases(self) -> dict[str, Database]:
+        """Every database to which anything has been published."""
+        folder = Folder(self.spark, self.path)
+        return {name: self.database(name) for name in folder.names() if folder.exists(name, _COMMITS)}
+
     @property
     def raw(self) -> Database:
         return self.database("raw")
@@ -224,10 +267,11 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    types = {field.name: field.dataType.simpleString() for field in stored}
-    for field in incoming:
-        offered = field.dataType.simpleString()
-        if types.get(field.name, offered) != offered:
-            raise TypeError(f"column {field.name} is {types[field.name]}, not {offered}")
-    return StructType([*stored, *(field for field in incoming if field.name not in types)])
+def _new_load() -> str:
+    return f"{_LOAD}=v{uuid4().hex}"
+
+
+def _description(
+    schema: StructType, load: str, parts: int | None = None, file_format: str = "parquet"
+) -> dict:
+    return {"format": file_format, "schema": schema.jsonValue(), "loads": {load: parts}}

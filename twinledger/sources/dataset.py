@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinledger.functions.stamps import SOURCE_WRITE_TIME
 from twinledger.model import BILLING, INTERNAL, SYSTEMS, System
 from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.database import Warehouse
-from twinledger.sources.folder import Folder
+from twinledger.sources.folder import Folder, literal_path
+from twinledger.sources.keyed import current_rows
 from twinledger.sources.schemas import LOOKUP_COLUMNS, PLAN_MAPPING, SCHEMAS, STATUS_MAPPING
 
+# Where the loading commands put their tables unless told otherwise.
+LOADED_DATABASES = ("raw", "sheets", "lookups")
 # A long backlog is worked off in steps of this size, so that a stop loses little work.
 _BYTES_PER_BATCH = 512 * 1024**3
 
@@ -29,29 +33,55 @@ class Dataset:
         self.spark = spark
         self.folder = Folder(spark, data_dir)
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, optional: Collection[str] = ()) -> DataFrame:
+        """A table's declared columns, and those of the ``optional`` ones that it has."""
         if self.folder.exists(f"{name}.parquet"):
-            path = self.folder.child(f"{name}.parquet")
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            path, schema = self.folder.child(f"{name}.parquet"), SCHEMAS[name]
+            stored = self.spark.read.parquet(path).dtypes if optional else []
+            schema += "".join(f", {column} {kind}" for column, kind in stored if column in optional)
+            return self.spark.read.schema(schema).parquet(path)
         warehouse = Warehouse(self.spark, self.folder.path)
         database = warehouse.lookups if name in LOOKUP_COLUMNS else warehouse.raw
         if not database.has(name):
             raise FileNotFoundError(f"no table {name} in {self.folder.path}")
         stored = database.read(name)
         declared = StructType.fromDDL(SCHEMAS[name]).names
-        return stored.select(*declared, *({SOURCE_WRITE_TIME} & set(stored.columns)))
+        return stored.select(*declared, *(column for column in stored.columns if column in optional))
+
+    def find(self, name: str, databases: Sequence[str] = LOADED_DATABASES) -> DataFrame | None:
+        """Any table with all its columns: a file of that name, or else from the first database."""
+        if self.folder.exists(f"{name}.parquet"):
+            path = self.folder.child(f"{name}.parquet")
+            return self.table(name) if name in SCHEMAS else self.spark.read.parquet(path)
+        holders = map(Warehouse(self.spark, self.folder.path).database, databases)
+        return next((current_rows(holder, name) for holder in holders if holder.has(name)), None)
+
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and time ``modified`` of a table's files. None is opened."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        modified = F.unix_millis("modificationTime").alias("modified")
+        return listing.load(self._path_of(name)).select("path", "length", modified)
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's :meth:`files`."""
+        reader = self.spark.read.schema(SCHEMAS[name]).option("basePath", self.folder.path)
+        return reader.load([literal_path(path) for path in paths], "parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a table as they arrive."""
-        if not self.folder.exists(f"{name}.parquet"):
-            raise FileNotFoundError(f"no table {name} in {self.folder.path}")
+        parent, _, entry = self._path_of(name).rpartition("/")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
         # A stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(self.folder.child(f"{{{name}.parquet}}"))
+        return reader.parquet(f"{parent}/{{{entry}}}")
+
+    def _path_of(self, name: str) -> str:
+        if not self.folder.exists(f"{name}.parquet"):
+            raise FileNotFoundError(f"no table {name} in {self.folder.path}")
+        return self.folder.child(f"{name}.parquet")
 
     @cached_property
     def internal(self) -> DataFrame:

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A local, HDFS or object-store folder, reached with the session's Hadoop settings."""
 
@@ -32,6 +46,41 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(*names)))
 
+    def files(self) -> list[File]:
+        """All files at any depth, also those that Spark's readers pass over; none if it is absent."""
+        found, entries = [], self._fs.listFiles(self._at(), True) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            entry = entries.next()
+            found.append(File(entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
+    def uri(self, file: File) -> str:
+        """A file's path, percent-encoded as in the ``_metadata`` column of Spark's readers."""
+        return self._hadoop_path(file.path).toUri().toString()
+
+    def lines(self, file: File, line_end: str | None, max_bytes: int) -> Iterator[bytes]:
+        """A file's first lines as Spark's text reader cuts them, as far as they fit ``max_bytes``."""
+        hadoop, path = self.spark._jvm.org.apache.hadoop, self._hadoop_path(file.path)
+        codec = hadoop.io.compress.CompressionCodecFactory(self._fs.getConf()).getCodec(path)
+        stream = self._fs.open(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            reader = hadoop.util.LineReader(stream, 4096, line_end and line_end.encode())
+            line = hadoop.io.Text()
+            while 0 < (used := reader.readLine(line, max_bytes, max_bytes + 1)) <= max_bytes:
+                max_bytes -= used
+                yield bytes(line.copyBytes())
+        finally:
+            stream.close()
+
+    def take_over(self, source: str, *names: str) -> None:
+        """Move a folder of the same file system here, or make an empty one if it is absent."""
+        origin, target = self._hadoop_path(source), self._at(*names)
+        if not self._fs.exists(origin):
+            self._fs.mkdirs(target)
+        elif not (self._fs.mkdirs(target.getParent()) and self._fs.rename(origin, target)):
+            raise OSError(f"cannot move {source} to {self.child(*names)}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -1,4 +1,4 @@
-"""Tables with one row per key, for updates that touch only a small part of the keys."""
+"""Tables whose rows are replaced by key, for updates that touch only a small part of the keys."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinledger.operators.skew import fits_broadcast
+from twinledger.functions.columns import is_true
+from twinledger.operators.sketches import key_screen
+from twinledger.operators.skew import split_join
 from twinledger.sources.database import Database, Transaction
 
-_REVISION = "_revision"
-_REMOVED = "_removed"
+REVISION = "_revision"
+REMOVED = "_removed"
 _BASE, _UPDATES = slice(1), slice(1, None)
 # Updates are folded into the base once they amount to this share of it.
 _REWRITE_SHARE = 0.25
@@ -20,11 +22,15 @@ _REWRITE_SHARE = 0.25
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A base load followed by loads of updates; reading takes each key's latest row.
+    """A base load followed by loads of updates; reading takes each key's latest rows.
 
     An upsert writes only the rows it changes. Every ``max_updates`` upserts, the updates are
-    merged into one load, so reads stay cheap. Keys must not be null, and one upsert holds each
-    key at most once. Files are sorted by ``order_by``, so that filters on it skip most of them.
+    merged into one load, so reads stay cheap. Files are sorted by ``order_by``, so that filters on
+    it skip most of them.
+
+    In a ``unique`` table, keys are not null and an upsert holds each at most once. Otherwise there
+    is one key column, a key may have many rows, and rows with a null key are never replaced. A table
+    that ``remembers_removals`` keeps the row that removed a key, for readers that ask for it.
     """
 
     database: Database
@@ -32,46 +38,49 @@ class KeyedTable:
     keys: Sequence[str]
     order_by: Sequence[str] = ()
     max_updates: int = 32
+    unique: bool = True
+    remembers_removals: bool = False
 
     def exists(self) -> bool:
         return self.database.has(self.name)
 
-    def read(self, within: Column | None = None) -> DataFrame:
+    def read(self, within: Column | None = None, with_removed: bool = False) -> DataFrame:
         """The current rows, or those that satisfy ``within``.
 
         ``within`` goes straight to the scan of every load. It must be a condition that, once
         true for a key, stays true in that key's later rows.
         """
-        return self._read(lambda rows: rows if within is None else rows.where(within))
+        return self._read(lambda rows: rows if within is None else rows.where(within), with_removed)
 
-    def read_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the ``wanted`` keys if these are few, and else all current rows.
+    def read_for(self, wanted: DataFrame, with_removed: bool = False) -> DataFrame:
+        """The current rows of the ``wanted`` keys, and of a few others if there are very many.
 
-        Joining a small batch to the result therefore never shuffles the table.
+        The table is screened as it is scanned, so joining a batch to this never shuffles the rest.
         """
-        if not fits_broadcast(wanted):
-            return self.read()
-        return self._read(lambda rows: rows.join(F.broadcast(wanted), [*self.keys], "left_semi"))
+        return self._read(key_screen(wanted), with_removed)
 
     def upsert(
         self, transaction: Transaction, rows: DataFrame, remove_where: Column | None = None
     ) -> DataFrame:
-        """Insert or replace ``rows``; those that satisfy ``remove_where`` delete their key.
+        """Insert or replace ``rows``; those that satisfy ``remove_where`` only displace older ones.
 
         Returns ``rows`` as stored, so they can be used again without being computed again.
         """
-        revision = self._load_count()
+        before, revision = transaction.tables.get(self.name), self._load_count()
         removed = F.lit(False) if remove_where is None else remove_where
-        marked = rows.withColumns({_REVISION: F.lit(revision), _REMOVED: removed})
+        marked = rows.withColumns({REVISION: F.lit(revision), REMOVED: removed})
         stored = transaction.append(self.name, marked, order_by=self.order_by)
-        if revision >= self.max_updates:
+        if before and stored.isEmpty():
+            transaction.tables[self.name] = dict(before)
+        elif revision >= self.max_updates:
             self._compact(transaction)
+        transaction.tables[self.name]["keyed"] = {"keys": list(self.keys), "unique": self.unique}
         return stored.select(*rows.columns)
 
     def _load_count(self) -> int:
         return len(self.database.locations(self.name)) if self.exists() else 0
 
-    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _read(self, narrow: Callable[[DataFrame], DataFrame], with_removed: bool) -> DataFrame:
         # Both scans come from one snapshot, whatever is committed in between.
         snapshot = self.database.snapshot()
         base = snapshot.read(self.name, _BASE)
@@ -79,22 +88,39 @@ class KeyedTable:
         if update_count := len(snapshot.locations(self.name)[_UPDATES]):
             updates = narrow(snapshot.read(self.name, _UPDATES))
             rows = self._overlay(rows, updates, may_repeat=update_count > 1)
-        return rows.where(~F.col(_REMOVED)).select(*base.drop(_REVISION, _REMOVED).columns)
+        shown = rows if with_removed else rows.where(~F.col(REMOVED))
+        return shown.select(*base.drop(REVISION, REMOVED).columns)
 
     def _overlay(self, base: DataFrame, updates: DataFrame, may_repeat: bool = True) -> DataFrame:
+        if not self.unique:
+            return self._undisplaced(base.unionByName(updates), updates)
         latest = self._latest(updates) if may_repeat else updates
         return latest.unionByName(base.join(updates, [*self.keys], "left_anti"))
 
     def _latest(self, updates: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_REVISION)))
+        if not self.unique:
+            return self._undisplaced(updates, updates)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(REVISION)))
         return updates.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
+    def _undisplaced(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
+        (key,) = self.keys
+        newest = updates.groupBy(key).agg(F.max(REVISION).alias("_newest"))
+        dated = split_join(rows, newest, key, "left")
+        return dated.where(~is_true(F.col("_newest") > F.col(REVISION))).select(*rows.columns)
+
     def _compact(self, transaction: Transaction) -> None:
         base, updates = (transaction.read(self.name, loads) for loads in (_BASE, _UPDATES))
         if updates.count() < _REWRITE_SHARE * base.count():
-            merged = self._latest(updates).withColumn(_REVISION, F.lit(1))
+            merged = self._latest(updates).withColumn(REVISION, F.lit(1))
             transaction.append(self.name, merged, keep=_BASE, order_by=self.order_by)
         else:
-            current = self._overlay(base, updates).where(~F.col(_REMOVED))
-            merged = current.withColumn(_REVISION, F.lit(0))
+            current = self._overlay(base, updates).where(~F.col(REMOVED) | self.remembers_removals)
+            merged = current.withColumn(REVISION, F.lit(0))
             transaction.replace(self.name, merged, order_by=self.order_by)
+
+
+def current_rows(database: Database, name: str) -> DataFrame:
+    """Any stored table as its users know it: one that is kept by key shows only current rows."""
+    keyed = database.snapshot().tables.get(name, {}).get("keyed")
+    return KeyedTable(database, name, **keyed).read() if keyed else database.read(name)

@@ -35,8 +35,8 @@ def stream_export_ingest(
         sheets = Sheets(job.data.table(EXPORT_FILES), lines)
         judged, is_loaded = sheets.outcomes(), F.col("outcome") == LOADED
         loaded = judged.where(is_loaded).select(*identity, "columns", sheets.cells().alias("cells"))
-        transaction.append(LOADED_ROWS, loaded, partition_by=["table_name"])
-        transaction.append(REJECTED_LINES, judged.where(~is_loaded).select(*identity, "line_text"))
+        transaction.extend(LOADED_ROWS, loaded, partition_by=["table_name"])
+        transaction.extend(REJECTED_LINES, judged.where(~is_loaded).select(*identity, "line_text"))
 
     job.run(job.read(EXPORT_LINES), route)
     return stack(map(job.database.read, (LOADED_ROWS, REJECTED_LINES))).select(*identity, "cells")

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.model import SYSTEMS, System
-from twinledger.operators.skew import fits_broadcast
+from twinledger.operators.sketches import key_screen
 from twinledger.session import default_settings
 from twinledger.sources.database import Transaction, Warehouse
 from twinledger.sources.dataset import Dataset
-from twinledger.sources.scratch import scratch_scope
+from twinledger.sources.scratch import materialize, scratch_scope
 
 _CHECKPOINT = "_checkpoint"
 _LAST_BATCH = "last_batch"
@@ -100,7 +100,7 @@ class StreamJob:
 def append_unseen(
     transaction: Transaction, table: str, batch: DataFrame, keys: Sequence[str], day: str
 ) -> DataFrame:
-    """Append the changes that ``table`` does not hold yet, once each, and return them as stored.
+    """Append the changes that ``table`` does not hold yet, once each, and return them.
 
     ``keys`` include ``change_id``, and rows that are equal in them must be equal throughout. The
     table is laid out by the date ``day``. Replays are looked for only on the batch's dates and
@@ -113,8 +113,9 @@ def append_unseen(
         ).first()
         seen = transaction.read_partitions(table, day, dates).select(*keys)
         seen = seen.where(F.col("change_id").between(lowest, highest))
-        if fits_broadcast(offered := batch.select(*keys)):
-            seen = seen.join(F.broadcast(offered), list(keys), "left_semi")
+        seen = key_screen(batch.select(*keys))(seen)
         unseen = unseen.join(seen, list(keys), "left_anti").select(*batch.columns)
+    unseen = materialize(unseen)
     # Rebalancing gives each date few files, and splits a date that is too large for one task.
-    return transaction.append(table, unseen.hint("rebalance", day), partition_by=[day])
+    transaction.extend(table, unseen.hint("rebalance", day), partition_by=[day])
+    return unseen
