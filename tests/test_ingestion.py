@@ -1,8 +1,12 @@
 """Loading folders of CSV files. The damaged lines in them are made up for the tests."""
 
+import csv
 import gzip
+import io
 from datetime import date
 from decimal import Decimal
+from random import Random
+from urllib.parse import unquote
 
 import pytest
 
@@ -18,6 +22,8 @@ from tests.support import (
 )
 from twinledger.operators import sheets
 from twinledger.plans import exports, ingestion
+from twinledger.sources import multiline
+from twinledger.sources.exports import MULTILINE_CSV
 from twinledger.sources.lookups import DEFAULT_ENTRIES
 
 SHEETS = {
@@ -39,6 +45,12 @@ SHEETS = {
 }
 
 
+def refusals(database):
+    """The reason for each file that was not loaded, by its name."""
+    verdicts = database.read(ingestion.FILE_VERDICTS).dropna(subset="reason").collect()
+    return {unquote(row.dw_source_file.rpartition("/")[2]): row.reason for row in verdicts}
+
+
 @pytest.fixture
 def export_dir(tmp_path):
     return write_files(tmp_path / "the exports", SHEETS)
@@ -46,7 +58,7 @@ def export_dir(tmp_path):
 
 def test_values_go_to_columns_by_name_and_bad_lines_aside(spark, export_dir, warehouse):
     for _ in range(2):
-        loaded = ingestion.ingest_subscriptions(spark, export_dir, warehouse.raw)
+        loaded = ingestion.ingest_subscriptions(export_dir, warehouse.raw)
     assert loaded == {"internal_subscriptions": 2, "billing_subscriptions": 4}
 
     app = by_key(warehouse.raw.read("internal_subscriptions"))
@@ -68,18 +80,77 @@ def test_values_go_to_columns_by_name_and_bad_lines_aside(spark, export_dir, war
             ("bad_header", "active,active"),
         ],
     )
-    (refused,) = warehouse.raw.read(ingestion.FILE_VERDICTS).dropna(subset="reason").collect()
-    assert refused.file_path.endswith("clash.csv") and refused.reason == "colliding_names"
+    assert refusals(warehouse.raw) == {
+        "clash.csv": "colliding_names",
+        "notes.md": "unknown_suffix",
+        "2025 Promo+Codes 5%.csv": "other_sheet",
+        "Read me.csv": "other_sheet",
+    }
+
+
+def test_every_file_is_loaded_or_has_a_reason(tmp_path, warehouse):
+    loaded = ["a.csv", "b.Csv", "part-00000", "c [1]{2}*.TXT", "day=1/ü.csv"]
+    hidden = ["_late.csv", ".partial/d.csv", "e.csv._COPYING_"]
+    files = {f"users/{name}": f"origin\n{name}\n" for name in [*loaded, *hidden, "f.xlsx"]}
+    files |= {"_Refunds.csv": "id\n1\n", "users/empty.csv": "", "users/endless.csv": "x" * 2**21}
+    assert ingestion.load_all_sheets(write_files(tmp_path / "in", files), warehouse.raw) == {"users": 5}
+    assert sorted(row.origin for row in warehouse.raw.read("users").collect()) == sorted(loaded)
+    assert refusals(warehouse.raw) == {
+        **dict.fromkeys(["_late.csv", "d.csv", "e.csv._COPYING_", "_Refunds.csv"], "hidden_name"),
+        **dict.fromkeys(["empty.csv", "endless.csv"], "no_header"),
+        "f.xlsx": "unknown_suffix",
+    }
+
+
+def test_a_note_of_three_lines_is_one_record(tmp_path, warehouse):
+    note = 'first\r\nx,x\r\n"last"'
+    content = 'user_id,"Long\nnote"\r\nA1,"first\r\nx,x\r\n""last"""\r\nA2,5" disk\r\nA3,\r\nA4,"open\nA5,'
+    folder = write_files(tmp_path / "in", {"notes.csv": content})
+    ingestion.load_all_sheets(folder, warehouse.raw, export_format=MULTILINE_CSV)
+    stored = warehouse.raw.read("notes").select("user_id", "long_note")
+    assert_same_rows(stored.collect(), [("A1", note), ("A3", None)])
+    rejected = warehouse.raw.read(ingestion.REJECTED_LINES).select("reason", "line_text")
+    assert_same_rows(
+        rejected.collect(), [("bad_quoting", 'A2,5" disk'), ("bad_quoting", 'A4,"open\nA5,')]
+    )
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_cells_with_line_breaks_survive_any_split(spark, tmp_path, warehouse, line_end):
+    random, pieces = Random(0), ["a", "é", ",", '"', "\n", "\r\n", "\r", "\nid,note\n"]
+    notes = ["".join(random.choices(pieces, k=random.randint(1, 12))) for _ in range(300)]
+    notes[100] = "1,looks like a record\n" * 200
+    rows, text = [*((str(n), note) for n, note in enumerate(notes)), ("id", "note")], io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([("id", "note"), *rows])
+    folder = write_files(tmp_path / "in", {"notes.csv": text.getvalue()})
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": "401",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_settings(spark, small_pieces):
+        for _ in range(2):
+            ingestion.load_all_sheets(folder, warehouse.raw, "job", MULTILINE_CSV, replacing=True)
+    assert_same_rows(warehouse.raw.read("notes").select("id", "note").collect(), rows)
+    assert warehouse.raw.read(ingestion.REJECTED_LINES).isEmpty()
+
+
+def test_a_quote_that_never_closes_is_set_aside_in_pieces(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(multiline, "MAX_RECORD_BYTES", 500)
+    folder = write_files(tmp_path / "in", {"notes.csv": 'note\nfine\n"' + "more\n" * 300})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        assert ingestion.load_all_sheets(folder, warehouse.raw, "job", MULTILINE_CSV) == {"notes": 1}
+    rejected = warehouse.raw.read(ingestion.REJECTED_LINES).collect()
+    assert [row.reason for row in rejected] == ["unclosed_quote"] * 4
 
 
 def test_an_absent_folder_fails_and_an_absent_sheet_warns(spark, tmp_path, warehouse, caplog):
     with pytest.raises(FileNotFoundError):
-        ingestion.ingest_subscriptions(spark, str(tmp_path / "nowhere"), warehouse.raw)
+        ingestion.ingest_subscriptions(str(tmp_path / "nowhere"), warehouse.raw)
     folder = tmp_path / "zipped"
     folder.mkdir()
     content = gzip.compress(f"{APP_HEADER}\nA1,,,,,\n".encode())
     (folder / "internal_subscriptions.csv.gz").write_bytes(content)
-    loaded = ingestion.ingest_subscriptions(spark, str(folder), warehouse.raw)
+    loaded = ingestion.ingest_subscriptions(str(folder), warehouse.raw)
     assert loaded == {"internal_subscriptions": 1}
     assert "billing_subscriptions" in caplog.text and not warehouse.raw.has("billing_subscriptions")
 
@@ -92,14 +163,14 @@ def test_a_file_split_over_tasks_loses_only_its_header(spark, tmp_path, warehous
         tmp_path / "large", {"internal_subscriptions.csv": "\n".join(["user_id", *users])}
     )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        ingestion.ingest_subscriptions(spark, folder, warehouse.raw)
+        ingestion.ingest_subscriptions(folder, warehouse.raw)
     stored = warehouse.raw.read("internal_subscriptions")
-    assert sorted(row.user_id for row in by_key(stored, "line_id").values()) == sorted(users)
+    assert sorted(row.user_id for row in by_key(stored, "dw_id").values()) == sorted(users)
 
 
 def test_appends_create_and_widen_tables_all_or_nothing(spark, tmp_path, export_dir, warehouse):
     database, promotions = warehouse.database("sheets"), "t_2025_promocodes_5"
-    inserted = ingestion.append_all_sheets(spark, export_dir, database, modified_by="analyst")
+    inserted = ingestion.load_all_sheets(export_dir, database, modified_by="analyst")
     assert inserted == {
         "billing_subscriptions": 4,
         "internal_subscriptions": 2,
@@ -110,10 +181,10 @@ def test_appends_create_and_widen_tables_all_or_nothing(spark, tmp_path, export_
         tmp_path / "later", {"2025 promocodes 5.csv": "uses,code\n3,FALL\n", "new.csv": "a\n\n"}
     )
     with failing_write("new"):
-        ingestion.append_all_sheets(spark, later, database)
+        ingestion.load_all_sheets(later, database)
     assert database.read(promotions).count() == 1 and not database.has("new")
 
-    assert ingestion.append_all_sheets(spark, later, database) == {"new": 1, promotions: 1}
+    assert ingestion.load_all_sheets(later, database) == {"new": 1, promotions: 1}
     assert_same_rows(
         database.read(promotions).select("code", "_dw_id", "uses", "dw_modified_by").collect(),
         [("SPRING", "7", None, "analyst"), ("FALL", None, "3", "job")],

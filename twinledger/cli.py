@@ -9,6 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from twinledger.plans.full_run import STEPS, FullRun
 from twinledger.session import build_session
 from twinledger.sources import catalog
 from twinledger.sources.database import FORMAT_OPTIONS, Warehouse
+from twinledger.sources.dataset import LOADED_DATABASES
+from twinledger.sources.exports import ExportFormat
 from twinledger.streaming.runner import Pace
 
 CHECKS_FAILED = 1
@@ -49,6 +52,7 @@ def _run(options: Namespace) -> None:
         _warehouse(options),
         options.export_dir,
         options.lookup_dir,
+        ExportFormat(multiline=options.multiline),
         policy=_POLICIES.get(options.policy, STANDARD_POLICY),
         timing=_timing(options),
         strict=options.strict,
@@ -66,7 +70,12 @@ def _ingest(options: Namespace) -> None:
 
 def _append(options: Namespace) -> None:
     """Append every sheet of a folder of CSV exports to a table of its own."""
-    _load(ingestion.append_all_sheets, options)
+    _load(ingestion.load_all_sheets, options)
+
+
+def _replace(options: Namespace) -> None:
+    """Replace the table of every sheet in a folder of CSV exports."""
+    _load(partial(ingestion.load_all_sheets, replacing=True), options)
 
 
 def _lookups(options: Namespace) -> None:
@@ -76,11 +85,13 @@ def _lookups(options: Namespace) -> None:
 
 
 def _check_raw(options: Namespace) -> int:
-    """Check the raw tables; the exit status is 1 if any check fails."""
+    """Check the raw tables or any loaded sheets; the exit status is 1 if any check fails."""
     checks = RAW_CHECKS
     if options.checks:
         checks = declared_checks(json.loads(options.checks.read_text(encoding="utf-8")))
-    return _judge(validation.validate_raw_sources(build_session(), options.data_dir, checks))
+    searched = [options.database] if options.database else LOADED_DATABASES
+    verdicts = validation.validate_raw_sources(build_session(), options.data_dir, checks, searched)
+    return _judge(verdicts)
 
 
 def _check_staged(options: Namespace) -> int:
@@ -120,6 +131,13 @@ def _job(options: Namespace) -> None:
     _deliver(job(build_session(), options.data_dir, **settings), options)
 
 
+def _tables(options: Namespace) -> None:
+    """List the tables of a warehouse by their names in SQL, with their rows and subscribers."""
+    warehouse = _warehouse(options)
+    names = catalog.create_temporary_views(warehouse).values()
+    _deliver(catalog.describe_views(warehouse.spark, names), options)
+
+
 def _sql(options: Namespace) -> None:
     """Query a warehouse with Spark SQL; its tables are named like core_user_issues."""
     warehouse = _warehouse(options)
@@ -134,14 +152,16 @@ def _register(options: Namespace) -> None:
 
 def _load(load: Callable[..., dict[str, int]], options: Namespace) -> None:
     database = _warehouse(options).database(options.database)
-    print(json.dumps(load(database.spark, options.export_dir, database, options.modified_by)))
+    export_format = ExportFormat(multiline=options.multiline)
+    print(json.dumps(load(options.export_dir, database, options.modified_by, export_format)))
 
 
 def _judge(verdicts: DataFrame) -> int:
     rows = verdicts.collect()
     for row in rows:
         subject = " ".join(value for value in row if isinstance(value, str))
-        print(f"PASS {subject}" if row.passed else f"FAIL {subject}: {row.failures}")
+        failures = "no such table or column" if row.failures is None else row.failures
+        print(f"PASS {subject}" if row.passed else f"FAIL {subject}: {failures}")
     return 0 if all(row.passed for row in rows) else CHECKS_FAILED
 
 
@@ -174,8 +194,9 @@ def _parser() -> ArgumentParser:
         "statement": {"help": "the query"},
         "prefix": {"help": "start of the catalog's database names, as in <prefix>_core"},
         "--warehouse": {"help": "where the job keeps its tables; needed to resume it"},
-        "--database": {"help": "target database in the warehouse (default: %(default)s)"},
+        "--database": {"help": "database in the warehouse (default: %(default)s)"},
         "--modified-by": {"default": DEFAULT_MODIFIER, "help": "name to stamp on the rows"},
+        "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
         "--lookup-dir": {"help": "folder of <lookup>.csv files to use instead of standard entries"},
         "--checks": {"type": Path, "help": "JSON file of checks per table and column"},
         "--step": {"choices": STEPS, "help": "run only this step"},
@@ -193,7 +214,7 @@ def _parser() -> ArgumentParser:
     }
     timing = ("--tolerance-seconds", "--day-offset-hours")
     delivery = ("--output", "--format", "--show")
-    loading = ("export_dir", "warehouse", "--database", "--modified-by")
+    loading = ("export_dir", "warehouse", "--database", "--modified-by", "--multiline")
     running = ("--lookup-dir", "--step", "--restart", "--strict", "--policy", *timing)
     tuning = ("--policy", *timing, "--export-date", "--files-per-batch", "--every")
 
@@ -206,14 +227,16 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(argument, **arguments[argument])
         subparser.set_defaults(command=command, **defaults)
 
-    add("run", _run, "export_dir", "warehouse", *running, *delivery)
+    add("run", _run, "export_dir", "warehouse", "--multiline", *running, *delivery)
     add("ingest", _ingest, *loading, database="raw")
     add("append", _append, *loading, database="sheets")
+    add("replace", _replace, *loading, database="sheets")
     add("lookups", _lookups, "warehouse", "--lookup-dir")
-    add("check-raw", _check_raw, "data_dir", "--checks")
+    add("check-raw", _check_raw, "data_dir", "--checks", "--database")
     add("check-staged", _check_staged, "warehouse", *timing)
     add("jobs", _jobs)
     add("job", _job, "name", "data_dir", "--warehouse", *tuning, *delivery)
+    add("tables", _tables, "warehouse", *delivery)
     add("sql", _sql, "warehouse", "statement", *delivery)
     add("register", _register, "warehouse", "prefix")
     return parser

@@ -11,6 +11,7 @@ from twinledger.functions.times import moment, to_utc
 from twinledger.model import LOCAL_OFFSET_HOURS
 
 SOURCE_WRITE_TIME = "dw_source_write_timestamp_myt"
+SOURCE_FILE = "dw_source_file"
 RAW_STAMPS = (
     "dw_id",
     "dw_modified_by",
@@ -18,6 +19,7 @@ RAW_STAMPS = (
     "dw_extract_timestamp_myt",
     SOURCE_WRITE_TIME,
     "dw_is_deleted",
+    SOURCE_FILE,
 )
 DEFAULT_MODIFIER = "job"
 

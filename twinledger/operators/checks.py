@@ -110,6 +110,18 @@ RAW_CHECKS: Checks = {
         Length("current_period_end", TIME_LENGTH),
     ),
 }
+# The same with the other sheets of the workbook.
+SHEET_CHECKS: Checks = {
+    **RAW_CHECKS,
+    "refund_requests": (
+        NotNull("request_"),
+        Unique("request_"),
+        NotNull("customer_id"),
+        Length("customer_id", ID_LENGTH),
+        AcceptedValues("approved", ("TRUE", "FALSE")),
+    ),
+    "t_2025_promocodes": (NotNull("code"), Unique("code")),
+}
 # A running subscription has no end yet: worth counting, but no reason to set the row aside.
 _OPEN_ENDS = (NotNull("end_date"), NotNull("canceled_at"))
 _KINDS = {kind.name: kind for kind in (NotNull, Unique, AcceptedValues, Length, Readable)}
@@ -143,6 +155,16 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Checks = RAW_CHECKS) ->
     return stack(verdicts).withColumn("passed", F.col("failures") == 0)
 
 
+def split_by_presence(tables: Mapping[str, DataFrame], checks: Checks) -> tuple[Checks, Checks]:
+    """The checks whose table and column exist, and those that have nothing to run on."""
+    present, absent = {}, {}
+    for table, declared in checks.items():
+        columns = tables[table].columns if table in tables else ()
+        for check in declared:
+            (present if check.column in columns else absent).setdefault(table, []).append(check)
+    return present, absent
+
+
 def offending_values(tables: Mapping[str, DataFrame], checks: Checks = RAW_CHECKS) -> DataFrame:
     """The values behind the failures of :func:`run_checks`, each with its number of rows."""
     return stack(

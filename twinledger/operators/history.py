@@ -23,7 +23,7 @@ from twinledger.model import (
 )
 from twinledger.operators.frames import stack
 from twinledger.operators.ordered import SplitWindow, following, previous, total_before
-from twinledger.operators.staging import latest_internal
+from twinledger.operators.staging import latest_billing, latest_internal, standardize_billing
 from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
 
@@ -228,6 +228,47 @@ def payments_stuck_on_trial(
     )
 
 
+def provider_status_at(
+    requests: DataFrame, export: DataFrame, feed: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
+    """The provider's record in force for distinct requests of ``change_id``, ``user_id``, ``as_of``.
+
+    That is the customer's last change up to then, or else their latest exported period. Requests
+    are placed among the changes in time order, so the two are never paired.
+    """
+
+    def record(change_id: Column, status: Column, received_at: Column) -> Column:
+        fields = "struct<change_id: bigint, status: string, received_at: timestamp_ntz>"
+        return F.struct(change_id, status, received_at).cast(fields).alias("record")
+
+    status, nothing = F.col("status"), F.lit(None)
+    exported = latest_billing(standardize_billing(export, vocabulary))
+    changes = vocabulary.map_status(feed.where(F.col(BILLING.id).isNotNull())).select(
+        F.col(BILLING.id).alias("user_id"),
+        F.col("changed_at").alias("as_of"),
+        F.lit(False).alias("is_request"),
+        "change_id",
+        record(F.col("change_id"), F.when(~F.col("is_deleted"), status), F.col("received_at")),
+    )
+    events = materialize(
+        stack(
+            [
+                changes.distinct(),
+                requests.withColumn("is_request", F.lit(True)),
+                exported.select("user_id", record(nothing, status, nothing)),
+            ]
+        )
+    )
+    window = SplitWindow(events, ["user_id"], ["as_of", "is_request", "change_id"])
+    answered = window.scan(events, in_force=previous("record")).where("is_request")
+    return answered.select(
+        *requests.columns,
+        F.col("in_force.change_id").alias("billing_change_id"),
+        F.col("in_force.status").alias("billing_status"),
+        (F.col("in_force.received_at") <= F.col("as_of")).alias("delivered"),
+    )
+
+
 def _exported_statuses(users: DataFrame) -> DataFrame:
     """The compared exports as status updates without a time, which come before all others."""
     updates = [

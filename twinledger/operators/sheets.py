@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,7 @@ BAD_LINE = "bad_line"
 BAD_HEADER = "bad_header"
 UNKNOWN_FILE = "unknown_file"
 
-# Enough for some 600,000 files. It is generous because the alternative is to shuffle every line.
+# Enough for some 200,000 files. It is generous because the alternative is to shuffle every line.
 MAX_HEADER_BYTES = 128 * 1024 * 1024
 
 
@@ -48,100 +48,61 @@ class Sheets:
         """The files with ``table_name``, ``raw_names``, ``columns`` and ``loadable``."""
         return parse_headers(self.files)
 
-    def tables(self) -> dict[str, list[str]]:
-        """Each table that loadable files feed, with all their columns in header order."""
-        listed = (
-            self.headers.where("loadable")
-            .select("table_name", F.posexplode("columns").alias("position", "column_name"))
-            .groupBy("table_name", "column_name")
-            .agg(F.min("position").alias("position"))
-            .select("table_name", "position", "column_name")
-        )
-        tables: dict[str, list[str]] = {}
-        for table, _, column in sorted(listed.collect()):
-            tables.setdefault(table, []).append(column)
-        return tables
-
     def outcomes(self) -> DataFrame:
         """Every line with the columns of its file in :attr:`headers`, and its ``outcome``."""
-        outcome = first_label(
-            {
-                UNKNOWN_FILE: F.col("table_name").isNull(),
-                BAD_HEADER: ~F.col("loadable"),
-                LOADED: _fits_header(),
-            },
-            BAD_LINE,
-        )
-        return self._join(self.headers, "left").withColumn("outcome", outcome)
+        return self._judged(self.headers, {})
 
     def cells(self) -> Column:
         """The values of a loaded row of :meth:`outcomes` in header order; null for other rows."""
         return F.when(F.col("outcome") == LOADED, self._values)
 
-    def rows(self, table: str, columns: Sequence[str]) -> DataFrame:
-        """A table's loaded lines: ``line_id``, ``file_id`` and the struct ``record`` of text.
+    def named_cells(self, columns: Sequence[str], withheld: Mapping[str, Column]) -> DataFrame:
+        """:meth:`outcomes` with the struct ``record``, which has the loaded values of ``columns``.
 
-        Values are picked by header name; a column that the file lacks is null.
+        Values are picked by header name; a column that the file lacks is null. A line for which a
+        condition of ``withheld`` holds is not loaded, and has its name as the outcome.
         """
         places = F.transform(
             constant(columns, "array<string>"),
             lambda column: F.array_position("columns", column).cast("int") - 1,
         )
-        feeding = self.headers.where(F.col("loadable") & (F.col("table_name") == table))
-        split = (
-            self._join(feeding.withColumn("places", places), "inner")
-            .where(_fits_header())
-            .withColumn("cells", self._values)
-        )
+        judged = self._judged(self.headers.withColumn("places", places), withheld)
         # Cleaning each column by an expression of its own would generate a method that is too
         # long for the JVM to compile, and five times slower.
-        values = [
-            F.expr(f"get(cells, places[{index}])").alias(column)
-            for index, column in enumerate(columns)
-        ]
-        return split.select("line_id", "file_id", F.struct(*values).alias("record"))
-
-    def rejected_lines(self) -> DataFrame:
-        """The lines that are not loaded, each with a ``reason``."""
-        found, expected = field_count(F.col("line_text")), F.size("columns")
-        fault = first_label(
-            {
-                "blank_line": F.col("line_text") == "",
-                "bad_quoting": found.isNull(),
-                "too_few_fields": found < expected,
-            },
-            "too_many_fields",
-        )
-        reason = F.when(F.col("outcome") == BAD_LINE, fault).otherwise(F.col("outcome"))
-        rejected = self.outcomes().where(~is_true(F.col("loadable") & _fits_header()))
-        return rejected.select(
-            "line_id", "file_id", "table_name", reason.alias("reason"), "line_text"
-        )
+        values = (f"get(cells, places[{index}]) AS `{name}`" for index, name in enumerate(columns))
+        record = F.expr(f"struct({', '.join(values)})")
+        return judged.withColumn("cells", self.cells()).withColumn("record", record)
 
-    def file_verdicts(self) -> DataFrame:
-        """The files with their ``table_name`` and, unless they are loadable, a ``reason``."""
-        reason = first_label(
-            {"unreadable_header": F.col("columns").isNull(), "colliding_names": ~F.col("loadable")}
-        )
-        return self.headers.select(*self.files.columns, "table_name", reason.alias("reason"))
-
-    def _join(self, headers: DataFrame, how: str) -> DataFrame:
+    def _judged(self, headers: DataFrame, withheld: Mapping[str, Column]) -> DataFrame:
         # One file may hold most lines, so they are never simply shuffled by file.
-        shared = [column for column in self.lines.columns if column in self.files.columns]
-        if self._has_few_files:
-            return self.lines.join(F.broadcast(headers), shared, how)
-        others = [column for column in shared if column != "file_id"]
-        return split_join(self.lines.drop(*others), headers, "file_id", how)
+        if fits_broadcast(headers.select(F.to_json(F.struct("*")).alias("all")), MAX_HEADER_BYTES):
+            joined = self.lines.join(F.broadcast(headers), "file_id", "left")
+        else:
+            joined = split_join(self.lines, headers, "file_id", "left")
+        outcomes = {
+            UNKNOWN_FILE: F.col("table_name").isNull(),
+            **withheld,
+            BAD_HEADER: ~F.col("loadable"),
+            LOADED: field_count(F.col("line_text")) == F.array_size("columns"),
+        }
+        return joined.withColumn("outcome", first_label(outcomes, BAD_LINE))
 
     @cached_property
     def _values(self) -> Column:
         fields = split_record(F.col("line_text"))
         return F.transform(fields, lambda field: field_value(field, self.null_markers))
 
-    @cached_property
-    def _has_few_files(self) -> bool:
-        described = self.files.select("file_id", "sheet_name", "header_text")
-        return fits_broadcast(described, MAX_HEADER_BYTES)
+
+def rejection_reason() -> Column:
+    """Why a line of :meth:`Sheets.outcomes` is not loaded."""
+    found = field_count(F.col("line_text"))
+    faults = {
+        "blank_line": F.col("line_text") == "",
+        "bad_quoting": found.isNull(),
+        "too_few_fields": found < F.size("columns"),
+    }
+    fault = first_label(faults, "too_many_fields")
+    return F.when(F.col("outcome") == BAD_LINE, fault).otherwise(F.col("outcome"))
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
@@ -165,7 +126,3 @@ def as_text_table(rows: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) -
     text = [F.col(name).cast("string") for name in names]
     values = [F.when(~value.isin(*null_markers), value) for value in text]
     return rows.toDF(*names).select(*values).toDF(*names)
-
-
-def _fits_header() -> Column:
-    return field_count(F.col("line_text")) == F.array_size("columns")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import takewhile
 from uuid import uuid4
 
@@ -19,6 +20,8 @@ from twinledger.plans import ingestion, layers
 from twinledger.plans.inputs import Inputs
 from twinledger.sources.database import Transaction, Warehouse
 from twinledger.sources.exports import PLAIN_CSV, ExportFormat
+from twinledger.sources.folder import Folder
+from twinledger.sources.loader import Loader
 from twinledger.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -60,8 +63,8 @@ class FullRun:
         """Run all steps and return :meth:`report`.
 
         Each step publishes its tables together with a mark of its run. If the last run had the
-        same settings and stopped midway, it is resumed after its last finished step, unless
-        ``restart`` is set.
+        same settings, and files of the same names, sizes and times, and stopped midway, it is
+        resumed after its last finished step, unless ``restart`` is set.
         """
         marks = [self.warehouse.database(layer).progress(step) for step, layer in STEPS.items()]
         mark = marks[0]
@@ -114,20 +117,17 @@ class FullRun:
         return {"run": uuid4().hex, "settings": self._settings()}
 
     def _settings(self) -> str:
-        sources = (self.export_dir, self.lookup_dir, self.export_format)
-        return repr((*sources, self.policy, self.timing))
+        folders = [folder for folder in (self.export_dir, self.lookup_dir) if folder]
+        files = [Folder(self.warehouse.spark, folder).files() for folder in folders]
+        described = repr((folders, files, self.export_format, self.policy, self.timing))
+        return sha256(described.encode()).hexdigest()
 
     def _inputs(self) -> Inputs:
         return Inputs(self.warehouse.spark, self.warehouse.path)
 
     def _ingest(self, transaction: Transaction) -> None:
-        ingestion.write_subscriptions(
-            self.warehouse.spark,
-            self.export_dir,
-            transaction,
-            export_format=self.export_format,
-            absent_as_empty=True,
-        )
+        loader, tables = Loader(self.export_dir, self.export_format), ingestion.subscription_tables()
+        loader.load(transaction, tables, replacing=True, absent_as_empty=True)
 
     def _lookups(self, transaction: Transaction) -> None:
         if self.lookup_dir or not transaction.tables:

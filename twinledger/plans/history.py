@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.model import INTERNAL, TOLERANCE_SECONDS
+from twinledger.model import BILLING, INTERNAL, TOLERANCE_SECONDS
 from twinledger.operators import causes, history, sync
 from twinledger.plans.inputs import Inputs
 from twinledger.sources.database import Warehouse
@@ -51,6 +51,15 @@ def stuck_trial_payments(
     )
 
 
+def provider_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the provider's status at the moment of each app write, and whether it had arrived."""
+    inputs = Inputs(spark, data_dir)
+    writes = inputs.table(INTERNAL.feed).selectExpr("change_id", "user_id", "changed_at AS as_of")
+    return history.provider_status_at(
+        writes.distinct(), inputs.billing, inputs.table(BILLING.feed), inputs.vocabulary
+    )
+
+
 def provider_outage_windows(
     spark: SparkSession, data_dir: str, tolerance_seconds: int = TOLERANCE_SECONDS
 ) -> DataFrame:

@@ -2,102 +2,75 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.stamps import DEFAULT_MODIFIER, RAW_STAMPS, local_now, raw_stamps
-from twinledger.functions.times import moment
 from twinledger.model import BILLING, INTERNAL, SYSTEMS
 from twinledger.operators.frames import aggregate_rows, counted, literal_rows, stack
-from twinledger.operators.sheets import Sheets, as_text_table
+from twinledger.operators.sheets import as_text_table
 from twinledger.session import side_by_side
 from twinledger.sources.database import Database, Transaction
-from twinledger.sources.exports import PLAIN_CSV, ExportFormat, read_export_folder
+from twinledger.sources.exports import PLAIN_CSV, ExportFormat
+from twinledger.sources.loader import FILE_VERDICTS, REJECTED_LINES, Loader, Tables, stored_name
 from twinledger.sources.lookups import default_lookup, read_lookup_csv
-from twinledger.sources.schemas import LOOKUP_COLUMNS
-
-log = logging.getLogger(__name__)
+from twinledger.sources.schemas import LOOKUP_COLUMNS, text_schema
 
 # Both raw tables have the columns of both systems, so a file with the other's names loses nothing.
 BUSINESS_COLUMNS = tuple(dict.fromkeys(INTERNAL.columns + BILLING.columns))
-# No safe sheet name has a hyphen, so these never meet the table of a sheet.
-REJECTED_LINES = "rejected-lines"
-FILE_VERDICTS = "file-verdicts"
+
+
+def subscription_tables(columns: Sequence[str] = BUSINESS_COLUMNS) -> Tables:
+    return {system.export: columns for system in SYSTEMS}
 
 
 def ingest_subscriptions(
-    spark: SparkSession,
     export_dir: str,
     database: Database,
     modified_by: str = DEFAULT_MODIFIER,
     export_format: ExportFormat = PLAIN_CSV,
+    columns: Sequence[str] = BUSINESS_COLUMNS,
 ) -> dict[str, int]:
     """Replace the two raw subscription tables from a folder of CSV exports.
 
     A sheet without a loadable file is skipped with a warning and its table stays as it was. Lines
     and files that cannot be loaded are set aside with a reason. Returns the rows loaded per table.
     """
+    loader = Loader(export_dir, export_format, modified_by)
     with database.transaction() as transaction:
-        return write_subscriptions(spark, export_dir, transaction, modified_by, export_format)
+        return loader.load(transaction, subscription_tables(columns), replacing=True)
 
 
-def write_subscriptions(
-    spark: SparkSession,
-    export_dir: str,
-    transaction: Transaction,
-    modified_by: str = DEFAULT_MODIFIER,
-    export_format: ExportFormat = PLAIN_CSV,
-    absent_as_empty: bool = False,
-) -> dict[str, int]:
-    """:func:`ingest_subscriptions` inside a transaction; an absent sheet may count as empty."""
-    extracted_at = local_now()
-    sheets = read_export_folder(spark, export_dir, export_format)
-    present, tables = sheets.tables(), {}
-    for table in (system.export for system in SYSTEMS):
-        if table not in present:
-            log.warning("no loadable file of sheet %s in %s", table, export_dir)
-        if table in present or absent_as_empty:
-            rows = sheets.rows(table, BUSINESS_COLUMNS)
-            tables[table] = rows.select("line_id", "file_id", "record.*")
-    stamps = raw_stamps(modified_by, extracted_at)
-    return _load(spark, transaction.replace, tables, stamps, _set_aside(sheets, extracted_at))
-
-
-def append_all_sheets(
-    spark: SparkSession,
+def load_all_sheets(
     export_dir: str,
     database: Database,
     modified_by: str = DEFAULT_MODIFIER,
     export_format: ExportFormat = PLAIN_CSV,
+    replacing: bool = False,
 ) -> dict[str, int]:
-    """Append every sheet of a folder to an all-text table of its own, all tables or none.
+    """Append every sheet of a folder to an all-text table of its own, or replace that table.
 
-    Tables are created and widened as needed. Returns the rows inserted per table.
+    Tables are created and widened as needed, all or none. Returns the rows inserted per table.
     """
-    extracted_at = local_now()
-    sheets = read_export_folder(spark, export_dir, export_format)
-    tables = {
-        table: sheets.rows(table, columns).select("record.*")
-        for table, columns in sheets.tables().items()
-    }
-    stamps = raw_stamps(modified_by, extracted_at)
     with database.transaction() as transaction:
-        return _load(spark, transaction.append, tables, stamps, _set_aside(sheets, extracted_at))
+        return Loader(export_dir, export_format, modified_by).load(transaction, replacing=replacing)
 
 
 def append_extracts(
     extracts: Mapping[str, DataFrame], database: Database, modified_by: str = DEFAULT_MODIFIER
 ) -> dict[str, int]:
-    """Like :func:`append_all_sheets` for typed frames of any source, whose values become text."""
-    tables = {table: as_text_table(rows) for table, rows in extracts.items()}
-    stamps = raw_stamps(modified_by, local_now())
+    """Like :func:`load_all_sheets` for typed frames of any source, whose values become text."""
+    stamps, outputs, counts = raw_stamps(modified_by, local_now()), {}, {}
+    for table, extract in extracts.items():
+        text = as_text_table(extract)
+        stamped = text.toDF(*map(stored_name, text.columns)).withColumns(stamps)
+        outputs[table], counts[table] = counted(stamped)
     with database.transaction() as transaction:
-        return _load(database.spark, transaction.append, tables, stamps, set_aside={})
+        side_by_side(database.spark, (partial(transaction.append, *one) for one in outputs.items()))
+    return {table: count.get["rows"] for table, count in counts.items()}
 
 
 def load_lookups(spark: SparkSession, lookup_dir: str | None, database: Database) -> None:
@@ -134,10 +107,12 @@ def lookup_entries(lookups: Database | Transaction) -> DataFrame:
     )
 
 
-def loaded_subscriptions(database: Database) -> DataFrame:
+def loaded_subscriptions(
+    database: Database, columns: Sequence[str] = BUSINESS_COLUMNS
+) -> DataFrame:
     """The rows of the raw subscription tables that exist, each with its ``table_name``."""
-    text = ", ".join(f"{column} string" for column in ("table_name", *BUSINESS_COLUMNS))
-    schema = f"line_id bigint, {text}, dw_id string, dw_modified_by string, dw_is_deleted boolean"
+    text = ("table_name", *columns, "dw_id", "dw_modified_by")
+    schema = f"{text_schema(*text)}, dw_is_deleted boolean"
     nothing = literal_rows(database.spark, [], schema)
     tables = [
         database.read(system.export).withColumn("table_name", F.lit(system.export))
@@ -168,31 +143,3 @@ def describe_tables(database: Database) -> DataFrame:
         ]
         descriptions.append(aggregate_rows(rows, columns))
     return stack(descriptions)
-
-
-def _load(
-    spark: SparkSession,
-    write: Callable[[str, DataFrame], DataFrame],
-    tables: Mapping[str, DataFrame],
-    stamps: Mapping[str, Column],
-    set_aside: Mapping[str, DataFrame],
-) -> dict[str, int]:
-    """Write the stamped ``tables`` and what was ``set_aside``; return the rows per table."""
-    outputs, counts = dict(set_aside), {}
-    for table, rows in tables.items():
-        # A source column that is named like a stamp is kept under a leading underscore.
-        kept = rows.withColumnsRenamed({stamp: f"_{stamp}" for stamp in stamps})
-        outputs[table], counts[table] = counted(kept.withColumns(stamps))
-    side_by_side(spark, (partial(write, *output) for output in outputs.items()))
-    loaded = {table: count.get["rows"] for table, count in counts.items()}
-    for table, rows in loaded.items():
-        log.info("loaded %d rows into %s", rows, table)
-    return loaded
-
-
-def _set_aside(sheets: Sheets, extracted_at: datetime) -> dict[str, DataFrame]:
-    tables = {REJECTED_LINES: sheets.rejected_lines(), FILE_VERDICTS: sheets.file_verdicts()}
-    return {
-        table: rows.withColumn("dw_extract_timestamp_myt", moment(extracted_at))
-        for table, rows in tables.items()
-    }

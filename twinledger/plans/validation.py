@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,31 +10,50 @@ from pyspark.sql import functions as F
 
 from twinledger.model import STANDARD_TIMING, TimingRule
 from twinledger.operators import checks, crosschecks, profiling
-from twinledger.operators.frames import stack
+from twinledger.operators.frames import literal_rows, stack
 from twinledger.plans import layers
 from twinledger.plans.inputs import Inputs
 from twinledger.session import side_by_side
 from twinledger.sources.database import Warehouse
+from twinledger.sources.dataset import LOADED_DATABASES
 
 SCREENED = "screened"
 QUARANTINE = "quarantined_rows"
 _QUARANTINE_COLUMNS = ("user_id", "plan", "status", "start_text", "end_text", "event_text")
+_VERDICT_COLUMNS = (
+    "table_name string, column_name string, check_name string, failures bigint, passed boolean"
+)
 
 
 def validate_raw_sources(
-    spark: SparkSession, data_dir: str, declared: checks.Checks = checks.RAW_CHECKS
+    spark: SparkSession,
+    data_dir: str,
+    declared: checks.Checks = checks.RAW_CHECKS,
+    databases: Sequence[str] = LOADED_DATABASES,
 ) -> DataFrame:
-    """Give a verdict for every declared check on the two raw tables."""
-    inputs = Inputs(spark, data_dir)
-    return checks.run_checks({table: inputs.table(table) for table in declared}, declared)
+    """Give a verdict for every declared check, on the two raw tables or on any loaded sheet.
+
+    A check whose table or column does not exist is not passed, and its ``failures`` are null.
+    """
+    tables, present, absent = _checked_tables(Inputs(spark, data_dir), declared, databases)
+    verdicts = [checks.run_checks(tables, present)] if present else []
+    if absent or not present:
+        rows = [(table, one.column, one.name, None, False) for table in absent for one in absent[table]]
+        verdicts.append(literal_rows(spark, rows, _VERDICT_COLUMNS))
+    return stack(verdicts)
 
 
 def raw_check_offenders(
-    spark: SparkSession, data_dir: str, declared: checks.Checks = checks.RAW_CHECKS
+    spark: SparkSession,
+    data_dir: str,
+    declared: checks.Checks = checks.RAW_CHECKS,
+    databases: Sequence[str] = LOADED_DATABASES,
 ) -> DataFrame:
     """List the values that make the raw checks fail, so that their owners can correct them."""
-    inputs = Inputs(spark, data_dir)
-    return checks.offending_values({table: inputs.table(table) for table in declared}, declared)
+    tables, present, absent = _checked_tables(Inputs(spark, data_dir), declared, databases)
+    if absent:
+        raise FileNotFoundError(f"{data_dir} lacks checked tables or columns of {sorted(absent)}")
+    return checks.offending_values(tables, present)
 
 
 def validate_cross_system(
@@ -84,3 +104,14 @@ def quarantine_invalid_rows(
     with Warehouse(spark, warehouse_dir).database(SCREENED).transaction() as transaction:
         side_by_side(spark, (partial(transaction.replace, *table) for table in tables.items()))
         return transaction.read(QUARANTINE)
+
+
+def _checked_tables(
+    inputs: Inputs, declared: checks.Checks, databases: Sequence[str]
+) -> tuple[dict[str, DataFrame], checks.Checks, checks.Checks]:
+    """The tables on which checks can run, those checks, and the others."""
+    if not inputs.folder.exists():
+        raise FileNotFoundError(f"no data folder {inputs.folder.path}")
+    found = {name: rows for name in declared if (rows := inputs.find(name, databases)) is not None}
+    present, absent = checks.split_by_presence(found, declared)
+    return {name: found[name] for name in present}, present, absent

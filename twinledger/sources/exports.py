@@ -1,94 +1,138 @@
 """Reading a folder of workbook sheets that were saved as CSV files.
 
 A sheet is ``<sheet name>.csv`` or any number of files below ``<sheet name>/`` (or
-``sheet=<sheet name>/``). Every file starts with its own header line and holds one record per line.
+``sheet=<sheet name>/``). Every file starts with its own header. Files are read if their name ends
+in ``.csv`` or ``.txt`` or has no suffix, in any case and also compressed. Every other file is listed
+with the reason why it is not.
 """
 
 from __future__ import annotations
 
+import re
+from codecs import BOM_UTF8
+from collections.abc import Collection
+from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.records import NULL_MARKERS
-from twinledger.operators.sheets import MAX_HEADER_BYTES, Sheets
-from twinledger.operators.skew import broadcast_if_small
-from twinledger.sources.folder import Folder
-from twinledger.sources.scratch import materialize
+from twinledger.operators.sheets import Sheets
+from twinledger.session import side_by_side
+from twinledger.sources import multiline
+from twinledger.sources.folder import File, Folder, literal_path
 
-_FILE_PATTERN = "*.{csv,CSV,txt}{,.gz,.bz2}"
-_SHEET_DECORATION = r"\Asheet=|\.(csv|CSV|txt)(\.gz|\.bz2)?\z"
+# The longest header that is looked for. Of each file, no more than this is read outside of tasks.
+MAX_HEADER_LENGTH = 1024 * 1024
+_SUFFIXES = re.compile(r"(\.csv|\.txt)?(\.gz|\.bz2)?\Z", re.IGNORECASE)
+# Spark's readers pass over these names, with which tools mark their own and unfinished files.
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+_FILES = pa.schema(
+    {"file_id": "string", "sheet_name": "string", "header_text": "binary", "unread": "string"}
+)
 
 
 @dataclass(frozen=True)
 class ExportFormat:
     """How the export files are written.
 
-    ``line_end`` is the only text that ends a line; by default LF, CR and CRLF all do.
-    ``numbered`` files have a leading column of whole numbers, which becomes ``line_id``.
+    ``line_end`` is the only text that ends a line; by default LF, CR and CRLF all do. Each line is
+    one record, unless the files are ``multiline``: then a line break within quotes belongs to its
+    cell, and records end in LF or CRLF.
     """
 
     line_end: str | None = None
-    numbered: bool = False
+    multiline: bool = False
     null_markers: tuple[str, ...] = NULL_MARKERS
 
+    def __post_init__(self):
+        if self.multiline and self.line_end:
+            raise ValueError("files with line breaks in cells cannot have a line end of their own")
+
 
 PLAIN_CSV = ExportFormat()
+MULTILINE_CSV = ExportFormat(multiline=True)
+
+
+def is_deferred() -> Column:
+    """Whether a line of :meth:`ExportFolder.sheets`, joined to its file, has yet to be settled."""
+    return F.col("origin").isNotNull() | F.col("line_text").eqNullSafe(F.col("header_text"))
 
 
-def read_export_folder(
-    spark: SparkSession, export_dir: str, export_format: ExportFormat = PLAIN_CSV
-) -> Sheets:
-    """All sheets of a folder, as text. Large files are split over many tasks."""
-    folder = Folder(spark, export_dir)
-    if not folder.exists():
-        raise FileNotFoundError(f"export folder not found: {export_dir}")
-    landed = _land(spark, folder, export_format.line_end)
-    first_lines = (
-        landed.where("in_first_split")
-        .groupBy("file_id", "sheet_id")
-        .agg(F.min(F.struct("position", "text", "file_path")).alias("first"))
-        .select("file_id", "sheet_id", "first.*")
-    )
-    headers = materialize(first_lines)
-
-    text, line_id = F.col("text"), F.col("position")
-    if export_format.numbered:
-        line_id = F.substring_index(text, ",", 1).try_cast("bigint")
-        text = F.substr(text, F.instr(text, ",") + 1)
-    sheet = _sheet_name(_top_entry(F.col("file_path"), folder)).alias("sheet_name")
-    files = headers.select("file_id", "sheet_id", "file_path", sheet, text.alias("header_text"))
-    header_positions = broadcast_if_small(headers.select("position"), MAX_HEADER_BYTES)
-    body = landed.join(header_positions, "position", "left_anti")
-    lines = body.select(line_id.alias("line_id"), "file_id", "sheet_id", text.alias("line_text"))
-    return Sheets(files, lines, export_format.null_markers)
-
-
-def _land(spark: SparkSession, folder: Folder, line_end: str | None) -> DataFrame:
-    """Store the lines by sheet with their positions, which only one and the same scan repeats."""
-    lines = spark.read.schema("text string").text(
-        folder.path, lineSep=line_end, pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True
-    )
-    file_path = F.col("_metadata.file_path")
-    positioned = lines.select(
-        F.monotonically_increasing_id().alias("position"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        "text",
-        file_path,
-        F.xxhash64(file_path).alias("file_id"),
-        F.xxhash64(_top_entry(file_path, folder)).alias("sheet_id"),
-    )
-    return materialize(positioned, "sheet_id")
-
-
-def _top_entry(file_uri: Column, folder: Folder) -> Column:
-    """The first name of a file's URI below ``folder``."""
-    slashes = folder.qualified().count("/")
-    shortened = F.replace(file_uri, F.lit(":///"), F.lit(":/"))
-    return F.substring_index(F.substring_index(shortened, "/", slashes + 2), "/", -1)
-
-
-def _sheet_name(entry: Column) -> Column:
-    decoded = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, _SHEET_DECORATION, "")
+class ExportFolder:
+    """The files of an export, whose ``file_id`` is their address, and the records in them.
+
+    A task cannot tell a header from a record that equals it, nor finish a record that runs into
+    the next task's part of the file. Such lines are ``deferred``, for :meth:`settle` to decide.
+    """
+
+    def __init__(self, spark: SparkSession, export_dir: str, export_format: ExportFormat):
+        self._folder, self._format = Folder(spark, export_dir), export_format
+        self._line_end = "\n" if export_format.multiline else export_format.line_end
+        if not self._folder.exists():
+            raise FileNotFoundError(f"export folder not found: {export_dir}")
+        root = self._folder.qualified()
+        self.listed = side_by_side(
+            spark, (partial(self._describe, root, file) for file in self._folder.files())
+        )
+        table = spark.createDataFrame(pa.Table.from_pylist(self.listed, _FILES))
+        self.files = table.withColumn("header_text", F.col("header_text").cast("string"))
+
+    def sheets(self, file_ids: Collection[str]) -> Sheets:
+        """These files with their lines. Large files are split over many tasks."""
+        paths = [literal_path(file["path"]) for file in self.listed if file["file_id"] in file_ids]
+        text = self._folder.spark.read.schema("line_text string").text(
+            paths, lineSep=self._line_end, recursiveFileLookup=True
+        )
+        lines = text.select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            "line_text",
+        )
+        if self._format.multiline:
+            return self._as_sheets(multiline.records_and_fragments(lines))
+        return self._as_sheets(lines.withColumn("origin", F.lit(None).cast("bigint")))
+
+    def settle(self, deferred: DataFrame) -> Sheets:
+        """The records among deferred lines: fragments are joined, and each file loses one header."""
+        records = multiline.join_fragments(deferred)
+        headers = self.files.select("file_id", "header_text")
+        copies = Window.partitionBy("file_id", "line_text").orderBy("file_id")
+        numbered = records.join(headers, "file_id").withColumn("copy", F.row_number().over(copies))
+        body = numbered.where("line_text != header_text OR copy > 1")
+        return self._as_sheets(body.select(*records.columns))
+
+    def _as_sheets(self, lines: DataFrame) -> Sheets:
+        return Sheets(self.files.drop("unread"), lines, self._format.null_markers)
+
+    def _describe(self, root: str, file: File) -> dict:
+        names = file.path.removeprefix(root).split("/")[1:] or [file.path.rpartition("/")[2]]
+        suffixes, header, unread = _SUFFIXES.search(names[-1]), None, None
+        if any(map(_HIDDEN_NAME.fullmatch, names)):
+            unread = "hidden_name"
+        elif not suffixes[1] and "." in names[-1][: suffixes.start()]:
+            unread = "unknown_suffix"
+        elif (header := self._header(file)) is None:
+            unread = "no_header"
+        return {
+            "file_id": self._folder.uri(file),
+            "path": file.path,
+            "sheet_name": _SUFFIXES.sub("", names[0].removeprefix("sheet=")),
+            "header_text": header,
+            "unread": unread,
+        }
+
+    def _header(self, file: File) -> bytes | None:
+        read = []
+        with closing(self._folder.lines(file, self._line_end, MAX_HEADER_LENGTH)) as lines:
+            for line in lines:
+                read.append(line)
+                header = b"\n".join(read).removeprefix(BOM_UTF8)
+                if not self._format.multiline:
+                    return header
+                if not multiline.ends_in_cell(header):
+                    return header.removesuffix(b"\r")
+        return None
