@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 from typing import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.llm.arrays import offsets_of
-from twinledger.sources.folder import TemporaryFolder
-from twinledger.sources.scratch import shared_folder
+from twinledger.sources.workers import ship_library
 
 BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -72,18 +66,8 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(model)
 
 
-@cache
 def prepare_workers(spark: SparkSession) -> None:
     """Let executors import this library, and bound Arrow batches unless the session does."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = TemporaryFolder(spark, shared_folder(spark)), f"{package.name}-{uuid4().hex}.zip"
-    folder.create(name, packed.getvalue())
-    spark.sparkContext.addPyFile(folder.child(name))
+    ship_library(spark)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log1p
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,9 @@ from twinledger.llm.words import plain_words
 from twinledger.sources.scratch import materialize, scratch_scope
 
 _BATCH_BYTES = BATCH_BYTES // 2
+# Chance may bring one word in a thousand into the vocabulary, and ten in all.
+_MIN_ODDS_AGAINST_CHANCE = 1000
+_CHANCE_WORDS = 10
 # An imagined harmless example at cosine 1, so that a few distant toxic ones do not decide alone.
 _BENEFIT_OF_DOUBT = 1.0
 _RESULT = (
@@ -138,7 +141,7 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 def _telling_words(examples: DataFrame, limit: int) -> pd.Index:
     """The words most tied to toxic examples by a likelihood-ratio test.
 
-    Among ``n`` words, chance alone takes about one log-likelihood ratio beyond ``ln n``.
+    Chance alone takes no more than one in ``n`` log-likelihood ratios beyond ``ln n``.
     """
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     base_rate = (toxic + 1) / (total + 2)
@@ -154,7 +157,8 @@ def _telling_words(examples: DataFrame, limit: int) -> pd.Index:
         F.when(share > 0, share * F.log(share / expected)).otherwise(0)
         for share, expected in ((rate, base_rate), (1 - rate, 1 - base_rate))
     )
-    telling = tallies.where((rate > base_rate) & (ratio > log1p(tallies.count())))
+    odds = max(_MIN_ODDS_AGAINST_CHANCE, tallies.count() / _CHANCE_WORDS)
+    telling = tallies.where((rate > base_rate) & (ratio > log(odds)))
     best = telling.orderBy(ratio.desc(), "word").limit(limit)
     return pd.Index(best.select("word").toArrow()["word"].to_numpy())
 
