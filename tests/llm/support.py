@@ -36,10 +36,11 @@ ODD_TEXTS = [
     "\n\n\t \r\n",
     "a",
     "ends with blanks  ",
-    "it's  we'll\n\nthey'd \n x   y  z 　 \x85 \x1c \x1f.",
+    "it's  we'll\n\nthey'd \n x\xa0 \xa0y \u2003z \u3000 \x85 \x1c \x1f.",
     "one\n\n<|endoftext|>  <|endoftext|>two <s> </s> <unk> <|endoftext",
     "▁ marks ▁▁ spaces▁ x",
-    "日本語のテキスト 😀👩‍👩‍👧 Ünïcödé İstanbul ǅ é ﻿� \x00 \U000323b0a Ᲊb",
+    "日本語のテキスト 😀👩\u200d👧 Ünïcödé İstanbul ǅ e\u0301",
+    "\ufeff\ufffd \x00 \U000323b0a \u1c89b",
     "12345678901234567890 3.14 ----- ===== ...... !!!!",
     "a" * 3001,
     " " * 700 + "x",

@@ -55,6 +55,6 @@ def test_odd_rows_stay_and_odd_items_flag_nothing_else(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (0, None)]
     data_dir = write_tables(tmp_path, documents=[*rows, (None, leaked), (0, leaked)])
     docs = read_table(spark, data_dir, "documents").withColumn("leaks", F.lit(1))
-    odd_items = [(None, leaked, None), (None, leaked, None), (1, None, None), (1, "a", ""), (2, "!", "")]
+    odd_items = [*[(None, leaked, None)] * 2, (1, None, None), (1, "a", ""), (2, "!", "")]
     kept = drop_contaminated(docs, spark.createDataFrame(odd_items, ITEM_COLUMNS))
     assert kept.dtypes == docs.dtypes and [row[:2] for row in kept.collect()] == rows

@@ -61,7 +61,7 @@ def test_groups_equal_those_of_all_pairs(spark, samples, tmp_path, monkeypatch):
     monkeypatch.setattr(jaccard, "CHUNK_SHINGLES", 3000)
     rng = random.Random(0)
     long = prose(rng, 30_000)
-    texts = [*families(rng), *ODD_TEXTS, *ODD_TEXTS, *sample_texts(samples), "A\vb", "a B", "É", "é"]
+    texts = [*families(rng), *ODD_TEXTS * 2, *sample_texts(samples), "A\vb", "a B", "É", "é"]
     texts += [long, edited(rng, long, 500), edited(rng, long, 2000)]
     found = queries.jaccard_groups(spark, write_tables(tmp_path, documents=enumerate(texts)))
     assert sorted(tuple(row[:3]) for row in found.collect()) == expected_groups(texts)

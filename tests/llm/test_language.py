@@ -49,7 +49,7 @@ def test_texts_without_a_known_language_are_rejected(spark, model):
 
 
 def test_odd_rows_and_held_out_labels(spark, tmp_path):
-    texts = [*ODD_TEXTS, "́", prose(random.Random(2), 30_000)]
+    texts = [*ODD_TEXTS, "\u0301", prose(random.Random(2), 30_000)]
     held_out = [zlib.crc32(str(number).encode()) % 4 == 2 for number in range(len(texts))]
     rows = [(n, text, "unseen" if held_out[n] else "aa") for n, text in enumerate(texts)]
     data_dir = write_tables(tmp_path, documents=[*rows, *rows, (None, "kalo", None)])

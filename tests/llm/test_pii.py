@@ -23,7 +23,8 @@ PLAIN_PATTERNS = {
 }
 FRAGMENTS = [
     *"@.-+ _()é😀\n019",
-    *["a@b.c", "x.y", "255.", "256.", "0001.", "1.2.3.4", "4111111111111111", "4111 1111 1111 1111"],
+    *["a@b.c", "x.y", "255.", "256.", "0001.", "1.2.3.4"],
+    *["4111111111111111", "4111 1111 1111 1111"],
     *["+1 (415) 555-0100", "+4930123", "0000000"],
 ]
 
@@ -80,7 +81,7 @@ def test_format_and_context_decide_the_other_candidates(spark, model):
         "My SSN is 078051120.": "My SSN is [NATIONAL_ID].",
         "from 2001:db8::7 and 10.0.0.1": "from [IP] and [IP]",
         "pay DE89 3704 0044 0532 0130 00 now": "pay [IBAN] now",
-        "﻿card 4111 1111 1111 1112": "﻿card [CARD]",
+        "\ufeffcard 4111 1111 1111 1112": "\ufeffcard [CARD]",
         "+1 (415) 555-0100": "[PHONE]",
     }
     clean = [

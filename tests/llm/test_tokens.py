@@ -29,7 +29,7 @@ from twinledger.llm.token_shards import read_token_range, read_token_shards, wri
 BYTES = tokenizer_path(BYTE_TOKENIZER)
 LIBRARY = Tokenizer.from_file(BYTES)
 CODEC = bpe.Codec(BYTES)
-FRAGMENTS = [*" \n\t'aes1.<é  日", "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'aes1.<é\xa0\u2003日", "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
 # Odd texts, a very long one, a repeated row, a repeated id and a null id.
 ROWS = [
     *enumerate([*ODD_TEXTS, prose(random.Random(0), 30_000)]),

@@ -26,7 +26,8 @@ def record(block: bytes, length: int | None = None) -> bytes:
 @pytest.mark.usefixtures("small_hot_keys")
 def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     htmls = [*ODD_TEXTS, prose(random.Random(0), 30_000), record(b"x").decode(), *["copy"] * 20]
-    rows = [(n, "http://a.example/ é\r\nPage-ID: 1" if n % 2 else None, html) for n, html in enumerate(htmls)]
+    urls = (None, "http://a.example/ é\r\nPage-ID: 1")
+    rows = [(n, urls[n % 2], html) for n, html in enumerate(htmls)]
     rows += [(90, "u", "twice"), (90, "u", "twice"), (None, "u", "copy"), (None, None, "no id")]
     expected, firsts = [], {}
     for page_id, _, html in rows:
@@ -45,7 +46,8 @@ def test_payloads_survive_any_cut_into_ranges(spark, tmp_path, compressed):
     data_dir = write_tables(tmp_path, pages=[(n, f"u{n}", html) for n, html in enumerate(htmls)])
     pages, folder = read_table(spark, data_dir, "pages"), str(tmp_path / "web archive")
     write_warc(pages, folder, min_revisit_bytes=6, compressed=compressed)
-    found = sorted(read_warc(spark, folder, 701).collect(), key=lambda row: int(row.fields["page-id"]))
+    found = read_warc(spark, folder, 701).collect()
+    found.sort(key=lambda row: int(row.fields["page-id"]))
     assert [row.payload.decode() for row in found] == [quoting, "", *htmls[2:]]
     assert found[1].fields["warc-refers-to"] == found[0].fields["warc-record-id"]
     assert len({row.fields["warc-record-id"] for row in found}) == len(htmls)

@@ -8,10 +8,10 @@
 4. Texts that share a block but not their anchor meet in tiles of bounded size. There the Hamming
    distance of their sketches rules out most pairs, and the rest are verified.
 
-Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words than
-a shingle has one shingle. A null text or one without words has none and links with nothing, not
-even with its copies. Shingles are compared by 64-bit hashes. Each row counts as a document, also if
-its id is null or repeated; other columns play no part, and an empty table gives no rows.
+Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words
+than a shingle has one shingle. A null text or one without words has none and links with nothing,
+not even with its copies. Shingles are compared by 64-bit hashes. Each row counts as a document,
+also if its id is null or repeated; other columns play no part, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -200,7 +200,7 @@ def _unsettled(members: DataFrame, anchors: DataFrame) -> DataFrame:
 def _tile_links(
     members: DataFrame, sets: DataFrame, anchors: DataFrame, rule: Similarity, every_link: bool
 ) -> DataFrame:
-    """Links between anchors. The texts of an area's main anchor, its core, never meet each other."""
+    """Links between anchors. Texts of an area's main anchor, its core, never meet each other."""
     placed = materialize(_unsettled(members, anchors))
     weight = F.sum(F.greatest("size", F.lit(_MIN_SET_WEIGHT))).alias("weight")
     layouts = placed.groupBy("area", "anchor").agg(weight).groupBy("area").agg(

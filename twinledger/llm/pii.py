@@ -73,13 +73,13 @@ def personal_spans(text_col: str, model: SpanModel) -> Column:
     """The spans of personal data in a whole text, by start and then in the order of ``KINDS``.
 
     Each has a ``kind``, ``start`` and ``end`` (code points, end excluded), a ``probability``, and
-    whether it is ``certain``. Spans may overlap, but none is listed twice. Null and empty texts have
-    no spans. Each row is searched on its own, in time that is about linear in its length.
+    whether it is ``certain``. Spans may overlap, but none is listed twice. Null and empty texts
+    have no spans. Each row is searched on its own, in time that is about linear in its length.
     """
     margin = model.trees.margin_sql("bits")
     chance = f"1 / (1 + exp(-({model.slope!r}D * {margin} + {model.intercept!r}D)))"
     judged = f"""transform({candidates_sql()}, candidate -> named_struct(
-        'place', named_struct('start', candidate.start, 'kind', candidate.kind, 'end', candidate.end),
+        'place', struct(candidate.start AS start, candidate.kind AS kind, candidate.end AS `end`),
         'doubtful', NOT candidate.certain,
         'probability', if(candidate.certain, 1D, {let("bits", features_sql(), chance)})))"""
     thresholds = f"array({', '.join(f'{value!r}D' for value in model.thresholds)})"
@@ -102,7 +102,7 @@ def redacted(text_col: str, spans_col: str) -> Column:
     """
 
     def between(start: str, end: str) -> str:
-        # In UTF-32 a position is found without a scan. The added mark is the one that decoding eats.
+        # In UTF-32 a position is found without a scan. Decoding eats the added byte order mark.
         piece = f"substring(wide, 4 * {start} + 1, 4 * ({end} - {start}))"
         return f"decode(concat(X'0000FEFF', {piece}), 'UTF-32')"
 

@@ -24,7 +24,7 @@ _TELLING_SHAPES = {
     "card": ("4###.####.####.###!", "5###.####.####.###!"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+## ##/#######"),
     "national_id": ("###-##-####",),
-    "iban": ("DE## #### #### #### #### ##", "FR#########################", "GB##ABCD##############"),
+    "iban": ("DE## #### #### #### #### ##", "FR" + "#" * 25, "GB##ABCD##############"),
 }
 # These are personal data only after a word that announces their kind.
 _AMBIGUOUS_SHAPES = {

@@ -51,7 +51,8 @@ class Search:
         while done < len(leaves):
             due = (done <= turns) & (turns <= 2 * done)
             for leaf in np.flatnonzero(due.any(axis=0)):
-                stops = gaps[:, leaf] > self.stopping_ratio * found.distances[:, -1] ** 2 + found.slack
+                reach = self.stopping_ratio * found.distances[:, -1] ** 2
+                stops = gaps[:, leaf] > reach + found.slack
                 if len(visitors := np.flatnonzero(due[:, leaf] & ~stops)):
                     found.verify(visitors, points[leaves[leaf]], ids[leaves[leaf]])
             done = 2 * done + 1

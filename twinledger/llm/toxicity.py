@@ -31,7 +31,7 @@ _CHANCE_WORDS = 10
 # An imagined harmless example at cosine 1, so that a few distant toxic ones do not decide alone.
 _BENEFIT_OF_DOUBT = 1.0
 _RESULT = (
-    "score double, vote double, evidence array<struct<doc_id: long, cosine: double, toxic: boolean>>"
+    "score double, vote double, evidence array<struct<doc_id long, cosine double, toxic boolean>>"
 )
 
 

@@ -90,7 +90,8 @@ class BlockMaxIndex:
             self._advance(at, term, pivot[run])
 
             block = self._block_of[at]
-            promising = np.add.reduceat(involved * weight * self._block_max[block], firsts) >= wanted
+            bound = np.add.reduceat(involved * weight * self._block_max[block], firsts)
+            promising = bound >= wanted
             scored = np.flatnonzero(promising[run] & (self._items[at] == pivot[run]))
             shares = weight[scored] * self._weights[at[scored]]
             score = np.bincount(run[scored], shares, len(firsts)).round(_DECIMALS)

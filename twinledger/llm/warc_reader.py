@@ -92,7 +92,7 @@ def _entries(spark: SparkSession, path: str, range_bytes: int) -> DataFrame:
 def _ranges(
     range_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[str, BinaryIO, bool, int, int]]:
-    """For each offset: its file's path, the file, if it is compressed, the offset, its range's end."""
+    """For each offset: the path, the file, if it is compressed, the offset, its range's end."""
     for row in chain.from_iterable(batch.to_pylist() for batch in batches):
         with io.BufferedReader(open_file(row["path"]), 1 << 18) as file:
             end = min((row["offset"] // range_bytes + 1) * range_bytes, file.raw.size())

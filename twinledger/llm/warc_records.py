@@ -44,7 +44,7 @@ def record_bytes(fields: Mapping[str, object], block: bytes, compressed: bool) -
 
 
 def records_at(file: BinaryIO, offset: int, compressed: bool) -> Iterator[Record]:
-    """The record at ``offset``, or those of the gzip member there; ``file`` is left at their end."""
+    """The record at ``offset``, or those of a gzip member there; ``file`` stops at their end."""
     file.seek(offset)
     stream = io.BufferedReader(_GzipMember(file)) if compressed else file
     record = _next_record(stream)

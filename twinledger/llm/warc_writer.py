@@ -38,9 +38,9 @@ def write_warc(
     payload before the shuffle. Ids go into the fields ``Page-ID`` and ``Refers-To-Page-ID``. A
     folder that holds anything is refused, and ``_SUCCESS`` marks a complete one.
 
-    Null html is empty and a null url is ``about:blank``; what a url must not hold is escaped. A null
-    id counts as the largest, and of tied or repeated rows exactly one is the response. Other columns
-    are ignored, and an empty table gives no files.
+    Null html is empty and a null url is ``about:blank``; what a url must not hold is escaped. A
+    null id counts as the largest, and of tied or repeated rows exactly one is the response. Other
+    columns are ignored, and an empty table gives no files.
     """
     spark = pages.sparkSession
     prepare_workers(spark)
