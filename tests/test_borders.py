@@ -167,7 +167,8 @@ def test_breaks_are_measured_from_the_latest_earlier_end(spark, tmp_path):
         ("2024-08-01", "soon"),
     ]
     rows = [billing_row("A", current_period_start=a, current_period_end=b) for a, b in periods]
-    found = diagnosis.billing_period_breaks(spark, write_tables(tmp_path, billing_subscriptions=rows))
+    data_dir = write_tables(tmp_path, billing_subscriptions=rows)
+    found = diagnosis.billing_period_breaks(spark, data_dir)
     assert_same_rows(
         found.select("covered_until", "break_us", "kind").collect(),
         [
@@ -257,7 +258,7 @@ def test_the_reports_on_one_population_add_up(spark, tmp_path):
         "slow": (6, {"last_updated": "2024-03-10 15:00:00"}),
         "long before": (2, {"last_updated": "2024-03-01 09:00:00"}),
     }
-    app = [app_row(f"{kind} {n}", **own) for kind, (size, own) in kinds.items() for n in range(size)]
+    app = [app_row(f"{kind}{n}", **own) for kind, (size, own) in kinds.items() for n in range(size)]
     billed = [*(row["user_id"] for row in app[4:]), "locked out"]
     data_dir = write_tables(
         tmp_path, internal_subscriptions=app, billing_subscriptions=map(billing_row, billed)
@@ -282,7 +283,8 @@ def test_staging_keeps_the_write_time_and_counts_superseded_bad_times(spark, tmp
     plain = write_tables(tmp_path / "in", internal_subscriptions=app, billing_subscriptions=billing)
     for table in ("plan_mapping", "status_mapping", *(system.export for system in SYSTEMS)):
         rows = spark.read.parquet(f"{plain}/{table}.parquet")
-        rows.withColumn(SOURCE_WRITE_TIME, moment(JULY)).write.parquet(f"{tmp_path}/{table}.parquet")
+        stamped = rows.withColumn(SOURCE_WRITE_TIME, moment(JULY))
+        stamped.write.parquet(f"{tmp_path}/{table}.parquet")
     layers.reconcile_subscriptions(spark, str(tmp_path), warehouse.path)
     for system, unreadable in zip(SYSTEMS, (2, 1), strict=True):
         assert warehouse.staging.read(system.export).first()[SOURCE_WRITE_TIME] == JULY

@@ -65,7 +65,8 @@ def test_planted_causes_are_found(spark, tmp_path):
     )
     duplicate, status = "duplicate_internal_record", "status_mismatch"
     found = root_cause_attribution(spark, data_dir).collect()
-    assert {row.user_id for row in found if row.by_elimination} == {"dropped", "forgotten", "drifted"}
+    unexplained = {row.user_id for row in found if row.by_elimination}
+    assert unexplained == {"dropped", "forgotten", "drifted"}
     assert_same_rows(
         (row[:4] for row in found),
         [

@@ -99,24 +99,28 @@ def test_only_an_unfinished_run_with_equal_settings_is_resumed(warehouse, monkey
 
 def test_a_corrected_file_is_picked_up_without_a_restart(tmp_path, warehouse):
     name = "billing_subscriptions.csv"
-    folder = write_files(tmp_path / "in", SHEETS | {name: SHEETS[name].replace("2024-03-10", "soon")})
+    spoilt = SHEETS[name].replace("2024-03-10", "soon")
+    folder = write_files(tmp_path / "in", SHEETS | {name: spoilt})
     assert main(["run", folder, warehouse.path, "--strict"]) == BAD_INPUT
     write_files(tmp_path / "in", {name: SHEETS[name]})
     assert main(["run", folder, warehouse.path, "--strict"]) == 0
 
 
 def test_an_appended_sheet_can_be_listed_queried_and_checked(tmp_path, warehouse, capsys):
-    folder = write_files(tmp_path / "in", {"Refunds.csv": 'customer_id,reason\nA,"two\nlines"\nA,\n'})
+    sheet = 'customer_id,reason\nA,"two\nlines"\nA,\n'
+    folder = write_files(tmp_path / "in", {"Refunds.csv": sheet})
     for command in ("append", "replace"):
         assert main([command, folder, warehouse.path, "--multiline"]) == 0
     assert main(["tables", warehouse.path]) == 0
     assert re.search(r"sheets_refunds *\|2 *\|1 ", capsys.readouterr().out)
-    assert main(["sql", warehouse.path, "SELECT max(length(reason)) * 1001 FROM sheets_refunds"]) == 0
+    statement = "SELECT max(length(reason)) * 1001 FROM sheets_refunds"
+    assert main(["sql", warehouse.path, statement]) == 0
     assert "9009" in capsys.readouterr().out
 
     rules = {"customer_id": {"not_null": {}, "unique": {}}, "amount": {"not_null": {}}}
-    (tmp_path / "checks.json").write_text(json.dumps({"refunds": rules, "gone": {"id": {"unique": {}}}}))
-    assert main(["check-raw", warehouse.path, "--checks", f"{tmp_path}/checks.json"]) == CHECKS_FAILED
+    declaration = tmp_path / "checks.json"
+    declaration.write_text(json.dumps({"refunds": rules, "gone": {"id": {"unique": {}}}}))
+    assert main(["check-raw", warehouse.path, "--checks", str(declaration)]) == CHECKS_FAILED
     assert sorted(capsys.readouterr().out.splitlines()) == [
         "FAIL gone id unique: no such table or column",
         "FAIL refunds amount not_null: no such table or column",

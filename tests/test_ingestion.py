@@ -93,7 +93,8 @@ def test_every_file_is_loaded_or_has_a_reason(tmp_path, warehouse):
     hidden = ["_late.csv", ".partial/d.csv", "e.csv._COPYING_"]
     files = {f"users/{name}": f"origin\n{name}\n" for name in [*loaded, *hidden, "f.xlsx"]}
     files |= {"_Refunds.csv": "id\n1\n", "users/empty.csv": "", "users/endless.csv": "x" * 2**21}
-    assert ingestion.load_all_sheets(write_files(tmp_path / "in", files), warehouse.raw) == {"users": 5}
+    folder = write_files(tmp_path / "in", files)
+    assert ingestion.load_all_sheets(folder, warehouse.raw) == {"users": 5}
     assert sorted(row.origin for row in warehouse.raw.read("users").collect()) == sorted(loaded)
     assert refusals(warehouse.raw) == {
         **dict.fromkeys(["_late.csv", "d.csv", "e.csv._COPYING_", "_Refunds.csv"], "hidden_name"),
@@ -104,7 +105,11 @@ def test_every_file_is_loaded_or_has_a_reason(tmp_path, warehouse):
 
 def test_a_note_of_three_lines_is_one_record(tmp_path, warehouse):
     note = 'first\r\nx,x\r\n"last"'
-    content = 'user_id,"Long\nnote"\r\nA1,"first\r\nx,x\r\n""last"""\r\nA2,5" disk\r\nA3,\r\nA4,"open\nA5,'
+    content = (
+        'user_id,"Long\nnote"\r\n'
+        'A1,"first\r\nx,x\r\n""last"""\r\n'
+        'A2,5" disk\r\nA3,\r\nA4,"open\nA5,'
+    )
     folder = write_files(tmp_path / "in", {"notes.csv": content})
     ingestion.load_all_sheets(folder, warehouse.raw, export_format=MULTILINE_CSV)
     stored = warehouse.raw.read("notes").select("user_id", "long_note")
@@ -138,7 +143,8 @@ def test_a_quote_that_never_closes_is_set_aside_in_pieces(spark, tmp_path, wareh
     monkeypatch.setattr(multiline, "MAX_RECORD_BYTES", 500)
     folder = write_files(tmp_path / "in", {"notes.csv": 'note\nfine\n"' + "more\n" * 300})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        assert ingestion.load_all_sheets(folder, warehouse.raw, "job", MULTILINE_CSV) == {"notes": 1}
+        loaded = ingestion.load_all_sheets(folder, warehouse.raw, "job", MULTILINE_CSV)
+    assert loaded == {"notes": 1}
     rejected = warehouse.raw.read(ingestion.REJECTED_LINES).collect()
     assert [row.reason for row in rejected] == ["unclosed_quote"] * 4
 

@@ -117,7 +117,7 @@ def test_long_ids_are_ranked_by_distances_of_many_edits(spark, tmp_path):
     labels = {number: count < 10 for number, count in edits.items()}
     reviews = [(n, "A" * 24, ("B" * edits[n]).ljust(24, "A"), labels[n]) for n in edits]
     scored = predictions.score_orphan_matches(spark, write_tables(tmp_path, match_reviews=reviews))
-    assert_as_good_as({n: -count for n, count in edits.items()}, labels, by_key(scored, "review_id"))
+    assert_as_good_as({n: -edits[n] for n in edits}, labels, by_key(scored, "review_id"))
 
 
 def test_held_out_labels_have_no_influence(spark):

@@ -109,7 +109,8 @@ def test_a_replay_applies_no_batch_again(spark, tmp_path, warehouse, job, table)
 def test_late_rows_of_july_never_undo_august(spark, tmp_path, warehouse):
     august, name = 30 * 86400, incremental.REFRESHED_BILLING
     first = [change(1, billing_row("A")), change(2, billing_row("C"))]
-    first += [change(3, billing_row("A"), august), change(4, billing_row("B"), august, deleted=True)]
+    first.append(change(3, billing_row("A"), august))
+    first.append(change(4, billing_row("B"), august, deleted=True))
     data_dir = write_tables(
         tmp_path / "data", billing_subscriptions=map(billing_row, "ABCDE"), billing_changes=first
     )

@@ -147,7 +147,7 @@ def test_each_layer_scans_its_inputs_once_and_samples_none(spark, samples, monke
     monkeypatch.setattr(Transaction, "replace", replace)
     monkeypatch.delattr(skew, "hot_keys")
     layers.categorize_user_issues(spark, str(samples / "sf0.001"))
-    shapes = {name: (plan.count("FileScan"), plan.count("Exchange")) for name, plan in plans.items()}
+    shapes = {name: tuple(map(plans[name].count, ("FileScan", "Exchange"))) for name in plans}
     assert shapes == {
         "internal_subscriptions": (1, 1),
         "billing_subscriptions": (2, 2),

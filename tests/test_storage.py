@@ -60,7 +60,7 @@ def test_appends_may_add_columns_but_not_change_them(spark, warehouse):
     assert_same_rows(warehouse.raw.read("users").collect(), [("a", 1, None), ("b", None, "web")])
 
 
-def test_commits_of_a_growing_table_keep_their_size_and_hide_failed_parts(spark, tmp_path, warehouse):
+def test_a_growing_table_keeps_its_commit_size_and_hides_failed_parts(spark, tmp_path, warehouse):
     def extend(number):
         with warehouse.raw.transaction() as transaction:
             rows = literal_rows(spark, [(number, number % 2)], "id int, day int")
@@ -85,13 +85,17 @@ def test_commits_of_a_growing_table_keep_their_size_and_hide_failed_parts(spark,
 
 def test_views_of_keyed_tables_show_only_current_rows(spark, warehouse):
     database = warehouse.database("some job")
-    table = KeyedTable(database, "rows", ["id"], max_updates=3, unique=False, remembers_removals=True)
+    table = KeyedTable(
+        database, "rows", ["id"], max_updates=3, unique=False, remembers_removals=True
+    )
     for step, ids in enumerate(["aabcd", "bb", "c", "e", "a"]):
         rows = literal_rows(spark, [(key, step) for key in [*ids, None]], "id string, step int")
         with database.transaction() as transaction:
             table.upsert(transaction, rows, remove_where=F.col("step") == 2)
-    expected = [("a", 4), ("b", 1), ("b", 1), ("d", 0), ("e", 3), *((None, n) for n in (0, 1, 3, 4))]
-    views = [*catalog.create_temporary_views(warehouse).values(), *catalog.register_views(warehouse, "a")]
+    expected = [("a", 4), ("b", 1), ("b", 1), ("d", 0), ("e", 3)]
+    expected += [(None, step) for step in (0, 1, 3, 4)]
+    views = [*catalog.create_temporary_views(warehouse).values()]
+    views += catalog.register_views(warehouse, "a")
     assert views == ["some_job_rows", "a_some_job.rows"]
     for view in views:
         assert_same_rows(spark.table(view).collect(), expected)

@@ -231,7 +231,7 @@ def payments_stuck_on_trial(
 def provider_status_at(
     requests: DataFrame, export: DataFrame, feed: DataFrame, vocabulary: Vocabulary
 ) -> DataFrame:
-    """The provider's record in force for distinct requests of ``change_id``, ``user_id``, ``as_of``.
+    """The provider's record in force for distinct rows of ``change_id``, ``user_id``, ``as_of``.
 
     That is the customer's last change up to then, or else their latest exported period. Requests
     are placed among the changes in time order, so the two are never paired.

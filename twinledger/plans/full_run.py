@@ -126,7 +126,8 @@ class FullRun:
         return Inputs(self.warehouse.spark, self.warehouse.path)
 
     def _ingest(self, transaction: Transaction) -> None:
-        loader, tables = Loader(self.export_dir, self.export_format), ingestion.subscription_tables()
+        loader = Loader(self.export_dir, self.export_format)
+        tables = ingestion.subscription_tables()
         loader.load(transaction, tables, replacing=True, absent_as_empty=True)
 
     def _lookups(self, transaction: Transaction) -> None:

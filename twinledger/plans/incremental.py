@@ -33,6 +33,7 @@ INTERNAL_RECORDS = "internal_records"
 CURRENT_INTERNAL = "current_internal_subscriptions"
 CURRENT_RECONCILIATION = "current_reconciliation"
 FEED_FILES = "feed_files"
+_DELIVERY_COLUMNS = ("change_id", "batch_month", "is_deleted")
 _DELIVERY = "delivery"
 _MONTHS_LEFT = "months_left"
 _LATEST_MONTH = "latest_month"
@@ -60,7 +61,7 @@ def upsert_delete_insert(
 
     def apply(transaction: Transaction, month: str, batch: Batch) -> None:
         labelled = batch[BILLING].withColumn("batch_month", F.lit(month))
-        rows = labelled.select(*BILLING.columns, "change_id", "batch_month", "is_deleted").distinct()
+        rows = labelled.select(*BILLING.columns, *_DELIVERY_COLUMNS).distinct()
         if month <= transaction.progress.get(_LATEST_MONTH, ""):
             named = target.read_for(_touched_users(batch).toDF(BILLING.id), with_removed=True)
             nameless = target.read(within=F.col(BILLING.id).isNull(), with_removed=True)
@@ -152,7 +153,7 @@ def apply_monthly(
             start, received = moment(f"{month}-01"), F.col("received_at")
             in_month = (received >= start) & (received < start + F.expr("INTERVAL 1 MONTH"))
             with scratch_scope(), database.transaction() as transaction:
-                apply(transaction, month, {one: feed.where(in_month) for one, feed in feeds.items()})
+                apply(transaction, month, {one: feeds[one].where(in_month) for one in systems})
                 if new_files is not None and done == 1:
                     transaction.extend(FEED_FILES, new_files)
                     transaction.record(_DELIVERY, delivery + 1)

@@ -148,7 +148,8 @@ def write_issues(
     """Write the issues that the reconciled and the raw tables show, as a table and as CSV."""
     flagged = issues.flagged_rows(transaction.read(RECONCILED), policy)
     evidence = issues.gather_evidence(inputs.exports, inputs.vocabulary, flagged)
-    raised = issues.list_issues(evidence.select(*flagged.columns, *issues.flags(issues.raw_rules())))
+    findings = evidence.select(*flagged.columns, *issues.flags(issues.raw_rules()))
+    raised = issues.list_issues(findings)
     rows = issues.categorize(raised, inputs.severities).select(*ISSUE_COLUMNS)
     stored = transaction.replace(USER_ISSUES, rows, order_by=_BY_USER)
     transaction.replace(USER_ISSUES_CSV, stored, file_format="csv")

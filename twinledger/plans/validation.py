@@ -38,7 +38,11 @@ def validate_raw_sources(
     tables, present, absent = _checked_tables(Inputs(spark, data_dir), declared, databases)
     verdicts = [checks.run_checks(tables, present)] if present else []
     if absent or not present:
-        rows = [(table, one.column, one.name, None, False) for table in absent for one in absent[table]]
+        rows = [
+            (table, check.column, check.name, None, False)
+            for table, unchecked in absent.items()
+            for check in unchecked
+        ]
         verdicts.append(literal_rows(spark, rows, _VERDICT_COLUMNS))
     return stack(verdicts)
 

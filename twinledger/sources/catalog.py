@@ -84,7 +84,8 @@ def _query(snapshot: Snapshot, table: str) -> str:
     shown = ", ".join(f"`{name}`" for name in types if name not in (REVISION, REMOVED))
     return f"""
         SELECT {shown} FROM ({rows}) LEFT JOIN (
-            SELECT {keys}, max({REVISION}) AS _newest FROM ({rows}) WHERE {REVISION} > 0 GROUP BY ALL
+            SELECT {keys}, max({REVISION}) AS _newest FROM ({rows})
+            WHERE {REVISION} > 0 GROUP BY {keys}
         ) USING ({keys})
         WHERE {REVISION} >= coalesce(_newest, 0) AND NOT {REMOVED}"""
 

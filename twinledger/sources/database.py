@@ -144,7 +144,7 @@ class Transaction(Snapshot):
         self.progress[job] = progress
 
     def _widened(self, name: str, incoming: StructType, keep: slice = _ALL_LOADS) -> dict:
-        """The description of the loads to keep, with the incoming columns; empty for a new table."""
+        """A description of the loads to keep, with the incoming columns; empty if it is new."""
         if (table := self.tables.get(name)) is None:
             return {}
         schema = StructType.fromJson(table["schema"])
@@ -240,7 +240,8 @@ class Warehouse:
     def databases(self) -> dict[str, Database]:
         """Every database to which anything has been published."""
         folder = Folder(self.spark, self.path)
-        return {name: self.database(name) for name in folder.names() if folder.exists(name, _COMMITS)}
+        names = (name for name in folder.names() if folder.exists(name, _COMMITS))
+        return {name: self.database(name) for name in names}
 
     @property
     def raw(self) -> Database:

@@ -46,7 +46,7 @@ class Dataset:
             raise FileNotFoundError(f"no table {name} in {self.folder.path}")
         stored = database.read(name)
         declared = StructType.fromDDL(SCHEMAS[name]).names
-        return stored.select(*declared, *(column for column in stored.columns if column in optional))
+        return stored.select(*declared, *(name for name in stored.columns if name in optional))
 
     def find(self, name: str, databases: Sequence[str] = LOADED_DATABASES) -> DataFrame | None:
         """Any table with all its columns: a file of that name, or else from the first database."""

@@ -1,9 +1,9 @@
 """Reading a folder of workbook sheets that were saved as CSV files.
 
-A sheet is ``<sheet name>.csv`` or any number of files below ``<sheet name>/`` (or
-``sheet=<sheet name>/``). Every file starts with its own header. Files are read if their name ends
-in ``.csv`` or ``.txt`` or has no suffix, in any case and also compressed. Every other file is listed
-with the reason why it is not.
+A sheet is ``<sheet name>.csv`` or any number of files below ``<sheet name>/`` (or ``sheet=<sheet
+name>/``). Every file starts with its own header. Files are read if their name ends in ``.csv`` or
+``.txt`` or has no suffix, in any case and also compressed. Every other file is listed with the
+reason why it is not.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ class ExportFolder:
         return self._as_sheets(lines.withColumn("origin", F.lit(None).cast("bigint")))
 
     def settle(self, deferred: DataFrame) -> Sheets:
-        """The records among deferred lines: fragments are joined, and each file loses one header."""
+        """The records among deferred lines: fragments are joined, and each file loses a header."""
         records = multiline.join_fragments(deferred)
         headers = self.files.select("file_id", "header_text")
         copies = Window.partitionBy("file_id", "line_text").orderBy("file_id")

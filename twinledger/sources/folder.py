@@ -47,11 +47,12 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(*names)))
 
     def files(self) -> list[File]:
-        """All files at any depth, also those that Spark's readers pass over; none if it is absent."""
+        """All files at any depth, also those that Spark's readers pass over; none if absent."""
         found, entries = [], self._fs.listFiles(self._at(), True) if self.exists() else None
         while entries is not None and entries.hasNext():
             entry = entries.next()
-            found.append(File(entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+            path = entry.getPath().toString()
+            found.append(File(path, entry.getLen(), entry.getModificationTime()))
         return sorted(found)
 
     def uri(self, file: File) -> str:
@@ -59,7 +60,7 @@ class Folder:
         return self._hadoop_path(file.path).toUri().toString()
 
     def lines(self, file: File, line_end: str | None, max_bytes: int) -> Iterator[bytes]:
-        """A file's first lines as Spark's text reader cuts them, as far as they fit ``max_bytes``."""
+        """A file's first lines as Spark's text reader cuts them, up to ``max_bytes`` in all."""
         hadoop, path = self.spark._jvm.org.apache.hadoop, self._hadoop_path(file.path)
         codec = hadoop.io.compress.CompressionCodecFactory(self._fs.getConf()).getCodec(path)
         stream = self._fs.open(path)

@@ -29,8 +29,8 @@ class KeyedTable:
     it skip most of them.
 
     In a ``unique`` table, keys are not null and an upsert holds each at most once. Otherwise there
-    is one key column, a key may have many rows, and rows with a null key are never replaced. A table
-    that ``remembers_removals`` keeps the row that removed a key, for readers that ask for it.
+    is one key column, a key may have many rows, and rows with a null key are never replaced. A
+    table that ``remembers_removals`` keeps the row that removed a key, for readers that ask for it.
     """
 
     database: Database

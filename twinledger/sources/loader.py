@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from twinledger.functions.columns import first_label
 from twinledger.functions.stamps import (
@@ -23,7 +24,7 @@ from twinledger.operators.sheets import LOADED, Sheets, parse_headers, rejection
 from twinledger.session import default_settings, side_by_side
 from twinledger.sources.database import Transaction
 from twinledger.sources.exports import PLAIN_CSV, ExportFolder, ExportFormat, is_deferred
-from twinledger.sources.folder import TemporaryFolder
+from twinledger.sources.folder import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ MAX_COLUMNS = 5_000
 _TARGET = "_target"
 _EXTRACT_TIME = "dw_extract_timestamp_myt"
 _REJECT_COLUMNS = (SOURCE_FILE, "table_name", "reason", "line_text", _EXTRACT_TIME)
+_VERDICT_COLUMNS = (SOURCE_FILE, "sheet_name", "table_name", "header_text", "reason", _EXTRACT_TIME)
 
 Tables = Mapping[str, Sequence[str]]
 
@@ -68,39 +70,19 @@ class Loader:
         tables = self._tables(files, wanted, absent_as_empty)
         scanned = {file.file_id for file in files if file.scanned}
 
-        landing = TemporaryFolder(spark, transaction.folder)
-        settings = {
-            # Open files for a few targets spare each task from sorting its rows by target.
-            "spark.sql.maxConcurrentOutputFileWriters": "8",
-            # Two passes over multi-line files must cut them alike, even if executors come or go.
-            "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
-        }
-
-        def write(rows: DataFrame) -> Counter:
-            rows.write.parquet(landing.path, "append", _TARGET)
-            written = spark.read.schema(f"_split bigint, {_TARGET} string").parquet(landing.path)
-            return Counter(dict(written.groupBy(_TARGET).count().collect()))
-
         def write_verdicts() -> None:
             listed = verdicts.withColumns({SOURCE_FILE: verdicts.file_id, **stamps})
-            columns = (SOURCE_FILE, "sheet_name", "table_name", "header_text", "reason")
-            keep = transaction.replace if replacing else transaction.append
-            keep(FILE_VERDICTS, listed.select(*columns, _EXTRACT_TIME).coalesce(1))
+            write = transaction.replace if replacing else transaction.append
+            write(FILE_VERDICTS, listed.select(*_VERDICT_COLUMNS).coalesce(1))
 
+        landing = TemporaryFolder(spark, transaction.folder)
         try:
-            with default_settings(spark, settings):
-                routed = _routed(export.sheets(scanned), tables, stamps, {_DEFERRED: is_deferred()})
-                counts, _ = side_by_side(spark, (lambda: write(routed), write_verdicts))
-                if counts[_DEFERRED] > len(scanned):
-                    lines = spark.read.parquet(landing.child(f"{_TARGET}={_DEFERRED}")).selectExpr(
-                        f"{SOURCE_FILE} file_id", "_split split", "_origin origin", "line_text"
-                    )
-                    unclosed = {"unclosed_quote": F.col("endless")}
-                    counts = write(_routed(export.settle(lines), tables, stamps, unclosed))
+            land = partial(_land, export, scanned, tables, stamps, landing)
+            (counts, schema), _ = side_by_side(spark, (land, write_verdicts))
             outputs = {table: [*map(stored_name, tables[table]), *RAW_STAMPS] for table in tables}
             for table, columns in (outputs | {REJECTED_LINES: _REJECT_COLUMNS}).items():
-                schema = routed.select(*columns).schema
-                transaction.adopt(table, landing.child(f"{_TARGET}={table}"), schema, replacing)
+                own = StructType([schema[column] for column in columns])
+                transaction.adopt(table, landing.child(f"{_TARGET}={table}"), own, replacing)
         finally:
             landing.remove()
         for table in (*tables, REJECTED_LINES):
@@ -141,6 +123,36 @@ def stored_name(column: str) -> str:
     return f"_{column}" if column in RAW_STAMPS else column
 
 
+def _land(
+    export: ExportFolder,
+    file_ids: Collection[str],
+    tables: Tables,
+    stamps: Mapping[str, Column],
+    landing: Folder,
+) -> tuple[Counter, StructType]:
+    """Write the files' lines into a folder for each target; return their counts and columns."""
+    spark = landing.spark
+
+    def write(rows: DataFrame) -> Counter:
+        rows.write.parquet(landing.path, "append", _TARGET)
+        written = spark.read.schema(rows.schema).parquet(landing.path)
+        return Counter(dict(written.groupBy(_TARGET).count().collect()))
+
+    # Two passes over multi-line files must cut them alike, even if executors come or go.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
+        routed = _routed(export.sheets(file_ids), tables, stamps, {_DEFERRED: is_deferred()})
+        counts = write(routed)
+    # Usually the deferred lines are just the headers.
+    if counts[_DEFERRED] > len(file_ids):
+        lines = spark.read.parquet(landing.child(f"{_TARGET}={_DEFERRED}")).selectExpr(
+            f"{SOURCE_FILE} AS file_id", "_split AS split", "_origin AS origin", "line_text"
+        )
+        withheld = {"unclosed_quote": F.col("endless")}
+        counts = write(_routed(export.settle(lines), tables, stamps, withheld))
+    return counts, routed.schema
+
+
 def _routed(
     sheets: Sheets, tables: Tables, stamps: Mapping[str, Column], withheld: Mapping[str, Column]
 ) -> DataFrame:

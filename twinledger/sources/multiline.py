@@ -61,11 +61,12 @@ def records_and_fragments(lines: DataFrame) -> DataFrame:
         "file_id string, split long, line_text binary, origin long",
     )
     text = F.col("line_text").cast("string")
-    return records.withColumn("line_text", F.when(F.isnull("origin"), _without_cr(text)).otherwise(text))
+    trimmed = F.when(F.isnull("origin"), _without_cr(text)).otherwise(text)
+    return records.withColumn("line_text", trimmed)
 
 
 def join_fragments(pieces: DataFrame) -> DataFrame:
-    """Whole records as they are, and fragments joined; those of an ``endless`` record stay apart."""
+    """Whole records as they are, and fragments joined, unless their record is ``endless``."""
     size = F.sum(F.octet_length("line_text")).over(Window.partitionBy("file_id", "origin"))
     sized = pieces.where(F.col("origin").isNotNull()).withColumn("endless", size > MAX_RECORD_BYTES)
     ordered = F.sort_array(F.collect_list(F.struct("split", "line_text")))
@@ -97,7 +98,8 @@ def _states(lines: pa.Array) -> np.ndarray:
     A line either fixes the state, keeps it or flips it, so the state is that of the last line
     that fixed it, flipped as often as lines since have done so.
     """
-    if_outside, if_inside = (np.asarray(pc.match_substring_regex(lines, end)) for end in _ENDS_INSIDE)
+    matches = (pc.match_substring_regex(lines, pattern) for pattern in _ENDS_INSIDE)
+    if_outside, if_inside = map(np.asarray, matches)
     flipped = np.logical_xor.accumulate(if_outside & ~if_inside)
     fixing = np.maximum.accumulate(np.where(if_outside == if_inside, np.arange(len(lines)), -1))
     return flipped ^ np.where(fixing >= 0, (if_outside ^ flipped)[fixing], [[False], [True]])
