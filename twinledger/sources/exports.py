@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from codecs import BOM_UTF8
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
@@ -21,12 +22,12 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.records import NULL_MARKERS
 from twinledger.operators.sheets import Sheets
-from twinledger.session import side_by_side
 from twinledger.sources import multiline
 from twinledger.sources.folder import File, Folder, literal_path
 
 # The longest header that is looked for. Of each file, no more than this is read outside of tasks.
 MAX_HEADER_LENGTH = 1024 * 1024
+_HEADER_READERS = 32
 _SUFFIXES = re.compile(r"(\.csv|\.txt)?(\.gz|\.bz2)?\Z", re.IGNORECASE)
 # Spark's readers pass over these names, with which tools mark their own and unfinished files.
 _HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
@@ -74,16 +75,15 @@ class ExportFolder:
         self._line_end = "\n" if export_format.multiline else export_format.line_end
         if not self._folder.exists():
             raise FileNotFoundError(f"export folder not found: {export_dir}")
-        root = self._folder.qualified()
-        self.listed = side_by_side(
-            spark, (partial(self._describe, root, file) for file in self._folder.files())
-        )
-        table = spark.createDataFrame(pa.Table.from_pylist(self.listed, _FILES))
+        with ThreadPoolExecutor(_HEADER_READERS) as pool:
+            describe = partial(self._describe, self._folder.qualified())
+            self._listed = list(pool.map(describe, self._folder.files()))
+        table = spark.createDataFrame(pa.Table.from_pylist(self._listed, _FILES))
         self.files = table.withColumn("header_text", F.col("header_text").cast("string"))
 
     def sheets(self, file_ids: Collection[str]) -> Sheets:
         """These files with their lines. Large files are split over many tasks."""
-        paths = [literal_path(file["path"]) for file in self.listed if file["file_id"] in file_ids]
+        paths = [literal_path(file["path"]) for file in self._listed if file["file_id"] in file_ids]
         text = self._folder.spark.read.schema("line_text string").text(
             paths, lineSep=self._line_end, recursiveFileLookup=True
         )
