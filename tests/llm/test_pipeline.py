@@ -1,15 +1,18 @@
-"""The corpus pipeline on planted cases, and every corpus job on odd and on empty tables."""
+"""The corpus pipeline on planted and odd rows; all jobs on empty tables, and against their SQL."""
 
 from __future__ import annotations
 
 import random
 from collections import Counter
 
+import duckdb
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, edited, prose, write_tables
+from tests.support import assert_same_rows
+from twinledger.definitions import Definitions
 from twinledger.llm import queries
 from twinledger.llm.tables import BYTE_TOKENIZER, read_table, tokenizer_path
 
@@ -62,3 +65,13 @@ def test_a_stage_on_odd_rows(spark, tmp_path, name, stage):
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", [queries.jaccard_groups, queries.warc_archive])
+def test_a_job_matches_its_definition(spark, samples, job):
+    folder = samples / "sf0.01"
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{folder / table}.parquet'")
+        expected = connection.execute(Definitions().sql(job.__name__)).fetchall()
+    assert_same_rows(job(spark, str(folder)).collect(), expected)
