@@ -33,9 +33,8 @@ INTERNAL_RECORDS = "internal_records"
 CURRENT_INTERNAL = "current_internal_subscriptions"
 CURRENT_RECONCILIATION = "current_reconciliation"
 FEED_FILES = "feed_files"
-_DELIVERY_COLUMNS = ("change_id", "batch_month", "is_deleted")
+_CHANGE_COLUMNS = ("change_id", "batch_month", "is_deleted")
 _DELIVERY = "delivery"
-_MONTHS_LEFT = "months_left"
 _LATEST_MONTH = "latest_month"
 
 Batch = Mapping[System, DataFrame]
@@ -61,7 +60,7 @@ def upsert_delete_insert(
 
     def apply(transaction: Transaction, month: str, batch: Batch) -> None:
         labelled = batch[BILLING].withColumn("batch_month", F.lit(month))
-        rows = labelled.select(*BILLING.columns, *_DELIVERY_COLUMNS).distinct()
+        rows = labelled.select(*BILLING.columns, *_CHANGE_COLUMNS).distinct()
         if month <= transaction.progress.get(_LATEST_MONTH, ""):
             named = target.read_for(_touched_users(batch).toDF(BILLING.id), with_removed=True)
             nameless = target.read(within=F.col(BILLING.id).isNull(), with_removed=True)
@@ -148,35 +147,31 @@ def apply_monthly(
     The files that a run finds new are one *delivery*. An unfinished one is completed first.
     """
 
-    def work_off(feeds: Batch, months: list[str], new_files: DataFrame | None = None) -> None:
+    def work_off(feeds: Batch, months: list[str], delivery: int, files: DataFrame | None) -> None:
         for done, month in enumerate(months, start=1):
             start, received = moment(f"{month}-01"), F.col("received_at")
             in_month = (received >= start) & (received < start + F.expr("INTERVAL 1 MONTH"))
             with scratch_scope(), database.transaction() as transaction:
                 apply(transaction, month, {one: feeds[one].where(in_month) for one in systems})
-                if new_files is not None and done == 1:
-                    transaction.extend(FEED_FILES, new_files)
-                    transaction.record(_DELIVERY, delivery + 1)
-                transaction.record(_MONTHS_LEFT, months[done:])
+                if files is not None and done == 1:
+                    transaction.extend(FEED_FILES, files.withColumn(_DELIVERY, F.lit(delivery)))
+                transaction.record(_DELIVERY, [delivery, months[done:]])
                 transaction.record(_LATEST_MONTH, max(month, database.progress(_LATEST_MONTH, "")))
             log.info("applied the new arrivals of %s to %s", month, database.folder.path)
 
-    delivery = database.progress(_DELIVERY, 0)
-    if months_left := database.progress(_MONTHS_LEFT):
-        unfinished = database.read(FEED_FILES).where(F.col("delivery") == delivery)
-        work_off(_read_delivery(data, systems, unfinished), months_left)
-
     files = stack(data.files(one.feed).withColumn("feed", F.lit(one.feed)) for one in systems)
-    if database.has(FEED_FILES):
+    last_delivery, months_left = database.progress(_DELIVERY, [0, []])
+    if months_left:
+        begun = database.read(FEED_FILES).where(F.col(_DELIVERY) == last_delivery)
+        feeds = _read_files(data, systems, files.join(begun, files.columns, "left_semi"))
+        work_off(feeds, months_left, last_delivery, None)
+    if last_delivery:
         files = files.join(database.read(FEED_FILES), files.columns, "left_anti")
-    feeds = _read_delivery(data, systems, files)
-    arrivals = stack(feed.select(F.col("received_at").cast("date")) for feed in feeds.values())
-    months = arrivals.distinct().select(month_label(F.col("received_at"))).collect()
-    new_files = files.withColumn("delivery", F.lit(delivery + 1))
-    work_off(feeds, sorted({month for (month,) in months}), new_files)
+    feeds = _read_files(data, systems, files)
+    work_off(feeds, _months(feeds), last_delivery + 1, files)
 
 
-def _read_delivery(data: Inputs, systems: Sequence[System], files: DataFrame) -> Batch:
+def _read_files(data: Inputs, systems: Sequence[System], files: DataFrame) -> Batch:
     listed = files.select("feed", "path").collect()
     return {
         system: data.read_files(system.feed, [path for feed, path in listed if feed == system.feed])
@@ -184,6 +179,12 @@ def _read_delivery(data: Inputs, systems: Sequence[System], files: DataFrame) ->
     }
 
 
+def _months(feeds: Batch) -> list[str]:
+    days = stack(feed.select(F.col("received_at").cast("date")) for feed in feeds.values())
+    labels = days.distinct().select(month_label(F.col("received_at")))
+    return sorted({month for (month,) in labels.collect()})
+
+
 def _touched_users(batch: Batch) -> DataFrame:
     ids = stack(feed.select(F.col(system.id).alias("user_id")) for system, feed in batch.items())
     return materialize(ids.distinct())
