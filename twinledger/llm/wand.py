@@ -1,9 +1,9 @@
 """An inverted index searched by block-max WAND (Ding and Suel, 2011), many queries in step.
 
 Every term of a query has a cursor into its posting list. With the cursors ordered by item, the
-*pivot* is the first item at which their lists' maxima can add up to the threshold. It is scored
-only if the maxima of the blocks around it can as well; otherwise those blocks are skipped.
-Results equal those of scoring every item.
+*pivot* is the first item at which their lists' maxima can add up to the threshold. If the maxima of
+the blocks around it cannot, those blocks are skipped. Otherwise the items from the pivot to the
+first end of a block are scored together. Results equal those of scoring every item.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ import numpy as np
 
 from twinledger.llm.arrays import owners, ranges, run_offsets
 
-BLOCK_POSTINGS = 16
+BLOCK_POSTINGS = 64
 # Scores are rounded, so that the order in which they were summed breaks no tie.
 _DECIMALS = 9
 _STEP = 10.0**-_DECIMALS
+_LEEWAY = 0.6 * _STEP
 
 
 class Entries(NamedTuple):
@@ -62,17 +63,20 @@ class BlockMaxIndex:
         items, scores = np.full((n_queries, k), -1), np.zeros((n_queries, k))
         thresholds = np.full(n_queries, _STEP)
         for query, item, score in self._search(queries, thresholds):
-            items[query, -1], scores[query, -1] = item, score
-            order = query[:, None], np.argsort(-scores[query], axis=1, kind="stable")
-            items[query], scores[query] = items[order], scores[order]
-            thresholds[query] = scores[query, -1] + _STEP
+            improved = query[run_offsets(query)[:-1]]
+            query = np.append(query, np.repeat(improved, k))
+            item, score = np.append(item, items[improved]), np.append(score, scores[improved])
+            order = np.lexsort((item, -score, query))
+            best = order[run_offsets(query[order])[:-1, None] + np.arange(k)]
+            items[improved], scores[improved] = item[best], score[best]
+            thresholds[improved] = scores[improved, -1] + _STEP
         return items, scores
 
     def _key(self, terms: np.ndarray, items: np.ndarray | int) -> np.ndarray:
         return terms * (self._end + 1) + items
 
     def _search(self, queries: Entries, thresholds: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """At most one hit per query at a time, by ascending item. Thresholds may rise meanwhile."""
+        """Queries, items and scores, from ever later items. Thresholds may rise meanwhile."""
         query, term, weight = queries
         at = self._list_starts[term]
         while len(live := np.flatnonzero(self._items[at] < self._end)):
@@ -80,7 +84,7 @@ class BlockMaxIndex:
             query, term, weight, at = query[order], term[order], weight[order], at[order]
             item, runs = self._items[at], run_offsets(query)
             firsts, run = runs[:-1], owners(runs)
-            wanted = thresholds[query[firsts]] - 0.6 * _STEP
+            wanted = thresholds[query[firsts]] - _LEEWAY
 
             most = weight * self._list_max[term]
             reach = np.cumsum(most)
@@ -92,15 +96,23 @@ class BlockMaxIndex:
             block = self._block_of[at]
             bound = np.add.reduceat(involved * weight * self._block_max[block], firsts)
             promising = bound >= wanted
-            scored = np.flatnonzero(promising[run] & (self._items[at] == pivot[run]))
-            shares = weight[scored] * self._weights[at[scored]]
-            score = np.bincount(run[scored], shares, len(firsts)).round(_DECIMALS)
-            if len(hits := np.flatnonzero(score >= wanted)):
-                yield [query[firsts[hits]], pivot[hits], score[hits]]
-
-            change = np.where(involved, self._block_last[block] + 1, item)
-            target = np.where(promising, pivot + 1, np.minimum.reduceat(change, firsts))
-            self._advance(at, term, np.minimum(target, self._end)[run])
+            block_end = self._block_last[block] + 1
+            stop = np.minimum.reduceat(np.where(involved | promising[run], block_end, item), firsts)
+            start = at.copy()
+            self._advance(at, term, np.minimum(stop, self._end)[run])
+            found = self._scores(query, weight, start, (at - start) * promising[run])
+            if len(hits := np.flatnonzero(found[2] >= thresholds[found[0]] - _LEEWAY)):
+                yield [column[hits] for column in found]
+
+    def _scores(
+        self, query: np.ndarray, weight: np.ndarray, start: np.ndarray, count: np.ndarray
+    ) -> list[np.ndarray]:
+        """Queries, items and scores, summed over ``count`` postings from each cursor's start."""
+        postings = ranges(start, count)
+        keys = self._key(np.repeat(query, count), self._items[postings])
+        cells, cell = np.unique(keys, return_inverse=True)
+        scores = np.bincount(cell, np.repeat(weight, count) * self._weights[postings])
+        return [*np.divmod(cells, self._end + 1), scores.round(_DECIMALS)]
 
     def _advance(self, at: np.ndarray, terms: np.ndarray, targets: np.ndarray) -> None:
         behind = np.flatnonzero(self._items[at] < targets)
