@@ -98,19 +98,23 @@ class WordMemo:
     def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = text_bytes(texts)
         cuts = self._vocabulary.word_offsets(data, bounds)
-        places = self._places(binary_array(data, cuts))
-        ids, offsets = list_values(self._ids.take(places))
+        words = binary_array(data, cuts).dictionary_encode()
+        places = self._places(words.dictionary)
+        ids, offsets = list_values(self._ids.take(places).take(words.indices))
         self._forget_rare_words(places)
         return list_array(ids, offsets[np.searchsorted(cuts, bounds)])
 
     def _places(self, words: pa.Array) -> np.ndarray:
-        """Where each word is remembered, after adding those that were not."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        """Where each of these distinct words is remembered, after adding those that were not."""
+        # Arrow builds a hash table on every call, so that is done for the smaller side.
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
         if len(unseen := np.flatnonzero(places < 0)):
-            new = words.take(unseen).dictionary_encode()
-            places[unseen] = new.indices.to_numpy() + len(self._words)
-            encoded = self._encode_words(new.dictionary.cast(pa.string()))
-            self._words = pa.concat_arrays([self._words, new.dictionary])
+            places[unseen] = len(self._words) + np.arange(len(unseen))
+            new = words.take(unseen)
+            encoded = self._encode_words(new.cast(pa.string()))
+            self._words = pa.concat_arrays([self._words, new])
             self._ids = pa.concat_arrays([self._ids, encoded])
         return places
 
