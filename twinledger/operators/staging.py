@@ -41,23 +41,23 @@ def recency() -> Column:
     return F.struct(*BILLING_TIMES, "status", "plan")
 
 
-def latest_internal(raw: DataFrame, **totals: Column) -> DataFrame:
+def latest_internal(raw: DataFrame, *summed: str) -> DataFrame:
     """Each user's latest raw row, and whether they had several. Null ids count as one user.
 
     This is an aggregate rather than a ranking window, so a shared id shrinks to one row in every
-    task before the shuffle. ``totals`` are further aggregates over all rows of the user.
+    task before the shuffle. The ``summed`` columns are added up over all rows of the user.
     """
     carried = _source_write_time(raw)
     users = raw.groupBy("user_id").agg(
         F.max(precedence(*carried)).alias("kept"),
         F.count("*").alias("row_count"),
-        *(total.alias(name) for name, total in totals.items()),
+        *(F.sum(column).alias(column) for column in summed),
     )
     return users.selectExpr(
         "user_id",
         *(f"kept.{column}" for column in (*STATE_COLUMNS, "last_updated", *carried)),
         "user_id IS NOT NULL AND row_count > 1 AS is_duplicated",
-        *totals,
+        *summed,
     )
 
 
@@ -78,7 +78,7 @@ def standardize_billing(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def stage_internal(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The app's staging rows: one standardized row per user."""
     unreadable = _unreadable_count({column: parse_time(column) for column in INTERNAL.time_columns})
-    latest = latest_internal(raw, **{UNREADABLE_TIMES: F.sum(unreadable)})
+    latest = latest_internal(raw.withColumn(UNREADABLE_TIMES, unreadable), UNREADABLE_TIMES)
     return standardize_internal(latest, vocabulary).select(
         "user_id", *INTERNAL_FIELDS, "is_duplicated", UNREADABLE_TIMES, *_source_write_time(raw)
     )

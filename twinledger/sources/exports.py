@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from codecs import BOM_UTF8
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
@@ -27,6 +27,8 @@ from twinledger.sources.folder import File, Folder, literal_path
 
 # The longest header that is looked for. Of each file, no more than this is read outside of tasks.
 MAX_HEADER_LENGTH = 1024 * 1024
+# The paths and headers of one load: enough for about a million files.
+MAX_LISTING_BYTES = 256 * 1024 * 1024
 _HEADER_READERS = 32
 _SUFFIXES = re.compile(r"(\.csv|\.txt)?(\.gz|\.bz2)?\Z", re.IGNORECASE)
 # Spark's readers pass over these names, with which tools mark their own and unfinished files.
@@ -75,9 +77,7 @@ class ExportFolder:
         self._line_end = "\n" if export_format.multiline else export_format.line_end
         if not self._folder.exists():
             raise FileNotFoundError(f"export folder not found: {export_dir}")
-        with ThreadPoolExecutor(_HEADER_READERS) as pool:
-            describe = partial(self._describe, self._folder.qualified())
-            self._listed = list(pool.map(describe, self._folder.files()))
+        self._listed = list(self._descriptions())
         table = spark.createDataFrame(pa.Table.from_pylist(self._listed, _FILES))
         self.files = table.withColumn("header_text", F.col("header_text").cast("string"))
 
@@ -108,6 +108,16 @@ class ExportFolder:
     def _as_sheets(self, lines: DataFrame) -> Sheets:
         return Sheets(self.files.drop("unread"), lines, self._format.null_markers)
 
+    def _descriptions(self) -> Iterator[dict]:
+        describe, size = partial(self._describe, self._folder.qualified()), 0
+        with ThreadPoolExecutor(_HEADER_READERS) as pool:
+            for file in pool.map(describe, self._folder.files()):
+                size += len(file["path"]) + len(file["header_text"] or b"")
+                if size > MAX_LISTING_BYTES:
+                    pool.shutdown(cancel_futures=True)
+                    raise ValueError(f"{self._folder.path} has too many files; load them in parts")
+                yield file
+
     def _describe(self, root: str, file: File) -> dict:
         names = file.path.removeprefix(root).split("/")[1:] or [file.path.rpartition("/")[2]]
         suffixes, header, unread = _SUFFIXES.search(names[-1]), None, None
