@@ -55,6 +55,8 @@ def apply_in_batches(
         for batch in batches:
             for part in byte_slices(batch, batch_bytes):
                 yield shared.value(batch[part])
+            # Arrow would keep what it has freed, on top of what NumPy needs for the next batch.
+            pa.default_memory_pool().release_unused()
 
     # Spark would otherwise repeat the work for a filter on the result.
     return F.arrow_udf(in_batches, returns).asNondeterministic()(values)
