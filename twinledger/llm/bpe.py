@@ -34,8 +34,9 @@ _NO_TOKEN = -1
 def encode(text: Column | str, tokenizer_path: str) -> Column:
     """The token ids of a whole text, as the tokenizers library gives them without added tokens.
 
-    A special token's string inside a text becomes its id. Null and empty texts have no ids, and
-    the time is linear in the length, also for one endless word. Each row is encoded on its own.
+    A special token's string inside a text becomes its id. Null and empty texts have no ids, and the
+    time is linear in the length, also for one endless word. Each row is encoded on its own, so
+    repeated rows get equal ids, other columns play no part, and an empty table stays empty.
     """
     return apply_in_batches(Codec(tokenizer_path).encode, whole_text(text), "array<int>")
 

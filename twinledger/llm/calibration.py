@@ -16,9 +16,9 @@ def platt_scaling(
 ) -> tuple[float, float]:
     """Slope and intercept of the sigmoid that best maps outputs on unseen rows to their labels.
 
-    ``counts`` says how many rows each entry stands for.
-    As in Platt (1999), the targets stop short of 0 and 1 by one imagined row of the other class,
-    so that the fit is finite where the classes do not overlap, or where one is missing.
+    ``counts`` says how many rows each entry stands for. As in Platt (1999), the targets stop short
+    of 0 and 1 by one imagined row of the other class, so that the fit is finite where the classes
+    do not overlap, or where one is missing.
     """
     positives, negatives = (labels != 0) @ counts, (labels == 0) @ counts
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))

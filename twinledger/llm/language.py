@@ -114,7 +114,8 @@ def identify(text: Column | str, model: LanguageModel, switch_penalty: float = 8
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if no language was
     learnt. Spans in a script that no language uses are ``und``; a text of only those gets the
-    commonest language and score 0. Each row is labelled on its own.
+    commonest language and score 0. Each row is labelled on its own, so repeated rows get equal
+    results, other columns play no part, and an empty table stays empty.
     """
     batch_bytes = BATCH_BYTES * 4 // max(8, len(model.languages))
     work = partial(_identify, model, switch_penalty)
@@ -125,13 +126,13 @@ def keep_languages(
     docs: DataFrame,
     model: LanguageModel,
     languages: Collection[str] | None = None,
-    min_score: float = 0.2,
+    min_score: float = 0.3,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose text has one of ``languages`` (by default any) and ``min_score``.
 
-    The default score keeps text that mixes a few known languages, and rejects what has no letters
-    or is mostly in an unknown script.
+    The default score keeps text that quotes other languages. It rejects what is null, has no
+    letters, is mostly in an unknown script, or is so mixed that it has no main language.
     """
     name = unused_name(docs, "language")
     found = F.col(name)

@@ -74,7 +74,8 @@ def personal_spans(text_col: str, model: SpanModel) -> Column:
 
     Each has a ``kind``, ``start`` and ``end`` (code points, end excluded), a ``probability``, and
     whether it is ``certain``. Spans may overlap, but none is listed twice. Null and empty texts
-    have no spans. Each row is searched on its own, in time that is about linear in its length.
+    have no spans. Each row is searched on its own, in time that is about linear in its length, so
+    repeated rows get equal spans, other columns play no part, and an empty table stays empty.
     """
     margin = model.trees.margin_sql("bits")
     chance = f"1 / (1 + exp(-({model.slope!r}D * {margin} + {model.intercept!r}D)))"

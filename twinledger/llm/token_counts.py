@@ -33,7 +33,7 @@ def token_count(
 
     Null and empty texts have 0 tokens. A stretch without a safe boundary is encoded whole, as is
     every text if the vocabulary has tokens that span words. Each row is counted on its own, so
-    repeated rows and other columns make no difference.
+    repeated rows get equal counts, other columns play no part, and an empty table stays empty.
     """
     path = Path(tokenizer_path)
     libraries = {".model": _SentencePiece, ".json": _Tokenizers}

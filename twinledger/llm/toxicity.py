@@ -127,7 +127,8 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     The evidence lists the nearest examples, ties to the smaller id, and each votes with the square
     of its cosine. A text that has none of the model's words, such as a null or empty one, has no
     evidence and gets the score of a zero vote. Without any examples all scores are 0. Each row is
-    scored on its own.
+    scored on its own, so repeated rows get equal scores, other columns play no part, and an empty
+    table stays empty.
     """
     return apply_in_batches(model.judge, whole_text(text), _RESULT)
 
