@@ -30,7 +30,10 @@ _OPENS_CELL = rf'(?:(?:"{_QUOTED_TEXT}"|[^",]*),)*"{_QUOTED_TEXT}'
 # Whether a line ends inside a cell, if it began outside of one and if it began inside.
 _ENDS_INSIDE = (rf"\A{_OPENS_CELL}\z", rf'\A{_QUOTED_TEXT}(?:",{_OPENS_CELL})?\z')
 
+# A file and the offset at which one task's share of it begins.
 Split = tuple[str, int]
+# By file and split: where the record began that is still open at its start, if any.
+Origins = dict[str, dict[int, int | None]]
 
 
 def ends_in_cell(text: bytes) -> bool:
@@ -48,11 +51,11 @@ def records_and_fragments(lines: DataFrame) -> DataFrame:
     ship_library(spark)
     lines = lines.withColumn("line_text", F.col("line_text").cast("binary"))
     endings = "file_id string, split long, ends_inside array<boolean>, closes boolean"
-    origins, current_file = {}, None
+    origins: Origins = {}
     for file, split, ends_inside, closes in sorted(lines.mapInArrow(_endings, endings).collect()):
-        if file != current_file:
-            current_file, origin = file, None
-        origins[file, split] = origin
+        if file not in origins:
+            origins[file], origin = {}, None
+        origins[file][split] = origin
         if origin is None or closes:
             origin = split if ends_inside[origin is not None] else None
     shared = spark.sparkContext.broadcast(origins)
@@ -115,11 +118,10 @@ def _endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([row])
 
 
-def _records(
-    batches: Iterator[pa.RecordBatch], origins: dict[Split, int | None]
-) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterator[pa.RecordBatch], origins: Origins) -> Iterator[pa.RecordBatch]:
     for split, runs in _splits(batches):
-        origin, waiting = origins[split], []
+        file, start = split
+        origin, waiting = origins[file][start], []
         inside = origin is not None
         for lines in runs:
             states = _states(lines)[int(inside)]
@@ -132,7 +134,7 @@ def _records(
             waiting.append(lines)
         if inside:
             rest = pa.concat_arrays(waiting)
-            yield _joined(split, rest, [0, len(rest)], split[1] if origin is None else origin)
+            yield _joined(split, rest, [0, len(rest)], start if origin is None else origin)
 
 
 def _joined(split: Split, lines: pa.Array, bounds, origin: int | None) -> pa.RecordBatch:
