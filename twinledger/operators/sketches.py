@@ -138,10 +138,11 @@ def key_screen(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     Keys that fit are broadcast. For more, a Bloom filter of bounded size stands in.
     """
     if fits_broadcast(keys):
-        return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+        few = F.broadcast(keys)
+        return lambda rows: rows.join(few, keys.columns, "left_semi").select(*rows.columns)
     digest = F.xxhash64(*keys.columns)
     ids = keys.select(digest.alias("user_id"))
-    words = min(filter_size(ids), MAX_BROADCAST_WORDS)
+    words = min(keys.count() // _IDS_PER_WORD + 1, MAX_BROADCAST_WORDS)
     bloom = F.broadcast(build_filter(ids, words).toDF("_word", "_bits"))
     word, wanted = _filter_place(digest, words)
     holds = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(wanted) == wanted)

@@ -62,10 +62,10 @@ def upsert_delete_insert(
         labelled = batch[BILLING].withColumn("batch_month", F.lit(month))
         rows = labelled.select(*BILLING.columns, *_CHANGE_COLUMNS).distinct()
         if month <= transaction.progress.get(_LATEST_MONTH, ""):
-            named = target.read_for(_touched_users(batch).toDF(BILLING.id), with_removed=True)
-            nameless = target.read(within=F.col(BILLING.id).isNull(), with_removed=True)
-            stored = named.where(F.col(BILLING.id).isNotNull()).union(nameless)
-            recent = materialize(stored.where(F.col("batch_month") >= month))
+            is_recent, has_id = F.col("batch_month") >= month, F.col(BILLING.id).isNotNull()
+            touched = _touched_users(batch).toDF(BILLING.id)
+            named = target.read_for(touched, is_recent & has_id, with_removed=True)
+            recent = materialize(named.union(target.read(is_recent & ~has_id, with_removed=True)))
             rows = changes.replacement_rows(rows, recent, BILLING.id, month)
         target.upsert(transaction, rows, remove_where=F.col("is_deleted"))
 
@@ -108,7 +108,7 @@ def merge_internal_changes(
             target.upsert(transaction, changes.unchanged_internal(data.internal, data.vocabulary))
 
     def apply(transaction: Transaction, month: str, batch: Batch) -> None:
-        stored = target.read_for(_touched_users(batch), with_removed=True)
+        stored = target.read_for(_touched_users(batch), F.isnotnull("change_id"), with_removed=True)
         newer = changes.newer_internal(stored, batch[INTERNAL], data.vocabulary)
         target.upsert(transaction, newer, remove_where=F.col("is_deleted"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,14 +50,25 @@ class KeyedTable:
         ``within`` goes straight to the scan of every load. It must be a condition that, once
         true for a key, stays true in that key's later rows.
         """
-        return self._read(lambda rows: rows if within is None else rows.where(within), with_removed)
+        # Both scans come from one snapshot, whatever is committed in between.
+        snapshot = self.database.snapshot()
+        rows = _kept(snapshot.read(self.name, _BASE), within)
+        if update_count := len(snapshot.locations(self.name)[_UPDATES]):
+            updates = _kept(snapshot.read(self.name, _UPDATES), within)
+            rows = self._overlay(rows, updates, may_repeat=update_count > 1)
+        return _shown(rows, with_removed)
 
-    def read_for(self, wanted: DataFrame, with_removed: bool = False) -> DataFrame:
-        """The current rows of the ``wanted`` keys, and of a few others if there are very many.
+    def read_for(
+        self, wanted: DataFrame, within: Column | None = None, with_removed: bool = False
+    ) -> DataFrame:
+        """:meth:`read` for the ``wanted`` keys, and for a few others if there are very many.
 
         The table is screened as it is scanned, so joining a batch to this never shuffles the rest.
         """
-        return self._read(key_screen(wanted), with_removed)
+        snapshot = self.database.snapshot()
+        rows = key_screen(wanted)(_kept(snapshot.read(self.name), within))
+        has_updates = snapshot.locations(self.name)[_UPDATES]
+        return _shown(self._latest(rows) if has_updates else rows, with_removed)
 
     def upsert(
         self, transaction: Transaction, rows: DataFrame, remove_where: Column | None = None
@@ -80,17 +91,6 @@ class KeyedTable:
     def _load_count(self) -> int:
         return len(self.database.locations(self.name)) if self.exists() else 0
 
-    def _read(self, narrow: Callable[[DataFrame], DataFrame], with_removed: bool) -> DataFrame:
-        # Both scans come from one snapshot, whatever is committed in between.
-        snapshot = self.database.snapshot()
-        base = snapshot.read(self.name, _BASE)
-        rows = narrow(base)
-        if update_count := len(snapshot.locations(self.name)[_UPDATES]):
-            updates = narrow(snapshot.read(self.name, _UPDATES))
-            rows = self._overlay(rows, updates, may_repeat=update_count > 1)
-        shown = rows if with_removed else rows.where(~F.col(REMOVED))
-        return shown.select(*base.drop(REVISION, REMOVED).columns)
-
     def _overlay(self, base: DataFrame, updates: DataFrame, may_repeat: bool = True) -> DataFrame:
         if not self.unique:
             return self._undisplaced(base.unionByName(updates), updates)
@@ -124,3 +124,11 @@ def current_rows(database: Database, name: str) -> DataFrame:
     """Any stored table as its users know it: one that is kept by key shows only current rows."""
     keyed = database.snapshot().tables.get(name, {}).get("keyed")
     return KeyedTable(database, name, **keyed).read() if keyed else database.read(name)
+
+
+def _kept(rows: DataFrame, within: Column | None) -> DataFrame:
+    return rows if within is None else rows.where(within)
+
+
+def _shown(rows: DataFrame, with_removed: bool) -> DataFrame:
+    return (rows if with_removed else rows.where(~F.col(REMOVED))).drop(REVISION, REMOVED)
