@@ -25,8 +25,9 @@ from twinledger.llm.wand import BlockMaxIndex, Entries
 from twinledger.llm.words import ngram_hashes, plain_words
 from twinledger.sources.scratch import materialize
 
-# The most item text that one broadcast index holds. More items take more passes over the corpus.
-INDEX_BYTES = 16 * 1024 * 1024
+# The most item text in one broadcast index, which takes about twenty times as much memory.
+# More items take more passes over the corpus.
+INDEX_BYTES = 8 * 1024 * 1024
 _K1, _B = 1.2, 0.75
 _LEAK_FIELDS = {
     "item_id": "long",

@@ -86,9 +86,13 @@ class _Tokenizers:
 
     @cached_property
     def splits_words(self) -> bool:
-        settings = json.loads(self._model)
+        settings, normalizer = json.loads(self._model), self._tokenizer.normalizer
+        if normalizer is not None and normalizer.normalize_str(" a") != " a":
+            return False
+        if any(" " in token["content"] for token in settings["added_tokens"]):
+            return False
         splitter = settings["pre_tokenizer"] or {}
-        return not any(" " in token["content"] for token in settings["added_tokens"]) and any(
+        return any(
             step.get("type") in _WORD_SPLITTERS and step.get("use_regex", True)
             for step in splitter.get("pretokenizers", [splitter])
         )
