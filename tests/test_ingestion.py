@@ -98,7 +98,8 @@ def test_every_file_is_loaded_or_has_a_reason(tmp_path, warehouse):
     assert sorted(row.origin for row in warehouse.raw.read("users").collect()) == sorted(loaded)
     assert refusals(warehouse.raw) == {
         **dict.fromkeys(["_late.csv", "d.csv", "e.csv._COPYING_", "_Refunds.csv"], "hidden_name"),
-        **dict.fromkeys(["empty.csv", "endless.csv"], "no_header"),
+        "empty.csv": "empty_file",
+        "endless.csv": "no_header",
         "f.xlsx": "unknown_suffix",
     }
 

@@ -97,7 +97,8 @@ def test_rows_of_one_key_and_instant_are_still_spread(skewed):
 
 
 @pytest.mark.parametrize("limit", [3, 1500])
-def test_top_rows_are_cut_before_they_meet_in_one_task(skewed, limit):
+def test_top_rows_are_cut_before_they_meet_in_one_task(skewed, limit, monkeypatch):
+    monkeypatch.setattr(skew, "_SHARDS_PER_TASK", 3)
     top = skew.top_per_group(skewed, "key", [F.desc("id")], limit, "rank")
     found = top.where("key = 'hot'").select("rank", "id").collect()
     assert_same_rows(found, [(rank, ROWS - 3 * rank) for rank in range(1, limit + 1)])

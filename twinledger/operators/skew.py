@@ -7,6 +7,7 @@ cannot split such a key in a full outer join or beside an aggregate, so it is sp
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ SAMPLE_FRACTION = 0.01
 # A key with fewer rows than this burdens no task, whatever its share of the table.
 MIN_HOT_ROWS = 1_000
 _BYTES_PER_FIELD = 32
+_SHARDS_PER_TASK = 32
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -105,7 +107,8 @@ def top_per_group(
     """The first ``limit`` rows of every group, numbered from 1 in the column ``rank``.
 
     Spark cuts each group to the limit inside every task before the shuffle (``WindowGroupLimit``).
-    It does so only for small limits, so larger ones are first cut per shard of the group.
+    It does so only for small limits, so larger ones are first cut in ever fewer shards of the
+    group.
     """
 
     def first_rows(frame: DataFrame, *partition: str | Column) -> DataFrame:
@@ -113,5 +116,8 @@ def top_per_group(
         return frame.withColumn(rank, number).where(F.col(rank) <= limit)
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_rows(rows, group, F.pmod(F.xxhash64(*rows.columns), shuffle_width(rows)))
+        spread, shards = F.xxhash64(*rows.columns), shuffle_width(rows)
+        while shards > 1:
+            rows = first_rows(rows, group, F.pmod(spread, shards))
+            shards = ceil(shards / _SHARDS_PER_TASK)
     return first_rows(rows, group)

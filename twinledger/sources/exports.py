@@ -29,6 +29,7 @@ from twinledger.sources.folder import File, Folder, literal_path
 MAX_HEADER_LENGTH = 1024 * 1024
 # The paths and headers of one load: enough for about a million files.
 MAX_LISTING_BYTES = 256 * 1024 * 1024
+EMPTY_FILE = "empty_file"
 _HEADER_READERS = 32
 _SUFFIXES = re.compile(r"(\.csv|\.txt)?(\.gz|\.bz2)?\Z", re.IGNORECASE)
 # Spark's readers pass over these names, with which tools mark their own and unfinished files.
@@ -121,7 +122,9 @@ class ExportFolder:
     def _describe(self, root: str, file: File) -> dict:
         names = file.path.removeprefix(root).split("/")[1:] or [file.path.rpartition("/")[2]]
         suffixes, header, unread = _SUFFIXES.search(names[-1]), None, None
-        if any(map(_HIDDEN_NAME.fullmatch, names)):
+        if not file.size:
+            unread = EMPTY_FILE
+        elif any(map(_HIDDEN_NAME.fullmatch, names)):
             unread = "hidden_name"
         elif not suffixes[1] and "." in names[-1][: suffixes.start()]:
             unread = "unknown_suffix"

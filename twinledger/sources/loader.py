@@ -24,7 +24,7 @@ from twinledger.functions.stamps import (
 from twinledger.operators.sheets import LOADED, Sheets, parse_headers, rejection_reason
 from twinledger.session import default_settings, side_by_side
 from twinledger.sources.database import Transaction
-from twinledger.sources.exports import PLAIN_CSV, ExportFolder, ExportFormat, is_deferred
+from twinledger.sources.exports import EMPTY_FILE, PLAIN_CSV, ExportFolder, ExportFormat, is_deferred
 from twinledger.sources.folder import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)
@@ -92,7 +92,8 @@ class Loader:
 
     def _tables(self, files: list, wanted: Tables | None, absent_as_empty: bool) -> Tables:
         """The tables to write, with their columns in the order of the headers."""
-        if reasons := Counter(file.reason for file in files if file.reason):
+        reasons = Counter(file.reason for file in files if file.reason not in (None, EMPTY_FILE))
+        if reasons:
             log.warning("files of %s that are not loaded: %s", self.export_dir, dict(reasons))
         found: dict[str, dict] = {}
         for file in files:
