@@ -7,6 +7,7 @@ through, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from twinledger.llm.decontamination import completion_items, drop_contaminated
 from twinledger.llm.jaccard import drop_near_duplicates
 from twinledger.llm.language import fit_languages, keep_languages
 from twinledger.llm.tables import BYTE_TOKENIZER, read_table, tokenizer_path
+from twinledger.session import build_session
 from twinledger.sources.scratch import materialize_alone
 
 
@@ -77,3 +79,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_alone(spark, partial(stage, spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
