@@ -215,7 +215,7 @@ class Database:
             return transaction.replace(name, rows, **layout)
 
     def locations(self, name: str) -> list[str]:
-        """The folders that hold a table's current rows, for readers outside this library."""
+        """The folders that hold a table's rows; those of a stream may also hold failed parts."""
         return self.snapshot().locations(name)
 
     def superseded_locations(self, name: str) -> list[str]:

@@ -24,7 +24,13 @@ from twinledger.functions.stamps import (
 from twinledger.operators.sheets import LOADED, Sheets, parse_headers, rejection_reason
 from twinledger.session import default_settings, side_by_side
 from twinledger.sources.database import Transaction
-from twinledger.sources.exports import EMPTY_FILE, PLAIN_CSV, ExportFolder, ExportFormat, is_deferred
+from twinledger.sources.exports import (
+    EMPTY_FILE,
+    PLAIN_CSV,
+    ExportFolder,
+    ExportFormat,
+    is_deferred,
+)
 from twinledger.sources.folder import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)

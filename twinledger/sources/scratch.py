@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path and not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return Folder(spark, path or _local_folder())
+    return Folder(spark, path or _local_folder().name)
 
 
 def new_output_path(spark: SparkSession) -> str:
@@ -69,5 +69,6 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="twinledger-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in of a local session. It is removed with all in it when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="twinledger-", ignore_cleanup_errors=True)
