@@ -12,7 +12,7 @@ from itertools import accumulate, product
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -24,10 +24,17 @@ from twinledger.llm.byte_level import Vocabulary, WordMemo
 from twinledger.llm.grammar import Shard
 from twinledger.llm.tables import BYTE_TOKENIZER, PIECE_TOKENIZER, tokenizer_path
 from twinledger.llm.token_counts import token_count
-from twinledger.llm.token_shards import read_token_range, read_token_shards, write_token_shards
+from twinledger.llm.token_shards import (
+    LibraryEncoder,
+    read_token_range,
+    read_token_shards,
+    write_token_shards,
+)
 
 BYTES = tokenizer_path(BYTE_TOKENIZER)
 LIBRARY = Tokenizer.from_file(BYTES)
+VOCABULARY = Vocabulary(BYTES)
+ENCODER = LibraryEncoder(VOCABULARY, end_id=0)
 CODEC = bpe.Codec(BYTES)
 FRAGMENTS = [*" \n\t'aes1.<é\xa0\u2003日", "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
 # Odd texts, a very long one, a repeated row, a repeated id and a null id.
@@ -95,7 +102,7 @@ def test_backtracking_on_prose_and_on_glued_tokens(samples):
 
 
 def test_a_token_that_the_merges_never_reach_is_not_used(tmp_path):
-    file = Vocabulary(BYTES).settings() | {"added_tokens": []}
+    file = VOCABULARY.settings() | {"added_tokens": []}
     merges = [["b", "c"], ["a", "b"], ["ab", "c"], ["a", "a"], ["a", "aa"], ["aa", "bc"]]
     spellings = [*map("".join, reversed(merges)), *"abc"]
     file["model"] |= {"merges": merges, "vocab": {name: n for n, name in enumerate(spellings)}}
@@ -116,11 +123,19 @@ def test_decoding_of_broken_and_unknown_ids(spark):
 
 
 def test_a_full_memo_forgets_words_but_stays_right(samples):
-    memo = WordMemo(Vocabulary(BYTES), CODEC.encode, capacity=50)
+    memo = WordMemo(VOCABULARY, CODEC.encode, capacity=50)
     for text in sample_texts(samples)[:10]:
         assert memo.encode(pa.array([text])).to_pylist() == [library_ids(text)]
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=5).map("".join), max_size=8))
+@example(["a\n", "\n", "b"])
+def test_words_that_go_to_the_library_together_do_not_merge(texts):
+    ids = WordMemo(VOCABULARY, ENCODER.encode_words).encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [library_ids(text) for text in texts]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary(tokenizer_path("word_bpe_49k.json"))

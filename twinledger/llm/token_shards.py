@@ -51,7 +51,7 @@ def write_token_shards(
     """
     spark = docs.sparkSession
     folder = unused_folder(spark, path)
-    encoder = share(spark, _LibraryEncoder(Vocabulary(tokenizer_path), end_id))
+    encoder = share(spark, LibraryEncoder(Vocabulary(tokenizer_path), end_id))
     order = ("doc_id", "tiebreak")
     ordered = (
         docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
@@ -91,7 +91,9 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     )
 
 
-class _LibraryEncoder:
+class LibraryEncoder:
+    """Encodes Arrow batches with the tokenizers library, which sees each distinct word once."""
+
     def __init__(self, vocabulary: Vocabulary, end_id: int):
         if end_id < 0:
             raise ValueError("the end id must not be negative")
@@ -106,16 +108,18 @@ class _LibraryEncoder:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._vocabulary, self._encode_words)
+        return WordMemo(self._vocabulary, self.encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return load_tokenizer(self._vocabulary.source)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def encode_words(self, words: pa.Array) -> pa.Array:
         """Words go to the library in runs; the tokens' lengths show where each word's ids end."""
         data, offsets = text_bytes(words)
         ends_run = ~np.isin(offsets, self._vocabulary.word_offsets(data, offsets[[0, -1]]))
+        # A lone blank only seems to begin at a cut, because of the word that happens to follow it.
+        ends_run[:-1] |= np.diff(offsets) == 1
         ends_run[::_WORDS_PER_CALL] = ends_run[-1] = True
         ids = []
         for run in binary_array(data, offsets[ends_run]).cast(pa.string()).to_pylist():
