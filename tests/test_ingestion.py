@@ -93,12 +93,12 @@ def test_every_file_is_loaded_or_has_a_reason(tmp_path, warehouse):
     hidden = ["_late.csv", ".partial/d.csv", "e.csv._COPYING_"]
     files = {f"users/{name}": f"origin\n{name}\n" for name in [*loaded, *hidden, "f.xlsx"]}
     files |= {"_Refunds.csv": "id\n1\n", "users/empty.csv": "", "users/endless.csv": "x" * 2**21}
-    folder = write_files(tmp_path / "in", files)
+    folder = write_files(tmp_path / "in", files | {"users/marked.csv": "\ufeff"})
     assert ingestion.load_all_sheets(folder, warehouse.raw) == {"users": 5}
     assert sorted(row.origin for row in warehouse.raw.read("users").collect()) == sorted(loaded)
     assert refusals(warehouse.raw) == {
         **dict.fromkeys(["_late.csv", "d.csv", "e.csv._COPYING_", "_Refunds.csv"], "hidden_name"),
-        "empty.csv": "empty_file",
+        **dict.fromkeys(["empty.csv", "marked.csv"], "empty_file"),
         "endless.csv": "no_header",
         "f.xlsx": "unknown_suffix",
     }

@@ -130,11 +130,13 @@ class ExportFolder:
             unread = "unknown_suffix"
         elif (header := self._header(file)) is None:
             unread = "no_header"
+        elif header == BOM_UTF8 and file.size == len(header):
+            unread = EMPTY_FILE
         return {
             "file_id": self._folder.uri(file),
             "path": file.path,
             "sheet_name": _SUFFIXES.sub("", names[0].removeprefix("sheet=")),
-            "header_text": header,
+            "header_text": header and header.removeprefix(BOM_UTF8),
             "unread": unread,
         }
 
@@ -143,9 +145,9 @@ class ExportFolder:
         with closing(self._folder.lines(file, self._line_end, MAX_HEADER_LENGTH)) as lines:
             for line in lines:
                 read.append(line)
-                header = b"\n".join(read).removeprefix(BOM_UTF8)
+                header = b"\n".join(read)
                 if not self._format.multiline:
                     return header
-                if not multiline.ends_in_cell(header):
+                if not multiline.ends_in_cell(header.removeprefix(BOM_UTF8)):
                     return header.removesuffix(b"\r")
         return None
