@@ -8,12 +8,14 @@ import pytest
 
 from tests.llm.support import write_tables
 from twinledger.llm import neighbours, queries
-from twinledger.llm.projected_search import Search
+from twinledger.llm.kd_tree import KdTree
+from twinledger.llm.projected_search import ProjectedIndex, Search
 
 
 def test_recall_over_many_shards_and_blocks(spark, samples, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VALUES", 100_000)
     monkeypatch.setattr(neighbours, "BLOCK_VALUES", 1000)
+    monkeypatch.setattr(neighbours, "BATCH_QUERIES", 3)
     table = pq.read_table(samples / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
     points = np.array(table["embedding"].to_pylist())
     found = queries.embedding_neighbours(spark, str(samples / "sf0.1")).toPandas()
@@ -30,19 +32,38 @@ def test_recall_over_many_shards_and_blocks(spark, samples, monkeypatch):
 def test_the_stopping_test_spares_most_of_clustered_points():
     rng, ids = np.random.default_rng(0), np.arange(20_000)
     points = rng.normal(size=(200, 32))[ids % 200] + rng.normal(0, 0.1, (len(ids), 32))
-    found = Search().run(points, ids, points[:50], ids[:50])
+    found = ProjectedIndex(Search(), points, ids).nearest(points[:50], ids[:50])
     truth = [np.argsort(np.linalg.norm(points - query, axis=1))[1:11] for query in points[:50]]
     assert np.mean([np.isin(*pair) for pair in zip(truth, found.ids)]) >= 0.95
     assert found.verified < 0.1 * 50 * len(ids)
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 64, 65, 777])
+def test_browsing_meets_every_point_within_reach_once(count):
+    rng = np.random.default_rng(count)
+    points, targets = rng.integers(0, 20, (count, 3)), rng.uniform(-5, 25, (40, 3))
+    reach, met = np.append(rng.uniform(0, 30, 39), np.inf), np.zeros((40, count), int)
+    for visitors, rows in KdTree(points, 2).browse(targets, reach):
+        met[np.ix_(visitors, rows)] += 1
+    within = np.square(targets[:, None] - points).sum(axis=2) <= reach[:, None]
+    assert met[within].all() and met.max() == 1 and met.mean() < within.mean() + 0.2
+
+
+def test_a_query_finds_the_same_whatever_shares_its_batch():
+    points, ids = np.random.default_rng(0).normal(size=(3000, 12)), np.arange(3000)
+    index = ProjectedIndex(Search(confidence=0.3, leaf_points=8), points, ids)
+    alone = [index.nearest(points[[query]], ids[[query]]).ids[0] for query in range(20)]
+    assert (index.nearest(points[:20], ids[:20]).ids == alone).all()
+
+
 def test_the_stopping_ratio_is_the_tabulated_quantile():
     assert Search(confidence=0.95, projections=8).stopping_ratio == pytest.approx(15.507, abs=1e-3)
 
 
 def test_ties_among_many_copies_go_to_the_smallest_ids():
     points, ids = np.full((1000, 5), 0.1), np.arange(1000)[::-1]
-    assert Search(k=3).run(points, ids, points[:1], np.array([1])).ids.tolist() == [[0, 2, 3]]
+    found = ProjectedIndex(Search(k=3), points, ids).nearest(points[:1], np.array([1]))
+    assert found.ids.tolist() == [[0, 2, 3]]
 
 
 def test_odd_vectors_take_no_part(spark, tmp_path):

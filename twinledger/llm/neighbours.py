@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm.batches import prepare_workers
-from twinledger.llm.projected_search import Search
+from twinledger.llm.projected_search import ProjectedIndex, Search
 from twinledger.operators.skew import shuffle_width, top_per_group
 from twinledger.sources.scratch import materialize
 
-# The components in one shard of the rows and in one block of the queries: 32 and 2 MB of doubles.
+# The components in one shard of the rows and in one block of the queries: 32 MB of doubles each.
+# Each side is shuffled once for every part of the other, which equal sizes make cheapest.
 SHARD_VALUES = 1 << 22
-BLOCK_VALUES = 1 << 18
+BLOCK_VALUES = 1 << 22
+# The queries of a block that search the shard's tree together.
+BATCH_QUERIES = 1024
 # A short vector counts as this long, since a search also keeps a number per query and leaf.
 _MIN_VALUES = 128
 STANDARD_SEARCH = Search()
@@ -54,11 +57,10 @@ def nearest_neighbours(
         if not (len(shard) and len(block)):
             return pa.table({})
         # The tree, and so the result, must not depend on the order in which rows arrived.
-        shard, query_ids = shard.sort_by("id"), block["id"].to_numpy()
-        found = search.run(_matrix(shard), shard["id"].to_numpy(), _matrix(block), query_ids)
-        places = np.nonzero(np.isfinite(found.distances))
-        columns = [query_ids[places[0]], found.ids[places], found.distances[places]]
-        return pa.table(columns, ["query_id", "vec_id", "distance"])
+        shard = shard.sort_by("id")
+        index = ProjectedIndex(search, _matrix(shard), shard["id"].to_numpy())
+        batches = (block.slice(at, BATCH_QUERIES) for at in range(0, len(block), BATCH_QUERIES))
+        return pa.concat_tables(_found(index, batch) for batch in batches)
 
     candidates = (
         tiles(points, "shard", shards, "block", blocks)
@@ -82,6 +84,14 @@ def _parts(rows: DataFrame, values_per_part: int) -> int:
     return ceil((values or 1) / values_per_part)
 
 
+def _found(index: ProjectedIndex, queries: pa.Table) -> pa.Table:
+    query_ids = queries["id"].to_numpy()
+    found = index.nearest(_matrix(queries), query_ids)
+    places = np.nonzero(np.isfinite(found.distances))
+    columns = [query_ids[places[0]], found.ids[places], found.distances[places]]
+    return pa.table(columns, ["query_id", "vec_id", "distance"])
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     values = rows["vector"].combine_chunks().flatten().to_numpy()
     return values.astype(np.float64).reshape(len(rows), -1)

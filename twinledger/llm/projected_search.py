@@ -13,6 +13,8 @@ from math import exp, factorial
 
 import numpy as np
 
+from twinledger.llm.kd_tree import KdTree
+
 
 @dataclass(frozen=True)
 class Search:
@@ -27,6 +29,8 @@ class Search:
     def __post_init__(self):
         if self.k < 1 or not 0 < self.confidence < 1 or self.projections not in range(2, 65, 2):
             raise ValueError("need k from 1, a confidence below 1, and 2, 4, ... 64 projections")
+        if self.leaf_points < 2:
+            raise ValueError("a leaf must be allowed at least two points")
 
     @cached_property
     def stopping_ratio(self) -> float:
@@ -38,33 +42,24 @@ class Search:
             low, high = (2 * half, high) if 1 - tail < self.confidence else (low, 2 * half)
         return high
 
-    def run(
-        self, points: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray
-    ) -> Neighbours:
-        """Each query verifies leaves from the nearest on, twice as many in each step."""
-        basis = np.random.default_rng(self.seed).normal(size=(points.shape[1], self.projections))
-        projected, targets = points @ basis, queries @ basis
-        leaves = self._leaves(projected, np.arange(len(points)))
-        gaps = np.column_stack([_squared_gaps(projected[leaf], targets) for leaf in leaves])
-        turns = gaps.argsort(axis=1).argsort(axis=1)
-        found, done = Neighbours(queries, query_ids, self.k), 0
-        while done < len(leaves):
-            due = (done <= turns) & (turns <= 2 * done)
-            for leaf in np.flatnonzero(due.any(axis=0)):
-                reach = self.stopping_ratio * found.distances[:, -1] ** 2
-                stops = gaps[:, leaf] > reach + found.slack
-                if len(visitors := np.flatnonzero(due[:, leaf] & ~stops)):
-                    found.verify(visitors, points[leaves[leaf]], ids[leaves[leaf]])
-            done = 2 * done + 1
-        return found
 
-    def _leaves(self, projected: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-        """The leaves of a kd-tree that halves each node along its widest axis."""
-        if len(rows) <= self.leaf_points:
-            return [rows]
-        axis, half = np.ptp(projected[rows], axis=0).argmax(), len(rows) // 2
-        rows = rows[np.argpartition(projected[rows, axis], half)]
-        return self._leaves(projected, rows[:half]) + self._leaves(projected, rows[half:])
+class ProjectedIndex:
+    """The points of one shard, which any number of query batches can search."""
+
+    def __init__(self, search: Search, points: np.ndarray, ids: np.ndarray):
+        self._search, self._points, self._ids = search, points, ids
+        shape = points.shape[1], search.projections
+        self._basis = np.random.default_rng(search.seed).normal(size=shape)
+        self._tree = KdTree(points @ self._basis, search.leaf_points)
+
+    def nearest(self, queries: np.ndarray, query_ids: np.ndarray) -> Neighbours:
+        """Verify each query's projected neighbours, a leaf at a time, until the test stops it."""
+        found, reach = Neighbours(queries, query_ids, self._search.k), np.full(len(queries), np.inf)
+        for visitors, rows in self._tree.browse(queries @ self._basis, reach):
+            found.verify(visitors, self._points[rows], self._ids[rows])
+            farthest = found.distances[visitors, -1]
+            reach[visitors] = self._search.stopping_ratio * farthest**2 + found.slack[visitors]
+        return found
 
 
 class Neighbours:
@@ -94,8 +89,3 @@ class Neighbours:
         best = np.lexsort((named, distances))[:, : self.ids.shape[1]]
         self.distances[rows] = np.take_along_axis(distances, best, axis=1)
         self.ids[rows] = np.take_along_axis(named, best, axis=1)
-
-
-def _squared_gaps(leaf: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """How far each target is from the box around a leaf's points."""
-    return np.square(targets - targets.clip(leaf.min(axis=0), leaf.max(axis=0))).sum(axis=1)
