@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, frame, prose, write_tables
-from twinledger.llm import language, queries
+from twinledger.llm import decoding, language, queries
 from twinledger.llm.arrays import offsets_of
 from twinledger.llm.tables import read_table
 
@@ -63,7 +63,7 @@ def test_odd_rows_and_held_out_labels(spark, tmp_path):
 def test_viterbi_finds_the_best_of_all_paths():
     offsets, penalty = offsets_of(np.array([3, 0, 6, 1, 6, 5, 0])), 1.5
     scores = np.random.default_rng(0).normal(0, 2, (3, offsets[-1]))
-    path = language.viterbi(scores, offsets, penalty)
+    path = decoding.viterbi(scores, offsets, penalty)
     for start, stop in pairwise(offsets):
         worth = {
             states: sum(scores[state, start + n] for n, state in enumerate(states))
@@ -71,3 +71,16 @@ def test_viterbi_finds_the_best_of_all_paths():
             for states in product(range(3), repeat=stop - start)
         }
         assert tuple(path[start:stop]) == max(worth, key=worth.get)
+
+
+@pytest.mark.parametrize("piece_words", [1, 7, 100])
+@pytest.mark.parametrize("penalty", [0.0, 3.0, 1e6])
+def test_decoding_in_pieces_equals_decoding_whole_texts(monkeypatch, piece_words, penalty):
+    """Whole-number scores bring many ties, and the largest penalty lets no guess fade."""
+    rng, offsets = np.random.default_rng(1), offsets_of(np.array([0, 1500, 1, 0, 8, 301]))
+    scores = rng.integers(-2, 1, (4, offsets[-1])).astype(np.float32)
+    scores[1:][rng.random(scores[1:].shape) < 0.01] = -np.inf
+    monkeypatch.setattr(decoding, "PIECE_WORDS", offsets[-1])
+    whole = decoding.viterbi(scores, offsets, penalty)
+    monkeypatch.setattr(decoding, "PIECE_WORDS", piece_words)
+    assert (decoding.viterbi(scores, offsets, penalty) == whole).all()

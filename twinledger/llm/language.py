@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,6 +27,7 @@ from twinledger.llm.batches import (
     whole_text,
 )
 from twinledger.llm.columns import unused_name
+from twinledger.llm.decoding import viterbi
 from twinledger.llm.words import Words, characters_where, split_words
 
 UNDETERMINED = "und"
@@ -141,33 +141,6 @@ def keep_languages(
     return identified.where(wanted & (found["score"] >= min_score)).drop(name)
 
 
-def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
-    """The best state of each word, given ``scores[state, word]`` and where each text begins.
-
-    All texts advance together. Longest first, those still running at a step lie side by side.
-    """
-    lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths)
-    running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    steps = offsets_of(running)
-    word_at = offsets[longest_first][ranges(0, running)] + owners(steps)
-    behind = scores.take(word_at, axis=1)
-    slices = list(pairwise(steps.tolist()))
-    before = np.zeros((len(scores), len(lengths)), scores.dtype)
-    for start, stop in slices:
-        now = behind[:, start:stop]
-        now += np.maximum(before[:, : stop - start], -penalty)
-        now -= now.max(axis=0)
-        before = now
-    states, places = behind.argmax(axis=0), np.arange(len(word_at))
-    for (start, _), (after, stop) in reversed(list(pairwise(slices))):
-        following, here = states[after:stop], slice(start, start + stop - after)
-        np.copyto(states[here], following, where=behind[following, places[here]] >= -penalty)
-    path = np.empty_like(states)
-    path[word_at] = states
-    return path
-
-
 @cache
 def _script_of_letters() -> np.ndarray:
     is_letter = characters_where(np.strings.isalpha)
