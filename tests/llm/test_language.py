@@ -48,6 +48,14 @@ def test_texts_without_a_known_language_are_rejected(spark, model):
     assert language.keep_languages(docs, model, ["bb"]).isEmpty()
 
 
+def test_a_corpus_without_labels_is_not_emptied(spark, tmp_path):
+    texts = ["kalo mine", "ελληνικά", "12 %", "", None]
+    docs = read_table(spark, write_tables(tmp_path, documents=enumerate(texts)), "documents")
+    untaught = language.fit_languages(docs)
+    assert [row.doc_id for row in language.keep_languages(docs, untaught).collect()] == [0, 1]
+    assert language.keep_languages(docs, untaught, ["aa"]).isEmpty()
+
+
 def test_odd_rows_and_held_out_labels(spark, tmp_path):
     texts = [*ODD_TEXTS, "\u0301", prose(random.Random(2), 30_000)]
     held_out = [zlib.crc32(str(number).encode()) % 4 == 2 for number in range(len(texts))]

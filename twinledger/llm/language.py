@@ -132,13 +132,17 @@ def keep_languages(
     """The rows, unchanged, whose text has one of ``languages`` (by default any) and ``min_score``.
 
     The default score keeps text that quotes other languages. It rejects what is null, has no
-    letters, is mostly in an unknown script, or is so mixed that it has no main language.
+    letters, is mostly in an unknown script, or is so mixed that it has no main language. A model
+    that learnt no language cannot judge that, and by default rejects only texts without letters.
     """
     name = unused_name(docs, "language")
     found = F.col(name)
-    wanted = found["lang"].isin([*(model.languages if languages is None else languages)])
-    identified = docs.withColumn(name, identify(text_col, model))
-    return identified.where(wanted & (found["score"] >= min_score)).drop(name)
+    if languages is None and not model.languages:
+        kept = F.size(found["spans"]) > 0
+    else:
+        wanted = model.languages if languages is None else languages
+        kept = found["lang"].isin([*wanted]) & (found["score"] >= min_score)
+    return docs.withColumn(name, identify(text_col, model)).where(kept).drop(name)
 
 
 @cache
