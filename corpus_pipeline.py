@@ -25,7 +25,10 @@ from twinledger.sources.scratch import materialize_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters, or are in none of the languages of ``lang``."""
+    """Drop texts that are null, have no letters, or are in none of the languages of ``lang``.
+
+    If ``lang`` is null throughout, there is nothing to learn from, and all texts with letters stay.
+    """
     return keep_languages(docs, fit_languages(docs))
 
 
