@@ -94,6 +94,25 @@ def test_format_and_context_decide_the_other_candidates(spark, model):
     assert redact(spark, model, [*changed, *clean]) == [*changed.values(), *clean]
 
 
+def test_a_number_beside_personal_data_does_not_hide_it(spark, model):
+    changed = {
+        "paid with 4111 1111 1111 1111 12/29": "paid with [CARD] 12/29",
+        "4111111111111111 5500005555555559": "[CARD] [CARD]",
+        "room 12 4111-1111-1111-1111": "room 12 [CARD]",
+        "3782 822463 10005 2029": "[CARD] 2029",
+        "10.0.0.1 4111111111111111 10.0.0.1": "[IP] [CARD] [IP]",
+        "+1 (415) 555-4208 4111 1111 1111 1111": "[PHONE] [CARD]",
+        "+1 (415) 555-0100 10.20.30.40": "[PHONE] [IP]",
+        "in 2024 415-555-0100 415-555-0101": "in 2024 [PHONE] [PHONE]",
+    }
+    clean = [
+        "in 1996 1997 1998 1999 2000 2001 2002 2003",
+        "room 12 4111-1111-1111-1112",
+        "88-415-555-0100-23-7781-20",
+    ]
+    assert redact(spark, model, [*changed, *clean]) == [*changed.values(), *clean]
+
+
 def test_held_out_accuracy(spark, model):
     unseen = made_up_examples(spark, 80).join(made_up_examples(spark), "text", "left_anti")
     rows = unseen.select("spans", pii.personal_spans("text", model).alias("found")).collect()

@@ -52,6 +52,14 @@ class Generator(NamedTuple):
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _OCTET = "0*+(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 _IS_CARD = f"if(length({_DIGITS}) BETWEEN 14 AND 19, {passes_luhn(_DIGITS)}, false)"
+# An issuer's prefix, then groups of 4-4-4-4 or 4-6-5 digits with one kind of separator or none.
+_GROUPED_CARD = (
+    r"(?<![0-9])(?:2[2-7]|[3-6][0-9])[0-9]{2}([ .-]?)"
+    r"(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"
+)
+_GROUPED_PHONE = (
+    r"(?:\+[0-9]{1,3}[ .-]?|1[.-])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
+)
 # What every match contains; most texts have none of it and are passed over in one scan.
 _TRIGGER = (
     "rlike(text, '[0-9@]') OR contains(text, 'at]') OR contains(text, 'at)') "
@@ -82,6 +90,11 @@ GENERATORS = (
     Generator("phone", r"(?<![\w+])[+(]?[0-9][ ().0-9/-]{5,17}[0-9](?![0-9])"),
     Generator("national_id", r"(?<![0-9-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9-])"),
     Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
+    # Fixed groups, which do not run on into a number beside them. In a longer row of groups, a card
+    # is proposed from both ends.
+    Generator("card", _GROUPED_CARD),
+    Generator("card", _GROUPED_CARD + r"(?!\1[0-9]{4})"),
+    Generator("phone", rf"(?<![\w+])(?<![0-9][.-]){_GROUPED_PHONE}(?![.-]?[0-9])"),
 )
 
 # Words that announce a kind of personal data, or a number that is none.
@@ -107,7 +120,8 @@ _FORMATS = (
     r" dot ",
     r"::",
     r"^(\w{1,4}:){7}\w{1,4}$",
-    r"^(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$",
+    f"^{_GROUPED_PHONE}$",
+    f"^{_GROUPED_CARD}$",
     r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
     r"^([0-9]{4}[ .-]){3}[0-9]{4}$",
     r"^(19|20)[0-9]{2}[ ./-]|[ ./-](19|20)[0-9]{2}$",

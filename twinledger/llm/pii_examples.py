@@ -26,6 +26,19 @@ _TELLING_SHAPES = {
     "national_id": ("###-##-####",),
     "iban": ("DE## #### #### #### #### ##", "FR" + "#" * 25, "GB##ABCD##############"),
 }
+# These can be told apart even from a number right beside them, such as a card's expiry date.
+_FIXED_SHAPES = {
+    "card": (
+        "4##############!",
+        "5### #### #### ###!",
+        "23## #### #### ###!",
+        "4###-####-####-###!",
+        "37## ###### ####!",
+        "34############!",
+    ),
+    "phone": ("+# (###) ###-####", "+#-###-###-####", "(###) ###-####", "###-###-####"),
+    "national_id": ("###-##-####",),
+}
 # These are personal data only after a word that announces their kind.
 _AMBIGUOUS_SHAPES = {
     "email": ("????# at ?????.com",),
@@ -39,6 +52,7 @@ _HARMLESS_SHAPES = (
     "1#.0#.19##",
     "0#/1#/20##",
     "19##-20##",
+    "19## 19## 20## 20## 20##",
     "20##-0#-2# 1#:3#:0#",
     "1#:2#:5#",
     "##",
@@ -70,6 +84,9 @@ def made_up_examples(spark: SparkSession, per_form: int = 60) -> DataFrame:
         forms += [(kind, shape, *context) for shape in shapes for context in contexts]
     any_cue = " ".join(CUES.values())
     forms += [("", shape, cues, False) for shape in _HARMLESS_SHAPES for cues in (any_cue, "")]
+    forms = [(*form, False) for form in forms]
+    for kind, shapes in _FIXED_SHAPES.items():
+        forms += [(kind, shape, cues, True, True) for shape in shapes for cues in (CUES[kind], "")]
 
     def pick(options: str, salt: str) -> str:
         return f"{options}[int(pmod(xxhash64(shape, cues, draw, {salt}), size({options})))]"
@@ -82,17 +99,22 @@ def made_up_examples(spark: SparkSession, per_form: int = 60) -> DataFrame:
     cue = pick("split(cues, ' ')", "'b'")
     link = pick("array(' ', ': ', ' is ', ' no. ', ' us on ')", "'c'")
     closing = pick("array('', '.', ', thanks', ' today', '\\nNext', '!!')", "'d'")
+    number_before = pick("array('', '', '12 ', '3.5 ', '2024 ')", "'e'")
+    number_after = pick("array('', '', ' 12/29', ' 350', ' 2029')", "'f'")
+    columns = "kind: string, shape: string, cues: string, personal: boolean, crowded: boolean"
     span = "named_struct('kind', kind, 'start', length(lead), 'end', length(lead || value))"
     return (
-        literal_rows(spark, forms, "kind: string, shape: string, cues: string, personal: boolean")
+        literal_rows(spark, forms, columns)
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(per_form))))
         .selectExpr("*", f"array_join({filled}, '') AS drawn")
         .selectExpr(
             "*",
             f"drawn || if(endswith(shape, '!'), string({check}), '') AS value",
-            f"{opening} || if(cues = '', '', {cue} || {link}) AS lead",
+            f"""{opening} || if(cues = '', '', {cue} || {link})
+                || if(crowded, {number_before}, '') AS lead""",
         )
         .selectExpr(
-            f"lead || value || {closing} AS text", f"if(personal, array({span}), array()) AS spans"
+            f"lead || value || if(crowded, {number_after}, '') || {closing} AS text",
+            f"if(personal, array({span}), array()) AS spans",
         )
     )
