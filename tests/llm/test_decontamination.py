@@ -50,6 +50,15 @@ def test_question_and_answer_are_verified_apart(spark):
     assert 40 < leaks[2][0].matched_words < 60 and leaks[3:] == [[], []]
 
 
+def test_a_short_part_is_found_without_the_long_other(spark):
+    rng = random.Random(3)
+    question, answer = prose(rng, 7), prose(rng, 10)
+    items = [(0, question, prose(rng, 250)), (1, prose(rng, 247), answer)]
+    texts = [f"{prose(rng, 50)} {part} {prose(rng, 50)}" for part in (question, answer)]
+    found = with_leaks(frame(spark, texts), spark.createDataFrame(items, ITEM_COLUMNS)).collect()
+    assert [[leak[:4] for leak in row.leaks] for row in found] == [[(0, 7, 1, 0)], [(1, 10, 0, 1)]]
+
+
 def test_odd_rows_stay_and_odd_items_flag_nothing_else(spark, tmp_path):
     leaked = prose(random.Random(2), 20)
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (0, None)]

@@ -1,14 +1,15 @@
 """Finding the items of test sets in training text.
 
-Items are cut into segments and indexed with BM25 weights of their word pairs. Every text is cut
-into passages twice as long that overlap by half, so each leaked segment lies wholly within one.
-Each passage is a query for all segments above a threshold (:mod:`twinledger.llm.wand`), and the
-text around it is then compared with the item's question and answer. The corpus is not shuffled.
+Questions and answers are cut into segments and indexed with BM25 weights of their word pairs. Every
+text is cut into passages twice as long that overlap by half, so each leaked segment lies wholly
+within one. Each passage is a query for all segments above a threshold (:mod:`twinledger.llm.wand`),
+and the text around it is then compared with the item's question and answer. The corpus is not
+shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -123,13 +124,13 @@ class _ItemIndex:
         self._words, self._offsets = words.hashes, words.offsets
         self._question_words = np.diff(plain_words(question).offsets)
 
-        grams, offsets = ngram_hashes(words, rule.term_words)
-        lengths, item = np.diff(offsets), owners(offsets)
+        grams, offsets = ngram_hashes(replace(words, offsets=self._part_offsets()), rule.term_words)
+        lengths, part = np.diff(offsets), owners(offsets)
         pieces = -(-lengths // rule.segment_terms)
-        segment = offsets_of(pieces)[item] + ranges(0, lengths) * pieces[item] // lengths[item]
+        segment = offsets_of(pieces)[part] + ranges(0, lengths) * pieces[part] // lengths[part]
         terms, vocabulary = pd.factorize(grams)
         self._vocabulary = pd.Index(vocabulary)
-        self._item_of_segment = owners(offsets_of(pieces))
+        self._item_of_segment = owners(offsets_of(pieces)) // 2
         self._index = BlockMaxIndex(_bm25(segment, terms), pieces.sum(), len(vocabulary))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -147,6 +148,15 @@ class _ItemIndex:
         leak_type = pa.struct({name: _ARROW_TYPES[kind] for name, kind in _LEAK_FIELDS.items()})
         return pa.array([list(leaks.values()) for leaks in found], pa.list_(leak_type))
 
+    def _part_offsets(self) -> np.ndarray:
+        """Where each item's question and answer begin, so that either is retrieved on its own.
+
+        If one is too short to be matched alone, the first part is empty and the second has both.
+        """
+        starts, asked = self._offsets[:-1], self._question_words
+        apart = np.minimum(asked, np.diff(self._offsets) - asked) >= self._rule.match_words
+        return np.append(np.column_stack([starts, starts + asked * apart]), self._offsets[-1])
+
     def _queries(self, grams: np.ndarray, offsets: np.ndarray, passages: np.ndarray) -> Entries:
         """The indexed terms of each passage. A term is in its own passage and the one before."""
         terms = self._vocabulary.get_indexer(grams)
