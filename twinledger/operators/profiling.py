@@ -11,7 +11,7 @@ from twinledger.functions.columns import labels_where
 from twinledger.functions.text import strip
 from twinledger.functions.times import parse_time
 from twinledger.model import BILLING, CANCELED, INTERNAL, OPEN_END_DATE, System
-from twinledger.operators.frames import literal_rows, stack
+from twinledger.operators.frames import stack
 from twinledger.operators.skew import split_join
 from twinledger.operators.vocabulary import Vocabulary
 from twinledger.sources.scratch import materialize
@@ -20,35 +20,16 @@ _SPELLING = ("source", "field", "raw_value")
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Counts, lengths and the most common value of every text column, from one scan per table."""
-    cells = stack(
-        rows.unpivot([], rows.columns, "column_name", "value").withColumn("table_name", F.lit(name))
+    """Counts, lengths and the most common value of every text column.
+
+    Each column is read and counted on its own, so a task holds only its share of one column's
+    distinct values. Materialize a table first if it is costly to compute or not stored by column.
+    """
+    return stack(
+        _profile_column(rows, name, column)
         for name, rows in tables.items()
+        for column in rows.columns
     )
-    value, count = F.col("value"), F.col("count")
-    most_common = F.min(F.when(value.isNotNull(), F.struct(-count, value)))
-    profiles = (
-        cells.groupBy("table_name", "column_name", "value")
-        .count()
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(value.isNull(), count)).alias("null_count"),
-            F.sum(F.when(strip(value) == "", count)).alias("blank_count"),
-            F.count(value).alias("distinct_count"),
-            F.min(F.length(value)).alias("min_length"),
-            F.max(F.length(value)).alias("max_length"),
-            most_common["value"].alias("top_value"),
-            F.max(F.when(value.isNotNull(), count)).alias("top_count"),
-        )
-    )
-    columns = literal_rows(
-        cells.sparkSession,
-        [(name, column) for name, rows in tables.items() for column in rows.columns],
-        "table_name string, column_name string",
-    )
-    counts = [column for column in profiles.columns if column.endswith("_count")]
-    return columns.join(profiles, columns.columns, "left").fillna(0, counts)
 
 
 def unmapped_values(exports: Mapping[System, DataFrame], vocabulary: Vocabulary) -> DataFrame:
@@ -110,6 +91,26 @@ def contradictions(exports: Mapping[System, DataFrame], vocabulary: Vocabulary)
     )
 
 
+def _profile_column(rows: DataFrame, table: str, column: str) -> DataFrame:
+    value, count = F.col("value"), F.col("count")
+    most_common = F.min(F.when(value.isNotNull(), F.struct(-count, value)))
+    frequencies = rows.select(F.col(column).alias("value")).groupBy("value").count()
+    # The names are constants, not keys: with a key, the minimum of a struct would sort all values.
+    profile = frequencies.agg(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.sum(count).alias("row_count"),
+        F.sum(F.when(value.isNull(), count)).alias("null_count"),
+        F.sum(F.when(strip(value) == "", count)).alias("blank_count"),
+        F.count(value).alias("distinct_count"),
+        F.min(F.length(value)).alias("min_length"),
+        F.max(F.length(value)).alias("max_length"),
+        most_common["value"].alias("top_value"),
+        F.max(F.when(value.isNotNull(), count)).alias("top_count"),
+    )
+    return profile.fillna(0, [name for name in profile.columns if name.endswith("_count")])
+
+
 def _consistency_rules(system: System) -> dict[str, Column]:
     start = parse_time(system.start)
     is_canceled = F.col("status") == CANCELED
